@@ -1,0 +1,48 @@
+"""A stored signal table that follows corrections to the stored applications."""
+
+from pyspark.sql import DataFrame
+
+from loanatlas.jobs import star_schema
+from loanatlas.jobs.steps import step
+from loanatlas.operators import signals, updates
+from loanatlas.operators.signals import DEFAULT_RULES, FraudRules
+from loanatlas.scratch import checkpoint
+from loanatlas.sources import schemas
+from loanatlas.sources.namespace import Namespace
+from loanatlas.sources.tables import LendingTables
+
+SIGNAL_TABLE = "fraud_signals"
+REQUIRED_TABLES = (schemas.APPLICATIONS, schemas.CUSTOMERS, schemas.PROVINCES)
+
+
+def store_signals(namespace: Namespace, rules: FraudRules = DEFAULT_RULES) -> None:
+    """Compute the signals of all the namespace's applications, replacing earlier ones."""
+    stored = LendingTables.in_namespace(namespace)
+    with step(f"store {SIGNAL_TABLE}"):
+        rows = signals.fraud_signals(
+            stored.applications(), stored.customers(), stored.provinces(), rules=rules
+        )
+        namespace.replace_table(SIGNAL_TABLE, rows)
+
+
+def apply_updates(
+    namespace: Namespace, application_updates: DataFrame, rules: FraudRules = DEFAULT_RULES
+) -> DataFrame:
+    """Bring stored signals and applications up to date; return the rows whose flags changed.
+
+    Signals go first. They need the replaced applications to tell which customers and devices are
+    affected, so a run that stops in between still finds those when it is repeated.
+    """
+    stored = LendingTables.in_namespace(namespace)
+    with step(f"refresh {SIGNAL_TABLE}"):
+        namespace.recover(schemas.APPLICATIONS)
+        namespace.recover(SIGNAL_TABLE)
+        winners = updates.winning_application_updates(application_updates)
+        current = namespace.read(SIGNAL_TABLE)
+        flags_before = checkpoint(current.select("application_id", *signals.FLAGS))
+        refreshed = updates.refresh_signals(
+            current, stored.applications(), winners, stored.customers(), stored.provinces(), rules
+        )
+        namespace.replace_table(SIGNAL_TABLE, refreshed)
+    star_schema.merge_applications(namespace, winners)
+    return checkpoint(updates.flag_changes(flags_before, namespace.read(SIGNAL_TABLE)))
