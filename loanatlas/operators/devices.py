@@ -104,6 +104,7 @@ def ring_onsets(uses: DataFrame, min_customers: int = 5) -> DataFrame:
 
 
 def _exact_mean(degrees: str) -> str:
-    """Decimals add up exactly, so the mean does not depend on the order of rows."""
-    total = f"sum(CAST({degrees} AS DECIMAL(9, 6)))"
-    return f"double(round(try_divide({total}, count({degrees})), 6))"
+    """Whole millionths add up exactly, so the mean does not depend on the order of rows."""
+    # A little over a half, because a double can lie just under the half that it is written as.
+    millionths = f"sign({degrees}) * floor(abs({degrees}) * 1e6 + 0.5000001D)"
+    return f"round(avg({millionths})) / 1e6"

@@ -84,10 +84,11 @@ def province_choropleth(base: DataFrame, provinces: DataFrame) -> DataFrame:
 
 def fraud_by_province(signals: DataFrame, provinces: DataFrame) -> DataFrame:
     """Fraud by the province in which applications were made, most first."""
-    totals = signals.groupBy(F.col("app_province").alias("province")).agg(
-        *named(**_FRAUD_VOLUME), *_figures("fraud_amount_idr")
+    # As an aggregate, `province` keeps the join's null check from repeating the geocoding.
+    totals = signals.groupBy("app_province").agg(
+        *named(province="max(app_province)", **_FRAUD_VOLUME), *_figures("fraud_amount_idr")
     )
-    return _on_map(totals, provinces, ranked_by="fraud_applications")
+    return _on_map(totals.drop("app_province"), provinces, ranked_by="fraud_applications")
 
 
 def fraud_by_month(applications: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ _RADIUS = "6371.0088::DOUBLE"
 
 
 def valid(lat: str = "app_lat", lon: str = "app_lon") -> str:
-    return f"coalesce(abs({lat}) <= 90 AND abs({lon}) <= 180, false)"
+    # Parquet statistics leave out NaN, so a range check alone may be optimised away.
+    return f"coalesce(isfinite({lat} - {lon}) AND abs({lat}) <= 90 AND abs({lon}) <= 180, false)"
 
 
 def km(lat1: str, lon1: str, lat2: str = "app_lat", lon2: str = "app_lon") -> str:
