@@ -119,13 +119,12 @@ class Namespace:
         folder = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{name.lower()}"
         if files.exists(self.spark, folder):
             # A catalog that lives only as long as its session forgets tables but leaves their
-            # folders, and refuses to rename onto one. Saving over the table is still allowed.
+            # folders. Such a folder is not this run's to delete, so the table gets one beside it.
             self.read(staged).write.saveAsTable(
                 self.qualified(name),
                 "parquet",
-                mode="overwrite",
                 partitionBy=self._partition_columns(staged) or None,
-                path=folder,
+                path=f"{folder}-{uuid.uuid4().hex[:12]}",
             )
             self._remove(staged)
         else:
