@@ -25,8 +25,7 @@ DISTRICT_SEAT = Point("seat_lat", "seat_lon")
 
 def valid_point(point: Point) -> str:
     """SQL that is true only for a point on the globe. It is false for NaN and null for null."""
-    lat, lon = point
-    return f"({lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180)"
+    return f"(abs({point.lat}) <= 90 AND abs({point.lon}) <= 180)"
 
 
 def haversine(a: Point, b: Point) -> str:

@@ -99,11 +99,13 @@ def _nearest_of_few(point: Point, sites: list[Row]) -> Column:
     """
     if not sites:
         return F.lit(None).cast("string")
+    # Declared never null, which spares the generated code a null check in every term.
+    direction = [f"coalesce({axis}, 0D)" for axis in unit_vector(point)]
     scores = []
     for rank, (_, lat, lon) in enumerate(sites):
         lat, lon = math.radians(lat), math.radians(lon)
         site = (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
-        terms = (f"{axis} * {weight}D" for axis, weight in zip(unit_vector(point), site))
+        terms = (f"{axis} * {weight}D" for axis, weight in zip(direction, site))
         scores.append(f"{' + '.join(terms)} - {rank * _ROUNDING_ERROR}D")
     ranking = f"array({', '.join(scores)})"
     winner = f"int(array_position({ranking}, array_max({ranking})))"

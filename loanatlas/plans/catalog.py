@@ -26,11 +26,12 @@ _LENDING_MODULES = (metrics, reports, loans, streams, warehouse)
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every function of `(spark, source)` that the plan modules define."""
+    """Every public function of `(spark, source)` that the plan modules define."""
     return {
         name: function
         for module in (*_FRAUD_MODULES, *_LENDING_MODULES)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }

@@ -12,6 +12,7 @@ from loanatlas.sources import files
 
 _PLAIN_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
 _STAGED = "__staged_"
+_PARTITION_HEADING = "# col_name"
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ class Namespace:
         staged = f"{name}{_STAGED}{uuid.uuid4().hex[:12]}"
         rows.write.saveAsTable(self.qualified(staged), "parquet", partitionBy=partition_by or None)
         self._promote(staged, name)
+        self._relocate_partitions(name)
 
     def rebuild_table(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table by a result derived from itself, partitioned as before."""
@@ -84,7 +86,10 @@ class Namespace:
                 self._remove(staged.tableName)
             else:
                 self._promote(staged.tableName, name)
-        return self._kind(name) == "TABLE"
+        if self._kind(name) != "TABLE":
+            return False
+        self._relocate_partitions(name)
+        return True
 
     def publish(
         self, view: str, rows: DataFrame, description: str = "", order_by: str = ""
@@ -131,6 +136,11 @@ class Namespace:
             schema = self.name.rpartition(".")[2]
             self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {schema}.{name}")
 
+    def _relocate_partitions(self, table: str) -> None:
+        """A rename moves a table's folder, but can leave its partitions pointing at the old one."""
+        if self._partition_columns(table):
+            self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+
     def _remove(self, name: str) -> None:
         if kind := self._kind(name):
             self.spark.sql(f"DROP {kind} {self.qualified(name)}")
@@ -142,8 +152,10 @@ class Namespace:
         return "VIEW" if is_view else "TABLE"
 
     def _partition_columns(self, table: str) -> list[str]:
-        columns = self.spark.catalog.listColumns(self.qualified(table))
-        return [column.name for column in columns if column.isPartition]
+        # DESCRIBE repeats them under a heading and, unlike `listColumns`, starts no Spark job.
+        lines = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
+        names = [line.col_name for line in lines]
+        return names[names.index(_PARTITION_HEADING) + 1 :] if _PARTITION_HEADING in names else []
 
 
 def _require_plain(name: str) -> None:

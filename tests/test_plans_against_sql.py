@@ -1,5 +1,6 @@
 """Every plan whose result SQL can state must agree with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,27 +9,44 @@ import pytest
 from loanatlas.plans.catalog import all_plans
 from tests.support import assert_matches_sql
 
+PLANS = all_plans()
+SIDE_BY_SIDE = 6
+
 
 def statement_for(plan):
     module = f"{plan.__module__}_sql"
     return find_spec(module) and getattr(import_module(module), plan.__name__.upper(), None)
 
 
-STATED = [name for name, plan in all_plans().items() if statement_for(plan)]
-OPEN_ENDED = [name for name in all_plans() if name not in STATED]
+STATED = [name for name, plan in PLANS.items() if statement_for(plan)]
+OPEN_ENDED = [name for name in PLANS if name not in STATED]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward_sample, empty_sample):
+    """The selected comparisons, started side by side, since one small query leaves Spark idle."""
+    folders = {"sample": sample, "awkward": awkward_sample, "empty": empty_sample}
+
+    def compare(name, data):
+        plan, folder = PLANS[name], folders[data]
+        assert_matches_sql(plan(spark, folder), folder, statement_for(plan))
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        yield {test: pool.submit(compare, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward_sample", "empty_sample"])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_sql(spark, request, name, data):
-    plan, folder = all_plans()[name], request.getfixturevalue(data)
-    assert_matches_sql(plan(spark, folder), folder, statement_for(plan))
+def test_plan_matches_sql(request, comparisons, name, data):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_open_ended_plan_copes_with_awkward_and_empty_tables(
     spark, awkward_sample, empty_sample, name
 ):
-    full, empty = (all_plans()[name](spark, folder) for folder in (awkward_sample, empty_sample))
+    full, empty = (PLANS[name](spark, folder) for folder in (awkward_sample, empty_sample))
     assert empty.dtypes == full.dtypes
     assert len(empty.collect()) < len(full.collect())
