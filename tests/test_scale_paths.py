@@ -1,6 +1,7 @@
 """The code that only large or skewed data reaches, forced on small tables and checked exactly."""
 
 import random
+import re
 from functools import partial
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from loanatlas.plans.catalog import all_plans
 from tests.support import KM_PER_DEGREE, application, assert_matches_sql, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LONGEST_COMPILED_METHOD = 8000
 
 
 def plan_text(frame, capsys):
@@ -111,6 +113,13 @@ def test_filters_reach_the_scan_through_deduplication(spark, small_sample, capsy
     )
 
 
+def test_the_signal_table_generates_methods_that_the_jvm_compiles(spark, small_sample, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        all_plans()["fraud_signals"](spark, small_sample).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     written = scratch.write_through(spark.range(3)).inputFiles()
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
