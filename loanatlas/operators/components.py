@@ -24,8 +24,8 @@ def with_component(
 ) -> DataFrame:
     """Add `component`, which is equal for rows whose `node` is connected by a chain of `edges`.
 
-    Nodes are non-null text and `edges` has two columns of them. A component goes by one of its
-    nodes, so a node without edges keeps its own name.
+    Nodes are non-null texts or numbers, and `edges` has two columns of them. A component goes by
+    one of its nodes, so a node without edges keeps its own name.
     """
     rows = rows.withColumn("component", F.col(node))
     merges = _contract(checkpoint(edges.toDF("a", "b").where("a != b")), edges_per_task)
@@ -40,14 +40,14 @@ def with_component(
 
 def _contract(edges: DataFrame, edges_per_task: int) -> list[DataFrame]:
     """For each pass, the `component` that each remaining `node` was merged into."""
-    merges = []
+    merges, kind = [], edges.dtypes[0][1]
     while remaining := edges.count():
         tasks = math.ceil(remaining / edges_per_task)
         rank = f"xxhash64({len(merges)}, {{}})".format
         local = checkpoint(
             edges.repartition(tasks, "a", "b")
             .selectExpr("a", "b", f"{rank('a')} AS rank_a", f"{rank('b')} AS rank_b")
-            .mapInArrow(local_components, "node string, component string")
+            .mapInArrow(local_components, f"node {kind}, component {kind}")
         )
         if tasks == 1:
             return [*merges, local]

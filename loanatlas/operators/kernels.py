@@ -23,16 +23,21 @@ def local_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     rank = np.empty(len(ends.dictionary), dtype=np.int64)
     rank[codes] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     by_rank = np.argsort(rank)
-    a, b = np.split(np.argsort(by_rank)[codes], 2)
-    root = np.arange(len(rank))
+    root = lowest_connected(len(rank), *np.split(np.argsort(by_rank)[codes], 2))
+    nodes = ends.dictionary.take(by_rank)
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+
+
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of `count` numbered nodes, the lowest that edges from `a` to `b` connect it to."""
+    root = np.arange(count)
     while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b).astype(root.dtype))
         while not np.array_equal(root, root[root]):
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return root
 
 
 def local_hops(first_hop: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
