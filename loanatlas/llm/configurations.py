@@ -20,9 +20,9 @@ from numpy.lib.stride_tricks import as_strided
 
 Configuration = tuple[int, ...]
 
-_LEARNING_RATE = 1.0
+_LEARNING_RATE = 0.3
 # Slightly convex starting weights save short pieces for the gaps that only they can fill.
-_STARTING_POWER = 1.001
+_STARTING_POWER = 1.1
 _NEGLIGIBLE = 1e-6
 
 
@@ -48,7 +48,7 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
     return plan + Counter(_best_fit(left))
 
 
-def relax(histogram: np.ndarray, passes: int = 12, gap: float = 2e-4) -> Relaxation:
+def relax(histogram: np.ndarray, passes: int = 8, gap: float = 2e-4) -> Relaxation:
     """The best cover of at most `passes`, stopping once it is within `gap` of the dual bound."""
     capacity = len(histogram) - 1
     lengths = np.arange(capacity + 1)
