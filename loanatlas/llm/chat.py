@@ -154,4 +154,5 @@ def _walk(turns: Column, template: ChatTemplate) -> Column:
         state = F.when(numbered, template.next_state(walk.state, turn.role))
         return record(state=state, accepted=walk.accepted + state.isNotNull().cast("int"))
 
-    return F.aggregate(turns, record(state=F.lit(START), accepted=F.lit(0)), step)
+    start = F.struct(F.lit(START), F.lit(0)).cast("struct<state: string, accepted: int>")
+    return F.aggregate(turns, start, step)
