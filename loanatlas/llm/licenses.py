@@ -140,10 +140,13 @@ class LicenseScanner:
         for table in self.tables:
             for rows, starts, ends in self._windows(table, offsets, known):
                 window, template = table.retrieve(_keys(hashes, starts, ends, table.bands))
-                which, first, last, shared = self._verify(codes, starts[window], ends[window], template)
-                row = rows[window[which]]
-                fields = (row, first - offsets[row], last + 2 - offsets[row], template[which], shared)
-                matches.update(zip(*(field.tolist() for field in fields)))
+                row, start, end = rows[window], starts[window], ends[window]
+                which, first, last, shared = self._verify(codes, start, end, template)
+                origin = offsets[row[which]]
+                fields = (row[which], first - origin, last + 2 - origin, template[which], shared)
+                # A passage that starts in the second half lies whole in the next window.
+                whole = first < start[which] + table.stride
+                matches.update(zip(*(field[whole].tolist() for field in fields)))
         return matches
 
     def _word_pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
