@@ -17,12 +17,16 @@ WITH docs AS MATERIALIZED (
         unnest([array_to_string(terms[i:i + 9], ' ') FOR i IN range(1, greatest(len(terms) - 8, 2))])
             AS phrase
     FROM items WHERE len(terms) > 0
+), words AS (
+    SELECT row_id, unnest(terms) AS term, generate_subscripts(terms, 1) AS first_word FROM docs
 ), passages AS (
-    SELECT row_id, width,
-        unnest(range(1, len(terms) - width + 2)) AS first_word,
-        unnest([array_to_string(terms[i:i + width - 1], ' ') FOR i IN range(1, len(terms) - width + 2)])
-            AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT row_id, width, first_word, array_to_string(ahead[:width], ' ') AS phrase
+    FROM (
+        SELECT *, list(term) OVER (
+            PARTITION BY row_id ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+        ) AS ahead
+        FROM words
+    ), (SELECT DISTINCT width FROM windows)
 ), hit_words AS (
     SELECT row_id, item_id::VARCHAR AS item, unnest(range(first_word, first_word + width)) AS word
     FROM passages JOIN windows USING (phrase, width)
@@ -62,10 +66,14 @@ WITH docs AS MATERIALIZED (
     FROM judged GROUP BY row_id
 ), repeated_windows AS (
     SELECT row_id, first_word FROM (
-        SELECT row_id, unnest(range(1, len(words) - 3)) AS first_word,
-            unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS phrase
-        FROM docs
-    ) QUALIFY count(*) OVER (PARTITION BY row_id, phrase) > 1
+        SELECT *, list(word) OVER (
+            PARTITION BY row_id ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+        ) AS phrase
+        FROM (
+            SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS first_word
+            FROM docs
+        )
+    ) WHERE len(phrase) = 5 QUALIFY count(*) OVER (PARTITION BY row_id, phrase) > 1
 ), repeats AS (
     SELECT row_id, count(DISTINCT first_word + step) AS repeated
     FROM repeated_windows, range(5) AS steps(step) GROUP BY row_id
