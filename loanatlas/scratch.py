@@ -6,12 +6,19 @@ Everything is written below the shared folder that the session names in `spark.c
 import atexit
 import shutil
 import tempfile
-import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def application_folder(spark: SparkSession) -> str:
     """This Spark application's own folder inside the shared checkpoint folder."""
@@ -24,7 +31,9 @@ def application_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder that every executor can reach."""
-    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = files.own_folder(f"{application_folder(spark)}/{purpose}")
+    _working_folders.get([]).append(folder)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -41,7 +50,28 @@ def write_through(frame: DataFrame) -> DataFrame:
     """
     folder = new_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the files of a result of `write_through` that nothing will read again."""
+    files.remove_own(stored.sparkSession, _folder_of.pop(stored))
+
+
+def keep_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and delete the folders that it wrote on the way there."""
+    working: list[str] = []
+    token = _working_folders.set(working)
+    try:
+        result = build()
+    finally:
+        _working_folders.reset(token)
+    stored = write_through(result)
+    for folder in working:
+        files.remove_own(stored.sparkSession, folder)
+    return stored
 
 
 def _temporary_folder(master: str) -> str:

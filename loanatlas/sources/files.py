@@ -1,7 +1,11 @@
-"""Looking at folders on any file system that the session can reach."""
+"""Folders on any file system that the session can reach."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -16,6 +20,26 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in found]
 
 
+def own_folder(prefix: str) -> str:
+    """A new path that starts with `prefix`. Only such paths can be removed again."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def own_folders(prefix: str) -> list[str]:
+    """The paths that `own_folder` has given this process for `prefix`, and that are not removed."""
+    return [folder for folder in _own_folders.copy() if folder.rpartition("-")[0] == prefix]
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete `folder` if this process got it from `own_folder`; any other path is left alone."""
+    if folder in _own_folders:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+        _own_folders.discard(folder)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
