@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from loanatlas.functions.clock import seconds_between, time_slot
 from loanatlas.functions.columns import named, prefixed
 from loanatlas.functions.geo import APP_POINT, Point, cartesian, distance_km, valid_point
-from loanatlas.operators.skew import PAIRING_ROWS_PER_SHARD, hot_keys
-from loanatlas.scratch import checkpoint
+from loanatlas.operators.skew import PAIRING_ROWS_PER_SHARD, hot_keys, lookup
+from loanatlas.scratch import checkpoint, write_through
 
 COLOCATION_INPUTS = ("customer_id", "device_id", "event_ts", *APP_POINT)
 
@@ -105,14 +105,12 @@ def _pair_customers(earlier: DataFrame, later: DataFrame, rows_per_shard: int) -
     account, gets separate, negative shards that its own rows skip, so it never meets itself.
     """
     hot = hot_keys(earlier.groupBy("bucket").count(), "count", rows_per_shard)
-    crowds = F.broadcast(
-        checkpoint(
-            earlier.join(F.broadcast(hot.drop("count")), "bucket")
-            .groupBy("bucket", "shards", "customer_id")
-            .count()
-            .groupBy("bucket", "shards")
-            .agg(*named(busiest="max(struct(count, customer_id)).customer_id"))
-        )
+    crowds = write_through(
+        lookup(earlier, hot.drop("count"), ["bucket"])
+        .groupBy("bucket", "shards", "customer_id")
+        .count()
+        .groupBy("bucket", "shards")
+        .agg(*named(busiest="max(struct(count, customer_id)).customer_id"))
     )
     dealt = "pmod(xxhash64(application_id), coalesce(shards, 1))"
     first = "IF(other_customer_id != busiest, -shards, 0)"

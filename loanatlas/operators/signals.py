@@ -22,7 +22,7 @@ from loanatlas.functions.geo import (
 from loanatlas.operators.cells import index_cells
 from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.operators.sequences import SUBMISSION_ORDER, with_previous
-from loanatlas.operators.skew import LOOKUP_ROWS_PER_SHARD, hot_keys, salted_join
+from loanatlas.operators.skew import lookup
 
 
 @dataclass(frozen=True)
@@ -156,9 +156,8 @@ def with_device_ring(
 
     `usage` is `device_usage` over the whole history, of which `applications` may be only a part.
     """
-    hot = hot_keys(usage, "device_app_count", LOOKUP_ROWS_PER_SHARD)
     in_ring = _flag(F.col("device_customer_count") >= rules.ring_customers)
-    counted = salted_join(applications, usage, ["device_id"], hot, "application_id", "left")
+    counted = lookup(applications, usage, ["device_id"], "left")
     return counted.withColumn("device_ring_flag", in_ring)
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named
+from loanatlas.scratch import write_through
 
-MAX_HOT_KEYS = 1000
-MAX_SHARDS = 4096
 LOOKUP_ROWS_PER_SHARD = 20_000
 PAIRING_ROWS_PER_SHARD = 500
 
@@ -31,17 +30,12 @@ def lookup(
 
 
 def hot_keys(sizes: DataFrame, size: str, rows_per_shard: int) -> DataFrame:
-    """The rows of `sizes` that exceed one shard, with the number of `shards` each needs.
+    """All rows of `sizes` that exceed one shard, with the number of `shards` each needs.
 
-    At most `MAX_HOT_KEYS` are returned, so they are safe to broadcast. Any key that misses the list
-    holds under a thousandth of the rows and is simply joined unsplit.
+    They are stored, so Spark knows their true size and broadcasts them only if they are few.
     """
-    return (
-        sizes.where(f"{size} > {rows_per_shard}")
-        .orderBy(F.desc(size), *sizes.columns)
-        .limit(MAX_HOT_KEYS)
-        .select("*", *named(shards=f"least(ceil({size} / {rows_per_shard}), {MAX_SHARDS})"))
-    )
+    crowded = sizes.where(f"{size} > {rows_per_shard}")
+    return write_through(crowded.select("*", *named(shards=f"ceil({size} / {rows_per_shard})")))
 
 
 def salted_join(
@@ -56,11 +50,11 @@ def salted_join(
 
     The key's rows in `other` are copied to every shard, so the result is that of a plain join.
     """
-    shards = F.broadcast(hot.select(*key, "shards"))
-    dealt = rows.join(shards, list(key), "left").selectExpr(
+    shards = hot.select(*key, "shards")
+    dealt = lookup(rows, shards, key, "left").selectExpr(
         "* EXCEPT (shards)", f"pmod(xxhash64({salt}), coalesce(shards, 1)) AS shard"
     )
-    copied = other.join(shards, list(key), "left").selectExpr(
+    copied = lookup(other, shards, key, "left").selectExpr(
         "* EXCEPT (shards)", "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
     )
     return dealt.join(copied, [*key, "shard"], how).drop("shard")
