@@ -10,67 +10,83 @@ from pyspark.sql import functions as F
 from loanatlas.functions.columns import named
 from loanatlas.operators.networks import device_links, fraud_customers
 from loanatlas.operators.skew import lookup
-from loanatlas.scratch import checkpoint, write_through
+from loanatlas.scratch import checkpoint, release, write_through
 
 
 def ring_communities(
-    applications: DataFrame,
-    max_size: int = 30,
-    max_sharing: int = 12,
-    min_pull: float = 0.2,
-    passes: int = 4,
+    applications: DataFrame, max_size: int = 30, min_pull: float = 0.2, usual_devices: int = 8
 ) -> DataFrame:
     """Put each customer who uses a device in one community of at most `max_size` customers.
 
-    A device with more than `max_sharing` customers is public, and an account on more shared devices
-    than that is a pooled one; neither ties anybody. The other customers start in the group of their
-    most shared device. In each of the `passes`, a group joins the larger group with which its
-    members share most, if that is at least `min_pull` of a device per member and there is room.
+    Every link counts, but less the more a device's customers exceed `max_size` and the more an
+    account's shared devices exceed `usual_devices`. A public device therefore ties nobody by itself,
+    while several that the same people share do. Customers start in the group of their most telling
+    device. Then, until nothing changes, a group joins the larger group with which its members share
+    most, if that is at least `min_pull` of a device per member and there is room.
 
     A community goes by its smallest customer id. Labels only describe it; they never shape it.
     """
-    if max_sharing > max_size:
-        raise ValueError("max_sharing must not exceed max_size")
     links = checkpoint(device_links(applications).drop("first_customer"))
-    ties = _telling_links(links, max_sharing)
-    home = F.max(F.struct("device_customers", "device_id")).over(Window.partitionBy("customer_id"))
-    ties = write_through(
-        ties.withColumn("community", home["device_id"]).withColumn(
-            "is_home", F.expr("community = device_id")
-        )
+    ties = write_through(_weighted_links(links, max_size, usual_devices))
+    members = write_through(_first_groups(ties, max_size, min_pull))
+    while not (mergers := checkpoint(_mergers(ties, members, max_size, min_pull))).isEmpty():
+        moved = members.join(mergers, "community", "left")
+        grown = write_through(moved.selectExpr("customer_id", "nvl(host, community) AS community"))
+        release(members)
+        members = grown
+    return _describe(links, ties, members, fraud_customers(applications))
+
+
+def _weighted_links(links: DataFrame, max_size: int, usual_devices: int) -> DataFrame:
+    """The links to shared devices, each with a `device_weight` and an `account_weight` up to 1."""
+    shared = links.where("device_customers > 1")
+    weights = named(
+        device_weight=_exact(f"least({max_size} / device_customers, 1)"),
+        account_weight=_exact(f"least({usual_devices} / count, 1)"),
     )
-    for _ in range(passes):
-        mergers = checkpoint(_mergers(ties, max_size, min_pull))
-        if mergers.isEmpty():
-            break
-        moved = ties.join(mergers, "community", "left")
-        ties = write_through(
-            moved.withColumn("community", F.coalesce("host", "community")).drop("host")
-        )
-    return _describe(links, ties, fraud_customers(applications))
+    counted = lookup(shared, shared.groupBy("customer_id").count(), ["customer_id"])
+    return counted.select(*shared.columns, *weights)
+
 
+def _first_groups(ties: DataFrame, max_size: int, min_pull: float) -> DataFrame:
+    """Each customer's starting `community`: around the largest device that fits, else the smallest.
 
-def _telling_links(links: DataFrame, max_sharing: int) -> DataFrame:
-    """The links that suggest a relationship. They bound every group that later steps form."""
-    shared = links.where(f"device_customers BETWEEN 2 AND {max_sharing}")
-    people = shared.groupBy("customer_id").count().where(f"count <= {max_sharing}")
-    return lookup(shared, people, ["customer_id"], "left_semi")
+    Customers whose devices weigh less than one, and pooled accounts, start alone. A group that is
+    too large is dealt into equal parts.
+    """
+    homes = ties.groupBy("customer_id").agg(
+        *named(
+            home=f"""IF(sum(device_weight) >= 1 AND max(account_weight) >= {min_pull},
+                concat('d', max(struct(device_weight, device_customers, device_id)).device_id),
+                concat('c', customer_id))"""
+        )
+    )
+    household = Window.partitionBy("home")
+    parts = F.ceil(F.count("*").over(household) / max_size)
+    part = F.row_number().over(household.orderBy("customer_id")) % parts
+    return homes.select("customer_id", F.concat(part.cast("string"), "home").alias("community"))
 
 
-def _mergers(ties: DataFrame, max_size: int, min_pull: float) -> DataFrame:
+def _mergers(ties: DataFrame, members: DataFrame, max_size: int, min_pull: float) -> DataFrame:
     """Each `community` that joins a `host` in this pass."""
-    size = F.sum("at_home").over(Window.partitionBy("community"))
-    largest = F.max(F.struct("size", "community", "present")).over(Window.partitionBy("device_id"))
-    # A decimal, so that equal pulls stay equal whatever the order in which they are summed.
-    tie_weight = "CAST(present * largest.present / (device_customers - 1) AS DECIMAL(18, 9))"
-    proposals = (
-        ties.groupBy("community", "device_id", "device_customers")
-        .agg(*named(present="count(*)", at_home="count_if(is_home)"))
-        .withColumn("size", size)
-        .withColumn("largest", largest)
+    sizes = members.groupBy("community").agg(F.count("*").alias("size"))
+    presence = checkpoint(
+        ties.join(members, "customer_id")
+        .groupBy("community", "device_id", "device_customers", "device_weight")
+        .agg(*named(present="double(sum(account_weight))"))
+        .transform(lookup, sizes, ["community"])
+    )
+    # The hash breaks ties, so that a chain of equal groups merges all along its length at once.
+    largest = presence.groupBy("device_id").agg(
+        *named(largest="max(struct(size, xxhash64(community), community, present))")
+    )
+    strength = f"IF(device_weight < 1, {min_pull}D * device_weight, 1)"
+    pull = _exact(f"{strength} * present * largest.present / (device_customers - 1)")
+    proposals = checkpoint(
+        lookup(presence, largest, ["device_id"])
         .where(f"community != largest.community AND size + largest.size <= {max_size}")
         .groupBy("community", "size", *named(host="largest.community", host_size="largest.size"))
-        .agg(*named(pull=f"sum({tie_weight})"))
+        .agg(*named(pull=f"sum({pull})"))
         .where(f"pull >= {min_pull} * size")
         .groupBy("community", "size")
         .agg(F.max(F.struct("pull", "host_size", "host")).alias("best"))
@@ -86,14 +102,14 @@ def _mergers(ties: DataFrame, max_size: int, min_pull: float) -> DataFrame:
     )
 
 
-def _describe(links: DataFrame, ties: DataFrame, fraud: DataFrame) -> DataFrame:
+def _describe(links: DataFrame, ties: DataFrame, members: DataFrame, fraud: DataFrame) -> DataFrame:
     inner_devices = (
-        ties.groupBy("community", "device_id")
+        ties.join(members, "customer_id")
+        .groupBy("community", "device_id")
         .count()
         .groupBy("community")
         .agg(*named(devices="count_if(count > 1)"))
     )
-    members = ties.where("is_home").select("customer_id", "community")
     together = Window.partitionBy("community", F.expr("IF(community IS NULL, customer_id, NULL)"))
     return (
         links.select("customer_id")
@@ -110,3 +126,8 @@ def _describe(links: DataFrame, ties: DataFrame, fraud: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _exact(value: str) -> str:
+    """A decimal, so that equal sums stay equal whatever the order in which they are added."""
+    return f"CAST({value} AS DECIMAL(18, 9))"
