@@ -1,11 +1,11 @@
 """The two graph steps that run in Python, each on one partition of bounded size."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Sent with the tasks, so that executors need not have the library installed.
@@ -45,25 +45,45 @@ def local_hops(first_hop: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
     A link with a `nearest` fraud customer puts its customer `first_hop` hops from that one.
     """
-    devices_of, customers_of, arrivals = defaultdict(list), defaultdict(list), []
-    for batch in batches:
-        for customer, device, nearest in zip(*batch.to_pydict().values()):
-            devices_of[customer].append(device)
-            customers_of[device].append(customer)
-            if nearest is not None:
-                arrivals.append((nearest, customer))
-    found = {"customer_id": [], "hops": [], "nearest": []}
-    hops = first_hop
-    while arrivals:
-        # In order, so that the smallest source claims each customer and device first.
-        level, arrivals = sorted(arrivals), []
-        for nearest, customer in level:
-            if customer not in devices_of:
-                continue
-            for column, value in zip(found.values(), (customer, hops, nearest)):
-                column.append(value)
-            for device in devices_of.pop(customer):
-                arrivals += [(nearest, other) for other in customers_of.pop(device, ())]
-        hops += 1
-    types = (pa.string(), pa.int32(), pa.string())
-    yield pa.record_batch(found, schema=pa.schema(zip(found, types)))
+    batches = list(batches)
+    if not batches:
+        return
+    links = pa.concat_batches(batches)
+    customers, devices = (_Side(links[name]) for name in ("customer_id", "device_id"))
+    sources = pc.unique(links["nearest"]).drop_null().sort()
+    frontier = np.flatnonzero(links["nearest"].is_valid())
+    nearest = pc.index_in(links["nearest"].take(frontier), sources).to_numpy()
+    levels = []
+    while len(frontier):
+        reached, nearest = customers.visit(frontier, nearest)
+        levels.append((reached, np.full(len(reached), first_hop + len(levels), np.int32), nearest))
+        frontier, nearest = devices.links_of(*devices.visit(*customers.links_of(reached, nearest)))
+    if levels:
+        reached, hops, nearest = map(np.concatenate, zip(*levels))
+        found = [customers.ids.take(reached), hops, sources.take(nearest)]
+        yield pa.record_batch(found, ["customer_id", "hops", "nearest"])
+
+
+class _Side:
+    """The customers, or the devices, at the ends of numbered links."""
+
+    def __init__(self, ends: pa.Array):
+        encoded = ends.dictionary_encode()
+        self.ids, self._node_of = encoded.dictionary, encoded.indices.to_numpy()
+        self._links, self._degrees = np.argsort(self._node_of), np.bincount(self._node_of)
+        self._ends = np.cumsum(self._degrees)
+        self._visited = np.zeros(len(self.ids), bool)
+
+    def visit(self, links: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that `links` reach for the first time, each with the least label to arrive."""
+        new = np.flatnonzero(~self._visited[self._node_of[links]])
+        new = new[np.argsort(labels[new])]
+        nodes, first = np.unique(self._node_of[links[new]], return_index=True)
+        self._visited[nodes] = True
+        return nodes, labels[new[first]]
+
+    def links_of(self, nodes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All links of `nodes`, each with its node's label."""
+        degrees = self._degrees[nodes]
+        shifts = np.repeat(self._ends[nodes] - np.cumsum(degrees), degrees)
+        return self._links[np.arange(len(shifts)) + shifts], np.repeat(labels, degrees)

@@ -5,7 +5,6 @@ customers would square the size of a default fingerprint.
 """
 
 import itertools
-import math
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,11 +14,12 @@ from loanatlas.functions.columns import named
 from loanatlas.operators.components import EDGES_PER_TASK, with_component
 from loanatlas.operators.kernels import local_hops
 from loanatlas.operators.skew import PAIRING_ROWS_PER_SHARD, hot_keys, lookup, salted_join
-from loanatlas.scratch import checkpoint, write_through
+from loanatlas.scratch import checkpoint, keep_only, release, write_through
 
 NETWORK_INPUTS = ("customer_id", "device_id", "is_fraud")
 
 _LINK = ["customer_id", "device_id"]
+_HOPS = "customer_id string, hops int, nearest string"
 _STEPS_PER_CHECKPOINT = 2
 
 
@@ -72,23 +72,27 @@ def hops_to_fraud(applications: DataFrame, links_per_task: int = EDGES_PER_TASK)
     """Each customer who can reach a fraud customer, in how many `hops`, and the nearest one.
 
     Spark advances the search a hop at a time, which soon uses up the hubs and leaves a graph in
-    small pieces. Pieces within `links_per_task` are finished inside tasks, so a long chain does not
-    cost a Spark job per hop.
+    small pieces. Pieces within `links_per_task` are dealt over the tasks and finished there, so a
+    long chain does not cost a Spark job per hop.
     """
     reached = fraud_customers(applications).selectExpr("customer_id", "customer_id AS nearest")
-    unvisited = checkpoint(device_links(applications).where("device_customers > 1").select(*_LINK))
-    found = []
+    links = write_through(device_links(applications).where("device_customers > 1").select(*_LINK))
+    unvisited, found = links, []
     for hops in itertools.count(1):
         found.append(reached.select("customer_id", F.lit(hops - 1), "nearest"))
-        unvisited = write_through(_step_from(reached, unvisited))
+        stepped = write_through(_step_from(reached, unvisited))
+        release(links)
+        links = unvisited = stepped
         if hops > 1 and hops.bit_count() == 1:
-            small, unvisited = _split_off_small_networks(unvisited, links_per_task)
-            finish = partial(local_hops, hops)
-            found.append(small.mapInArrow(finish, "customer_id string, hops int, nearest string"))
+            links = keep_only(partial(_sized_networks, stepped, links_per_task))
+            release(stepped)
+            small = links.where(f"size <= {links_per_task}").repartition("component")
+            found.append(write_through(small.mapInArrow(partial(local_hops, hops), _HOPS)))
+            unvisited = links.where(f"size > {links_per_task}")
         frontier = unvisited.where("nearest IS NOT NULL")
         if frontier.isEmpty():
             break
-        reached = frontier.groupBy("customer_id").agg(F.min("nearest").alias("nearest"))
+        reached = write_through(frontier.groupBy("customer_id").agg(*named(nearest="min(nearest)")))
     return reduce(DataFrame.union, found).toDF("customer_id", "hops", "nearest_fraud_customer")
 
 
@@ -192,20 +196,14 @@ def _step_from(reached: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(remaining, devices, ["device_id"], "left").select(*_LINK, "nearest")
 
 
-def _split_off_small_networks(links: DataFrame, links_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The links of small networks, each whole in one partition, and those of the large ones.
+def _sized_networks(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Add each link's network as `component`, and its `size` in links.
 
-    Networks that the search has not touched can never be reached and are left out of both.
+    Networks that the search has not touched can never be reached and are left out.
     """
-    tasks = math.ceil(links.count() / links_per_task)
-    if tasks <= 1:
-        return links.repartition(1), links.limit(0)
     grouped = with_component(links, "device_id", _device_ties(links), links_per_task)
     sizes = grouped.groupBy("component").agg(*named(size="count(*)", marks="count(nearest)"))
-    sized = write_through(lookup(grouped, sizes.where("marks > 0"), ["component"]))
-    small = sized.where(f"size <= {links_per_task}").repartition(tasks, "component")
-    large = sized.where(f"size > {links_per_task}")
-    return small.select(*links.columns), large.select(*links.columns)
+    return lookup(grouped, sizes.where("marks > 0"), ["component"])
 
 
 def _wedges(links: DataFrame) -> DataFrame:
