@@ -1,4 +1,8 @@
-"""Reverse geocoding: the nearest of a set of sites, however far away it is."""
+"""Reverse geocoding: the nearest of a set of sites, however far away it is.
+
+The nearest site is that whose direction from the Earth's centre has the greatest dot product with
+the point's. Sites within a rounding error of the greatest are tied, and the smallest id wins.
+"""
 
 import math
 
@@ -14,7 +18,6 @@ from loanatlas.functions.geo import (
     Point,
     cartesian,
     distance_km,
-    haversine,
     map_columns,
     unit_vector,
     valid_point,
@@ -27,6 +30,7 @@ MAX_INLINE_SITES = 40
 # Tile widths in degrees, coarse to fine. Each divides the one before exactly.
 _TILE_DEGREES = (16.0, 2.0, 1 / 4, 1 / 32)
 _TILE = ["row", "column"]
+_AXES = ("unit_x", "unit_y", "unit_z")
 _ROUNDING_ERROR = 1e-15
 
 
@@ -40,12 +44,12 @@ def with_origin_province(applications: DataFrame, provinces: DataFrame) -> DataF
     """Add `app_province`, the province with the nearest centre; null for an invalid point.
 
     A short list of provinces is compiled into the plan, which needs no join and no shuffle.
-    A longer one goes through `with_nearest_site`.
+    A longer one goes through `with_nearest_site`. Both do the same arithmetic, to the last bit.
     """
     centers = provinces.where(valid_point(PROVINCE_CENTER)).select("province", *PROVINCE_CENTER)
-    few = centers.take(MAX_INLINE_SITES + 1)
+    few = centers.selectExpr("province", *unit_vector(PROVINCE_CENTER)).take(MAX_INLINE_SITES + 1)
     if len(few) <= MAX_INLINE_SITES:
-        return applications.withColumn("app_province", _nearest_of_few(APP_POINT, sorted(few)))
+        return _with_nearest_of_few(applications, APP_POINT, sorted(few), "app_province")
     placed = with_nearest_site(applications, APP_POINT, centers, "province", PROVINCE_CENTER)
     return placed.withColumn("app_province", F.col("nearest.site")).drop("nearest")
 
@@ -79,38 +83,53 @@ def with_nearest_site(
         sites.where(valid_point(site_point))
         .groupBy(*named(lat=site_point.lat, lon=site_point.lon))
         .agg(F.min(site_id).alias("site"))
+        .select("*", *_direction(Point("lat", "lon")))
     )
     occupied = checkpoint(tiled.select(*_TILE).dropna().distinct())
     shortlists = (
         _contenders(occupied, positions)
         .groupBy(*_TILE)
-        .agg(F.collect_list(F.struct("site", "lat", "lon")).alias("shortlist"))
+        .agg(F.collect_list(F.struct("site", "lat", "lon", *_AXES)).alias("shortlist"))
+    )
+    closeness = _closeness([f"s.{axis}" for axis in _AXES])
+    tied_from = _tied_from(f"transform(shortlist, s -> {closeness})")
+    first_tied = f"tied_from -> array_min(filter(shortlist, s -> {closeness} >= tied_from))"
+    return (
+        lookup(tiled, shortlists, _TILE, "left")
+        .select("*", *_direction(point))
+        .select(*rows.columns, *named(nearest=f"transform(array({tied_from}), {first_tied})[0]"))
     )
-    angle = haversine(point, Point("s.lat", "s.lon"))
-    nearest = f"array_min(transform(shortlist, s -> struct({angle}, s.site, s.lat, s.lon)))"
-    return lookup(tiled, shortlists, _TILE, "left").select(*rows.columns, *named(nearest=nearest))
-
 
-def _nearest_of_few(point: Point, sites: list[Row]) -> Column:
-    """`sites` holds (id, lat, lon) in the order in which they win ties.
 
-    The nearest site has the greatest dot product with the point, which takes no trigonometry per
-    site. Each site starts a rounding error behind the one before, so that ties are not left to it.
-    """
+def _with_nearest_of_few(rows: DataFrame, point: Point, sites: list[Row], name: str) -> DataFrame:
+    """Add the id of the nearest of `sites`, each an id and a direction, in the order of ids."""
     if not sites:
-        return F.lit(None).cast("string")
+        return rows.withColumn(name, F.lit(None).cast("string"))
+    scores = (_closeness([f"{axis!r}D" for axis in site[1:]]) for site in sites)
+    closeness = f"array({', '.join(scores)})"
+    tied = "transform(closeness, score -> score >= tied_from)"
+    winner = f"int(array_position({tied}, true)) - IF({valid_point(point)}, 1, NULL)"
+    return (
+        rows.select("*", *_direction(point))
+        .select("*", *named(closeness=closeness, tied_from=_tied_from(closeness)))
+        .withColumn(name, F.get(F.lit([site[0] for site in sites]), F.expr(winner)))
+        .drop(*_AXES, "closeness", "tied_from")
+    )
+
+
+def _tied_from(scores: str) -> str:
+    """SQL for the least closeness that ties with the best of an array of `scores`."""
+    return f"array_max({scores}) - {_ROUNDING_ERROR}D"
+
+
+def _direction(point: Point) -> list[Column]:
     # Declared never null, which spares the generated code a null check in every term.
-    direction = [f"coalesce({axis}, 0D)" for axis in unit_vector(point)]
-    scores = []
-    for rank, (_, lat, lon) in enumerate(sites):
-        lat, lon = math.radians(lat), math.radians(lon)
-        site = (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
-        terms = (f"{axis} * {weight}D" for axis, weight in zip(direction, site))
-        scores.append(f"{' + '.join(terms)} - {rank * _ROUNDING_ERROR}D")
-    ranking = f"array({', '.join(scores)})"
-    winner = f"int(array_position({ranking}, array_max({ranking})))"
-    ids = F.lit([site_id for site_id, _, _ in sites])
-    return F.get(ids, F.expr(f"{winner} - IF({valid_point(point)}, 1, NULL)"))
+    return named(**{axis: f"coalesce({unit}, 0D)" for axis, unit in zip(_AXES, unit_vector(point))})
+
+
+def _closeness(site: list[str]) -> str:
+    """SQL for the dot product of a row's `_direction` and a site's."""
+    return " + ".join(f"{axis} * {weight}" for axis, weight in zip(_AXES, site))
 
 
 def _contenders(occupied: DataFrame, positions: DataFrame) -> DataFrame:
