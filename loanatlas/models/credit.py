@@ -2,26 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named
 from loanatlas.models import patterns
 from loanatlas.models.patterns import steps
 from loanatlas.operators.exposure import BAD_LOAN
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import checkpoint
 
 CUTOFF = date(2024, 7, 1)
 
 # Only what is known at payout. Age, gender and province are left out, as a fair lender must.
 _CATEGORIES = ("credit_score_band", "income_band", "employment_type")
+_LOAN_TERMS = ("principal_amount", "tenor_months", "disbursement_date", "join_date")
 _LOAN_TRAITS = (
     *steps("principal_amount", (2e6, 4e6, 8e6, 16e6, 32e6)),
     *steps("tenor_months", (6, 12, 18)),
     "disbursement_date < join_date",
 )
-_MAX_LEVELS = 8
-_MIN_LOANS_PER_LEVEL = 10
+# Steps in the logarithm of a value's default rate over that of all loans.
+_RISK_STEPS = (-1.2, -0.8, -0.5, -0.25, -0.1, 0.1, 0.25, 0.5, 0.8)
+_PRIOR_LOANS = 50
 
 
 def default_scores(loans: DataFrame, customers: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -31,18 +34,22 @@ def default_scores(loans: DataFrame, customers: DataFrame, cutoff: date = CUTOFF
     """
     is_new = f"disbursement_date >= DATE '{cutoff}'"
     outcome = f"CASE WHEN {BAD_LOAN} THEN 1 WHEN status = 'paid_off' THEN 0 END"
-    borrowed = (
+    borrowed = checkpoint(
         loans.where("disbursement_date IS NOT NULL")
         .join(customers, "customer_id")
-        .select("*", *named(is_new=is_new, label=f"IF({is_new}, NULL, {outcome})"))
+        .select(
+            "loan_id",
+            *_CATEGORIES,
+            *_LOAN_TERMS,
+            *named(is_new=is_new, label=f"IF({is_new}, NULL, {outcome})"),
+        )
     )
-    levels = _frequent_levels(borrowed.where("label IS NOT NULL"))
-    marks = {f"level_{n}": F.col(category) == level for n, (category, level) in enumerate(levels)}
-    traits = (*marks, *_LOAN_TRAITS)
+    rated, traits = borrowed, list(_LOAN_TRAITS)
+    for category in _CATEGORIES:
+        rated = lookup(rated, _relative_risks(borrowed, category), [category], "left")
+        traits += steps(f"coalesce({category}_risk, 0)", _RISK_STEPS)
     cases = checkpoint(
-        borrowed.select("*", *named(**marks)).select(
-            "loan_id", "credit_score_band", "is_new", "label", patterns.pattern(traits)
-        )
+        rated.select("loan_id", "credit_score_band", "is_new", "label", patterns.pattern(traits))
     )
     model = patterns.fit(cases, len(traits))
     return patterns.with_probabilities(cases.where("is_new"), model).selectExpr(
@@ -50,15 +57,16 @@ def default_scores(loans: DataFrame, customers: DataFrame, cutoff: date = CUTOFF
     )
 
 
-def _frequent_levels(loans: DataFrame) -> list[tuple[str, str]]:
-    """The (category, value) pairs common enough to learn from; misspellings count as "other"."""
-    place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("count"), "level"))
-    frequent = (
-        loans.unpivot([], list(_CATEGORIES), "category", "level")
-        .groupBy("category", "level")
-        .count()
-        .where(f"level IS NOT NULL AND count >= {_MIN_LOANS_PER_LEVEL}")
-        .withColumn("place", place)
-        .where(f"place <= {_MAX_LEVELS}")
+def _relative_risks(loans: DataFrame, category: str) -> DataFrame:
+    """Every value of `category` with the logarithm of its default rate over that of all loans.
+
+    Each value starts with `_PRIOR_LOANS` average loans, so a rare misspelling counts as average.
+    """
+    overall = loans.agg(F.expr("(sum(label) + 1) / (count(label) + 2)")).scalar()
+    rate = f"(bad + {_PRIOR_LOANS} * overall) / (ended + {_PRIOR_LOANS})"
+    return (
+        loans.groupBy(category)
+        .agg(*named(bad="sum(label)", ended="count(label)"))
+        .withColumn("overall", overall)
+        .selectExpr(category, f"ln({rate} / overall) AS {category}_risk")
     )
-    return sorted((row.category, row.level) for row in frequent.collect())

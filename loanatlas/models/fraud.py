@@ -12,14 +12,13 @@ from loanatlas.functions.clock import month_number
 from loanatlas.functions.columns import named
 from loanatlas.functions.geo import APP_POINT
 from loanatlas.functions.hexgrid import NEIGHBORHOOD, cell_of
-from loanatlas.models import patterns
+from loanatlas.models import naive_bayes, patterns
 from loanatlas.models.patterns import steps
 from loanatlas.operators.signals import FLAGS
 from loanatlas.operators.skew import lookup
 from loanatlas.scratch import checkpoint
 
 CUTOFF = date(2025, 1, 1)
-MAX_REASONS = 100
 
 SIGNAL_TRAITS = (
     "home_distance_km IS NULL",
@@ -71,7 +70,7 @@ def fraud_scores(signals: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
 def fraud_reasons(signals: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The likeliest kind of fraud, and its probability, for confirmed cases from `cutoff` on.
 
-    The kinds are the `MAX_REASONS` most frequent before then; without any, both are null.
+    Every kind that was named before then can be predicted; without any, both are null.
     """
     cases = checkpoint(
         signals.where("is_fraud").select(
@@ -82,20 +81,10 @@ def fraud_reasons(signals: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
         )
     )
     explained, new = cases.where("NOT is_new AND fraud_reason IS NOT NULL"), cases.where("is_new")
-    frequent = explained.groupBy("fraud_reason").count().orderBy(F.desc("count"), "fraud_reason")
-    names = [row.fraud_reason for row in frequent.take(MAX_REASONS)]
-    reasons = F.lit(names).cast("array<string>")
-    if len(names) > 1:
-        label = F.nullif(F.array_position(reasons, F.col("fraud_reason")), F.lit(0)) - 1
-        model = patterns.fit(explained.withColumn("label", label), len(SIGNAL_TRAITS), len(names))
-        new = patterns.with_probabilities(new, model)
-    else:
-        new = new.withColumn("probabilities", F.array_repeat(F.lit(1.0), len(names)))
-    likeliest = F.expr("int(array_position(probabilities, array_max(probabilities))) - 1")
-    return new.select(
-        "application_id",
-        "fraud_reason",
-        *named(predicted_reason=F.get(reasons, likeliest), confidence="array_max(probabilities)"),
+    examples = explained.select("pattern", F.col("fraud_reason").alias("label"))
+    predictions = naive_bayes.classify(new, examples, len(SIGNAL_TRAITS))
+    return lookup(new, predictions, ["pattern"], "left").selectExpr(
+        "application_id", "fraud_reason", "label AS predicted_reason", "confidence"
     )
 
 

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named
 from loanatlas.functions.geo import APP_POINT, PROVINCE_CENTER, valid_point
+from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.scratch import checkpoint
 
 _SEED_TILE_DEGREES = 0.05
-_MAX_SEED_TILES = 10_000
-_SEED_ITERATIONS = 15
 _CONVERGED = 0.002
 
 
@@ -36,10 +35,12 @@ def territories(applications: DataFrame, provinces: DataFrame, count: int = 50)
             "application_id", "coalesce(app_lat, 0) AS lat", "coalesce(app_lon, 0) AS lon"
         )
     )
-    capitals = provinces.where(valid_point(PROVINCE_CENTER)).select(*PROVINCE_CENTER)
-    known = np.array(capitals.orderBy(*PROVINCE_CENTER).take(count) or [(0.0, 0.0)])
-    starts = (known, _seed_centers(points, known, count))
-    fit = min((_measure(points, centers) for centers in starts), key=lambda start: start.cost)
+    tiles = checkpoint(
+        points.groupBy(*(F.floor(F.col(axis) / _SEED_TILE_DEGREES) for axis in ("lat", "lon")))
+        .agg(*named(size="count(*)", north=_exact_sum("lat"), east=_exact_sum("lon")))
+        .selectExpr("size", "coalesce(north / size, 0) AS lat", "coalesce(east / size, 0) AS lon")
+    )
+    fit = _measure(points, _add_centers(tiles, _busiest_provinces(tiles, provinces, count), count))
     while fit.gain > _CONVERGED * fit.cost + 1e-9:
         fit = _measure(points, fit.means)
     return _assign(points, fit.centers).drop("lat", "lon")
@@ -78,30 +79,34 @@ def _measure(points: DataFrame, centers: np.ndarray) -> _Fit:
     return _Fit(centers, cost, means, gain)
 
 
-def _seed_centers(points: DataFrame, known: np.ndarray, count: int) -> np.ndarray:
-    """Extend the `known` centres to `count` on a summary of the busiest map tiles."""
-    tiles = (
-        points.groupBy(*(F.floor(F.col(axis) / _SEED_TILE_DEGREES) for axis in ("lat", "lon")))
-        .agg(*named(size="count(*)", north=_exact_sum("lat"), east=_exact_sum("lon")))
-        .select("size", "north", "east")
+def _busiest_provinces(tiles: DataFrame, provinces: DataFrame, count: int) -> np.ndarray:
+    """The centres of all provinces, or of the `count` that are nearest to the most points."""
+    placed = with_origin_province(tiles.toDF("size", *APP_POINT), provinces)
+    served = placed.groupBy("app_province").agg(
+        *named(province="max(app_province)", points="sum(size)")
+    )
+    ranked = (
+        provinces.where(valid_point(PROVINCE_CENTER))
+        .join(served, "province", "left")
+        .orderBy(F.desc("points"), "province")
     )
-    summary = np.array(tiles.orderBy(F.desc("size"), "north", "east").take(_MAX_SEED_TILES))
-    if not summary.size:
-        return known
-    weights, places = summary[:, 0], summary[:, 1:] / summary[:, :1]
+    return np.array(ranked.select(*PROVINCE_CENTER).take(count) or [(0.0, 0.0)])
+
 
-    def squared_distances(centers: np.ndarray) -> np.ndarray:
-        return sum((places[:, [axis]] - centers[:, axis]) ** 2 for axis in range(2))
+def _add_centers(tiles: DataFrame, centers: np.ndarray, count: int) -> np.ndarray:
+    """Extend `centers` to `count`. Each pass looks at all tiles and adds the worst-served ones.
 
-    centers = known.copy()
+    A territory offers one tile per pass, so that new centres do not crowd together.
+    """
+    loss = "size * (pow(lat - center_lat, 2) + pow(lon - center_lon, 2))"
     while len(centers) < count:
-        worst_served = np.argmax(weights * squared_distances(centers).min(axis=1))
-        centers = np.vstack([centers, places[worst_served]])
-    for _ in range(_SEED_ITERATIONS):
-        nearest = squared_distances(centers).argmin(axis=1)
-        for index in np.unique(nearest):
-            own = nearest == index
-            centers[index] = np.average(places[own], axis=0, weights=weights[own])
+        offers = _assign(tiles, centers).where(f"{loss} > 0").groupBy("territory")
+        worst = offers.agg(*named(tile=f"max(struct({loss}, lat, lon))")).select("tile.*")
+        wanted = min(count - len(centers), len(centers) // 4 + 1)
+        added = [tile[1:] for tile in sorted(worst.collect(), reverse=True)[:wanted]]
+        if not added:
+            break
+        centers = np.vstack([centers, added])
     return centers
 
 
