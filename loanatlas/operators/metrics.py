@@ -12,7 +12,6 @@ from loanatlas.functions.rates import APPROVED_COUNT, FRAUD_AMOUNT, FRAUD_COUNT,
 from loanatlas.operators.cells import index_cells
 from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.operators.ledger import repayment_rollup
-from loanatlas.scratch import checkpoint
 
 NON_PERFORMING = "dpd >= 90"
 
@@ -38,10 +37,10 @@ MEASURES = {
     "npl_ratio": share_at_risk(NON_PERFORMING),
     "par30": share_at_risk("dpd > 30"),
     "par90": share_at_risk(NON_PERFORMING),
-    "approval_rate": f"round(try_divide({APPROVED_COUNT}, count(*)), 5)",
+    "approval_rate": f"round(try_divide({APPROVED_COUNT}, count(application_id)), 5)",
     "collection_rate": "try_divide(sum(repay_paid), sum(repay_due))",
     "avg_interest_rate": "avg(interest_rate_pa)",
-    "fraud_rate": f"round(try_divide({FRAUD_COUNT}, count(*)), 5)",
+    "fraud_rate": f"round(try_divide({FRAUD_COUNT}, count(application_id)), 5)",
     "fraud_amount": FRAUD_AMOUNT,
     "num_flagged_applications": FRAUD_COUNT,
 }
@@ -80,18 +79,19 @@ def with_loans(
     customers: DataFrame,
     products: DataFrame,
     loans: DataFrame,
-    repayments: DataFrame,
+    repayments: DataFrame | None = None,
 ) -> DataFrame:
     """Each application with a known customer and product and a device, once per loan or unfunded.
 
-    The ledger is rolled up to loans first, so instalments never multiply a principal.
+    The ledger, if given, is rolled up to loans first, so instalments never multiply a principal.
     """
     serviced = (
         loans.drop("customer_id", "product_id")
         .withColumnRenamed("status", "loan_status")
         .withColumn("disbursement_month", F.trunc("disbursement_date", "month"))
-        .join(repayment_rollup(repayments), "loan_id", "left")
     )
+    if repayments is not None:
+        serviced = serviced.join(repayment_rollup(repayments), "loan_id", "left")
     return (
         applications.where("device_id IS NOT NULL")
         .join(products.select("product_id", "product_name"), "product_id")
@@ -124,13 +124,10 @@ def metrics_by_dimension(
     _require_known(dimensions, DIMENSIONS, "dimension")
     members = "".join(f"'{name}', string({name}), " for name in dimensions)
     slices = f"stack({len(dimensions) + 1}, {members}'total', string(NULL)) AS (dimension, member)"
-    aggregates = _aggregates(measures)
-    figures = checkpoint(
-        base.selectExpr("*", slices).groupBy("dimension", "member").agg(*aggregates)
-    )
-    if figures.isEmpty():
-        return base.limit(0).agg(*named(dimension="'total'", member="string(NULL)"), *aggregates)
-    return figures
+    # A row of nulls changes no measure, but gives a total even to an empty base.
+    blank = base.sparkSession.range(1, numPartitions=1).selectExpr("'total' AS dimension")
+    sliced = base.selectExpr("*", slices).unionByName(blank, allowMissingColumns=True)
+    return sliced.groupBy("dimension", "member").agg(*_aggregates(measures))
 
 
 def metrics_cube(

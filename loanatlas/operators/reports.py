@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.functions.columns import named
+from loanatlas.functions.columns import named, sums
 from loanatlas.functions.geo import PROVINCE_CENTER, Point, map_columns
 from loanatlas.functions.rates import FRAUD_AMOUNT, FRAUD_COUNT
 from loanatlas.operators.geocoding import map_coordinates
-from loanatlas.operators.metrics import MEASURES
+from loanatlas.operators.metrics import MEASURES, NON_PERFORMING
 
 
-def _rounded(measure: str, places: int = 4) -> str:
+def _printed(value: str, places: int = 4) -> str:
     # Twelve places first, so that the order in which doubles were added cannot decide a half.
-    return f"round(round({MEASURES[measure]}, 12), {places})"
+    return f"round(round({value}, 12), {places})"
+
+
+def _rounded(measure: str, places: int = 4) -> str:
+    return _printed(MEASURES[measure], places)
 
 
 # The governed measures under the names and precision with which reports print them.
@@ -60,15 +64,20 @@ def disbursement_by_month(loans: DataFrame) -> DataFrame:
 def portfolio_by_province(
     loans: DataFrame, customers: DataFrame, provinces: DataFrame
 ) -> DataFrame:
-    """The loan book and its non-performing share by home province, largest first."""
+    """The loan book and its non-performing share by home province, largest first.
+
+    Loans are summed per borrower before the join, so a walk-in account meets it as one row.
+    """
+    additive = ("loans_funded", "total_disbursed_idr", "outstanding_principal_idr")
+    at_risk = f"coalesce(sum(outstanding_principal) FILTER (WHERE {NON_PERFORMING}), 0)"
+    share = "try_divide(sum(at_risk), sum(outstanding_principal_idr))"
     totals = (
-        loans.join(customers.select("customer_id", "province"), "customer_id")
+        loans.groupBy("customer_id")
+        .agg(*_figures(*additive), *named(at_risk=at_risk))
+        .join(customers.select("customer_id", "province"), "customer_id")
         .groupBy("province")
-        .agg(
-            *_figures("loans_funded"),
-            F.count_distinct("customer_id").alias("borrowers"),
-            *_figures("total_disbursed_idr", "outstanding_principal_idr", "npl_ratio"),
-        )
+        .agg(*sums(additive), *named(borrowers="count(*)", npl_ratio=_printed(share)))
+        .select("province", additive[0], "borrowers", *additive[1:], "npl_ratio")
     )
     return _on_map(totals, provinces, ranked_by="total_disbursed_idr")
 

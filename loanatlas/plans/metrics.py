@@ -65,12 +65,12 @@ def kpi_loan_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     return kpis.loan_status_mix(open_tables(spark, source).loans())
 
 
-def lending_rows(tables: LendingTables) -> DataFrame:
+def lending_rows(tables: LendingTables, with_ledger: bool = True) -> DataFrame:
     """The rows of the metric base, for measures that do not ask where an application was made."""
     return metrics.with_loans(
         tables.applications(*metrics.MEASURE_INPUTS),
         tables.customers(),
         tables.products(),
         tables.loans(),
-        tables.repayments(*ROLLUP_INPUTS),
+        tables.repayments(*ROLLUP_INPUTS) if with_ledger else None,
     )

@@ -14,7 +14,7 @@ from loanatlas.sources.tables import Source, open_tables
 def province_choropleth(spark: SparkSession, source: Source) -> DataFrame:
     """Fraud, lending volume and portfolio at risk per home province."""
     tables = open_tables(spark, source)
-    return reports.province_choropleth(lending_rows(tables), tables.provinces())
+    return reports.province_choropleth(lending_rows(tables, with_ledger=False), tables.provinces())
 
 
 def report_portfolio_overview(spark: SparkSession, source: Source) -> DataFrame:
