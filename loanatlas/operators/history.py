@@ -1,9 +1,14 @@
-"""What was known about an application's customer and device at the moment it was made."""
+"""What was known about an application's customer, device and place at the moment it was made."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.clock import HOUR, time_slot
+from loanatlas.functions.columns import named
+from loanatlas.functions.geo import APP_POINT, valid_point
+from loanatlas.functions.hexgrid import NEIGHBORHOOD, cell_id, disk
+from loanatlas.functions.rates import FRAUD_COUNT
+from loanatlas.operators.cells import locate
 from loanatlas.operators.sequences import running_totals
 from loanatlas.operators.signals import DEFAULT_RULES, FraudRules
 from loanatlas.operators.skew import LOOKUP_ROWS_PER_SHARD, hot_keys
@@ -47,6 +52,44 @@ def signals_at_submission(
     )
 
 
+def hotspot_signal(applications: DataFrame, steps: int = 1) -> DataFrame:
+    """How many applications, and how much fraud, each application's neighbourhood had seen before.
+
+    The neighbourhood is its cell and those within `steps`. Only strictly earlier applications
+    count. One without a valid point keeps its row, with nulls.
+
+    What a cell receives at one instant is announced to the cells around it, and each cell keeps
+    running totals a day at a time, so no applications are ever paired.
+    """
+    rows = checkpoint(applications.select("application_id", "event_ts", "is_fraud", *APP_POINT))
+    located = locate(rows, NEIGHBORHOOD)
+    announcements = (
+        located.groupBy("q", "r", "event_ts")
+        .agg(*named(seen="count(*)", fraud=FRAUD_COUNT))
+        .select("*", disk(steps), *named(last_fraud_ts="IF(fraud > 0, event_ts, NULL)"))
+        .selectExpr("q + dq AS q", "r + dr AS r", "* EXCEPT (q, r, dq, dr)")
+    )
+    events = (
+        located.select("application_id", "q", "r", "event_ts")
+        .unionByName(announcements, allowMissingColumns=True)
+        .withColumn("day", F.to_date("event_ts"))
+    )
+    # An application reads the totals before the announcements of its own instant.
+    order = ["event_ts", F.col("application_id").isNull()]
+    signal = (
+        running_totals(events, ["q", "r"], "day", order, ["seen", "fraud"], ["last_fraud_ts"])
+        .where("application_id IS NOT NULL")
+        .select(
+            "application_id",
+            *named(hex_res7=cell_id(NEIGHBORHOOD), prior_applications="coalesce(seen, 0)"),
+            *named(prior_fraud="coalesce(fraud, 0)", prior_fraud_rate="try_divide(fraud, seen)"),
+            "last_fraud_ts",
+        )
+    )
+    unplaced = rows.where(f"{valid_point(APP_POINT)} IS NOT TRUE").select("application_id")
+    return signal.unionByName(unplaced, allowMissingColumns=True)
+
+
 def _replay(history: DataFrame, first_uses: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Each application with its `key`'s earlier applications within a day and its partners so far.
 
@@ -68,7 +111,7 @@ def _replay(history: DataFrame, first_uses: DataFrame, key: str, rows_per_task:
     hot = hot_keys(keyed.groupBy(key).count(), "count", rows_per_task)
     events = (
         lifetimes.unionByName(meetings)
-        .join(F.broadcast(hot.select(key, "shards")), key, "left")
+        .join(hot.select(key, "shards"), key, "left")
         .withColumn("hour", F.when(F.expr("shards IS NOT NULL"), time_slot("event_ts", HOUR)))
     )
     order = ["event_ts", "application_id", "kind"]

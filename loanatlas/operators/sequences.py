@@ -6,32 +6,40 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanatlas.functions.clock import HOUR, time_slot
-from loanatlas.functions.columns import named, sums
+from loanatlas.functions.columns import named
 from loanatlas.scratch import checkpoint
 
 SUBMISSION_ORDER = ("event_ts", "application_id")
 
 
 def with_previous(applications: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Add the struct `previous`: `columns` of the application before, with the same `key`.
+    """Add the struct `previous`: `columns` of the application before, with the same `key`."""
+    return _with_adjacent(applications, key, columns, SUBMISSION_ORDER, "previous", step=-1)
 
-    Each hour of a key's history is ordered on its own. Then only the first and last rows of the
-    hours meet, to hand predecessors across, so a busy key is spread over as many tasks as hours.
+
+def with_next(rows: DataFrame, key: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the struct `next`: `columns` of the row after. `order` starts with a timestamp."""
+    return _with_adjacent(rows, key, columns, order, "next", step=1)
+
+
+def _with_adjacent(
+    rows: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], name: str, step: int
+) -> DataFrame:
+    """Each hour of a key's history is ordered on its own.
+
+    Then only the first and last rows of the hours meet, to hand neighbours across, so a busy key is
+    spread over as many tasks as hours.
     """
-    carried = F.struct(*columns)
-    within_hour = _partitioned_by(key, "hour").orderBy(*SUBMISSION_ORDER)
-    across_hours = _partitioned_by(key, "inside_hour").orderBy(*SUBMISSION_ORDER)
+    adjacent = F.lead(F.struct(*columns), step)
+    within_hour = _partitioned_by(key, "hour").orderBy(*order)
+    across_hours = _partitioned_by(key, "inside_hour").orderBy(*order)
+    opposite = F.lead(order[0], -step).over(within_hour)
     return (
-        applications.withColumn("hour", time_slot("event_ts", HOUR))
-        .withColumns(
-            {
-                "previous": F.lag(carried).over(within_hour),
-                "next_ts": F.lead("event_ts").over(within_hour),
-            }
-        )
-        .withColumn("inside_hour", F.expr("IF(previous IS NULL OR next_ts IS NULL, NULL, hour)"))
-        .withColumn("previous", F.coalesce("previous", F.lag(carried).over(across_hours)))
-        .drop("hour", "next_ts", "inside_hour")
+        rows.withColumn("hour", time_slot(order[0], HOUR))
+        .withColumns({name: adjacent.over(within_hour), "opposite": opposite})
+        .withColumn("inside_hour", F.expr(f"IF({name} IS NULL OR opposite IS NULL, NULL, hour)"))
+        .withColumn(name, F.coalesce(name, adjacent.over(across_hours)))
+        .drop("hour", "opposite", "inside_hour")
     )
 
 
@@ -41,18 +49,20 @@ def running_totals(
     block: str,
     order: Sequence[str | Column],
     values: Sequence[str],
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace each of `values` by its running total per `key`, in the given `order`.
+    """Replace `values` by running totals and `maxima` by running maxima, per `key` and in `order`.
 
     `block` cuts a key's rows into runs and must rise along `order`. Each run is summed separately,
     from an opening balance. A key whose `block` is null is not cut. `events` is read twice.
     """
+    folds = {value: F.sum(value) for value in values} | {value: F.max(value) for value in maxima}
     earlier = Window.partitionBy(*key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         events.where(f"{block} IS NOT NULL")
         .groupBy(*key, block)
-        .agg(*sums(values))
-        .withColumns({value: F.sum(value).over(earlier) for value in values})
+        .agg(*named(**folds))
+        .withColumns({value: fold.over(earlier) for value, fold in folds.items()})
         .withColumn("is_opening", F.lit(True))
     )
     so_far = (
@@ -62,7 +72,7 @@ def running_totals(
     )
     return (
         events.unionByName(openings, allowMissingColumns=True)
-        .withColumns({value: F.sum(value).over(so_far) for value in values})
+        .withColumns({value: fold.over(so_far) for value, fold in folds.items()})
         .where("is_opening IS NULL")
         .drop("is_opening")
     )

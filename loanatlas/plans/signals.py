@@ -83,6 +83,12 @@ def application_bursts(spark: SparkSession, source: Source) -> DataFrame:
     return bursts.application_bursts(open_tables(spark, source).applications(*bursts.BURST_INPUTS))
 
 
+def hotspot_signal(spark: SparkSession, source: Source) -> DataFrame:
+    """How much fraud each application's neighbourhood had seen before it was made."""
+    tables = open_tables(spark, source)
+    return history.hotspot_signal(tables.applications("event_ts", "is_fraud", *APP_POINT))
+
+
 def signal_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Precision and recall of each fraud rule, and of their union."""
     tables = open_tables(spark, source)

@@ -1,6 +1,15 @@
 """The results of `signals`, stated in DuckDB SQL."""
 
-from loanatlas.plans.common_sql import APPLICATIONS, FRAUD, km, valid, with_cell, with_origin
+from loanatlas.plans.common_sql import (
+    APPLICATIONS,
+    FRAUD,
+    LOCATED,
+    OFFSETS,
+    km,
+    valid,
+    with_cell,
+    with_origin,
+)
 
 ANY_FLAG = """(
     impossible_travel_flag OR location_mismatch_flag OR foreign_ip_flag OR device_ring_flag)"""
@@ -158,3 +167,18 @@ SELECT signal, threshold, count(*) AS flagged, {FRAUD} AS fraud_flagged,
     fraud_flagged / flagged AS "precision", fraud_flagged / nullif(all_fraud, 0) AS recall
 FROM thresholds JOIN readings USING (signal) JOIN totals USING (signal)
 WHERE reading >= threshold GROUP BY signal, threshold, all_fraud"""
+
+HOTSPOT_SIGNAL = f"""
+WITH located AS MATERIALIZED {LOCATED},
+around AS (
+    SELECT application_id, hex_cell, event_ts, hex_cell_q + dq AS q, hex_cell_r + dr AS r
+    FROM located, {OFFSETS})
+SELECT * FROM (SELECT application_id FROM {APPLICATIONS}) LEFT JOIN (
+    SELECT a.application_id, a.hex_cell AS hex_res7, count(b.event_ts) AS prior_applications,
+        count(*) FILTER (b.is_fraud) AS prior_fraud,
+        prior_fraud / nullif(prior_applications, 0) AS prior_fraud_rate,
+        max(b.event_ts) FILTER (b.is_fraud) AS last_fraud_ts
+    FROM around a LEFT JOIN located b
+        ON b.hex_cell_q = a.q AND b.hex_cell_r = a.r AND b.event_ts < a.event_ts
+    GROUP BY 1, 2
+) USING (application_id)"""
