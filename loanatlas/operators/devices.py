@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanatlas.functions.columns import named
+from loanatlas.functions.columns import named, sums
 from loanatlas.functions.geo import APP_POINT, Point, distance_km, map_columns, valid_point
 from loanatlas.functions.rates import FRAUD_COUNT, ratio
-from loanatlas.scratch import checkpoint
 
 
 def shared_devices(applications: DataFrame, more_than: int = 5) -> DataFrame:
@@ -32,30 +31,40 @@ def heavy_devices(applications: DataFrame, min_share: float = 0.0002) -> DataFra
 def device_ring_clusters(signals: DataFrame, min_customers: int = 5) -> DataFrame:
     """Size, fraud share, mean position and spread of each device ring, largest first.
 
-    The spread is the diagonal of the box around the ring's valid points.
+    The spread is the diagonal of the box around the ring's valid points. Rows are summed per
+    customer first, with the few provinces as a set, so no row is copied for a distinct count.
     """
     lat, lon = (f"IF({valid_point(APP_POINT)}, {degrees}, NULL)" for degrees in APP_POINT)
-    figures = {
+    box = {"south": "min(south)", "west": "min(west)", "north": "max(north)", "east": "max(east)"}
+    parts = {
         "num_applications": "count(*)",
-        "num_customers": "count(DISTINCT customer_id)",
         "fraud_applications": FRAUD_COUNT,
-        "fraud_rate": ratio(FRAUD_COUNT, "count(*)", 4),
-        "provinces_touched": "count(DISTINCT app_province)",
+        "total_requested_idr": "sum(requested_amount)",
+        "points": "count(south)",
+        "lat_sum": f"sum({_millionths('south')})",
+        "lon_sum": f"sum({_millionths('west')})",
     }
+    distinct = named(
+        num_customers="count(customer_id)",
+        provinces_touched="bigint(size(array_distinct(flatten(collect_set(provinces)))))",
+    )
+    mean = Point(*(f"round(try_divide({axis}_sum, points)) / 1e6" for axis in ("lat", "lon")))
     span = distance_km(Point("south", "west"), Point("north", "east"))
     return (
-        signals.select("*", *named(lat=lat, lon=lon))
+        signals.select("*", *named(south=lat, west=lon, north=lat, east=lon))
+        .groupBy("device_id", "customer_id")
+        .agg(*named(**parts, **box, provinces="sort_array(collect_set(app_province))"))
         .groupBy("device_id")
-        .agg(
-            *named(**figures, total_requested_idr="sum(requested_amount)"),
-            *named(mean_lat=_exact_mean("lat"), mean_lon=_exact_mean("lon")),
-            *named(south="min(lat)", west="min(lon)", north="max(lat)", east="max(lon)"),
-        )
+        .agg(*sums(parts), *named(**box), *distinct)
         .where(f"num_customers >= {min_customers}")
         .select(
             "device_id",
-            *figures,
-            *map_columns(Point("mean_lat", "mean_lon")),
+            "num_applications",
+            "num_customers",
+            "fraud_applications",
+            ratio("fraud_applications", "num_applications", 4).alias("fraud_rate"),
+            "provinces_touched",
+            *map_columns(mean),
             F.round(span, 2).alias("bbox_span_km"),
             "total_requested_idr",
         )
@@ -72,39 +81,39 @@ def device_uses(applications: DataFrame) -> DataFrame:
     )
 
 
-def ring_onsets(uses: DataFrame, min_customers: int = 5) -> DataFrame:
-    """Each device ring with the time at which its `min_customers`-th customer first used it.
+def add_device_uses(
+    totals: DataFrame, uses: DataFrame, new_pairs: DataFrame, customers_kept: int
+) -> DataFrame:
+    """Add further `device_uses` to the `totals` of their devices, an earlier result of this.
 
-    `uses` may stack several results of `device_uses`, each over different applications.
+    `new_pairs` are the devices and customers that had not met before. `earliest` holds a device's
+    first `customers_kept` customers. A first use can only move earlier, so no others need keeping.
     """
-    merged = checkpoint(
-        uses.groupBy("device_id", "customer_id").agg(
-            *named(
-                applications="sum(applications)", first_ts="min(first_ts)", last_ts="max(last_ts)"
-            )
-        )
-    )
-    rings = merged.groupBy("device_id").agg(
-        *named(
-            device_app_count="sum(applications)",
-            device_customer_count="count(customer_id)",
-            last_event_ts="max(last_ts)",
-        )
+    counts = ("device_app_count", "device_customer_count")
+    summed = (
+        totals.select("device_id", *counts, "last_event_ts")
+        .union(uses.selectExpr("device_id", "applications", "0", "last_ts"))
+        .union(new_pairs.selectExpr("device_id", "0", "1", "NULL"))
+        .groupBy("device_id")
+        .agg(*sums(counts), *named(last_event_ts="max(last_event_ts)"))
     )
     # Spark applies a limit on rank before the shuffle, so a busy device sends few rows per task.
-    arrival = F.row_number().over(Window.partitionBy("device_id").orderBy("first_ts"))
-    onsets = (
-        merged.where("customer_id IS NOT NULL")
-        .select("device_id", *named(ring_since_ts="first_ts", arrival=arrival))
-        .where(f"arrival = {min_customers}")
-    )
-    return rings.join(onsets, "device_id").select(
-        "device_id", "device_app_count", "device_customer_count", "ring_since_ts", "last_event_ts"
+    first_use = ("first_ts", "customer_id")
+    arrival = F.row_number().over(Window.partitionBy("device_id").orderBy(*first_use))
+    earliest = (
+        totals.select("device_id", F.inline("earliest"))
+        .union(uses.select("device_id", *first_use).dropna())
+        .groupBy("device_id", "customer_id")
+        .agg(*named(first_ts="min(first_ts)"))
+        .withColumn("arrival", arrival)
+        .where(f"arrival <= {customers_kept}")
+        .groupBy("device_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*first_use))).alias("earliest"))
     )
+    return summed.join(earliest, "device_id", "left")
 
 
-def _exact_mean(degrees: str) -> str:
-    """Whole millionths add up exactly, so the mean does not depend on the order of rows."""
+def _millionths(degrees: str) -> str:
+    """Whole millionths add up exactly, so their mean does not depend on the order of rows."""
     # A little over a half, because a double can lie just under the half that it is written as.
-    millionths = f"sign({degrees}) * floor(abs({degrees}) * 1e6 + 0.5000001D)"
-    return f"round(avg({millionths})) / 1e6"
+    return f"bigint(sign({degrees})) * floor(abs({degrees}) * 1e6 + 0.5000001D)"

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +12,8 @@ from loanatlas.sources import files
 
 BATCHES_PER_FOLD = 16
 
-
-class _Part(NamedTuple):
-    """A finished folder, which holds the rows of batches `first` to `last`."""
-
-    first: int
-    last: int
-    path: str
+# How many batches a folder can hold, from the most to one.
+_SPANS = [BATCHES_PER_FOLD**level for level in reversed(range(7))]
 
 
 @dataclass(frozen=True)
@@ -28,17 +22,27 @@ class BatchTable:
 
     Without a `key` rows are appended. With one, a key's row comes from the last batch that wrote
     or withdrew it. Folders are never changed and count only once finished, so readers never see
-    half a batch and a replayed batch finds its work already done.
+    half a batch and a replayed batch finds its work already done. Files are sorted by `order`, so
+    that a filter on it skips most of their pages.
+
+    Batches are numbered from 0 without gaps. Every 16 are folded into one folder, every 16 of those
+    again, and so on. Folders that were folded are never listed again.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given batch."""
-        parts = [part for part in self._parts() if before is None or part.last < before]
+        parts, next_batch = [], 0
+        for span in _SPANS:
+            finished = self._finished(next_batch, span)
+            while next_batch in finished and (before is None or next_batch + span <= before):
+                parts.append(finished[next_batch])
+                next_batch += span
         return self._current(self._merged(parts))
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
@@ -47,48 +51,42 @@ class BatchTable:
         if replacing is not None:
             withdrawals = replacing.select(*self.key).withColumn("withdrawn", F.lit(True))
             changes = changes.unionByName(withdrawals, allowMissingColumns=True)
-        part = self._store(batch, batch, changes.withColumn("batch", F.lit(batch).cast("bigint")))
-        self._fold(batch)
+        part = self._store(batch, 1, changes.withColumn("batch", F.lit(batch).cast("bigint")))
+        for span in reversed(_SPANS[:-1]):
+            if (batch + 1) % span == 0:
+                folded = self._finished(batch + 1 - span, span // BATCHES_PER_FOLD)
+                self._store(batch + 1 - span, span, self._merged(list(folded.values())))
         return self._current(self._merged([part]))
 
-    def _fold(self, batch: int) -> None:
-        """Merge every 16 batches into one folder, every 16 of those again, and so on."""
-        span = 1
-        while batch >= 0 and (batch + 1) % (span * BATCHES_PER_FOLD) == 0:
-            span *= BATCHES_PER_FOLD
-        if span > 1:
-            first = batch + 1 - span
-            parts = [part for part in self._parts() if first <= part.first and part.last <= batch]
-            self._store(first, batch, self._merged(parts))
-
-    def _store(self, first: int, last: int, changes: DataFrame) -> _Part:
-        for part in self._parts():
-            if (part.first, part.last) == (first, last):
-                return part
-        path = f"{self.folder}/batches_{first}_{last}_{uuid.uuid4().hex[:12]}"
-        changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return _Part(first, last, path)
-
-    def _parts(self) -> list[_Part]:
-        parts = []
-        for name in files.finished_folders(self.spark, self.folder):
-            _, first, last, _ = name.split("_")
-            parts.append(_Part(int(first), int(last), f"{self.folder}/{name}"))
-        return parts
-
-    def _merged(self, parts: list[_Part]) -> DataFrame:
-        """The changes in `parts`, one per key, skipping the folders that another one covers."""
-        needed = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
-            if not needed or part.first > needed[-1].last:
-                needed.append(part)
+    def _store(self, first: int, span: int, changes: DataFrame) -> str:
+        if done := self._finished(first, span).get(first):
+            return done
+        path = f"{self._group(first, span)}/from_{first}_{uuid.uuid4().hex[:12]}"
+        ordered = changes.sortWithinPartitions(*self.order) if self.order else changes
+        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return path
+
+    def _group(self, first: int, span: int) -> str:
+        """The parent of the folders of `span` batches that are folded together with this one."""
+        return f"{self.folder}/span_{span}_group_{first // span // BATCHES_PER_FOLD}"
+
+    def _finished(self, first: int, span: int) -> dict[int, str]:
+        """The finished folders of one group by their first batch, oldest first."""
+        group = self._group(first, span)
+        names = files.finished_folders(self.spark, group)
+        return dict(sorted((int(name.split("_")[1]), f"{group}/{name}") for name in names))
+
+    def _merged(self, parts: list[str]) -> DataFrame:
+        """The latest changes per key. The oldest part, by far the largest, is only filtered."""
         stored = StructType(list(self.schema)).add("withdrawn", "boolean").add("batch", "long")
-        changes = self.spark.read.schema(stored).parquet(*(part.path for part in needed))
-        if not self.key or len(needed) < 2:
-            return changes
+        scan = self.spark.read.schema(stored).parquet
+        if not self.key or len(parts) < 2:
+            return scan(*parts)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"), "withdrawn")
-        aged = changes.withColumn("age", F.row_number().over(newest_first))
-        return aged.where("age = 1").drop("age")
+        oldest, later = scan(parts[0]), scan(*parts[1:])
+        latest = later.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        same_key = [oldest[name].eqNullSafe(later[name]) for name in self.key]
+        return oldest.join(later, same_key, "left_anti").union(latest.drop("age"))
 
     def _current(self, changes: DataFrame) -> DataFrame:
         return changes.where("NOT withdrawn").drop("withdrawn", "batch")

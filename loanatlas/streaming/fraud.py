@@ -2,6 +2,8 @@
 
 import math
 from dataclasses import dataclass
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,13 @@ from loanatlas.functions.geo import APP_POINT, EARTH_RADIUS_KM, valid_point
 from loanatlas.operators import signals
 from loanatlas.operators.bursts import BURST_INPUTS, application_bursts
 from loanatlas.operators.cells import index_cells
-from loanatlas.operators.devices import device_uses, ring_onsets
+from loanatlas.operators.devices import add_device_uses, device_uses
 from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.operators.hotspots import hotspot_alerts
 from loanatlas.operators.signals import DEFAULT_RULES, TRAVEL_INPUTS, FraudRules
 from loanatlas.scratch import checkpoint
 from loanatlas.sources.schemas import APPLICATIONS
-from loanatlas.streaming.live_table import LiveTable, Scope, unseen
+from loanatlas.streaming.live_table import LiveTable, Scope, unseen, with_slot
 
 
 @dataclass
@@ -28,6 +30,7 @@ class EnrichedApplications(LiveTable):
         application_id string, customer_id string, event_ts timestamp_ntz, hex_res7 string,
         hex_res9 string, app_province string, home_distance_km double,
         location_mismatch_flag boolean, foreign_ip_flag boolean, day date"""
+    ORDER = ("day",)
 
     rules: FraudRules = DEFAULT_RULES
 
@@ -42,7 +45,7 @@ class EnrichedApplications(LiveTable):
             .transform(index_cells)
             .transform(with_origin_province, self.inputs.provinces())
         )
-        self.table.write(batch, enriched.sortWithinPartitions("day"))
+        self.table.write(batch, enriched)
 
     def read(self) -> DataFrame:
         return super().read().drop("day")
@@ -82,12 +85,18 @@ class TravelAlerts(LiveTable):
 
 @dataclass
 class DeviceRings(LiveTable):
-    """The devices that have reached the ring size, and since when."""
+    """The devices that have reached the ring size, and since when.
+
+    Every device keeps its totals and its few earliest customers. A batch looks up only its own
+    devices and device-customer pairs, so even a default fingerprint's history is never read again.
+    """
 
     SCHEMA = """
-        device_id string, device_app_count bigint, device_customer_count bigint,
-        ring_since_ts timestamp_ntz, last_event_ts timestamp_ntz"""
-    KEY = ("device_id",)
+        slot int, device_id string, device_app_count bigint, device_customer_count bigint,
+        last_event_ts timestamp_ntz,
+        earliest array<struct<first_ts: timestamp_ntz, customer_id: string>>"""
+    KEY = ("slot", "device_id")
+    ORDER = ("slot",)
 
     rules: FraudRules = DEFAULT_RULES
 
@@ -97,11 +106,23 @@ class DeviceRings(LiveTable):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fresh, _ = self.admit(rows, batch, "application_id")
-        new_uses = device_uses(fresh)
-        uses = self.log("uses", new_uses)
-        uses.write(batch, new_uses)
-        touched = Scope(fresh, batch).keys(uses.read(before=batch + 1), "device_id")
-        self.table.write(batch, ring_onsets(touched, self.rules.ring_customers))
+        pair = ["device_id", "customer_id"]
+        uses = checkpoint(with_slot(device_uses(fresh), *pair))
+        met = uses.select("slot", *pair).dropna()
+        pairs = self.log("pairs", met, "slot")
+        known = Scope(met, batch).slots(pairs.read(before=batch))
+        new_pairs = pairs.write(batch, met.join(known, pair, "left_anti"))
+        devices = Scope(with_slot(uses, "device_id"), batch)
+        earlier = devices.keys(devices.slots(self.table.read(before=batch)), "device_id")
+        totals = add_device_uses(checkpoint(earlier), uses, new_pairs, self.rules.ring_customers)
+        self.table.write(batch, with_slot(totals, "device_id"))
+
+    def read(self) -> DataFrame:
+        size = self.rules.ring_customers
+        rings = super().read().where(f"device_customer_count >= {size}")
+        since = f"get(earliest, {size - 1}).first_ts AS ring_since_ts"
+        counts = ("device_app_count", "device_customer_count")
+        return rings.selectExpr("device_id", *counts, since, "last_event_ts")
 
 
 @dataclass
@@ -135,7 +156,8 @@ class ApplicationBursts(LiveTable):
     SCHEMA = """
         customer_id string, first_event_ts timestamp_ntz, last_event_ts timestamp_ntz,
         applications bigint, devices bigint, approved bigint, requested_idr bigint"""
-    KEY = ("customer_id", "first_event_ts")
+    KEY = ("customer_id", "first_event_ts", "last_event_ts")
+    ORDER = ("last_event_ts",)
 
     gap_minutes: int = 30
 
@@ -152,23 +174,33 @@ class ApplicationBursts(LiveTable):
     ) -> tuple[DataFrame, DataFrame]:
         """The applications that can share a burst with `fresh` ones, and their stored bursts."""
         gap = f"INTERVAL {self.gap_minutes} MINUTES"
-        reach = fresh.groupBy("customer_id").agg(
+        scope = Scope(fresh, batch)
+        if not scope.touched_days:
+            return fresh, self.table.read(before=0)
+        reach = fresh.groupBy("customer_id", "day").agg(
             *named(since=f"min(event_ts) - {gap}", until=f"max(event_ts) + {gap}")
         )
-        touched = (
-            self.table.read(before=batch)
-            .join(reach, "customer_id")
-            .where("last_event_ts >= since AND first_event_ts <= until")
-            .select("customer_id", "first_event_ts", "last_event_ts")
-        )
-        periods = checkpoint(
-            reach.union(touched)
-            .groupBy("customer_id")
-            .agg(*named(since="min(since)", until="max(until)"))
+        reach = reach.selectExpr("customer_id AS owner", "since", "until")
+        # Both ends of a burst are in its key, so this filter reaches the scan of every version.
+        near = " OR ".join(
+            f"last_event_ts >= TIMESTAMP_NTZ '{first}' - {gap}"
+            f" AND first_event_ts <= TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY + {gap}"
+            for first, last in _monthly_spans(scope.touched_days)
         )
-        ends = periods.select(F.expr("explode(array(date(since), date(until)))").alias("day"))
-        context = Scope(ends, batch).days(history, "day").join(periods, "customer_id")
-        return context.where("event_ts BETWEEN since AND until"), touched
+        overlaps = "customer_id = owner AND last_event_ts >= since AND first_event_ts <= until"
+        stored = self.table.read(before=batch).where(near).select(*self.KEY)
+        touched = checkpoint(stored.join(reach, F.expr(overlaps), "left_semi"))
+        days = "explode(sequence(date(since), date(until))) AS day"
+        periods = checkpoint(reach.union(touched).selectExpr("*", days))
+        inside = F.expr("customer_id = owner AND day = covered AND event_ts BETWEEN since AND until")
+        nearby = Scope(periods, batch).days(history, "day")
+        return nearby.join(periods.withColumnRenamed("day", "covered"), inside, "left_semi"), touched
+
+
+def _monthly_spans(days: list[date]) -> list[tuple[date, date]]:
+    """The first and the last of `days` in each month."""
+    months = (list(group) for _, group in groupby(sorted(days), lambda day: day.replace(day=1)))
+    return [(month[0], month[-1]) for month in months]
 
 
 def _applications(job: LiveTable, *columns: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,9 +16,16 @@ from loanatlas.operators.skew import lookup
 from loanatlas.sources.tables import LendingTables, stream_table
 from loanatlas.streaming.batch_table import BatchTable
 
+SLOTS = 1 << 14
+
+
+def with_slot(rows: DataFrame, *key: str) -> DataFrame:
+    """Add `slot`, a small hash of `key`. In files sorted by it, a key is found without a full scan."""
+    return rows.withColumn("slot", F.pmod(F.hash(*key), F.lit(SLOTS)))
+
 
 class Scope:
-    """The span of days, and the keys, that the rows of one micro-batch touch.
+    """The days, slots and keys that the rows of one micro-batch touch.
 
     Nothing precedes the first batch, which is often a large backfill, so it narrows nothing.
     """
@@ -23,18 +33,26 @@ class Scope:
     def __init__(self, rows: DataFrame, batch: int):
         self.rows = rows
         self.is_first = batch == 0
-        if not self.is_first:
-            self._days = rows.selectExpr("unix_date(min(day))", "unix_date(max(day))").first()
+
+    @cached_property
+    def touched_days(self) -> list[date]:
+        """The distinct values of the batch's `day`."""
+        return [row.day for row in self.rows.select("day").distinct().collect()]
 
     def days(self, table: DataFrame, day: str, before: int = 0, after: int = 0) -> DataFrame:
-        """The rows whose `day` lies in the span, widened by some days. Scans skip the others."""
+        """The rows whose `day` is touched, or some days from one that is. Scans skip the others."""
         if self.is_first:
             return table
-        first, last = self._days
-        if first is None:
-            return table.limit(0)
-        low, high = (f"date_from_unix_date({number})" for number in (first - before, last + after))
-        return table.where(f"{day} >= {low} AND {day} <= {high}")
+        shifts = [timedelta(days) for days in range(-before, after + 1)]
+        days = {touched + shift for touched in self.touched_days for shift in shifts}
+        return _among(table, day, [f"DATE '{each}'" for each in sorted(days)])
+
+    def slots(self, table: DataFrame) -> DataFrame:
+        """The rows whose `slot` occurs in the batch. Scans skip the others."""
+        if self.is_first:
+            return table
+        slots = sorted(row.slot for row in self.rows.select("slot").distinct().collect())
+        return _among(table, "slot", [str(slot) for slot in slots])
 
     def keys(self, table: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` occurs in the batch."""
@@ -53,6 +71,7 @@ class LiveTable(ABC):
 
     SCHEMA: ClassVar[str]
     KEY: ClassVar[Sequence[str]] = ()
+    ORDER: ClassVar[Sequence[str]] = ()
     OUTPUT_MODE: ClassVar[str] = "append"
 
     spark: SparkSession
@@ -90,7 +109,7 @@ class LiveTable(ABC):
     @property
     def table(self) -> BatchTable:
         schema = StructType.fromDDL(self.SCHEMA)
-        return BatchTable(self.spark, f"{self.folder}/table", schema, self.KEY)
+        return BatchTable(self.spark, f"{self.folder}/table", schema, self.KEY, self.ORDER)
 
     @property
     def inputs(self) -> LendingTables:
@@ -100,15 +119,15 @@ class LiveTable(ABC):
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.source, table, self.files_per_batch)
 
-    def log(self, name: str, like: DataFrame) -> BatchTable:
-        """An append-only working table with the columns of `like`."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", like.schema)
+    def log(self, name: str, like: DataFrame, order: str) -> BatchTable:
+        """An append-only working table with the columns of `like`, sorted by `order`."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", like.schema, order=[order])
 
     def admit(self, rows: DataFrame, batch: int, row_id: str) -> tuple[DataFrame, DataFrame]:
         """Record the batch's rows that are new; return them, and the history including them."""
-        history = self.log("history", rows)
+        history = self.log("history", rows, "day")
         fresh = unseen(rows, batch, row_id, history)
-        return history.write(batch, fresh.sortWithinPartitions("day")), history.read(batch + 1)
+        return history.write(batch, fresh), history.read(batch + 1)
 
 
 def unseen(rows: DataFrame, batch: int, row_id: str, seen: BatchTable) -> DataFrame:
@@ -117,3 +136,11 @@ def unseen(rows: DataFrame, batch: int, row_id: str, seen: BatchTable) -> DataFr
         return rows.distinct()
     candidates = Scope(rows, batch).days(seen.read(before=batch), "day")
     return rows.distinct().join(candidates, row_id, "left_anti")
+
+
+def _among(table: DataFrame, value: str, ascending: list[str]) -> DataFrame:
+    """The range is stated too, because it reaches the scan even where `value` is a formula."""
+    if not ascending:
+        return table.limit(0)
+    within = f"{value} >= {ascending[0]} AND {value} <= {ascending[-1]}"
+    return table.where(f"{within} AND {value} IN ({', '.join(ascending)})")

@@ -7,9 +7,8 @@ from loanatlas.operators import ledger, updates
 from loanatlas.operators.loans import APPROVED, FUNDING_DAYS, match_funding
 from loanatlas.scratch import checkpoint
 from loanatlas.sources import schemas
-from loanatlas.streaming.live_table import LiveTable, Scope
-
-_OPENING_BATCH = -1
+from loanatlas.streaming.batch_table import BatchTable
+from loanatlas.streaming.live_table import LiveTable, Scope, with_slot
 
 
 class FundingMatches(LiveTable):
@@ -54,26 +53,36 @@ class LoanBook(LiveTable):
     """Every loan in its latest state. An older update never overwrites a newer one.
 
     Spark's state store holds the winning update of each loan, so it grows with the loans and not
-    with the updates.
+    with the updates. The opening book is stored once, sorted by slot, and a batch reads only the
+    slots of its loans.
     """
 
-    SCHEMA = f"{schemas.SCHEMAS[schemas.LOANS]}, updated_ts timestamp_ntz"
+    SCHEMA = f"{schemas.SCHEMAS[schemas.LOANS]}, updated_ts timestamp_ntz, slot int"
     KEY = ("loan_id",)
     OUTPUT_MODE = "update"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        self.table.write(_OPENING_BATCH, updates.opening_book(self.inputs.loans()))
+        book = with_slot(updates.opening_book(self.inputs.loans()), "loan_id")
+        self._opening.write(0, book.repartitionByRange("slot"))
         return super().start(**trigger)
 
+    def read(self) -> DataFrame:
+        updated = super().read()
+        return self._opening.read().join(updated, "loan_id", "left_anti").union(updated).drop("slot")
+
     def arrivals(self) -> DataFrame:
         return updates.latest_versions(self.stream(schemas.LOAN_UPDATES), "loan_id", "effective_ts")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # The state store commits only if the batch is read in full, which a replay would skip.
-        winners = checkpoint(rows)
-        opening = self.table.read(before=_OPENING_BATCH + 1)
+        winners = checkpoint(with_slot(rows, "loan_id"))
+        opening = Scope(winners, batch).slots(self._opening.read())
         self.table.write(batch, updates.updated_loans(opening, winners))
 
+    @property
+    def _opening(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/opening", self.table.schema, order=["slot"])
+
 
 class Collections(LiveTable):
     """Instalments, money and collection rate by due month and product."""

@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanatlas.plans import streams_sql
+from loanatlas.sources import files
 from loanatlas.sources.schemas import APPLICATIONS, LOAN_UPDATES, LOANS, REPAYMENTS
 from loanatlas.streaming import fraud, portfolio
 from loanatlas.streaming.batch_table import BATCHES_PER_FOLD, BatchTable
+from loanatlas.streaming.live_table import Scope, with_slot
 from tests import awkward
 from tests.support import application, assert_matches_sql, by_key, deliver, east
 
@@ -71,7 +73,7 @@ def test_a_batch_of_nothing_but_copies_keeps_the_alerts(spark, source, tmp_path)
     assert [row.fraud_applications for row in alerts.collect()] == [3, 3, 3, 3]
 
 
-def test_folding_batches_keeps_latest_rows_and_withdrawals(spark, tmp_path):
+def test_folding_batches_keeps_latest_rows_and_withdrawals(spark, tmp_path, monkeypatch):
     def row(key, value):
         return spark.sql(f"SELECT {key} AS key, {value} AS value")
 
@@ -83,3 +85,28 @@ def test_folding_batches_keeps_latest_rows_and_withdrawals(spark, tmp_path):
         table.write(batch, row(9, batch))
     assert by_key(table.read(), "value") == {8: 1, 9: BATCHES_PER_FOLD}
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert by_key(table.read(before=2), "value") == {7: 0, 8: 1}
+
+    listed, list_folders = [], files.finished_folders
+
+    def recording(*place):
+        listed.extend(found := list_folders(*place))
+        return found
+
+    monkeypatch.setattr(files, "finished_folders", recording)
+    table.read()
+    assert len(listed) == 2
+
+
+@pytest.mark.parametrize("order", ["day", "slot"])
+def test_a_small_batch_skips_unrelated_history(spark, tmp_path, order):
+    dated = spark.range(400_000, numPartitions=1).selectExpr(
+        "id", "date_from_unix_date(int(id % 1000)) AS day"
+    )
+    rows = with_slot(dated, "id")
+    history = BatchTable(spark, str(tmp_path), rows.schema, order=[order]).write(0, rows)
+    scope = Scope(rows.where("id IN (1, 998)"), batch=1)
+    narrowed = scope.slots(history) if order == "slot" else scope.days(history, "day")
+    assert {1, 998} <= {row.id for row in narrowed.collect()}
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
