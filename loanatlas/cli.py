@@ -12,6 +12,7 @@ from loanatlas.plans.catalog import all_plans
 from loanatlas.plans.metrics import metric_base
 from loanatlas.session import build_session
 from loanatlas.sources.namespace import Namespace
+from loanatlas.sources.tables import LendingTables, Source
 
 _TARGET_OPTIONS = ("namespace", "folder")
 
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         accepted = inspect.signature(all_plans()[arguments.query]).parameters
         for option in _targets(arguments).keys() - accepted.keys():
             parser.error(f"{arguments.query} takes no --{option}")
+        if arguments.installed and accepted["source"].annotation is str:
+            parser.error(f"{arguments.query} follows a folder, so it takes no --installed")
     spark = build_session(arguments.master, dict(arguments.conf))
     result = arguments.compute(spark, arguments)
     if arguments.output:
@@ -37,11 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return all_plans()[arguments.query](spark, arguments.source, **_targets(arguments))
+    return all_plans()[arguments.query](spark, _source(spark, arguments), **_targets(arguments))
 
 
 def _metrics(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    base = metric_base(spark, arguments.source)
+    base = metric_base(spark, _source(spark, arguments))
     return query_metrics(base, arguments.by, arguments.measures, arguments.where)
 
 
@@ -49,6 +52,12 @@ def _uninstall(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return uninstall(Namespace(spark, arguments.namespace))
 
 
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    if arguments.installed:
+        return LendingTables.in_namespace(Namespace(spark, arguments.source))
+    return arguments.source
+
+
 def _targets(arguments: argparse.Namespace) -> dict[str, str]:
     return {name: value for name in _TARGET_OPTIONS if (value := getattr(arguments, name))}
 
@@ -60,6 +69,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _add_source(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="folder of the input tables")
+    command.add_argument("--installed", action="store_true", help="the source is a namespace")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -74,13 +88,13 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run a query or job")
     run.add_argument("query", choices=sorted(all_plans()), metavar="QUERY")
-    run.add_argument("source", help="folder of the input tables")
+    _add_source(run)
     run.add_argument("--namespace", help="where a job stores its tables and views")
     run.add_argument("--folder", help="where a stream keeps its table and progress")
     run.set_defaults(compute=_run)
 
     metrics = commands.add_parser("metrics", parents=[shared], help="measures by dimensions")
-    metrics.add_argument("source", help="folder of the input tables")
+    _add_source(metrics)
     metrics.add_argument("--by", nargs="+", choices=DIMENSIONS, default=[])
     metrics.add_argument("--measures", nargs="+", choices=list(MEASURES), default=list(MEASURES))
     metrics.add_argument("--where", help="SQL condition on the rows of the metric base")

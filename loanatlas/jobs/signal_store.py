@@ -1,48 +1,84 @@
-"""A stored signal table that follows corrections to the stored applications."""
+"""The one stored signal table, which follows corrections to the stored applications.
+
+Before applications change, `note_updates` records whose signals that affects. `catch_up` later
+recomputes those. The record outlives a stop, so jobs may be repeated, and run in any order.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanatlas.jobs import star_schema
-from loanatlas.jobs.steps import step
-from loanatlas.operators import signals, updates
-from loanatlas.operators.signals import DEFAULT_RULES, FraudRules
-from loanatlas.scratch import checkpoint
+from loanatlas.operators import updates
+from loanatlas.operators.signals import DEFAULT_RULES, FLAGS, FraudRules
+from loanatlas.scratch import release, write_through
 from loanatlas.sources import schemas
+from loanatlas.sources.monthly import MonthlyTable
 from loanatlas.sources.namespace import Namespace
 from loanatlas.sources.tables import LendingTables
 
-SIGNAL_TABLE = "fraud_signals"
-REQUIRED_TABLES = (schemas.APPLICATIONS, schemas.CUSTOMERS, schemas.PROVINCES)
+SIGNALS = "vw_fraud_signals"
 
+_PENDING = f"{SIGNALS}__pending"
+_FLAG_LOG = f"{SIGNALS}__changes"
 
-def store_signals(namespace: Namespace, rules: FraudRules = DEFAULT_RULES) -> None:
-    """Compute the signals of all the namespace's applications, replacing earlier ones."""
-    stored = LendingTables.in_namespace(namespace)
-    with step(f"store {SIGNAL_TABLE}"):
-        rows = signals.fraud_signals(
-            stored.applications(), stored.customers(), stored.provinces(), rules=rules
-        )
-        namespace.replace_table(SIGNAL_TABLE, rows)
-
-
-def apply_updates(
-    namespace: Namespace, application_updates: DataFrame, rules: FraudRules = DEFAULT_RULES
-) -> DataFrame:
-    """Bring stored signals and applications up to date; return the rows whose flags changed.
-
-    Signals go first. They need the replaced applications to tell which customers and devices are
-    affected, so a run that stops in between still finds those when it is repeated.
-    """
-    stored = LendingTables.in_namespace(namespace)
-    with step(f"refresh {SIGNAL_TABLE}"):
-        namespace.recover(schemas.APPLICATIONS)
-        namespace.recover(SIGNAL_TABLE)
-        winners = updates.winning_application_updates(application_updates)
-        current = namespace.read(SIGNAL_TABLE)
-        flags_before = checkpoint(current.select("application_id", *signals.FLAGS))
-        refreshed = updates.refresh_signals(
-            current, stored.applications(), winners, stored.customers(), stored.provinces(), rules
+
+def signal_table(namespace: Namespace) -> MonthlyTable:
+    """The table behind the published view of signals."""
+    return MonthlyTable(namespace, SIGNALS, "application_id", "application_date")
+
+
+def replace_signals(namespace: Namespace, rows: DataFrame) -> None:
+    """Store freshly computed signals, which leaves nothing to catch up with or to report."""
+    signal_table(namespace).replace(rows)
+    for name in (_FLAG_LOG, _PENDING):
+        namespace.remove(name)
+
+
+def note_updates(namespace: Namespace, winners: DataFrame) -> None:
+    """Record the old and new customer and device of the applications that `winners` replace."""
+    touched = updates.touched_by(namespace.read(schemas.APPLICATIONS), winners)
+    if namespace.recover(_PENDING):
+        touched = touched.union(namespace.read(_PENDING))
+    namespace.replace_table(_PENDING, touched.distinct())
+
+
+def catch_up(namespace: Namespace, feed: int, rules: FraudRules = DEFAULT_RULES) -> None:
+    """Recompute the noted signals, and log their flags under the number of the `feed` first."""
+    stored, signals = LendingTables.in_namespace(namespace), signal_table(namespace)
+    changes = write_through(
+        updates.signal_changes(
+            signals.read(),
+            stored.applications(),
+            namespace.read(_PENDING),
+            stored.customers(),
+            stored.provinces(),
+            rules,
         )
-        namespace.replace_table(SIGNAL_TABLE, refreshed)
-    star_schema.merge_applications(namespace, winners)
-    return checkpoint(updates.flag_changes(flags_before, namespace.read(SIGNAL_TABLE)))
+    )
+    _log_flags(namespace, changes, feed)
+    signals.upsert(changes, changes.where("new IS NOT NULL").select("new.*"))
+    namespace.remove(_PENDING)
+    release(changes)
+
+
+def last_flag_changes(namespace: Namespace) -> DataFrame:
+    """The applications that the last feed "added", "removed" or "reflagged", with their new flags."""
+    change = "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'reflagged')) AS change"
+    differing = namespace.read(_FLAG_LOG).where("old IS DISTINCT FROM new")
+    return differing.selectExpr("application_id", change, "new.*")
+
+
+def _log_flags(namespace: Namespace, changes: DataFrame, feed: int) -> None:
+    """Start a log for a new feed. A repeated one keeps the flags from before its first attempt."""
+
+    def flags(row: str) -> str:
+        fields = ", ".join(f"{row}.{flag}" for flag in FLAGS)
+        return f"IF({row} IS NULL, NULL, struct({fields})) AS {row}"
+
+    entries = changes.selectExpr("application_id", flags("old"), flags("new"), "1 AS attempt")
+    if namespace.recover(_FLAG_LOG):
+        earlier = namespace.read(_FLAG_LOG).where(F.col("feed") == feed)
+        entries = entries.union(earlier.selectExpr("application_id", "old", "new", "0"))
+    merged = entries.groupBy("application_id").agg(
+        F.min_by("old", "attempt").alias("old"), F.max_by("new", "attempt").alias("new")
+    )
+    namespace.replace_table(_FLAG_LOG, merged.withColumn("feed", F.lit(feed).cast("long")))

@@ -1,5 +1,6 @@
-"""Loading the star schema, and keeping its application table indexed, merged and validated."""
+"""Loading the star schema, and keeping its application table indexed and validated."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,31 @@ from loanatlas.operators.dimensions import calendar_dim
 from loanatlas.operators.quality import FRAUD_PREVALENCE, with_problems
 from loanatlas.scratch import checkpoint
 from loanatlas.sources import descriptions
+from loanatlas.sources.monthly import MonthlyTable
 from loanatlas.sources.namespace import Namespace
-from loanatlas.sources.schemas import APPLICATIONS, CALENDAR, REPAYMENTS
+from loanatlas.sources.schemas import APPLICATIONS, CALENDAR, LOANS, REPAYMENTS
 from loanatlas.sources.tables import LendingTables
 
 STAR_TABLES = tuple(descriptions.TABLES)
 ACCEPTED = "accepted_applications"
 QUARANTINE = "quarantined_applications"
 
+# The key and the partitioning date of the facts that feeds correct.
+_CORRECTED = {
+    APPLICATIONS: ("application_id", "application_date"),
+    LOANS: ("loan_id", "disbursement_date"),
+}
+
+
+def fact_table(namespace: Namespace, name: str) -> MonthlyTable:
+    """The stored applications or loans."""
+    return MonthlyTable(namespace, name, *_CORRECTED[name])
+
+
+def version_log(name: str) -> str:
+    """The table that lists the updates applied to a fact table since it was loaded."""
+    return f"{name}__versions"
+
 
 def load_tables(
     inputs: LendingTables, namespace: Namespace, names: tuple[str, ...] = STAR_TABLES
@@ -32,7 +50,12 @@ def load_tables(
     }
 
     def load(name: str) -> None:
-        namespace.replace_table(name, special[name]() if name in special else inputs.read(name))
+        rows = special[name]() if name in special else inputs.read(name)
+        if name in _CORRECTED:
+            namespace.remove(version_log(name))
+            fact_table(namespace, name).replace(rows)
+        else:
+            namespace.replace_table(name, rows)
         describe_table(namespace, name)
 
     with step(f"create {namespace.name}"):
@@ -40,10 +63,15 @@ def load_tables(
     run_together(namespace.spark, {f"load {name}": partial(load, name) for name in names})
 
 
-def load_missing(inputs: LendingTables, namespace: Namespace, names: tuple[str, ...]) -> None:
+def load_missing(inputs: LendingTables, namespace: Namespace, names: Collection[str]) -> None:
     """Load and index those of the named tables that are not stored yet, and keep the others."""
+
+    def is_stored(name: str) -> bool:
+        monthly = name in _CORRECTED
+        return fact_table(namespace, name).recover() if monthly else namespace.recover(name)
+
     namespace.create()
-    load_tables(inputs, namespace, tuple(name for name in names if not namespace.recover(name)))
+    load_tables(inputs, namespace, tuple(name for name in names if not is_stored(name)))
     if APPLICATIONS in names and not updates.is_indexed(namespace.read(APPLICATIONS)):
         index_applications(namespace)
 
@@ -61,24 +89,15 @@ def summarize_tables(namespace: Namespace) -> DataFrame:
 
 def describe_table(namespace: Namespace, name: str) -> None:
     """Attach the descriptions of a stored table and of those columns that it has."""
-    present = namespace.read(name).columns
-    known = descriptions.COLUMNS.get(name, {})
-    columns = {column: text for column, text in known.items() if column in present}
-    namespace.describe(name, descriptions.TABLES[name], columns)
+    namespace.describe(name, descriptions.TABLES[name], descriptions.COLUMNS.get(name, {}))
 
 
 def index_applications(namespace: Namespace) -> None:
     """Rebuild the stored application table so that every row carries its cells."""
     with step(f"index {APPLICATIONS}"):
-        namespace.rebuild_table(APPLICATIONS, updates.indexed_applications)
-        describe_table(namespace, APPLICATIONS)
-
-
-def merge_applications(namespace: Namespace, winners: DataFrame) -> None:
-    """Insert, replace and delete stored, indexed applications as the winning updates say."""
-    with step(f"merge into {APPLICATIONS}"):
-        merge = partial(updates.merge_applications, winners=winners)
-        namespace.rebuild_table(APPLICATIONS, merge)
+        table = fact_table(namespace, APPLICATIONS)
+        table.recover()
+        table.replace(updates.indexed_applications(table.read()))
         describe_table(namespace, APPLICATIONS)
 
 

@@ -17,7 +17,7 @@ from loanatlas.plans.loans_sql import REPAYMENT_ROLLUP
 APPROVED = "count(*) FILTER (decision = 'approved')"
 ACTIVE = "count(DISTINCT customer_id) FILTER (loan_status IN ('current', 'delinquent'))"
 
-_MEASURES = f"""
+MEASURES = f"""
     sum(principal_amount)::BIGINT AS total_disbursed, count(loan_id) AS num_loans_funded,
     {ACTIVE} AS active_borrowers, avg(principal_amount) AS avg_loan_size,
     sum(outstanding_principal)::BIGINT AS total_outstanding_principal,
@@ -44,15 +44,15 @@ WHERE device_id IS NOT NULL"""
 
 LENDING_METRICS = f"""
 WITH base AS ({METRIC_BASE})
-SELECT 'total' AS dimension, NULL::VARCHAR AS member, {_MEASURES} FROM base""" + "".join(
-    f" UNION ALL SELECT '{name}', {name}::VARCHAR, {_MEASURES} FROM base GROUP BY {name}"
+SELECT 'total' AS dimension, NULL::VARCHAR AS member, {MEASURES} FROM base""" + "".join(
+    f" UNION ALL SELECT '{name}', {name}::VARCHAR, {MEASURES} FROM base GROUP BY {name}"
     for name in _DIMENSIONS
 )
 
 METRICS_CUBE = f"WITH base AS ({METRIC_BASE}) " + " UNION ALL ".join(
     f"""
 SELECT '{",".join(kept) or "total"}' AS grain,
-    {", ".join(name if name in kept else f"NULL AS {name}" for name in _CUBE)}, {_MEASURES}
+    {", ".join(name if name in kept else f"NULL AS {name}" for name in _CUBE)}, {MEASURES}
 FROM base GROUP BY 1, 2, 3, 4, 5"""
     for size in range(len(_CUBE), -1, -1)
     for kept in combinations(_CUBE, size)

@@ -5,15 +5,30 @@ namespace below `spark.checkpoint.dir`, and touches nothing that exists.
 """
 
 import uuid
+from datetime import date
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from loanatlas.jobs import dashboards, install, signal_store, star_schema, views
-from loanatlas.operators import quality, updates
-from loanatlas.scratch import application_folder
+from pyspark.sql import functions as F
+
+from loanatlas.jobs import (
+    corrections,
+    dashboards,
+    install,
+    metric_layer,
+    signal_store,
+    star_schema,
+    views,
+)
+from loanatlas.operators import loan_history, quality
+from loanatlas.operators.loans import REPORTING_DATE
+from loanatlas.operators.metrics import DIMENSIONS
+from loanatlas.scratch import application_folder, checkpoint
 from loanatlas.sources.namespace import Namespace
 from loanatlas.sources.schemas import APPLICATIONS, REPAYMENTS
-from loanatlas.sources.tables import Source, open_tables
+from loanatlas.sources.tables import LendingTables, Source, open_tables
+
+LOAN_HISTORY = "loan_state_history"
 
 
 def install_analytics(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
@@ -35,6 +50,7 @@ def load_star_schema(spark: SparkSession, source: Source, namespace: str = "") -
     """Store the star schema with its calendar, and describe each table as read back."""
     target = _target(spark, namespace)
     star_schema.load_tables(open_tables(spark, source), target)
+    views.refresh_views(target, star_schema.STAR_TABLES)
     return star_schema.summarize_tables(target)
 
 
@@ -42,9 +58,11 @@ def rebuild_application_table(
     spark: SparkSession, source: Source, namespace: str = ""
 ) -> DataFrame:
     """Store the applications, rebuild the table with their cells, and return it."""
-    target = _target(spark, namespace)
-    star_schema.load_tables(open_tables(spark, source), target, (APPLICATIONS,))
+    tables, target = open_tables(spark, source), _target(spark, namespace)
+    star_schema.load_tables(tables, target, (APPLICATIONS,))
     star_schema.index_applications(target)
+    star_schema.load_missing(tables, target, views.tables_behind(target))
+    views.refresh_views(target, [APPLICATIONS])
     return target.read(APPLICATIONS)
 
 
@@ -53,19 +71,62 @@ def merge_application_updates(
 ) -> DataFrame:
     """Merge the source's updates into the stored applications, loaded first if need be."""
     tables, target = open_tables(spark, source), _target(spark, namespace)
-    star_schema.load_missing(tables, target, (APPLICATIONS,))
-    winners = updates.winning_application_updates(tables.application_updates())
-    star_schema.merge_applications(target, winners)
+    star_schema.load_missing(tables, target, {APPLICATIONS, *views.tables_behind(target)})
+    corrections.apply_feeds(target, tables.application_updates())
     return target.read(APPLICATIONS)
 
 
 def refresh_signals(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
-    """Apply the source's updates to the stored signals, built first if need be; list changes."""
+    """Apply the source's updates to the stored signals, built first if need be; list changes.
+
+    Running it again with the same updates changes nothing and lists the same changes.
+    """
+    tables, target = open_tables(spark, source), _target(spark, namespace)
+    star_schema.load_missing(tables, target, views.tables_behind(target, views.SIGNALS))
+    if not signal_store.signal_table(target).recover():
+        views.publish_views(LendingTables.in_namespace(target), target, [views.SIGNALS])
+    corrections.apply_feeds(target, tables.application_updates())
+    return checkpoint(signal_store.last_flag_changes(target))
+
+
+def refresh_analytics(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
+    """Apply both of the source's feeds to an install; give control totals before and after.
+
+    Whatever the namespace lacks is installed from the source first.
+    """
+    tables, target = open_tables(spark, source), _target(spark, namespace)
+    install.install_missing(tables, target)
+    before = install.control_totals(target).withColumn("stage", F.lit("before"))
+    corrections.apply_feeds(target, tables.application_updates(), tables.loan_updates())
+    after = install.control_totals(target).withColumn("stage", F.lit("after"))
+    return before.union(after).select("obj", "stage", "n", "fraud", "outstanding_idr")
+
+
+def publish_metric_layer(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
+    """Publish the measures by every set of dimensions, and read back all two-way tables.
+
+    Whatever the namespace lacks is installed from the source first.
+    """
+    target = _target(spark, namespace)
+    install.install_missing(open_tables(spark, source), target)
+    metric_layer.publish_metrics(target)
+    pairs = [metric_layer.grain(pair) for pair in combinations(DIMENSIONS, 2)]
+    return target.read(metric_layer.METRICS).where(F.col("grain").isin(pairs))
+
+
+def portfolio_risk_history(
+    spark: SparkSession,
+    source: Source,
+    namespace: str = "",
+    first_day: date = REPORTING_DATE,
+    last_day: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Store every loan's states, and report the portfolio at risk per province and day."""
     tables, target = open_tables(spark, source), _target(spark, namespace)
-    star_schema.load_missing(tables, target, signal_store.REQUIRED_TABLES)
-    if not target.recover(signal_store.SIGNAL_TABLE):
-        signal_store.store_signals(target)
-    return signal_store.apply_updates(target, tables.application_updates())
+    states = loan_history.state_history(tables.loans(), tables.loan_updates())
+    target.replace_table(LOAN_HISTORY, states)
+    stored = target.read(LOAN_HISTORY)
+    return loan_history.daily_risk(stored, tables.customers(), first_day, last_day)
 
 
 def publish_report_pack(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
@@ -118,5 +179,8 @@ def fraud_prevalence(spark: SparkSession, source: Source) -> DataFrame:
 
 def _target(spark: SparkSession, namespace: str) -> Namespace:
     if namespace:
-        return Namespace(spark, namespace)
-    return Namespace(spark, f"trial_{uuid.uuid4().hex[:12]}", application_folder(spark))
+        target = Namespace(spark, namespace)
+    else:
+        target = Namespace(spark, f"trial_{uuid.uuid4().hex[:12]}", application_folder(spark))
+    target.create()
+    return target

@@ -1,7 +1,18 @@
 """The results of `warehouse`, stated in DuckDB SQL."""
 
-from loanatlas.plans import devices_sql, hotspots_sql, metrics_sql, reports_sql
-from loanatlas.plans.common_sql import APPLICATIONS, FRAUD, REPAYMENTS, rounded, valid, with_cell
+import re
+from itertools import combinations
+
+from loanatlas.plans import devices_sql, hotspots_sql, metrics_sql, reports_sql, streams_sql
+from loanatlas.plans.common_sql import (
+    APPLICATIONS,
+    FRAUD,
+    REPAYMENTS,
+    at_risk,
+    rounded,
+    valid,
+    with_cell,
+)
 from loanatlas.plans.signals_sql import FRAUD_SIGNALS, signals_of
 
 _DELIVERED = """
@@ -110,6 +121,72 @@ SELECT application_id,
 FROM before_update FULL JOIN after_update USING (application_id)
 WHERE old_flags IS DISTINCT FROM new_flags"""
 
+# The columns that hold each object's fraud and outstanding principal, where it has them.
+_CONTROLS = {
+    **dict.fromkeys(_TABLES, (None, None)),
+    **dict.fromkeys(VIEW_ROWS, ("fraud_applications", None)),
+    "fact_loan": (None, "outstanding_principal"),
+    "fact_loan_application": ("is_fraud", None),
+    "vw_fraud_signals": ("is_fraud", None),
+    "vw_fraud_hotspots": ("num_fraud", None),
+    "vw_metric_base": ("is_fraud", "outstanding_principal"),
+    "vw_geo_hotspots_kring": ("cell_fraud", None),
+    "vw_geo_province_choropleth": ("fraud_applications", "outstanding_principal_idr"),
+    "vw_ls_portfolio_overview": ("flagged_applications", "outstanding_principal_idr"),
+    "vw_ls_disbursement_by_month": (None, "outstanding_principal_idr"),
+    "vw_ls_portfolio_by_province": (None, "outstanding_principal_idr"),
+    "vw_ls_impossible_travel": (None, None),
+}
+
+
+def _control_totals(name: str) -> str:
+    rows = _TABLES[name][0] if name in _TABLES else f"({VIEW_ROWS[name]})"
+    fraud, owed = (f"coalesce(sum({c}::BIGINT), 0)" if c else "NULL" for c in _CONTROLS[name])
+    return f"""
+SELECT '{name}' AS obj, count(*) AS n, {fraud}::BIGINT AS fraud, {owed}::BIGINT AS outstanding_idr
+FROM {rows}"""
+
+
+_CONTROL_TOTALS = " UNION ALL ".join(map(_control_totals, _CONTROLS))
+_CORRECTED_TOTALS = re.sub(r"(?<!')\bfact_loan", "corrected_loan", _CONTROL_TOTALS)
+
+REFRESH_ANALYTICS = f"""
+WITH corrected_loan_application AS MATERIALIZED {_MERGED},
+corrected_loan AS MATERIALIZED (SELECT * EXCLUDE (updated_ts) FROM ({streams_sql.STREAM_LOAN_BOOK}))
+SELECT obj, 'before' AS stage, * EXCLUDE (obj) FROM ({_CONTROL_TOTALS})
+UNION ALL
+SELECT obj, 'after', * EXCLUDE (obj) FROM ({_CORRECTED_TOTALS})"""
+
+_LAYER_DIMENSIONS = """
+    province app_province product_name acquisition_channel credit_score_band disbursement_month
+    loan_status hex_res7""".split()
+
+PUBLISH_METRIC_LAYER = f"WITH base AS MATERIALIZED ({metrics_sql.METRIC_BASE})" + " UNION ALL ".join(
+    f"""
+SELECT '{",".join(pair)}' AS grain,
+    {", ".join(name if name in pair else f"NULL AS {name}" for name in _LAYER_DIMENSIONS)},
+    * EXCLUDE ({", ".join(pair)})
+FROM (SELECT {", ".join(pair)}, {metrics_sql.MEASURES} FROM base GROUP BY 1, 2)"""
+    for pair in combinations(_LAYER_DIMENSIONS, 2)
+)
+
+PORTFOLIO_RISK_HISTORY = f"""
+WITH days AS (SELECT DATE '2025-12-15' + range::INT AS as_of_date FROM range(17)),
+states AS (
+    SELECT loan_id, status, outstanding_principal, dpd FROM fact_loan
+    UNION ALL BY NAME FROM loan_updates),
+daily AS (
+    SELECT DISTINCT ON (as_of_date, loan_id) * FROM days, states
+    WHERE effective_ts IS NULL OR effective_ts::DATE <= as_of_date
+    ORDER BY effective_ts DESC NULLS LAST, update_id DESC)
+SELECT as_of_date, province,
+    count(DISTINCT customer_id) FILTER (status IN ('current', 'delinquent')) AS active_borrowers,
+    sum(outstanding_principal)::BIGINT AS outstanding_principal_idr,
+    {" / ".join(at_risk("dpd > 30"))} AS par30, {" / ".join(at_risk("dpd >= 90"))} AS npl_ratio
+FROM daily JOIN (SELECT loan_id, customer_id FROM fact_loan) USING (loan_id)
+LEFT JOIN dim_customer USING (customer_id)
+GROUP BY 1, 2"""
+
 PUBLISH_REPORT_PACK = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS view_name,

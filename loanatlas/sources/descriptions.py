@@ -42,3 +42,31 @@ COLUMNS = {
         "dpd": "Days past due, on which the at-risk and non-performing ratios rest.",
     },
 }
+
+METRIC_LAYER = "Every lending measure by every set of dimensions. Always filter on grain."
+
+METRIC_COLUMNS = {
+    "grain": "The dimensions of the row in column order, joined by commas, or 'total'.",
+    "province": "Home province of the borrower.",
+    "app_province": "Province from which the application was sent.",
+    "product_name": "The loan product applied for.",
+    "acquisition_channel": "How the borrower first came to the lender.",
+    "credit_score_band": "Credit band of the borrower.",
+    "disbursement_month": "First day of the month of payout; null for unfunded applications.",
+    "loan_status": "Status of the loan; null for unfunded applications.",
+    "hex_res7": "Cell of about 5 square km from which the application was sent.",
+    "total_disbursed": "Principal paid out, in rupiah.",
+    "num_loans_funded": "Number of loans paid out.",
+    "active_borrowers": "Distinct customers with a current or delinquent loan. Do not add up.",
+    "avg_loan_size": "Mean principal of the loans paid out, in rupiah.",
+    "total_outstanding_principal": "Principal still owed, in rupiah.",
+    "npl_ratio": "Share of outstanding principal that is non-performing: 90 or more days overdue.",
+    "par30": "Share of outstanding principal more than 30 days overdue.",
+    "par90": "Share of outstanding principal 90 or more days overdue.",
+    "approval_rate": "Share of applications that were approved, to five places.",
+    "collection_rate": "Money received over money billed.",
+    "avg_interest_rate": "Mean yearly interest rate of the loans, not weighted by principal.",
+    "fraud_rate": "Share of applications labelled as fraud, to five places.",
+    "fraud_amount": "Money requested by applications labelled as fraud, funded or not, in rupiah.",
+    "num_flagged_applications": "Number of applications labelled as fraud.",
+}

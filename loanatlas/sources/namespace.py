@@ -1,8 +1,9 @@
 """A catalog namespace whose tables and views can be replaced without ever losing their rows."""
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -50,6 +51,11 @@ class Namespace:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
+    def names(self) -> set[str]:
+        """The names of all tables and views."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
+        return {row.tableName for row in listed if not row.isTemporary}
+
     def can_read(self, name: str) -> bool:
         """Whether `name`, and everything it is defined over, resolves."""
         try:
@@ -66,14 +72,42 @@ class Namespace:
         """
         self.recover(name)
         staged = f"{name}{_STAGED}{uuid.uuid4().hex[:12]}"
-        rows.write.saveAsTable(self.qualified(staged), "parquet", partitionBy=partition_by or None)
+        writer = rows.write.format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        home = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{name.lower()}"
+        superseded = files.own_folders(home)
+        if files.exists(self.spark, home) and self._type(name) != "MANAGED":
+            # A catalog that lives only as long as its session forgets tables but leaves their
+            # folders. Such a folder is not this run's to delete, so the table gets one beside it.
+            writer = writer.option("path", files.own_folder(home))
+        writer.saveAsTable(self.qualified(staged))
         self._promote(staged, name)
         self._relocate_partitions(name)
+        for folder in superseded:
+            files.remove_own(self.spark, folder)
 
-    def rebuild_table(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table by a result derived from itself, partitioned as before."""
-        self.recover(name)
-        self.replace_table(name, transform(self.read(name)), self._partition_columns(name))
+    def overwrite_partitions(
+        self, name: str, rows: DataFrame, column: str, emptied: Iterable[int]
+    ) -> None:
+        """Replace the partitions for which there are `rows`, and drop the `emptied` ones."""
+        _require_plain(column)
+        table = self.qualified(name)
+        rows.write.insertInto(table, overwrite=True)
+        for value in emptied:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {value:d})")
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` to a table, which is created if need be."""
+        if self.recover(name):
+            rows.write.insertInto(self.qualified(name))
+        else:
+            self.replace_table(name, rows)
+
+    def remove(self, name: str) -> None:
+        """Drop a table or view, if there is one."""
+        if kind := self._kind(name):
+            self.spark.sql(f"DROP {kind} {self.qualified(name)}")
 
     def recover(self, name: str) -> bool:
         """Settle an interrupted replacement of `name`, and tell whether the table then exists.
@@ -83,7 +117,7 @@ class Namespace:
         pattern = _text(f"{name}{_STAGED}*")
         for staged in self.spark.sql(f"SHOW TABLES IN {self.name} LIKE {pattern}").collect():
             if self._kind(name):
-                self._remove(staged.tableName)
+                self.remove(staged.tableName)
             else:
                 self._promote(staged.tableName, name)
         if self._kind(name) != "TABLE":
@@ -98,7 +132,7 @@ class Namespace:
 
         The view reads a backing table, so opening a dashboard never rescans the facts.
         """
-        backing = f"{view}__rows"
+        backing = backing_table(view)
         self.replace_table(backing, rows)
         query = f"SELECT * FROM {self.qualified(backing)}"
         self.define_view(view, f"{query} ORDER BY {order_by}" if order_by else query, description)
@@ -106,50 +140,48 @@ class Namespace:
     def define_view(self, view: str, query: str, description: str = "") -> None:
         """Store the SQL `query` as `view`, in place of whatever had that name."""
         if self._kind(view) == "TABLE":
-            self._remove(view)
+            self.remove(view)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {_text(description)} AS {query}"
         )
 
-    def describe(self, table: str, description: str, columns: Mapping[str, str]) -> None:
-        """Attach descriptions to a table and to some of its columns."""
-        target = self.qualified(table)
+    def describe(self, name: str, description: str, columns: Mapping[str, str]) -> None:
+        """Attach descriptions to a table or view, and to those of the `columns` that it has."""
+        target = self.qualified(name)
+        notes = {
+            column: f"`{column}` COMMENT {_text(columns[column])}" if column in columns else ""
+            for column in self.read(name).columns
+        }
+        if self._kind(name) == "VIEW":
+            # The columns of a view can be described only by defining it again.
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").first()[0]
+            layout = ", ".join(note or f"`{column}`" for column, note in notes.items())
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {target} ({layout}) COMMENT {_text(description)}"
+                f" AS {json.loads(details)['view_text']}"
+            )
+            return
         self.spark.sql(f"COMMENT ON TABLE {target} IS {_text(description)}")
-        for column, text in columns.items():
-            _require_plain(column)
-            self.spark.sql(f"ALTER TABLE {target} ALTER COLUMN {column} COMMENT {_text(text)}")
+        for note in filter(None, notes.values()):
+            self.spark.sql(f"ALTER TABLE {target} ALTER COLUMN {note}")
 
     def _promote(self, staged: str, name: str) -> None:
-        self._remove(name)
-        folder = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{name.lower()}"
-        if files.exists(self.spark, folder):
-            # A catalog that lives only as long as its session forgets tables but leaves their
-            # folders. Such a folder is not this run's to delete, so the table gets one beside it.
-            self.read(staged).write.saveAsTable(
-                self.qualified(name),
-                "parquet",
-                partitionBy=self._partition_columns(staged) or None,
-                path=f"{folder}-{uuid.uuid4().hex[:12]}",
-            )
-            self._remove(staged)
-        else:
-            schema = self.name.rpartition(".")[2]
-            self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {schema}.{name}")
+        self.remove(name)
+        schema = self.name.rpartition(".")[2]
+        self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {schema}.{name}")
 
     def _relocate_partitions(self, table: str) -> None:
         """A rename moves a table's folder, but can leave its partitions pointing at the old one."""
         if self._partition_columns(table):
             self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
 
-    def _remove(self, name: str) -> None:
-        if kind := self._kind(name):
-            self.spark.sql(f"DROP {kind} {self.qualified(name)}")
+    def _type(self, name: str) -> str | None:
+        catalog, target = self.spark.catalog, self.qualified(name)
+        return catalog.getTable(target).tableType if catalog.tableExists(target) else None
 
     def _kind(self, name: str) -> str | None:
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            return None
-        is_view = self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
-        return "VIEW" if is_view else "TABLE"
+        kind = self._type(name)
+        return kind if kind in (None, "VIEW") else "TABLE"
 
     def _partition_columns(self, table: str) -> list[str]:
         # DESCRIBE repeats them under a heading and, unlike `listColumns`, starts no Spark job.
@@ -158,6 +190,11 @@ class Namespace:
         return names[names.index(_PARTITION_HEADING) + 1 :] if _PARTITION_HEADING in names else []
 
 
+def backing_table(view: str) -> str:
+    """The table that holds the rows of a stored view."""
+    return f"{view}__rows"
+
+
 def _require_plain(name: str) -> None:
     if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"Names may hold only letters, digits and underscores, got {name!r}")

@@ -63,6 +63,9 @@ class LendingTables:
     def application_updates(self) -> DataFrame:
         return self.read(schemas.APPLICATION_UPDATES)
 
+    def loan_updates(self) -> DataFrame:
+        return self.read(schemas.LOAN_UPDATES)
+
     def _once(self, table: str, key: str, columns: tuple[str, ...]) -> DataFrame:
         # Rows with the same id are exact copies, so DISTINCT removes them. Unlike deduplication
         # by id it lets filters reach the scan, but it stops column pruning; hence `columns`.

@@ -39,3 +39,11 @@ def test_an_option_that_the_query_does_not_take_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "fraud_signals", "anywhere", "--namespace", "lending"])
     assert "takes no --namespace" in capsys.readouterr().err
+
+
+def test_a_query_reads_an_installed_namespace_but_a_stream_does_not(spark, namespace, capsys):
+    namespace.replace_table("fact_loan", spark.sql("SELECT 'corrected' AS status"))
+    main(["run", "kpi_loan_status_mix", namespace.name, "--installed"])
+    assert "corrected" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["run", "stream_loan_book", namespace.name, "--installed"])

@@ -1,24 +1,29 @@
 """Jobs replace what they write, name the step at which they stop, and finish when run again."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from loanatlas import LendingTables, Namespace
-from loanatlas.jobs import install, signal_store, star_schema, views
+from loanatlas.jobs import corrections, install, metric_layer, signal_store, star_schema, views
 from loanatlas.jobs.steps import StepFailed
 from loanatlas.operators import signals
-from loanatlas.plans import metrics_sql, reports_sql, signals_sql, warehouse, warehouse_sql
+from loanatlas.operators.metrics import DIMENSIONS, MEASURES, query_metrics
+from loanatlas.plans import warehouse, warehouse_sql
+from loanatlas.sources.monthly import MonthlyTable
 from loanatlas.sources.schemas import APPLICATIONS, LOANS
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import START, application, assert_matches_sql, assert_same_rows, by_key, duck
 
 
 def stop(*arguments):
     raise RuntimeError("stopped on purpose")
 
 
-def test_install_names_a_failing_step_and_completes_when_repeated(spark, namespace, small_sample):
-    inputs = LendingTables.in_folder(spark, small_sample)
+def test_an_install_completes_after_a_stop_and_follows_corrections(
+    spark, namespace, awkward_sample, source
+):
+    inputs = LendingTables.in_folder(spark, awkward_sample)
     broken = LendingTables(lambda table: stop() if table == LOANS else inputs.read(table))
     namespace.replace_table(views.SIGNALS, spark.range(3))
     with pytest.raises(StepFailed) as failure:
@@ -27,18 +32,30 @@ def test_install_names_a_failing_step_and_completes_when_repeated(spark, namespa
     assert not namespace.can_read(views.METRIC_BASE)
 
     counts = install.install(inputs, namespace)
-    assert_matches_sql(counts, small_sample, warehouse_sql.INSTALL_ANALYTICS)
-    statements = {
-        views.SIGNALS: signals_sql.FRAUD_SIGNALS,
-        views.METRIC_BASE: metrics_sql.METRIC_BASE,
-        install.METRICS: metrics_sql.LENDING_METRICS,
-    }
-    for view in views.REPORT_PACK:
-        statements[view] = getattr(reports_sql, view.replace("vw_ls", "report").upper())
-    for view, statement in statements.items():
-        assert_matches_sql(namespace.read(view), small_sample, statement)
-    for table in star_schema.STAR_TABLES:
-        assert spark.catalog.getTable(namespace.qualified(table)).description
+    assert_matches_sql(counts, awkward_sample, warehouse_sql.INSTALL_ANALYTICS)
+    for view, statement in warehouse_sql.VIEW_ROWS.items():
+        assert_matches_sql(namespace.read(view), awkward_sample, statement)
+
+    corrections.apply_feeds(namespace, loan_updates=inputs.loan_updates())
+    merged = warehouse.merge_application_updates(spark, awkward_sample, namespace.name)
+    assert_matches_sql(merged, awkward_sample, warehouse_sql.MERGE_APPLICATION_UPDATES)
+    tables = views.tables_behind(namespace)
+    corrected = source(**{name: namespace.read(name).toArrow().to_pylist() for name in tables})
+    assert duck(corrected, f"FROM {LOANS} ORDER BY 1").fetchall() != (
+        duck(awkward_sample, f"FROM {LOANS} ORDER BY 1").fetchall()
+    )
+    for view, statement in warehouse_sql.VIEW_ROWS.items():
+        assert_matches_sql(namespace.read(view), corrected, statement)
+
+    layer = namespace.qualified(metric_layer.METRICS)
+    for dimensions in ((), ("province", "disbursement_month"), DIMENSIONS):
+        columns, grain = ", ".join((*dimensions, *MEASURES)), metric_layer.grain(dimensions)
+        in_sql = spark.sql(f"SELECT {columns} FROM {layer} WHERE grain = '{grain}'")
+        in_python = query_metrics(namespace.read(views.METRIC_BASE), dimensions)
+        assert_same_rows(in_sql.collect(), in_python.collect())
+    assert all(column.description for column in spark.catalog.listColumns(layer))
+    for name in (*install.OBJECTS, metric_layer.METRICS):
+        assert spark.catalog.getTable(namespace.qualified(name)).description
     columns = spark.catalog.listColumns(namespace.qualified(APPLICATIONS))
     assert {"app_lat", "hex_res7", "is_fraud"} <= {c.name for c in columns if c.description}
 
@@ -59,7 +76,7 @@ def test_a_rebuild_that_stops_before_the_swap_keeps_the_old_rows(spark, namespac
     namespace.replace_table("numbers", spark.range(5))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(Namespace, "_promote", stop)
-        namespace.rebuild_table("numbers", lambda rows: rows.where("id < 2"))
+        namespace.replace_table("numbers", namespace.read("numbers").where("id < 2"))
     assert namespace.recover("numbers") and namespace.read("numbers").count() == 5
     assert [table.name for table in spark.catalog.listTables(namespace.name)] == ["numbers"]
 
@@ -67,16 +84,28 @@ def test_a_rebuild_that_stops_before_the_swap_keeps_the_old_rows(spark, namespac
 def test_a_rebuild_that_stops_during_the_swap_is_finished(spark, namespace, monkeypatch):
     namespace.replace_table("numbers", spark.range(5))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Namespace, "_promote", lambda self, staged, name: stop(self._remove(name)))
-        namespace.rebuild_table("numbers", lambda rows: rows.where("id < 2"))
+        patch.setattr(Namespace, "_promote", lambda self, staged, name: stop(self.remove(name)))
+        namespace.replace_table("numbers", namespace.read("numbers").where("id < 2"))
     assert namespace.recover("numbers") and namespace.read("numbers").count() == 2
 
 
-def test_a_rebuild_keeps_the_partitioning(spark, namespace):
-    namespace.replace_table("numbers", spark.range(4).selectExpr("id", "id % 2 AS odd"), ["odd"])
-    namespace.rebuild_table("numbers", lambda rows: rows.where("id > 0"))
-    assert_same_rows(namespace.read("numbers").collect(), [(1, 1), (2, 0), (3, 1)])
-    assert all("/odd=" in path for path in namespace.read("numbers").inputFiles())
+def test_an_upsert_rewrites_only_its_months_and_is_finished_after_a_stop(
+    spark, namespace, monkeypatch
+):
+    def rows(**months):
+        dated = [(key, month and date(2024, month, 1)) for key, month in months.items()]
+        return spark.createDataFrame(dated, "key string, day date")
+
+    table = MonthlyTable(namespace, "facts", "key", "day")
+    table.replace(rows(a=1, b=2, c=2, d=3, e=None))
+    files = set(table.read().inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Namespace, "overwrite_partitions", stop)
+        table.upsert(rows(b=4, d=3, f=4), rows(b=4, f=4))
+    assert table.recover()
+    assert_same_rows(table.read().collect(), rows(a=1, b=4, c=2, e=None, f=4).collect())
+    untouched = files.intersection(table.read().inputFiles())
+    assert {Path(path).parent.name.partition("=")[2] for path in untouched} == {"0", "202401"}
 
 
 def test_a_folder_that_the_catalog_does_not_know_is_left_alone(spark, tmp_path):
@@ -85,10 +114,10 @@ def test_a_folder_that_the_catalog_does_not_know_is_left_alone(spark, tmp_path):
     leftover.parent.mkdir(parents=True)
     leftover.touch()
     forgetful.create()
-    for size in (3, 4):
+    for size in (3, 4, 5):
         forgetful.replace_table("numbers", spark.range(size))
         assert forgetful.read("numbers").count() == size
-    assert leftover.exists()
+    assert leftover.exists() and len(list(leftover.parents[1].iterdir())) == 2
 
 
 def test_names_that_are_not_plain_are_refused(spark):
@@ -96,16 +125,49 @@ def test_names_that_are_not_plain_are_refused(spark):
         Namespace(spark, "two words")
 
 
-def test_refreshed_signals_equal_a_recomputation_after_a_stop(
+def assert_signals_are_current(namespace):
+    stored = LendingTables.in_namespace(namespace)
+    fresh = signals.fraud_signals(stored.applications(), stored.customers(), stored.provinces())
+    assert_same_rows(namespace.read(views.SIGNALS).collect(), fresh.collect())
+
+
+def test_a_refresh_that_stops_twice_still_reports_all_its_changes(
     spark, namespace, awkward_sample, monkeypatch
 ):
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
-        patch.setattr(star_schema, "merge_applications", stop)
-        warehouse.refresh_signals(spark, awkward_sample, namespace.name)
-    stored = LendingTables.in_namespace(namespace)
-    for _ in range(2):
-        assert warehouse.refresh_signals(spark, awkward_sample, namespace.name).isEmpty()
-        merged = stored.applications()
-        assert_matches_sql(merged, awkward_sample, warehouse_sql.MERGE_APPLICATION_UPDATES)
-        recomputed = signals.fraud_signals(merged, stored.customers(), stored.provinces())
-        assert_same_rows(namespace.read(signal_store.SIGNAL_TABLE).collect(), recomputed.collect())
+    for module, function in ((signal_store, "catch_up"), (views, "refresh_views")):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+            patch.setattr(module, function, lambda *arguments, **options: stop())
+            warehouse.refresh_signals(spark, awkward_sample, namespace.name)
+    changes = warehouse.refresh_signals(spark, awkward_sample, namespace.name)
+    assert_matches_sql(changes, awkward_sample, warehouse_sql.REFRESH_SIGNALS)
+    merged = namespace.read(APPLICATIONS)
+    assert_matches_sql(merged, awkward_sample, warehouse_sql.MERGE_APPLICATION_UPDATES)
+    assert_signals_are_current(namespace)
+
+
+def test_a_merge_before_the_refresh_and_an_outdated_feed_after_it(spark, namespace, source):
+    def update(day, *fields, is_deleted=False, **more):
+        version = {"update_id": day, "received_ts": START + timedelta(day), "is_deleted": is_deleted}
+        return application(*fields, **more, **version)
+
+    tables = {
+        "fact_loan_application": [application(f"A{n}", f"C{n}") for n in range(6)],
+        "dim_customer": [{"customer_id": f"C{n}"} for n in range(9)],
+    }
+    star_schema.load_missing(
+        LendingTables.in_folder(spark, source(**tables)),
+        namespace,
+        views.tables_behind(namespace, views.SIGNALS),
+    )
+    views.publish_views(LendingTables.in_namespace(namespace), namespace, [views.SIGNALS])
+    moves = [update(5, "A4", "C8", device="D2"), update(6, "A5", is_deleted=True)]
+    feed = source(application_updates=moves)
+    warehouse.merge_application_updates(spark, feed, namespace.name)
+    changes = warehouse.refresh_signals(spark, feed, namespace.name)
+    dissolved = {f"A{n}": ("reflagged", False) for n in range(5)} | {"A5": ("removed", None)}
+    assert by_key(changes, "change", "device_ring_flag") == dissolved
+
+    outdated = source(application_updates=[update(1, "A4", "C4"), update(2, "A5", "C5")])
+    merged = warehouse.merge_application_updates(spark, outdated, namespace.name)
+    assert by_key(merged.where("application_id >= 'A4'"), "customer_id") == {"A4": "C8"}
+    assert_signals_are_current(namespace)
