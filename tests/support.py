@@ -55,6 +55,11 @@ def ring(*vertices):
     return [{"lon": lon, "lat": lat} for lon, lat in vertices]
 
 
+def square(west, south, side):
+    east, north = west + side, south + side
+    return ring((west, south), (east, south), (east, north), (west, north))
+
+
 def deliver(folder, table, rows):
     """Add one Parquet file of `rows` to a table. Missing fields are null."""
     fields = re.findall(r"(\w+) (\w+)", SCHEMAS[table])

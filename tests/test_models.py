@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanatlas import LendingTables
-from loanatlas.models import credit, fraud
+from loanatlas.models import credit, fraud, territories
 from loanatlas.plans import models, signals
 from loanatlas.sources.schemas import APPLICATIONS, LOANS
+from tests.support import application, by_key
 
 
 def area_under_curve(scores, positive):
@@ -82,6 +83,46 @@ def test_territories_are_settled_and_tighter_than_provinces(spark, tables):
     assert costs.sum() <= min(1.01 * ((points - means) ** 2).sum(), to_nearest(provinces).sum())
 
 
+def test_territories_start_from_the_busiest_provinces_and_reach_a_lone_tile(spark, source):
+    provinces = [{"province": f"P{n}", "center_lat": n, "center_lon": 100.0} for n in range(9)]
+    places = [(8.0, 100.0)] * 30 + [(7.0, 100.0)] * 20 + [(-40.0, 20.0)]
+    rows = [application(f"A{n}", at=place) for n, place in enumerate(places)]
+    given = LendingTables.in_folder(spark, source(fact_loan_application=rows, dim_province=provinces))
+
+    def centers(cases, count):
+        placed = territories.territories(cases, given.provinces(), count)
+        return set(placed.select("center_lat", "center_lon").collect())
+
+    assert centers(given.applications().where("app_lat > 0"), 2) == set(places[:-1])
+    assert centers(given.applications(), 10) == set(places)
+
+
+def test_the_rarest_of_many_reasons_can_be_predicted(spark, source):
+    def case(name, reason, country, days=0):
+        labels = {"is_fraud": True, "fraud_reason": reason, "ip_country": country}
+        return application(name, name, days * 24 * 60, device=name, **labels)
+
+    rows = [case(f"A{n}", f"reason {n % 120}", "ID") for n in range(360)]
+    rows += [case(f"B{n}", "rare", "SG", days) for n, days in enumerate((0, 0, 400))]
+    people = [{"customer_id": row["customer_id"]} for row in rows]
+    scored = models.fraud_reason_model(spark, source(fact_loan_application=rows, dim_customer=people))
+    assert by_key(scored, "predicted_reason") == {"B2": "rare"}
+
+
+def test_the_rarest_of_many_occupations_affects_the_score(spark, source):
+    def loan(name, job, year, status):
+        terms = {"disbursement_date": date(year, 1, 1), "status": status}
+        return {"loan_id": name, "application_id": name, "customer_id": f"C{job}", **terms}
+
+    loans = [loan(f"L{n}", n % 12, 2023, "paid_off" if n >= 36 else "default") for n in range(360)]
+    loans += [loan(f"R{n}", 12, 2023, "default") for n in range(9)]
+    loans += [loan("usual", 0, 2025, "current"), loan("risky", 12, 2025, "current")]
+    people = [{"customer_id": f"C{n}", "employment_type": f"job {n}"} for n in range(13)]
+    scored = models.default_model(spark, source(fact_loan=loans, dim_customer=people))
+    scores = by_key(scored, "default_score")
+    assert scores["risky"] > 3 * scores["usual"]
+
+
 NEW_APPLICATION = f"application_date >= '{fraud.CUTOFF}'"
 NEW_LOAN = f"disbursement_date >= '{credit.CUTOFF}'"
 

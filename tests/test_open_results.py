@@ -5,10 +5,9 @@ import math
 from collections import Counter, defaultdict
 
 from loanatlas import LendingTables
-from loanatlas.plans import devices, grid, hotspots, loans, signals_sql, warehouse
+from loanatlas.plans import devices, grid, hotspots, loans, reports_sql, signals_sql, warehouse
 from loanatlas.plans.common_sql import APPLICATIONS, month, with_cell
-from loanatlas.plans.reports_sql import REPORT_FRAUD_BY_PROVINCE
-from tests.support import application, by_key, duck
+from tests.support import application, assert_same_rows, by_key, duck
 
 APPROVED = f"(FROM {APPLICATIONS} WHERE decision = 'approved')"
 
@@ -69,27 +68,44 @@ def test_booked_loans_follow_their_approval_and_product(spark, awkward_sample):
             assert 1 <= (loan.disbursement_date - decided).days <= 6
 
 
-def test_communities_keep_gangs_whole_and_ignore_a_public_device(spark, source):
-    gangs = [{f"{name}{n}" for n in range(6)} for name in "ABC"]
-    strangers = {f"S{n}" for n in range(20)}
-    uses = [(customer, "kiosk") for customer in itertools.chain(strangers, *gangs)]
-    for name in "ABC":
-        uses += [(f"{name}{n}", f"{name} phone") for n in range(4)]
-        uses += [(f"{name}{n}", f"{name} tablet") for n in range(2, 6)]
+def test_communities_keep_gangs_whole_and_ignore_public_devices_and_accounts(spark, source):
+    sizes = {"A": 6, "B": 13, "C": 24, "D": 30}
+    gangs = {name: [f"{name}{n}" for n in range(size)] for name, size in sizes.items()}
+    strangers, horde = [f"S{n}" for n in range(20)], {f"H{n}" for n in range(44)}
+    uses = [(customer, "kiosk") for customer in itertools.chain(strangers, gangs["A"], gangs["C"])]
+    uses += [(customer, "A phone") for customer in gangs["A"][:4]]
+    uses += [(customer, "A tablet") for customer in gangs["A"][2:]]
+    for name, people in {**gangs, "A": [], "H": horde}.items():
+        uses += [(customer, f"{name} {n}") for customer in people for n in range(3)]
     uses += [(f"L{n + step}", f"link {n}") for n in range(100) for step in range(3)]
+    uses += [(customer, f"own {n}") for n in range(60) for customer in (f"P{n}", "walk-in")]
     rows = [application(str(use), use[0], device=use[1]) for use in uses]
     members = defaultdict(set)
     for row in devices.ring_communities(spark, source(fact_loan_application=rows)).collect():
         members[row.community_id, row.community_customers].add(row.customer_id)
     assert all(key == (min(group), len(group)) for key, group in members.items())
-    assert all(group in members.values() for group in (*gangs, *({s} for s in strangers)))
+    loners = ({customer} for customer in (*strangers, "walk-in", "P0"))
+    assert all(group in members.values() for group in (*map(set, gangs.values()), *loners))
+    assert sorted(len(group) for group in members.values() if group <= horde) == [22, 22]
     assert max(map(len, members.values())) <= 30
     assert sum(map(len, members.values())) == len({customer for customer, _ in uses})
 
 
 def test_the_fraud_dashboard_shows_the_published_figures(spark, awkward_sample):
-    figures = warehouse.refresh_fraud_dashboard(spark, awkward_sample)
-    assert figures.select("panel").distinct().count() == 7
-    shown = figures.where("panel = 'provinces' AND measure = 'fraud_rate'").drop("panel")
-    rates = duck(awkward_sample, f"SELECT province, fraud_rate FROM ({REPORT_FRAUD_BY_PROVINCE})")
-    assert by_key(shown, "value") == dict(rates.fetchall())
+    panels = {
+        "totals": ("'all'", reports_sql.REPORT_PORTFOLIO_OVERVIEW),
+        "hotspot_map": ("hex_cell", reports_sql.REPORT_FRAUD_HOTSPOTS),
+        "provinces": ("province", reports_sql.REPORT_FRAUD_BY_PROVINCE),
+        "impossible_travel": ("application_id", reports_sql.REPORT_IMPOSSIBLE_TRAVEL),
+        "device_rings": ("device_id", reports_sql.REPORT_FRAUD_RINGS),
+        "distance_bands": ("distance_band", reports_sql.REPORT_DISTANCE_BANDS),
+        "monthly_trend": ("application_month", reports_sql.REPORT_FRAUD_BY_MONTH),
+    }
+    shown = defaultdict(list)
+    for row in warehouse.refresh_fraud_dashboard(spark, awkward_sample).collect():
+        shown[row.panel, row.measure].append((row.item, row.value))
+    assert {panel for panel, _ in shown} == panels.keys()
+    for (panel, measure), figures in shown.items():
+        item, report = panels[panel]
+        expected = duck(awkward_sample, f"SELECT {item}::VARCHAR, {measure}::DOUBLE FROM ({report})")
+        assert_same_rows(figures, expected.fetchall())

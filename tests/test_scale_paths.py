@@ -8,10 +8,21 @@ from types import SimpleNamespace
 import pytest
 
 from loanatlas import LendingTables, scratch
-from loanatlas.operators import geocoding, history, networks, proximity, signals
+from loanatlas.operators import geocoding, history, networks, proximity
+from loanatlas.operators.skew import hot_keys
 from loanatlas.plans import devices_sql, hotspots, hotspots_sql, places, places_sql, signals_sql
 from loanatlas.plans.catalog import all_plans
-from tests.support import KM_PER_DEGREE, application, assert_matches_sql, settings
+from loanatlas.sources import files
+from tests.support import (
+    KM_PER_DEGREE,
+    START,
+    application,
+    assert_matches_sql,
+    by_key,
+    east,
+    settings,
+    square,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LONGEST_COMPILED_METHOD = 8000
@@ -46,10 +57,64 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward_sample, name):
         assert_matches_sql(operator(applications), awkward_sample, statement)
 
 
-def test_salting_busy_devices_changes_no_signal(spark, awkward_sample, monkeypatch):
-    monkeypatch.setattr(signals, "LOOKUP_ROWS_PER_SHARD", 3)
-    flagged = all_plans()["fraud_signals"](spark, awkward_sample)
-    assert_matches_sql(flagged, awkward_sample, signals_sql.FRAUD_SIGNALS)
+def test_every_crowded_key_gets_all_its_shards(spark):
+    sizes = spark.range(1, 3001).selectExpr("id", "id * 20 AS size")
+    assert by_key(hot_keys(sizes, "size", 10), "shards") == {n: 2 * n for n in range(1, 3001)}
+
+
+@pytest.mark.parametrize("name, joins", [("fraud_signals", 2), ("watch_zone_activity", 1)])
+def test_adaptive_execution_splits_a_hot_device_customer_and_tile(spark, source, capsys, name, joins):
+    def row(n):
+        owner = n if n % 2 else 0
+        return application(f"A{n}", f"C{owner}", n, east(owner), device=f"D{owner}")
+
+    zone = {"zone_id": 1, "valid_from": START.date(), "boundary": square(99.999, -0.001, 0.002)}
+    folder = source(
+        fact_loan_application=map(row, range(4000)),
+        dim_customer=[{"customer_id": f"C{n}"} for n in range(4000)],
+        watch_zone=[zone],
+    )
+    tiny_partitions = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, NO_BROADCAST | tiny_partitions):
+        result = all_plans()[name](spark, folder)
+        result.collect()
+        final_plan = plan_text(result, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("skew=true") >= joins
+
+
+@pytest.mark.parametrize(
+    "name, shuffles, scans",
+    [
+        ("fraud_signals", 10, 3),
+        ("device_ring_clusters", 6, 2),
+        ("report_portfolio_by_province", 5, 3),
+    ],
+)
+def test_headline_plans_shuffle_and_scan_no_more_than_they_must(
+    spark, small_sample, capsys, name, shuffles, scans
+):
+    with settings(spark, NO_BROADCAST):
+        tree = plan_text(all_plans()[name](spark, small_sample), capsys).partition("\n\n")[0]
+    assert tree.count("Exchange") <= shuffles and tree.count("Scan parquet") <= scans
+    assert "Expand" not in tree
+
+
+def test_far_away_provinces_change_no_tie(spark, source):
+    def province(name, lat, lon):
+        return {"province": name, "center_lat": lat, "center_lon": lon}
+
+    near = [province(f"P{n % 2}{n}", 0.0, 100.1 + 0.2 * n) for n in range(12)]
+    far = [province(f"Far {n}", 50.0, float(n)) for n in range(geocoding.MAX_INLINE_SITES)]
+    midway = [application(str(n), at=(0.0, 100.2 + 0.2 * n)) for n in range(11)]
+    for provinces in (near, near + far):
+        folder = source(fact_loan_application=midway, dim_province=provinces)
+        placed = by_key(places.nearest_province(spark, folder), "app_province")
+        assert placed == {str(n): f"P0{n + n % 2}" for n in range(11)}
 
 
 def test_a_long_list_of_provinces_is_joined_instead_of_inlined(spark, awkward_sample, monkeypatch):
@@ -125,6 +190,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_working_files_are_released_but_never_a_foreign_folder(spark, tmp_path):
+    working = []
+
+    def build():
+        halfway = scratch.write_through(spark.range(3))
+        working.extend(halfway.inputFiles())
+        return halfway.where("id > 0")
+
+    assert scratch.keep_only(build).count() == 2
+    assert working and not any(files.exists(spark, path) for path in working)
+    files.remove_own(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
