@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanatlas.functions.columns import named
 from loanatlas.llm.frames import record, text_or_empty
 
 START = "start"
@@ -94,37 +95,80 @@ class ChatTemplate:
         return F.coalesce(*moves, F.lit(None).cast("string"))
 
 
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Add the `segments` of each row's `role` and `text`, either of which is empty if null.
+
+    Every row stays and nothing is shuffled, so a conversation may be of any length.
+    """
+    return turns.withColumn("segments", template.segments(text_or_empty("role"), text_or_empty()))
+
+
+def check_turn_order(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = 4096
+) -> DataFrame:
+    """Run the machine over the `role`s of each `conv_id`, in the order of `turn`.
+
+    `accepted_turns` counts the turns before the first that is out of order, `valid` says that there
+    is none, and `complete` that the machine also ends in a final state. A repeated turn number is
+    out of order, and so is a null one, which comes last.
+
+    Each block of `block_turns` turn numbers is run from every state, and only these outcomes meet,
+    so even a huge conversation is spread over many tasks.
+    """
+
+    def take_turn(walk: Column, turn: Column) -> Column:
+        state = template.next_state(walk.state, turn.role)
+        accepted = walk.accepted + state.isNotNull().cast("long")
+        return record(state=F.when(turn.copies == 1, state), accepted=accepted)
+
+    def take_block(walk: Column, block: Column) -> Column:
+        outcome = F.try_element_at(F.map_from_arrays(states, block.outcomes), walk.state)
+        return record(state=outcome.state, accepted=walk.accepted + F.zeroifnull(outcome.accepted))
+
+    def from_state(state: Column) -> Column:
+        return F.struct(state, F.lit(0)).cast("struct<state: string, accepted: long>")
+
+    states, state = F.lit(list(template.transitions)), F.col("walk.state")
+    outcomes = F.transform(states, lambda first: F.aggregate("turns", from_state(first), take_turn))
+    blocks = F.sort_array(F.collect_list(F.struct(F.isnull("block"), "block", "outcomes")))
+    return (
+        turns.groupBy("conv_id", "turn")
+        .agg(*named(role="min(IF(turn IS NULL, NULL, coalesce(role, '')))", copies="count(*)"))
+        .groupBy("conv_id", *named(block=f"turn div {block_turns:d}"))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "copies"))).alias("turns"))
+        .withColumn("outcomes", outcomes)
+        .groupBy("conv_id")
+        .agg(F.aggregate(blocks, from_state(F.lit(START)), take_block).alias("walk"))
+        .select(
+            "conv_id",
+            F.col("walk.accepted").alias("accepted_turns"),
+            state.isNotNull().alias("valid"),
+            (state.isNotNull() & state.isin(list(template.final_states))).alias("complete"),
+        )
+    )
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One training example per `conv_id`, from rows of `conv_id`, `turn`, `role` and `text`.
 
-    Returns the `segments` with their loss flags, their concatenation `text`, and the machine's
-    findings: `accepted_turns` counts the turns before the first that is out of order, `valid` says
-    that there is none, and `complete` that the machine also ends in a final state. Invalid
-    conversations are formatted all the same, so that the caller decides.
+    Returns the `segments` of `format_turns` in order, their concatenation `text`, and the findings
+    of `check_turn_order`. Invalid conversations are formatted all the same, so the caller decides.
 
-    Rows go by `turn`, nulls last, then by role and text. A null role or text is empty. Repeated rows
-    all stay, but a null or repeated turn number is out of order. Rows with a null `conv_id` form one
-    conversation. Other columns are ignored. An example is one value, so it must fit in a task.
+    Rows go by `turn`, nulls last, then by role and segments; repeated rows all stay. Rows with a null
+    `conv_id` form one conversation. Other columns are ignored. An example is a single value, so it
+    must fit in a task; the two functions above have no such limit.
     """
-    turn = record(
-        unnumbered=F.col("turn").isNull(),
-        number=F.col("turn"),
-        role=text_or_empty("role"),
-        text=text_or_empty(),
-    )
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    segments = F.flatten(F.transform("turns", lambda each: template.segments(each.role, each.text)))
-    walked = ordered.select(
-        "conv_id", segments.alias("segments"), _walk(F.col("turns"), template).alias("walk")
+    turn = F.struct(F.isnull("turn"), "turn", text_or_empty("role"), "segments")
+    formatted = format_turns(turns, template).select("conv_id", turn.alias("turn"))
+    findings = check_turn_order(turns, template).selectExpr(
+        "conv_id", "struct(* EXCEPT (conv_id)) AS findings"
     )
-    state = F.col("walk.state")
-    return walked.select(
-        "conv_id",
-        "segments",
-        F.concat_ws("", "segments.text").alias("text"),
-        F.col("walk.accepted").alias("accepted_turns"),
-        state.isNotNull().alias("valid"),
-        (state.isNotNull() & state.isin(list(template.final_states))).alias("complete"),
+    segments = F.flatten(F.sort_array(F.collect_list("turn")).segments)
+    return (
+        formatted.unionByName(findings, allowMissingColumns=True)
+        .groupBy("conv_id")
+        .agg(*named(segments=segments, findings="max(findings)"))
+        .select("conv_id", "segments", F.concat_ws("", "segments.text").alias("text"), "findings.*")
     )
 
 
@@ -143,16 +187,3 @@ def read_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
 def learned_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask, unescaped."""
     return template.unescape(F.concat_ws("", F.filter(segments, lambda each: each.loss).text))
-
-
-def _walk(turns: Column, template: ChatTemplate) -> Column:
-    """Run the machine: its last `state`, null once it has failed, and the turns it `accepted`."""
-
-    def step(walk: Column, turn: Column) -> Column:
-        previous = F.get(turns, walk.accepted - 1).number
-        numbered = ~turn.unnumbered & ~turn.number.eqNullSafe(previous)
-        state = F.when(numbered, template.next_state(walk.state, turn.role))
-        return record(state=state, accepted=walk.accepted + state.isNotNull().cast("int"))
-
-    start = F.struct(F.lit(START), F.lit(0)).cast("struct<state: string, accepted: int>")
-    return F.aggregate(turns, start, step)

@@ -7,7 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from loanatlas.llm.chat import START, ChatTemplate, format_conversations, learned_text, read_turns
+from loanatlas.llm.chat import (
+    START,
+    ChatTemplate,
+    check_turn_order,
+    format_conversations,
+    learned_text,
+    read_turns,
+)
 from tests.llm.support import plan_of
 from tests.support import by_key
 
@@ -37,11 +44,13 @@ def test_only_what_the_assistant_says_is_under_the_loss(spark, capsys):
     assert not re.search("Python|Arrow|Pandas", plan_of(formatted, capsys).partition("\n\n")[0])
 
 
-def test_the_machine_accepts_what_the_equivalent_pattern_does(spark):
+@pytest.mark.parametrize("block_turns", [2, 100])
+def test_the_machine_accepts_what_the_equivalent_pattern_does(spark, block_turns):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
     orders = ["".join(o) for size in range(1, 6) for o in itertools.product(roles, repeat=size)]
     rows = [(n, i, roles[r], "") for n, order in enumerate(orders) for i, r in enumerate(order)]
-    found = by_key(format_conversations(turns(spark, rows)), "accepted_turns", "valid", "complete")
+    checked = check_turn_order(turns(spark, rows), block_turns=block_turns)
+    found = by_key(checked, "accepted_turns", "valid", "complete")
     for n, order in enumerate(orders):
         accepted = re.match("s?(u(a[ut])*a?)?", order)[0]
         assert found[n] == (len(accepted), accepted == order, accepted == order and order[-1] == "a")
