@@ -104,14 +104,15 @@ def packing_manifest(
     spark: SparkSession, source: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """The sequence and offset of each piece of each document, in sequences of 1,024 tokens."""
-    return place_documents(read_table(spark, source), tokenizer_file or default_tokenizer())
+    pieces = training_pieces(read_table(spark, source), tokenizer_file)
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def place_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The packing manifest of `documents`. A checksum stands for each piece's ids."""
+def training_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """`documents` tokenised and cut to fit a sequence, with a checksum of each piece's ids."""
+    tokenizer_file = tokenizer_file or default_tokenizer()
     pieces = cut_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def license_report(spark: SparkSession, source: str) -> DataFrame:

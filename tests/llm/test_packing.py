@@ -108,7 +108,7 @@ def test_an_impossible_length_is_refused(spark, length):
 
 
 def test_an_empty_table(spark, tokenizer_file):
-    assert plans.place_documents(corpus(spark, []), tokenizer_file).collect() == []
+    assert pack(plans.training_pieces(corpus(spark, []), tokenizer_file), 8).collect() == []
 
 
 def test_the_manifest_of_the_sample(spark, small_sample, sample_documents, library_ids):
