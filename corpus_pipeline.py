@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanatlas.llm import plans
 from loanatlas.llm.decontamination import drop_contaminated
 from loanatlas.llm.jaccard import drop_near_duplicates
+from loanatlas.llm.packing import pack
 from loanatlas.llm.pseudonyms import pseudonymise
 from loanatlas.llm.quality import keep_clean_text
 from loanatlas.scratch import write_through
@@ -39,8 +40,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 1,024 tokens."""
-    return plans.place_documents(docs, plans.default_tokenizer())
+    """The token ids of each piece of each document, and its place in a sequence of 1,024."""
+    packed = pack(plans.training_pieces(docs), plans.SEQUENCE_TOKENS)
+    return packed.selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
