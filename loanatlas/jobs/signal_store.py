@@ -61,7 +61,7 @@ def catch_up(namespace: Namespace, feed: int, rules: FraudRules = DEFAULT_RULES)
 
 
 def last_flag_changes(namespace: Namespace) -> DataFrame:
-    """The applications that the last feed "added", "removed" or "reflagged", with their new flags."""
+    """What the last feed "added", "removed" or "reflagged", with the new flags."""
     change = "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'reflagged')) AS change"
     differing = namespace.read(_FLAG_LOG).where("old IS DISTINCT FROM new")
     return differing.selectExpr("application_id", change, "new.*")

@@ -1,4 +1,4 @@
-"""Naive Bayes on the bits of a pattern. The model is a DataFrame, so it holds any number of labels."""
+"""Naive Bayes on the bits of a pattern. As a DataFrame, the model holds any number of labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

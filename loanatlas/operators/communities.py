@@ -19,10 +19,10 @@ def ring_communities(
     """Put each customer who uses a device in one community of at most `max_size` customers.
 
     Every link counts, but less the more a device's customers exceed `max_size` and the more an
-    account's shared devices exceed `usual_devices`. A public device therefore ties nobody by itself,
-    while several that the same people share do. Customers start in the group of their most telling
-    device. Then, until nothing changes, a group joins the larger group with which its members share
-    most, if that is at least `min_pull` of a device per member and there is room.
+    account's shared devices exceed `usual_devices`. A public device therefore ties nobody by
+    itself, while several that the same people share do. Customers start in the group of their most
+    telling device. Then, until nothing changes, a group joins the larger group with which its
+    members share most, if that is at least `min_pull` of a device per member and there is room.
 
     A community goes by its smallest customer id. Labels only describe it; they never shape it.
     """

@@ -24,8 +24,8 @@ _CONTRIBUTIONS = {
 def state_history(loans: DataFrame, loan_updates: DataFrame) -> DataFrame:
     """One row per loan and state, which held from `valid_from` until just before `valid_to`.
 
-    The state in `loans` has no start and the latest no end. Of updates with the same time, only that
-    with the greatest `update_id` ever held. Updates of unknown loans are ignored.
+    The state in `loans` has no start and the latest no end. Of updates with the same time, only
+    that with the greatest `update_id` ever held. Updates of unknown loans are ignored.
     """
     effective = (
         loan_updates.groupBy("loan_id", F.col("effective_ts").alias("valid_from"))

@@ -161,7 +161,7 @@ _LAYER_DIMENSIONS = """
     province app_province product_name acquisition_channel credit_score_band disbursement_month
     loan_status hex_res7""".split()
 
-PUBLISH_METRIC_LAYER = f"WITH base AS MATERIALIZED ({metrics_sql.METRIC_BASE})" + " UNION ALL ".join(
+PUBLISH_METRIC_LAYER = f"WITH base AS ({metrics_sql.METRIC_BASE})" + " UNION ALL ".join(
     f"""
 SELECT '{",".join(pair)}' AS grain,
     {", ".join(name if name in pair else f"NULL AS {name}" for name in _LAYER_DIMENSIONS)},

@@ -35,14 +35,14 @@ class MonthlyTable:
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows with the given `keys` and add `rows`, whose keys are among them.
 
-        The new content of the touched months is stored in full before any of them is overwritten, so
-        `recover` can finish what a stop interrupts.
+        The new content of the touched months is stored in full before any of them is overwritten,
+        so `recover` can finish what a stop interrupts.
         """
         self.recover()
         stored, added = self.namespace.read(self._rows), self._with_month(rows)
         keys = keys.select(self.key)
-        touched = stored.join(keys, self.key, "left_semi").select(_MONTH).union(added.select(_MONTH))
-        months = [row[_MONTH] for row in touched.distinct().collect()]
+        touched = stored.join(keys, self.key, "left_semi").unionByName(added)
+        months = [row[_MONTH] for row in touched.select(_MONTH).distinct().collect()]
         if not months:
             return
         kept = stored.where(F.col(_MONTH).isin(months)).join(keys, self.key, "left_anti")

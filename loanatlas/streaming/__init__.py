@@ -1,7 +1,7 @@
 """Tables that Structured Streaming keeps current as files arrive.
 
 A row may arrive any number of times and arbitrarily late, and must still count exactly once. No
-watermark could bound that, so what has been seen is kept in Parquet tables sorted by day or by a hash
-of the key. Each micro-batch reads only the days and slots of its rows and recomputes only the keys
-that it touches.
+watermark could bound that, so what has been seen is kept in Parquet tables sorted by day or by a
+hash of the key. Each micro-batch reads only the days and slots of its rows and recomputes only the
+keys that it touches.
 """

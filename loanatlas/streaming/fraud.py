@@ -192,9 +192,10 @@ class ApplicationBursts(LiveTable):
         touched = checkpoint(stored.join(reach, F.expr(overlaps), "left_semi"))
         days = "explode(sequence(date(since), date(until))) AS day"
         periods = checkpoint(reach.union(touched).selectExpr("*", days))
-        inside = F.expr("customer_id = owner AND day = covered AND event_ts BETWEEN since AND until")
+        inside = "customer_id = owner AND day = covered AND event_ts BETWEEN since AND until"
         nearby = Scope(periods, batch).days(history, "day")
-        return nearby.join(periods.withColumnRenamed("day", "covered"), inside, "left_semi"), touched
+        covering = periods.withColumnRenamed("day", "covered")
+        return nearby.join(covering, F.expr(inside), "left_semi"), touched
 
 
 def _monthly_spans(days: list[date]) -> list[tuple[date, date]]:

@@ -20,7 +20,7 @@ SLOTS = 1 << 14
 
 
 def with_slot(rows: DataFrame, *key: str) -> DataFrame:
-    """Add `slot`, a small hash of `key`. In files sorted by it, a key is found without a full scan."""
+    """Add `slot`, a small hash of `key`. Files sorted by it need no full scan to find a key."""
     return rows.withColumn("slot", F.pmod(F.hash(*key), F.lit(SLOTS)))
 
 

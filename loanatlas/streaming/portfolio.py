@@ -68,7 +68,8 @@ class LoanBook(LiveTable):
 
     def read(self) -> DataFrame:
         updated = super().read()
-        return self._opening.read().join(updated, "loan_id", "left_anti").union(updated).drop("slot")
+        untouched = self._opening.read().join(updated, "loan_id", "left_anti")
+        return untouched.union(updated).drop("slot")
 
     def arrivals(self) -> DataFrame:
         return updates.latest_versions(self.stream(schemas.LOAN_UPDATES), "loan_id", "effective_ts")

@@ -147,8 +147,8 @@ def test_a_refresh_that_stops_twice_still_reports_all_its_changes(
 
 def test_a_merge_before_the_refresh_and_an_outdated_feed_after_it(spark, namespace, source):
     def update(day, *fields, is_deleted=False, **more):
-        version = {"update_id": day, "received_ts": START + timedelta(day), "is_deleted": is_deleted}
-        return application(*fields, **more, **version)
+        version = {"update_id": day, "received_ts": START + timedelta(day)}
+        return application(*fields, **more, **version, is_deleted=is_deleted)
 
     tables = {
         "fact_loan_application": [application(f"A{n}", f"C{n}") for n in range(6)],

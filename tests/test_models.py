@@ -87,7 +87,8 @@ def test_territories_start_from_the_busiest_provinces_and_reach_a_lone_tile(spar
     provinces = [{"province": f"P{n}", "center_lat": n, "center_lon": 100.0} for n in range(9)]
     places = [(8.0, 100.0)] * 30 + [(7.0, 100.0)] * 20 + [(-40.0, 20.0)]
     rows = [application(f"A{n}", at=place) for n, place in enumerate(places)]
-    given = LendingTables.in_folder(spark, source(fact_loan_application=rows, dim_province=provinces))
+    folder = source(fact_loan_application=rows, dim_province=provinces)
+    given = LendingTables.in_folder(spark, folder)
 
     def centers(cases, count):
         placed = territories.territories(cases, given.provinces(), count)
@@ -105,8 +106,8 @@ def test_the_rarest_of_many_reasons_can_be_predicted(spark, source):
     rows = [case(f"A{n}", f"reason {n % 120}", "ID") for n in range(360)]
     rows += [case(f"B{n}", "rare", "SG", days) for n, days in enumerate((0, 0, 400))]
     people = [{"customer_id": row["customer_id"]} for row in rows]
-    scored = models.fraud_reason_model(spark, source(fact_loan_application=rows, dim_customer=people))
-    assert by_key(scored, "predicted_reason") == {"B2": "rare"}
+    folder = source(fact_loan_application=rows, dim_customer=people)
+    assert by_key(models.fraud_reason_model(spark, folder), "predicted_reason") == {"B2": "rare"}
 
 
 def test_the_rarest_of_many_occupations_affects_the_score(spark, source):

@@ -107,5 +107,5 @@ def test_the_fraud_dashboard_shows_the_published_figures(spark, awkward_sample):
     assert {panel for panel, _ in shown} == panels.keys()
     for (panel, measure), figures in shown.items():
         item, report = panels[panel]
-        expected = duck(awkward_sample, f"SELECT {item}::VARCHAR, {measure}::DOUBLE FROM ({report})")
-        assert_same_rows(figures, expected.fetchall())
+        statement = f"SELECT {item}::VARCHAR, {measure}::DOUBLE FROM ({report})"
+        assert_same_rows(figures, duck(awkward_sample, statement).fetchall())

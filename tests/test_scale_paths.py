@@ -63,7 +63,7 @@ def test_every_crowded_key_gets_all_its_shards(spark):
 
 
 @pytest.mark.parametrize("name, joins", [("fraud_signals", 2), ("watch_zone_activity", 1)])
-def test_adaptive_execution_splits_a_hot_device_customer_and_tile(spark, source, capsys, name, joins):
+def test_joins_on_a_hot_device_customer_and_tile_are_split(spark, source, capsys, name, joins):
     def row(n):
         owner = n if n % 2 else 0
         return application(f"A{n}", f"C{owner}", n, east(owner), device=f"D{owner}")

@@ -214,7 +214,8 @@ def test_a_day_ends_with_each_loan_in_its_latest_state(spark, source, namespace)
         ],
         dim_customer=customers(1),
     )
-    days = warehouse.portfolio_risk_history(spark, folder, namespace.name, JANUARY, date(2024, 1, 4))
+    period = JANUARY, date(2024, 1, 4)
+    days = warehouse.portfolio_risk_history(spark, folder, namespace.name, *period)
     assert [row[2:] for row in sorted(days.collect())] == [
         (1, 200, 0, 0),
         (1, 400, 0.75, 0),
