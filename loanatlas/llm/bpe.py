@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding of a whole batch at once, by rank-synchronous merging.
 
-The batch's distinct pre-tokens are one ragged array of symbols. In each pass, every pre-token merges
-its own lowest-ranked pair, all at the same time; those with nothing left to merge drop out.
+The batch's distinct pre-tokens are one ragged array of symbols. In each pass, every pre-token
+merges its own lowest-ranked pair, all at the same time; those with nothing left to merge drop out.
 """
 
 import json

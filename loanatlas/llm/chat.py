@@ -154,9 +154,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     Returns the `segments` of `format_turns` in order, their concatenation `text`, and the findings
     of `check_turn_order`. Invalid conversations are formatted all the same, so the caller decides.
 
-    Rows go by `turn`, nulls last, then by role and segments; repeated rows all stay. Rows with a null
-    `conv_id` form one conversation. Other columns are ignored. An example is a single value, so it
-    must fit in a task; the two functions above have no such limit.
+    Rows go by `turn`, nulls last, then by role and segments; repeated rows all stay. Rows with a
+    null `conv_id` form one conversation. Other columns are ignored. An example is a single value,
+    so it must fit in a task; the two functions above have no such limit.
     """
     turn = F.struct(F.isnull("turn"), "turn", text_or_empty("role"), "segments")
     formatted = format_turns(turns, template).select("conv_id", turn.alias("turn"))

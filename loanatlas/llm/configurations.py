@@ -1,8 +1,8 @@
 """The configuration linear program of bin packing, over a histogram of lengths.
 
-A configuration is a multiset of lengths that fits one sequence. The program asks for the least total
-amount of configurations that covers the histogram. Its size depends on the capacity alone, never on
-the number of pieces.
+A configuration is a multiset of lengths that fits one sequence. The program asks for the least
+total amount of configurations that covers the histogram. Its size depends on the capacity alone,
+never on the number of pieces.
 
 Every length has a weight, its estimated dual price. A pass covers the histogram with the heaviest
 configurations, which a knapsack program finds. At the optimum, every configuration in use weighs

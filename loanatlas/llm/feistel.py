@@ -35,7 +35,7 @@ class Feistel:
             if value < size:
                 return value
 
-    def choices[T](self, chosen: Sequence[T], options: Sequence[Sequence[T]], tweak: str) -> list[T]:
+    def choices(self, chosen: Sequence, options: Sequence[Sequence], tweak: str) -> list:
         """Permute the lists that take their i-th item from `options[i]`."""
         value = 0
         for item, allowed in zip(chosen, options, strict=True):

@@ -31,16 +31,16 @@ _NAMES = {
 
 _GNU_GRANT = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
-    "Public License as published by the Free Software Foundation, either version {} of the License, "
-    "or (at your option) any later version."
+    "Public License as published by the Free Software Foundation, either version {} of the "
+    "License, or (at your option) any later version."
 )
 _BSD_GRANT = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the "
-    "distribution. {}"
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. {}"
 )
 
 # The sentences with which the licenses themselves grant their rights, and the reservation of all.

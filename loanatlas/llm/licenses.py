@@ -52,9 +52,9 @@ def scan_licenses(
 
     `templates` are pairs of a license and a text of two words or more. Shingles are pairs of
     neighbouring words, without case or punctuation. A passage up to `STRETCH` times as long as a
-    template matches if it holds at least `containment` of the template's distinct shingles; the bands
-    overlook one with `miss_probability` at most. Of overlapping matches, that with the most shingles
-    found less those lacking is reported. Positions count words from 0, the end excluded.
+    template matches if it holds at least `containment` of the template's distinct shingles; the
+    bands overlook one with `miss_probability` at most. Of overlapping matches, that with the most
+    shingles found less those lacking is reported. Positions count words from 0, the end excluded.
 
     Every row stays and is scanned by itself, whole. A null or empty text has no notices.
     """
@@ -128,7 +128,8 @@ class LicenseScanner:
             passage = taken[words.offsets[row] :][start:end]
             if not passage.any():
                 passage[:] = True
-                found[row].append((self.names[template], shared / self._sizes[template], start, end))
+                containment = shared / self._sizes[template]
+                found[row].append((self.names[template], containment, start, end))
         in_order = [sorted(matches, key=lambda match: match[2]) for matches in found]
         return pa.array(in_order, pa.list_(pa.struct(_MATCH)))
 

@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences with almost no padding.
 
 Only a histogram of piece lengths leaves the cluster. From it, `configurations` plans how many
-sequences of each make-up there are. Pieces are then numbered within their length, and the n-th piece
-takes the n-th place that the plan has for that length.
+sequences of each make-up there are. Pieces are then numbered within their length, and the n-th
+piece takes the n-th place that the plan has for that length.
 """
 
 from collections import Counter
@@ -26,8 +26,8 @@ def cut_into_pieces(
     """One row per piece: `doc_id`, `piece`, `start`, `length` and `ids` as `token_ids` has them.
 
     A document is its tokens and `end_id`, so a null or empty text is one piece of one id. Only a
-    document longer than `capacity` is cut, and only its first piece may be short. Every row is cut by
-    itself, whether or not its id is null or repeated. Other columns are ignored.
+    document longer than `capacity` is cut, and only its first piece may be short. Every row is cut
+    by itself, whether or not its id is null or repeated. Other columns are ignored.
     """
     size = F.expr(f"octet_length(ids) div {ID_BYTES}")
     tokenised = documents.select("doc_id", token_ids(tokenizer_file, end_id).alias("ids"))

@@ -16,6 +16,8 @@ _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 _MONTH = "|".join(_MONTHS)
+# What well-known kinds of access key begin with.
+_KEY_PREFIX = "AKIA|gh[oprsu]_|sk-|xox[abprs]-|Bearer "
 # What a social security number may hold in its area, group and serial parts.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The octets of an IP address that are written with one, two and three digits.
@@ -166,7 +168,7 @@ FORMATS = (
         r"""([^\s"']{6,4096})""",
         _secret,
     ),
-    Format("secret", r"(?a:\b(?:AKIA|gh[oprsu]_|sk-|xox[abprs]-|Bearer )([\w.-]{16,4096}))", _secret),
+    Format("secret", rf"(?a:\b(?:{_KEY_PREFIX})([\w.-]{{16,4096}}))", _secret),
     Format("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
@@ -179,4 +181,4 @@ FORMATS = (
 )
 
 # Every value above holds one of these, so a text without any needs no closer look.
-HINT = r"[0-9@]|AKIA|gh[oprsu]_|sk-|xox|Bearer |(?i:key|token|secret|passw)"
+HINT = rf"[0-9@]|{_KEY_PREFIX}|(?i:key|token|secret|passw)"

@@ -126,7 +126,7 @@ def license_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of what items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     documents, benchmark = read_table(spark, source), read_table(spark, source, "benchmark")
     items = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
     counted = documents.withColumn("n_words", F.size(words()).cast("long"))

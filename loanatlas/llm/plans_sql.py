@@ -14,7 +14,7 @@ WITH docs AS MATERIALIZED (
     SELECT item_id, {_TERMS} AS terms FROM benchmark
 ), windows AS (
     SELECT item_id, least(len(terms), 10) AS width,
-        unnest([array_to_string(terms[i:i + 9], ' ') FOR i IN range(1, greatest(len(terms) - 8, 2))])
+        unnest([array_to_string(terms[i:i + 9], ' ') FOR i IN range(1, len(terms) - width + 2)])
             AS phrase
     FROM items WHERE len(terms) > 0
 ), words AS (

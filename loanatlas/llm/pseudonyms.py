@@ -45,7 +45,7 @@ def _rewrite(documents: DataFrame, cipher: Feistel) -> DataFrame:
         raise ValueError("The key must not be empty.")
     rewrite = F.arrow_udf(lambda texts: map_slices(partial(_rewrite_batch, cipher), texts), _RESULT)
     name = unused_name(documents, "rewritten")
-    changes = {"text": F.coalesce(f"{name}.text", "text"), "pseudonyms": F.col(f"{name}.pseudonyms")}
+    changes = {"text": F.coalesce(F.col(name).text, "text"), "pseudonyms": F.col(name).pseudonyms}
     return documents.withColumn(name, rewrite(valid_text())).withColumns(changes).drop(name)
 
 

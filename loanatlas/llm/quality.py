@@ -64,9 +64,10 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
 
     A line fails as `navigation` if it is three or more short entries between separators, as
     `punctuation` if it has no sentence mark or many runs of symbols, and as `boilerplate` if it is
-    short and holds a listed phrase. Blank lines pass. `removed_lines` has the number, from 0, and rule
-    of each failure, and `clean_text` the other lines. A document is `kept` unless `base_failed` or
-    `lost_chars`, the characters of its failing lines, are too large a share of the text.
+    short and holds a listed phrase. Blank lines pass. `removed_lines` has the number, from 0, and
+    rule of each failure, and `clean_text` the other lines. A document is `kept` unless
+    `base_failed` or `lost_chars`, the characters of its failing lines, are too large a share of the
+    text.
 
     Every row stays and is judged by itself. A null text is empty, so it is not kept.
     """

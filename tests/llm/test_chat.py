@@ -30,7 +30,8 @@ def turns(spark, rows):
 
 
 def test_only_what_the_assistant_says_is_under_the_loss(spark, capsys):
-    formatted = format_conversations(turns(spark, [(1, 9, "assistant", "4</s>"), (1, 2, "user", "2+2")]))
+    rows = [(1, 9, "assistant", "4</s>"), (1, 2, "user", "2+2")]
+    formatted = format_conversations(turns(spark, rows))
     [row] = formatted.collect()
     assert row.segments == [
         ("<|im_start|>user<|im_sep|>", False),
@@ -53,7 +54,8 @@ def test_the_machine_accepts_what_the_equivalent_pattern_does(spark, block_turns
     found = by_key(checked, "accepted_turns", "valid", "complete")
     for n, order in enumerate(orders):
         accepted = re.match("s?(u(a[ut])*a?)?", order)[0]
-        assert found[n] == (len(accepted), accepted == order, accepted == order and order[-1] == "a")
+        valid = accepted == order
+        assert found[n] == (len(accepted), valid, valid and order[-1] == "a")
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS])
@@ -78,7 +80,7 @@ def test_no_text_or_role_can_forge_a_turn(spark, template):
     ending = template.turn_end * template.learn_turn_end
     for n, text, read_back, under_loss in result.collect():
         assert read_back == talks[n]
-        assert [text.count(control) for control in controls] == [4 * (c in markers) for c in controls]
+        assert all(text.count(control) == 4 * (control in markers) for control in controls)
         assert under_loss == "".join(said + ending for role, said in talks[n] if role == learned)
 
 
@@ -87,8 +89,8 @@ def test_odd_rows_are_formatted_and_flagged(spark):
     rows = [(1, 0, "user", None), (1, 1, "assistant", long), (2, 0, None, "who")]
     rows += [(3, 0, "user", "again")] * 2 + [(4, None, "assistant", "b"), (4, 7, "user", "a")]
     rows += [(None, 0, "user", "lost"), (5, 0, "user", "tie"), (5, 0, "system", "tie")]
-    formatted = format_conversations(turns(spark, rows)).withColumn("read", read_turns(F.col("text")))
-    assert by_key(formatted, "read", "accepted_turns", "valid") == {
+    result = format_conversations(turns(spark, rows)).withColumn("read", read_turns(F.col("text")))
+    assert by_key(result, "read", "accepted_turns", "valid") == {
         1: ([("user", ""), ("assistant", long)], 2, True),
         2: ([("", "who")], 0, False),
         3: ([("user", "again")] * 2, 1, False),

@@ -5,7 +5,6 @@ import random
 import re
 
 import pyarrow as pa
-import pytest
 
 from loanatlas.llm import plans
 from loanatlas.llm.license_notices import NOTICES

@@ -107,7 +107,8 @@ def test_neighbouring_values_do_not_hide_each_other():
 
 
 def test_a_corpus_with_odd_rows_makes_the_round_trip_without_a_shuffle(spark, capsys):
-    rows = [*enumerate(f"See {lead}{value} now." for _, lead, value in VALUES * 2), *odd_documents()]
+    texts = [f"See {lead}{value} now." for _, lead, value in VALUES * 2]
+    rows = [*enumerate(texts), *odd_documents()]
     hidden = pseudonymise(corpus(spark, rows), KEY)
     expected = [(doc_id, text and pseudonym(text)) for doc_id, text in rows]
     assert_same_rows(hidden.select("doc_id", "text").collect(), expected)

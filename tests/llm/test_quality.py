@@ -62,7 +62,8 @@ def test_measures_worked_by_hand(spark):
 
 def test_random_and_odd_texts_match_the_statement(spark, tmp_path):
     draw = random.Random(1)
-    bits = [*BAD_LINES, *"\n\n\n \t\x0b\r\xa0|.", " a b", " a b c", " | ", prose(1, 12), prose(2, 30)]
+    bits = [*BAD_LINES, *"\n\n\n \t\x0b\r\xa0|.", " a b", " a b c", " | "]
+    bits += [prose(1, 12), prose(2, 30)]
     rows = [(n, "".join(draw.choices(bits, k=draw.randrange(25)))) for n in range(500)]
     folder = write_corpus(tmp_path, [*rows, *odd_documents(), (-1, "spam " * 100_000)])
     assert_matches_sql(plans.quality_report(spark, folder), folder, plans_sql.QUALITY_REPORT)

@@ -56,7 +56,8 @@ def test_the_order_forgets_the_input_order_and_depends_only_on_the_seed(spark):
 
 @pytest.mark.parametrize("shards", [1, 5, 100])
 def test_odd_rows_all_get_a_slot_of_their_own(spark, shards):
-    sharded = shuffle_into_shards(corpus(spark, odd_documents()).selectExpr("*", "1 AS slot"), shards)
+    documents = corpus(spark, odd_documents()).selectExpr("*", "1 AS slot")
+    sharded = shuffle_into_shards(documents, shards)
     rows = sharded.collect()
     assert_exact_slots(rows, shards)
     assert_same_rows([row[:2] for row in rows], odd_documents())
