@@ -9,11 +9,16 @@
    their words.
 5. Tasks return link counts and a spanning forest, never the pairs. Its components are the classes.
 
+Counting links means verifying each. Where only the classes are wanted, texts that are already
+connected to their leader are not compared with each other, so a huge group of near copies is
+linear.
+
 See Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast similarity search",
 VLDB 2012.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -24,12 +29,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanatlas.functions.columns import named
 from loanatlas.llm.frames import record, text_or_empty, unused_name, valid_text
 from loanatlas.llm.ragged import bytes_of, map_slices, run_starts, steps, texts_of
 from loanatlas.llm.shingles import Words, band_keys, min_hashes
 from loanatlas.operators.components import with_component
 from loanatlas.operators.kernels import lowest_connected
-from loanatlas.scratch import write_through
+from loanatlas.scratch import keep_only, write_through
 
 _HASHES_PER_STEP = 32
 _PAIRS_PER_STEP = 1 << 13
@@ -89,13 +95,12 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
 
     Two rows are linked if the Jaccard similarity of their shingle sets reaches the threshold. Words
     are lower-cased and parted by white space; a text shorter than a shingle is one shingle.
-    `n_links` counts the other rows linked to this one, copies and repeated rows included. A class is
-    everything connected by links, and goes by its smallest non-null `doc_id`. A text that is null or
-    has no words is linked to nothing. Other columns are ignored.
+    `n_links` counts the other rows linked to this one, copies and repeated rows included. A class
+    is everything connected by links, and goes by its smallest non-null `doc_id`. A text that is
+    null or has no words is linked to nothing. Other columns are ignored.
     """
-    return _classify(documents, join).select(
-        "row.doc_id", F.col("first.doc_id").alias("class_id"), "n_links"
-    )
+    classified = keep_only(lambda: _classify(documents, join, _all_links))
+    return classified.select("row.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -104,9 +109,11 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     Null ids come last and ties go by the text's digest. Of rows equal in id and text, one stays.
     """
     key = unused_name(documents, "row")
-    firsts = _classify(documents, join).where("row = first").select(F.col("row").alias(key))
-    keyed = documents.withColumn(key, _row_key()).dropDuplicates([key])
-    return keyed.join(firsts, key, "left_semi").drop(key)
+    classified = keep_only(lambda: _classify(documents, join, _enough_links))
+    firsts = classified.where("row = first").select("row")
+    # With keys of exactly one type, removing repeated rows and joining share one shuffle.
+    keyed = documents.withColumn(key, _row_key().cast(firsts.schema["row"].dataType))
+    return keyed.dropDuplicates([key]).join(firsts.toDF(key), key, "left_semi").drop(key)
 
 
 def _row_key() -> Column:
@@ -116,8 +123,10 @@ def _row_key() -> Column:
     return record(unnamed=doc_id.isNull(), doc_id=doc_id, digest=digest)
 
 
-def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each `row` with the `first` row of its class and its `n_links`."""
+def _classify(
+    documents: DataFrame, join: JaccardJoin, link: Callable[[DataFrame, JaccardJoin], DataFrame]
+) -> DataFrame:
+    """Each `row` with the `first` row of its class, and the `n_links` that `link` found for it."""
     rows = documents.select(_row_key().alias("row"), valid_text().alias("text"))
     sketch = F.arrow_udf(
         lambda texts: map_slices(partial(_sketch, join), texts),
@@ -130,11 +139,7 @@ def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("node"), "row", "copies", "sketch.*")
     )
-    forest = write_through(
-        _tiles(texts, rows, join)
-        .groupBy("leader", "low_part", "high_part")
-        .applyInArrow(_tile_linker(join), "node long, root long, links long")
-    )
+    forest = link(_group_members(texts, rows, join), join)
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = texts.join(links, "node", "left").selectExpr(
         "node", "row", "coalesce(links, 0) + copies - 1 AS n_links"
@@ -149,8 +154,8 @@ def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
-def _tiles(texts: DataFrame, rows: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each text that shares a band, once for every pair of parts in which it is compared."""
+def _group_members(texts: DataFrame, rows: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each text that shares a band, once per `leader`, with the `parts` of that leader's group."""
     bands = texts.select("node", F.explode("bands").alias("band"))
     buckets = write_through(
         bands.groupBy("band")
@@ -162,25 +167,67 @@ def _tiles(texts: DataFrame, rows: DataFrame, join: JaccardJoin) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_set("leader").alias("leaders"))
         .join(texts.drop("bands"), "node")
+        .join(rows, "row")
+        .dropDuplicates(["node"])
+        .drop("row")
     )
-    load = F.greatest(F.count("*") / join.part_texts, F.sum("shingles") / join.part_shingles)
-    eldest = F.array_min("leaders")
+    members = candidates.withColumn("leader", F.explode("leaders"))
+    parts = _parts_for("max(size)", "max(shingles)", join)
     groups = write_through(
-        candidates.withColumn("leader", F.explode("leaders"))
+        members.withColumn("elder", F.expr("explode(filter(leaders, other -> other <= leader))"))
+        .groupBy("leader", "elder")
+        .agg(F.count("*").alias("size"), F.sum("shingles").alias("shingles"))
         .groupBy("leader")
-        .agg(F.ceil(load).alias("parts"), F.min(eldest).alias("low"), F.max(eldest).alias("high"))
-        # A group whose texts all follow the same earlier leader has no pair of its own.
-        .where("low != high OR low = leader")
+        .agg(*named(parts=parts, eldest="min(struct(-size, elder)).elder"))
+        # A group whose texts all follow some earlier leader as well has no pair of its own.
+        .where("eldest = leader")
         .select("leader", "parts")
     )
-    return (
-        candidates.join(rows.dropDuplicates(["row"]), "row")
-        .withColumn("leader", F.explode("leaders"))
-        .join(groups, "leader")
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-        .drop("row", "shingles", "parts", "other")
+    return members.join(groups, "leader")
+
+
+def _parts_for(texts: str, shingles: str, join: JaccardJoin) -> str:
+    return f"ceil(greatest({texts} / {join.part_texts}, {shingles} / {join.part_shingles}))"
+
+
+def _all_links(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Compare every part of each group with every other, which finds each link exactly once."""
+    dealt = members.selectExpr("*", "pmod(xxhash64(node), parts) AS part")
+    return _compare(dealt, "parts", _tile_linker(join))
+
+
+def _enough_links(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Find links that connect all that `_all_links` would connect.
+
+    First each part is compared within itself, together with the leader. Only the texts that this
+    leaves unconnected to the leader then have to meet the other parts.
+    """
+    own = "IF(node = leader, sequence(0, parts - 1), array(pmod(xxhash64(node), parts)))"
+    dealt = members.selectExpr("*", f"explode({own}) AS part")
+    within = _compare(dealt, None, _tile_linker(join, once=False))
+    settled = within.where("root = leader AND node != leader").selectExpr("leader", "node", "root")
+    marked = members.where("parts > 1 AND node != leader").join(settled, ["leader", "node"], "left")
+    loose = write_through(
+        marked.where("root IS NULL")
+        .groupBy("leader")
+        .agg(*named(loose=_parts_for("count(*)", "sum(shingles)", join)))
+    )
+    part = "IF(root IS NULL, pmod(xxhash64(node), loose), loose + pmod(xxhash64(node), parts))"
+    redealt = marked.join(loose, "leader").withColumn("part", F.expr(part))
+    met = "loose + IF(root IS NULL, parts, 0)"
+    return within.union(_compare(redealt, met, _tile_linker(join)))
+
+
+def _compare(
+    dealt: DataFrame, parts_met: str | None, link: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Apply `link` where each text's `part` meets the first `parts_met` parts, or else itself."""
+    other = f"explode(sequence(0, {parts_met} - 1))" if parts_met else "part"
+    return write_through(
+        dealt.withColumn("other", F.expr(other))
+        .select("*", *named(low_part="least(part, other)", high_part="greatest(part, other)"))
+        .groupBy("leader", "low_part", "high_part")
+        .applyInArrow(link, "leader long, node long, root long, links long")
     )
 
 
@@ -194,28 +241,31 @@ def _sketch(join: JaccardJoin, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["shingles", "bands", "signature"])
 
 
-def _tile_linker(join: JaccardJoin):
-    """The function that turns one pair of parts into link counts and a spanning forest."""
+def _tile_linker(join: JaccardJoin, once: bool = True) -> Callable[[pa.Table], pa.Table]:
+    """The function that turns one pair of parts into link counts and a spanning forest.
+
+    With `once`, pairs that the group of an earlier leader compares are left to it.
+    """
     floors = [join.least_agreements(some.stop) for some in steps(join.hashes, _HASHES_PER_STEP)]
 
     def link(tile: pa.Table) -> pa.Table:
-        pairs = _own_pairs(tile)
+        tile = tile.sort_by("node")
+        nodes, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
+        side = nodes if tile["low_part"][0] == tile["high_part"][0] else part
+        pairs = np.array(np.nonzero(side[:, None] < side), np.int32)
+        if once:
+            pairs = _without_earlier_leader(pairs, tile)
         signatures = bytes_of(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
         pairs = _verified(prune(pairs, signatures, floors), tile["text"].combine_chunks(), join)
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(tile)).astype(np.int64)
         roots = nodes[lowest_connected(len(tile), *pairs)]
-        return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+        forest = pa.table({"leader": tile["leader"], "node": nodes, "root": roots, "links": links})
+        return forest.filter(links > 0)
 
     return link
 
 
-def _own_pairs(tile: pa.Table) -> np.ndarray:
-    """The tile's pairs, as two rows of indices, without those that an earlier leader compares."""
-    part = tile["part"].to_numpy()
-    if tile["low_part"][0] == tile["high_part"][0]:
-        part = np.arange(len(tile))
-    pairs = np.array(np.nonzero(part[:, None] < part), np.int32)
+def _without_earlier_leader(pairs: np.ndarray, tile: pa.Table) -> np.ndarray:
     leaders = tile["leaders"].combine_chunks()
     owners, followed = pc.list_parent_indices(leaders).to_numpy(), leaders.flatten().to_numpy()
     earlier = followed < tile["leader"][0].as_py()

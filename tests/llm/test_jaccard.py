@@ -54,6 +54,8 @@ def test_groups_that_straddle_the_threshold_and_span_many_parts(spark, join):
     rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
     expected = brute_force(rows, join.threshold, join.shingle_words)
     assert_same_rows(similarity_classes(corpus(spark, rows), join).collect(), expected)
+    kept = drop_near_duplicates(corpus(spark, rows), join).select("doc_id").collect()
+    assert_same_rows(kept, {(class_id,) for _, class_id, _ in expected})
 
 
 def test_the_exact_threshold_a_chain_short_texts_and_odd_rows(spark):
