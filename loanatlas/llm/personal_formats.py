@@ -164,7 +164,7 @@ FORMATS = (
     Format(
         "secret",
         r"(?i:(?:api|access|secret|private)[_ -]?key|token|secret|passw(?:or)?d)"
-        r"""["']? {0,3}(?:= {0,3}["']?|: {0,3}["']|: {0,3}(?=\S{0,64}[0-9]))"""
+        r"""["']? {0,3}[:=] {0,3}(?:["']|(?=\S{0,64}[0-9]))"""
         r"""([^\s"']{6,4096})""",
         _secret,
     ),

@@ -91,6 +91,7 @@ def test_a_day_has_one_valid_pseudonym_in_every_notation(day):
         "2023-02-29",
         "pi is 3.4111111111111111",
         "Version 2.0, a token: something small, @home",
+        "token = tokenizer.next()",
     ],
 )
 def test_look_alikes_are_left_alone(text):
