@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.operators.kernels import local_components
-from loanatlas.scratch import checkpoint, write_through
+from loanatlas.scratch import checkpoint, release, write_through
 
 EDGES_PER_TASK = 500_000
 
@@ -53,6 +53,8 @@ def _contract(edges: DataFrame, edges_per_task: int) -> list[DataFrame]:
             return [*merges, local]
         lowest = F.expr(f"min_by(component, {rank('component')}) AS component")
         merged = write_through(local.groupBy("node").agg(lowest))
+        if merges:
+            release(edges)
         stars = local.where("node != component").toDF("a", "b")
         edges = write_through(
             _rename(_rename(stars, "a", merged), "b", merged)
