@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanatlas.llm.frames import join_side, record, unpack, unused_name
 from loanatlas.llm.phrase_index import PhraseIndex, document_key, term_of, words
-from loanatlas.scratch import write_through
+from loanatlas.scratch import keep_only, write_through
 
 
 def flag_contamination(
@@ -19,14 +19,16 @@ def flag_contamination(
 
     `benchmark` has an `item_id` and a `text`. A window is `window` consecutive words of an item; a
     shorter item with any words is one window. Case, for A to Z, and punctuation do not count, and
-    `slop` allows proximity matches as in `PhraseIndex.find`. Pass the `index` of `documents` to use it
-    for several benchmarks.
+    `slop` allows proximity matches as in `PhraseIndex.find`. Pass the `index` of `documents` to use
+    it for several benchmarks.
 
     Every row stays, and rows that share an id are judged each by its own text. A null text has no
     words. Items that share an id count as one; an item with a null id makes hits but is not listed.
     """
+    if window < 1:
+        raise ValueError("A window has at least one word.")
     key, found = unused_name(documents, "doc"), unused_name(documents, "found")
-    hits = _hits(index or PhraseIndex.build(documents), benchmark, window, slop)
+    hits = keep_only(lambda: _hits(index or PhraseIndex.build(documents), benchmark, window, slop))
     none = F.array().cast(hits.schema["item_ids"].dataType)
     clean = record(n_hit=F.lit(0).cast("long"), item_ids=none)
     by_key = hits.select(F.col("doc").alias(key), F.struct("n_hit", "item_ids").alias(found))
@@ -44,12 +46,11 @@ def drop_contaminated(
 
 def _hits(index: PhraseIndex, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
     """`n_hit` and `item_ids` for each `doc` that holds a window."""
-    if window < 1:
-        raise ValueError("A window has at least one word.")
+    firsts = f"explode(sequence(1, greatest(size(terms) - {window:d} + 1, 1))) AS first"
     windows = write_through(
         benchmark.select("item_id", F.transform(words(), term_of).alias("terms"))
         .where("size(terms) > 0")
-        .withColumn("first", F.expr(f"explode(sequence(1, greatest(size(terms) - {window:d} + 1, 1)))"))
+        .selectExpr("*", firsts)
         .select("item_id", F.slice("terms", "first", window).alias("terms"))
         .distinct()
     )

@@ -4,8 +4,8 @@ The index is partitioned by document: each file holds the posting lists of its o
 building it shuffles no postings and a frequent word burdens no single task.
 
 Subtracting a term's offset in a phrase from its positions gives the places where the phrase would
-start. A search intersects these lists from the rarest term on, so the long lists of common words are
-only read for the few documents that are still candidates.
+start. A search intersects these lists from the rarest term on, so the long lists of common words
+are only read for the few documents that are still candidates.
 """
 
 from dataclasses import dataclass
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from loanatlas.llm.frames import BROADCAST_BYTES, join_side, record, text_or_empty
 from loanatlas.scratch import new_folder, write_through
 
-# A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, ASCII digits and characters beyond ASCII. Java tests listed
+# characters against a bit set but ranges one after another, so the others are listed.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _POSTING = ["doc", "position", "term"]
 
@@ -78,8 +79,8 @@ class PhraseIndex:
 
         Returns `phrase_id`, `doc`, `start`, `end` (word positions from 0, the end excluded) and
         `exact`. Term i stands from `start + i` to `start + i + slop`, and some term at the first of
-        these places. So with `slop` words may be put in between; an `exact` match has none. A phrase
-        without terms occurs nowhere.
+        these places. So with `slop` words may be put in between; an `exact` match has none. A
+        phrase without terms occurs nowhere.
         """
         if slop < 0:
             raise ValueError("slop must not be negative.")
