@@ -80,3 +80,11 @@ def join_side(frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataF
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= broadcast_bytes else stored
+
+
+def deal_evenly(frame: DataFrame, number: str) -> DataFrame:
+    """Partition by an int column that numbers groups of equal size.
+
+    Groups go to the partitions in turn. Hashing would give some task twice its share.
+    """
+    return frame.repartitionById(shuffle_partitions(frame), number)

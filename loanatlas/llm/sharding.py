@@ -9,6 +9,7 @@ See Gustedt, "Efficient sampling of random permutations", Journal of Discrete Al
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,45 +17,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanatlas.llm.frames import row_hash, shuffle_partitions, unused_name
+from loanatlas.llm.frames import deal_evenly, row_hash, shuffle_partitions, unused_name
 from loanatlas.llm.ragged import offsets_of
 
-# Several sources and targets per partition even out the tasks.
-_PER_PARTITION = 8
-
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add `shard` and a `slot` there, gapless from 0. Shard sizes are at most one row apart.
 
-    Every row stays, whatever it holds, and repeated rows get slots of their own. With fewer rows than
-    shards, the last shards are empty. The order depends on the rows, the seed and the session's
-    number of shuffle partitions, but not on how the input is split, so a retry repeats it. `rows` is
-    read twice and must give the same rows both times.
+    Every row stays, whatever it holds, and repeated rows get slots of their own. With fewer rows
+    than shards, the last shards are empty. The order depends on the rows, the seed and the
+    session's number of shuffle partitions, but not on how the input is split, so a retry repeats
+    it. `rows` is read twice and must give the same rows both times.
     """
     if shards < 1 or seed < 0:
         raise ValueError("Give at least one shard, and a seed that is not negative.")
-    sources = _PER_PARTITION * shuffle_partitions(rows)
-    source, order, target = (unused_name(rows, name) for name in ("source", "order", "target"))
-    dealt = rows.withColumn(source, F.pmod(row_hash(rows, seed, "source"), F.lit(sources)))
+    sources = shuffle_partitions(rows)
+    group, order, target = (unused_name(rows, name) for name in ("block", "order", "target"))
+    source = F.pmod(row_hash(rows, seed, "source"), F.lit(sources))
+    dealt = rows.withColumn(group, source.cast("int"))
     source_sizes = np.zeros(sources, np.int64)
-    for number, size in dealt.groupBy(source).count().collect():
+    for number, size in dealt.groupBy(group).count().collect():
         source_sizes[number] = size
-    per_shard = math.ceil(sources / shards)
-    target_sizes = [_even_parts(size, per_shard) for size in _even_parts(source_sizes.sum(), shards)]
-    matrix = CommunicationMatrix(source_sizes, np.array(target_sizes), seed)
-
-    send = F.arrow_udf(lambda a, b: matrix.targets(a, b), "shard int, first_slot long")
-    rank = F.row_number().over(Window.partitionBy(source).orderBy(order)) - 1
-    arrival = F.row_number().over(Window.partitionBy(target).orderBy(order)) - 1
-    place = {"shard": F.col(target).shard, "slot": F.col(target).first_slot + arrival}
-    return (
-        dealt.withColumn(order, row_hash(rows, seed, "before"))
+    # Several targets per partition, since their number need not be a multiple of the partitions'.
+    per_shard = math.ceil(8 * sources / shards)
+    shard_sizes = _even_parts(source_sizes.sum(), shards)
+    target_sizes = np.array([_even_parts(size, per_shard) for size in shard_sizes])
+    matrix = CommunicationMatrix(source_sizes, target_sizes, seed)
+
+    @F.arrow_udf("number int, start long")
+    def send(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return matrix.targets(batches)
+
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(order)) - 1
+    sent = (
+        deal_evenly(dealt, group)
+        .withColumn(order, row_hash(rows, seed, "before"))
         .withColumn(order, rank)
-        .withColumn(target, send(source, order))
-        .withColumn(order, F.xxhash64(F.lit(seed), source, order))
-        .withColumns(place)
-        .drop(source, order, target)
+        .withColumn(target, send(group, order))
+        .withColumns({order: F.xxhash64(F.lit(seed), group, order), group: F.col(target).number})
     )
+    shard, slot = F.expr(f"int({group} div {per_shard})"), F.col(target).start + rank
+    placed = deal_evenly(sent, group).withColumns({"shard": shard, "slot": slot})
+    return placed.drop(group, order, target)
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
@@ -90,24 +94,25 @@ class CommunicationMatrix:
                 low, quota = middle, quota - lower
         return quota
 
-    def targets(self, sources: pa.Array, ranks: pa.Array) -> pa.Array:
-        """The shard and first slot of the target for each row, given its rank in its source."""
-        sources, ranks = sources.to_numpy(), ranks.to_numpy()
-        targets = np.zeros(len(sources), np.int64)
-        for source in np.unique(sources):
-            own = sources == source
-            targets[own] = np.searchsorted(np.cumsum(self.row(source)), ranks[own], side="right")
-        first_slots = np.cumsum(self.target_sizes, axis=1) - self.target_sizes
-        shards = (targets // self.target_sizes.shape[1]).astype(np.int32)
-        fields = [shards, first_slots.ravel()[targets]]
-        return pa.StructArray.from_arrays(fields, ["shard", "first_slot"])
+    def targets(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """The number and first slot of each row's target, from its source and its rank there."""
+        first_slots = (np.cumsum(self.target_sizes, axis=1) - self.target_sizes).ravel()
+        ends = {}
+        for batch in batches:
+            sources, ranks = (column.to_numpy() for column in batch)
+            ends = {s: ends[s] if s in ends else np.cumsum(self.row(s)) for s in np.unique(sources)}
+            targets = np.zeros(len(sources), np.int32)
+            for source, own_ends in ends.items():
+                own = sources == source
+                targets[own] = np.searchsorted(own_ends, ranks[own], side="right")
+            yield pa.StructArray.from_arrays([targets, first_slots[targets]], ["number", "start"])
 
 
 def hypergeometric(random: np.random.Generator, sizes: np.ndarray, draws: int) -> np.ndarray:
     """How many of each kind there are among `draws` items taken without replacement.
 
-    NumPy's sampler ends at a billion items. Tossing a coin per item gives a uniform sample of nearly
-    the right size; adding or returning a few items at random keeps it uniform.
+    NumPy's sampler ends at a billion items. Tossing a coin per item gives a uniform sample of
+    nearly the right size; adding or returning a few items at random keeps it uniform.
     """
     taken = random.binomial(sizes, draws / max(sizes.sum(), 1))
     missing = draws - taken.sum()
