@@ -58,7 +58,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy(salt)) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", salt).orderBy(row_hash(pieces)))
-    ranked = salted.join(sizes.select("length", salt, before.alias(share)), ["length", salt])
+    starts = sizes.select(F.struct("length", salt, before.alias("before")).alias(share))
+    own = F.col(share)
+    ranked = salted.join(starts, (F.col("length") == own.length) & (F.col(salt) == own[salt]))
     # The plan has a few rows per distinct length, however large the corpus.
     plan = pieces.sparkSession.createDataFrame(places).select(F.struct("*").alias(place))
     run, index = F.col(place), F.col(rank) - F.col(place).first_rank
@@ -68,7 +70,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         "offset": run.offset + index % run.copies * run.length,
     }
     return (
-        ranked.withColumn(rank, F.col(share) + within - 1)
+        ranked.withColumn(rank, own.before + within - 1)
         .join(F.broadcast(plan), fits)
         .withColumns(position)
         .drop(salt, share, rank, place)
