@@ -9,9 +9,9 @@ suffix (see `prefix_free`), so equal passages always meet. Four grouped steps fo
    combines the two orders and answers which windows an earlier document holds.
 4. Each block cuts these windows out.
 
-A passage in a third of all documents costs a bucket one phrase per block. A trigger that is frequent
-all the same is split into single windows, which spread over all buckets. Hashes only route and
-filter; what is removed is decided on the bytes.
+A passage in a third of all documents costs a bucket one phrase per block. A trigger that is
+frequent all the same is split into single windows, which spread over all buckets. Hashes only route
+and filter; what is removed is decided on the bytes.
 """
 
 import math
@@ -22,15 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.llm.frames import shuffle_partitions, text_or_empty
+from loanatlas.llm.frames import deal_evenly, shuffle_partitions, text_or_empty
+from loanatlas.llm.parcels import FAN_OUT, PARCELS, Mailing, Post, by_address, receive
 from loanatlas.llm.prefix_free import Parsing, windows_of
 from loanatlas.llm.ragged import bytes_of, distinct_rows, offsets_of, run_starts, texts_of
 
 BLOCK_BYTES = 3 << 20
 CROWDED_TRIGGER = 4096
 
-# Records travel between blocks and buckets as one compressed parcel per sender and address.
-_PARCELS = "address long, sender long, records long, parcel binary"
 _TRIGGER_COUNT = np.dtype([("fingerprint", "u4"), ("count", "u2")])
 _RECURRING = np.dtype([("place", "u4"), ("crowded", "?")])
 _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
@@ -42,79 +41,40 @@ def remove_repeated_passages(
     min_bytes: int = 50,
     block_bytes: int = BLOCK_BYTES,
     crowded_trigger: int = CROWDED_TRIGGER,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut out every byte covered by `min_bytes` bytes that a smaller `doc_id` holds as well.
 
     Returns one row per input row: `doc_id`, `n_bytes`, the `kept` bytes and the maximal `removed`
     byte ranges, ends excluded. A cut may fall inside a character, so `kept` is binary. Passages are
     judged on the input and never cross documents. A null text is empty, a null id counts as the
-    largest, and rows with the same id take nothing from each other. Other columns are ignored.
+    largest long, and rows with the same id take nothing from each other. Other columns are ignored.
 
-    `block_bytes` and `crowded_trigger` size the work of a task and never change the result.
+    The other arguments size the work of a task and never change the result.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     shares = max(math.ceil(size / block_bytes), shuffle_partitions(texts))
-    work = _Steps(Parsing(min_bytes), shares, crowded_trigger)
-
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares))
-    blocks = texts.withColumn("block", share).groupBy("block")
-    triggers = blocks.applyInArrow(lambda block: work.report_triggers(block), _PARCELS)
-    recurring = triggers.groupBy("address").applyInArrow(
-        lambda parcels: work.find_recurring(parcels), _PARCELS
-    )
-    phrases = blocks.cogroup(recurring.groupBy("address")).applyInArrow(
-        lambda block, parcels: work.send_phrases(block, parcels), _PARCELS
-    )
-    seen = phrases.groupBy("address").applyInArrow(
-        lambda parcels: work.sort_suffixes(parcels), _PARCELS
+    post = Post(shares, fan_out)
+    work = _Steps(Parsing(min_bytes), post, crowded_trigger)
+
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int")
+    blocks = deal_evenly(texts.withColumn("block", share), "block").groupBy("block")
+    triggers = post.deliver(blocks.applyInArrow(lambda rows: work.report_triggers(rows), PARCELS))
+    recurring = post.deliver(
+        by_address(triggers).applyInArrow(lambda mail: work.find_recurring(mail), PARCELS)
     )
-    answers = recurring.withColumn("final", F.lit(False)).union(
-        seen.withColumn("final", F.lit(True))
+    phrases = blocks.cogroup(by_address(recurring)).applyInArrow(
+        lambda rows, mail: work.send_phrases(rows, mail), PARCELS
     )
-    return blocks.cogroup(answers.groupBy("address")).applyInArrow(
-        lambda block, parcels: work.cut(block, parcels), _RESULT
-    )
-
-
-class _Mailing:
-    """Deals records to their addresses, the same way on every attempt.
-
-    An answer can therefore name a record by its place in the parcel.
-    """
-
-    def __init__(self, addresses: np.ndarray):
-        self.order = np.argsort(addresses << 32 | np.arange(len(addresses)))
-        self.addresses = addresses[self.order]
-
-    def parcels(self, sender: int, records: np.ndarray) -> pa.Table:
-        starts = np.flatnonzero(run_starts(self.addresses))
-        sizes = np.diff(starts, append=len(records))
-        raw, width, codec = records.take(self.order).tobytes(), records.itemsize, pa.Codec("zstd")
-        packed = [
-            codec.compress(raw[start * width : (start + size) * width], asbytes=True)
-            for start, size in zip(starts.tolist(), sizes.tolist())
-        ]
-        columns = [self.addresses[starts], np.full(len(starts), sender), sizes]
-        names = ["address", "sender", "records", "parcel"]
-        return pa.table([*columns, pa.array(packed, pa.binary())], names)
-
-    def answered(self, senders: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The index of the record that each answer is about."""
-        return self.order[np.searchsorted(self.addresses, senders) + places]
-
-
-def _open(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The records in `parcels`, with the sender of each and its place in the parcel."""
-    sizes, codec = parcels["records"].to_numpy(), pa.Codec("zstd")
-    raw = b"".join(
-        codec.decompress(parcel, size * kind.itemsize, asbytes=True)
-        for parcel, size in zip(parcels["parcel"].to_pylist(), sizes.tolist())
+    seen = by_address(post.deliver(phrases)).applyInArrow(
+        lambda mail: work.sort_suffixes(mail), PARCELS
     )
-    places = np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
-    return np.frombuffer(raw, kind), np.repeat(parcels["sender"].to_numpy(), sizes), places
+    final = post.deliver(seen).withColumn("final", F.lit(True))
+    answers = by_address(final.union(recurring.withColumn("final", F.lit(False))))
+    return blocks.cogroup(answers).applyInArrow(lambda rows, mail: work.cut(rows, mail), _RESULT)
 
 
 class _Block:
@@ -128,14 +88,14 @@ class _Block:
         self.triggers, self.trigger_of, self.counts = np.unique(
             self.phrases["key"], return_inverse=True, return_counts=True
         )
-        self.mailing = _Mailing(_bucket_of(self.triggers, buckets))
+        self.mailing = Mailing(_bucket_of(self.triggers, buckets))
 
 
 class _Dictionary:
     """The phrases of a block whose trigger recurs, and their distinct spellings."""
 
     def __init__(self, block: _Block, answers: pa.Table, parsing: Parsing, buckets: int):
-        recurring, senders, _ = _open(answers, _RECURRING)
+        recurring, senders, _ = receive(answers, _RECURRING)
         whole, split = np.zeros((2, len(block.triggers)), bool)
         named = block.mailing.answered(senders, recurring["place"])
         whole[named], split[named] = ~recurring["crowded"], recurring["crowded"]
@@ -148,7 +108,7 @@ class _Dictionary:
         self.entry_of, firsts = distinct_rows(spellings)
         self.spellings, self.first_ids = spellings[firsts], self.doc_ids[firsts]
         np.minimum.at(self.first_ids, self.entry_of, self.doc_ids)
-        self.mailing = _Mailing(_bucket_of(self.phrases["key"][firsts], buckets))
+        self.mailing = Mailing(_bucket_of(self.phrases["key"][firsts], buckets))
 
 
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -161,7 +121,7 @@ class _Steps:
     """What a block or a bucket does in each step."""
 
     parsing: Parsing
-    buckets: int
+    post: Post
     crowded_trigger: int
 
     @property
@@ -173,36 +133,37 @@ class _Steps:
         return np.dtype([("place", "u4"), ("leads", "u1", (self.parsing.reach // 8 + 1,))])
 
     def report_triggers(self, rows: pa.Table) -> pa.Table:
-        block = _Block(rows, self.parsing, self.buckets)
+        block = _Block(rows, self.parsing, self.post.groups)
         counts = np.minimum(block.counts, np.iinfo(np.uint16).max)
-        return block.mailing.parcels(block.number, _records(_TRIGGER_COUNT, block.triggers, counts))
+        triggers = _records(_TRIGGER_COUNT, block.triggers, counts)
+        return self.post.send(block.number, block.mailing, triggers)
 
     def find_recurring(self, parcels: pa.Table) -> pa.Table:
-        triggers, senders, places = _open(parcels, _TRIGGER_COUNT)
+        triggers, senders, places = receive(parcels, _TRIGGER_COUNT)
         _, same = np.unique(triggers["fingerprint"], return_inverse=True)
         counts = np.bincount(same, triggers["count"])[same]
         recurs = counts > 1
         answers = _records(_RECURRING, places[recurs], counts[recurs] > self.crowded_trigger)
-        return _Mailing(senders[recurs]).parcels(parcels["address"][0].as_py(), answers)
+        return self.post.send(parcels["address"][0].as_py(), Mailing(senders[recurs]), answers)
 
     def send_phrases(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(rows, self.parsing, self.buckets)
-        shared = _Dictionary(block, answers, self.parsing, self.buckets)
+        block = _Block(rows, self.parsing, self.post.groups)
+        shared = _Dictionary(block, answers, self.parsing, self.post.groups)
         entries = _records(self._entry, shared.first_ids, shared.spellings)
-        return shared.mailing.parcels(block.number, entries)
+        return self.post.send(block.number, shared.mailing, entries)
 
     def sort_suffixes(self, parcels: pa.Table) -> pa.Table:
-        entries, senders, places = _open(parcels, self._entry)
+        entries, senders, places = receive(parcels, self._entry)
         seen = self.parsing.seen_earlier(entries["spelling"], entries["doc_id"].copy())
         hit = seen.any(axis=1)
         answers = _records(self._seen, places[hit], np.packbits(seen[hit], axis=1))
-        return _Mailing(senders[hit]).parcels(parcels["address"][0].as_py(), answers)
+        return self.post.send(parcels["address"][0].as_py(), Mailing(senders[hit]), answers)
 
     def cut(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(rows, self.parsing, self.buckets)
+        block = _Block(rows, self.parsing, self.post.groups)
         final = answers["final"].to_numpy()
-        shared = _Dictionary(block, answers.filter(~final), self.parsing, self.buckets)
-        hits, senders, _ = _open(answers.filter(final), self._seen)
+        shared = _Dictionary(block, answers.filter(~final), self.parsing, self.post.groups)
+        hits, senders, _ = receive(answers.filter(final), self._seen)
         seen = np.zeros((len(shared.spellings), self.parsing.reach + 1), bool)
         leads = np.unpackbits(hits["leads"], axis=1, count=seen.shape[1])
         seen[shared.mailing.answered(senders, hits["place"])] = leads

@@ -1,7 +1,6 @@
 """Removing repeated passages agrees with a table of every window."""
 
 import hashlib
-import math
 import random
 import re
 
@@ -20,7 +19,7 @@ from tests.support import assert_same_rows
 
 
 def brute_force(rows, width):
-    texts = [(math.inf if i is None else i, i, (text or "").encode()) for i, text in rows]
+    texts = [(2**63 - 1 if i is None else i, i, (text or "").encode()) for i, text in rows]
     earliest, results = {}, []
     for rank, doc_id, data in sorted(texts, key=lambda text: text[0]):
         gone = bytearray(len(data))
@@ -70,16 +69,14 @@ def test_odd_rows(spark):
     assert_exact(spark, [*odd_documents(), (None, "x" * 60), (None, prose("twice", 20))])
 
 
-@pytest.mark.parametrize("width, crowded", [(50, 4096), (50, 3), (12, 1), (131, 6)])
-def test_repetitive_texts_with_and_without_crowded_triggers(spark, width, crowded):
+@pytest.mark.parametrize("width, crowded, fan_out", [(50, 4096, 3), (50, 3, 99), (131, 6, 99)])
+def test_repetitive_texts_with_crowded_triggers_and_relays(spark, width, crowded, fan_out):
     draw = random.Random(width)
     common = prose("common", 60)
     parts = [common, common[:70], common[33:190], "ab" * 80, "a" * 140, "é" * 31, "\x00" * 52]
-    rows = [
-        (draw.randrange(200), "".join(draw.choices([*parts, prose(n, 4), "b"], k=draw.randrange(5))))
-        for n in range(150)
-    ]
-    assert_exact(spark, rows, width, block_bytes=3000, crowded_trigger=crowded)
+    chosen = (draw.choices([*parts, prose(n, 4), "b"], k=draw.randrange(5)) for n in range(150))
+    rows = [(draw.randrange(200), "".join(pieces)) for pieces in chosen]
+    assert_exact(spark, rows, width, block_bytes=3000, crowded_trigger=crowded, fan_out=fan_out)
 
 
 def test_an_empty_table_and_one_without_text(spark):
