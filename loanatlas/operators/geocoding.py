@@ -107,13 +107,17 @@ def _with_nearest_of_few(rows: DataFrame, point: Point, sites: list[Row], name:
         return rows.withColumn(name, F.lit(None).cast("string"))
     scores = (_closeness([f"{axis!r}D" for axis in site[1:]]) for site in sites)
     closeness = f"array({', '.join(scores)})"
-    tied = "transform(closeness, score -> score >= tied_from)"
-    winner = f"int(array_position({tied}, true)) - IF({valid_point(point)}, 1, NULL)"
+    best = f"int(array_position({closeness}, array_max({closeness})))"
+    # Only a tie needs the interpreted loop. Naming each column twice also keeps the optimiser from
+    # copying its formula into that loop.
+    tie = "array_max(slice(closeness, 1, best - 1)) >= tied_from"
+    first_tied = "int(array_position(transform(closeness, score -> score >= tied_from), true))"
+    winner = f"IF({tie}, {first_tied}, best) - IF({valid_point(point)}, 1, NULL)"
     return (
         rows.select("*", *_direction(point))
-        .select("*", *named(closeness=closeness, tied_from=_tied_from(closeness)))
+        .select("*", *named(closeness=closeness, best=best, tied_from=_tied_from(closeness)))
         .withColumn(name, F.get(F.lit([site[0] for site in sites]), F.expr(winner)))
-        .drop(*_AXES, "closeness", "tied_from")
+        .drop(*_AXES, "closeness", "best", "tied_from")
     )
 
 

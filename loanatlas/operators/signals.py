@@ -69,7 +69,7 @@ def fraud_signals(
     `usage` is as in `with_device_ring`.
     """
     flagged = with_flags(applications, customers, usage, rules).where("device_id IS NOT NULL")
-    return with_origin_province(index_cells(flagged), provinces).select(*SIGNAL_COLUMNS)
+    return index_cells(with_origin_province(flagged, provinces)).select(*SIGNAL_COLUMNS)
 
 
 def screened(applications: DataFrame, customers: DataFrame) -> DataFrame:
