@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanatlas.functions.columns import named
 from loanatlas.functions.geo import APP_POINT
 from loanatlas.functions.hexgrid import NEIGHBORHOOD
-from loanatlas.functions.rates import APPROVED_COUNT, FRAUD_AMOUNT, FRAUD_COUNT, share_at_risk
+from loanatlas.functions.rates import APPROVED_COUNT, FRAUD_AMOUNT, FRAUD_COUNT
 from loanatlas.operators.cells import index_cells
 from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.operators.ledger import repayment_rollup
@@ -26,23 +26,49 @@ DIMENSIONS = (
     "hex_res7",
 )
 
+# Sums and counts of base rows, which can be added up again at any coarser grain.
+_PARTS = {
+    "applications": "count(application_id)",
+    "approvals": APPROVED_COUNT,
+    "frauds": FRAUD_COUNT,
+    "requested_by_fraud": FRAUD_AMOUNT,
+    "loans": "count(loan_id)",
+    "principal": "sum(principal_amount)",
+    "known_principals": "count(principal_amount)",
+    "rate_sum": "sum(interest_rate_pa)",
+    "known_rates": "count(interest_rate_pa)",
+    "owed": "sum(outstanding_principal)",
+    "owed_late": "sum(IF(dpd > 30, outstanding_principal, NULL))",
+    "owed_non_performing": f"sum(IF({NON_PERFORMING}, outstanding_principal, NULL))",
+    "paid": "sum(repay_paid)",
+    "billed": "sum(repay_due)",
+}
+_ACTIVE_BORROWER = "IF(loan_status IN ('current', 'delinquent'), customer_id, NULL)"
+
+_FORMULAS = {
+    "total_disbursed": "{principal}",
+    "num_loans_funded": "coalesce({loans}, 0)",
+    "active_borrowers": "count(DISTINCT {borrower})",
+    "avg_loan_size": "try_divide({principal}, {known_principals})",
+    "total_outstanding_principal": "{owed}",
+    "npl_ratio": "try_divide(coalesce({owed_non_performing}, 0), {owed})",
+    "par30": "try_divide(coalesce({owed_late}, 0), {owed})",
+    "par90": "try_divide(coalesce({owed_non_performing}, 0), {owed})",
+    "approval_rate": "round(try_divide({approvals}, {applications}), 5)",
+    "collection_rate": "try_divide({paid}, {billed})",
+    "avg_interest_rate": "try_divide({rate_sum}, {known_rates})",
+    "fraud_rate": "round(try_divide({frauds}, {applications}), 5)",
+    "fraud_amount": "coalesce({requested_by_fraud}, 0)",
+    "num_flagged_applications": "coalesce({frauds}, 0)",
+}
+
+# Each measure as an aggregate of base rows, and as one of the rows of `_subtotals`.
 MEASURES = {
-    "total_disbursed": "sum(principal_amount)",
-    "num_loans_funded": "count(loan_id)",
-    "active_borrowers": (
-        "count(DISTINCT IF(loan_status IN ('current', 'delinquent'), customer_id, NULL))"
-    ),
-    "avg_loan_size": "try_divide(sum(principal_amount), count(principal_amount))",
-    "total_outstanding_principal": "sum(outstanding_principal)",
-    "npl_ratio": share_at_risk(NON_PERFORMING),
-    "par30": share_at_risk("dpd > 30"),
-    "par90": share_at_risk(NON_PERFORMING),
-    "approval_rate": f"round(try_divide({APPROVED_COUNT}, count(application_id)), 5)",
-    "collection_rate": "try_divide(sum(repay_paid), sum(repay_due))",
-    "avg_interest_rate": "avg(interest_rate_pa)",
-    "fraud_rate": f"round(try_divide({FRAUD_COUNT}, count(application_id)), 5)",
-    "fraud_amount": FRAUD_AMOUNT,
-    "num_flagged_applications": FRAUD_COUNT,
+    name: formula.format(borrower=_ACTIVE_BORROWER, **_PARTS) for name, formula in _FORMULAS.items()
+}
+_FROM_SUBTOTALS = {
+    name: formula.format(borrower="borrower", **{part: f"sum({part})" for part in _PARTS})
+    for name, formula in _FORMULAS.items()
 }
 
 CUBE_DIMENSIONS = ("province", "product_name", "credit_score_band", "disbursement_month")
@@ -126,8 +152,13 @@ def metrics_by_dimension(
     slices = f"stack({len(dimensions) + 1}, {members}'total', string(NULL)) AS (dimension, member)"
     # A row of nulls changes no measure, but gives a total even to an empty base.
     blank = base.sparkSession.range(1, numPartitions=1).selectExpr("'total' AS dimension")
-    sliced = base.selectExpr("*", slices).unionByName(blank, allowMissingColumns=True)
-    return sliced.groupBy("dimension", "member").agg(*_aggregates(measures))
+    return (
+        _subtotals(base, dimensions)
+        .selectExpr("*", slices)
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("dimension", "member")
+        .agg(*_aggregates(measures, _FROM_SUBTOTALS))
+    )
 
 
 def metrics_cube(
@@ -141,14 +172,23 @@ def metrics_cube(
     kept = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in dimensions)
     rolled_up = 2 ** len(dimensions) - 1
     grain = f"IF(grouping_id() = {rolled_up}, 'total', concat_ws(',', {kept}))"
-    cube = base.cube(*dimensions).agg(*named(grain=grain), *_aggregates(measures))
+    combinations = _subtotals(base, dimensions).cube(*dimensions)
+    cube = combinations.agg(*named(grain=grain), *_aggregates(measures, _FROM_SUBTOTALS))
     return cube.selectExpr("grain", "* EXCEPT (grain)")
 
 
-def _aggregates(measures: Iterable[str]) -> list[Column]:
+def _subtotals(base: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The additive parts at the finest grain, so that only these rows are copied for each grain.
+
+    Only active loans stay apart by `borrower`, for the distinct count.
+    """
+    return base.groupBy(*dimensions, *named(borrower=_ACTIVE_BORROWER)).agg(*named(**_PARTS))
+
+
+def _aggregates(measures: Iterable[str], formulas: Mapping[str, str] = MEASURES) -> list[Column]:
     measures = list(measures)
     _require_known(measures, MEASURES, "measure")
-    return named(**{name: MEASURES[name] for name in measures})
+    return named(**{name: formulas[name] for name in measures})
 
 
 def _require_known(names: Iterable[str], known: Iterable[str], kind: str) -> None:

@@ -104,6 +104,18 @@ def test_headline_plans_shuffle_and_scan_no_more_than_they_must(
     assert "Expand" not in tree
 
 
+@pytest.mark.parametrize(
+    "name, copying", [("lending_metrics", "Generate"), ("metrics_cube", "Expand")]
+)
+def test_measures_are_summed_before_rows_are_copied_for_each_grain(
+    spark, small_sample, capsys, name, copying
+):
+    with settings(spark, NO_BROADCAST):
+        tree = plan_text(all_plans()[name](spark, small_sample), capsys).partition("\n\n")[0]
+    assert "HashAggregate" in tree.partition(copying)[2].partition("Join")[0]
+    assert tree.count("Scan parquet") == 5
+
+
 def test_far_away_provinces_change_no_tie(spark, source):
     def province(name, lat, lon):
         return {"province": name, "center_lat": lat, "center_lon": lon}
