@@ -4,9 +4,11 @@ A rewriter returns a valid value of the same format, or None for a look-alike th
 """
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from loanatlas.llm.feistel import Feistel
@@ -22,6 +24,8 @@ _KEY_PREFIX = "AKIA|gh[oprsu]_|sk-|xox[abprs]-|Bearer "
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The octets of an IP address that are written with one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
+_HEX, _HEX_LETTERS = "[0-9A-Fa-f]", "abcdef"
+_SCRIPT_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -34,12 +38,23 @@ class Format:
 
 
 def _within(value: str, alphabets: Iterable[str], cipher: Feistel, tweak: str) -> str:
-    """Permute `value` as a whole, each character within its alphabet; others stay."""
+    """Permute `value` as a whole, each character within its alphabet or else its `_script`."""
     alphabet_of = {character: alphabet for alphabet in alphabets for character in alphabet}
-    options = [alphabet_of.get(character, character) for character in value]
+    options = [alphabet_of.get(character) or _script(character) for character in value]
     return "".join(cipher.choices(value, options, tweak))
 
 
+def _script(character: str) -> str:
+    """What a letter or digit beyond ASCII may become. Any other character stays as it is."""
+    if character.isascii() or not character.isalnum():
+        return character
+    # Categories come from a frozen Unicode version, so newer letters never shift the older ones.
+    category = unicodedata.ucd_3_2_0.category
+    first, own = ord(character) // _SCRIPT_BLOCK * _SCRIPT_BLOCK, category(character)
+    block = map(chr, range(first, first + _SCRIPT_BLOCK))
+    return "".join(other for other in block if other.isalnum() and category(other) == own)
+
+
 def _symbols(value: str) -> str:
     return "".join(filter(str.isalnum, value))
 
@@ -91,6 +106,22 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.choices(octets, options, "ip")))
 
 
+def _ipv6_address(value: str, cipher: Feistel) -> str | None:
+    """Zeros stay, so an address is linked whether or not they are written out."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    # Without a digit, this is more likely a scoped name in source code.
+    if not re.search(r"\d", value):
+        return None
+    return _ignoring_case(value, [digits[1:], _HEX_LETTERS], cipher, "ipv6")
+
+
+def _mac_address(value: str, cipher: Feistel) -> str:
+    return _ignoring_case(value, [digits, _HEX_LETTERS], cipher, "mac")
+
+
 def _phone(value: str, cipher: Feistel) -> str | None:
     """At most the last ten digits change, so a number stays linked without its country code."""
     number = _symbols(value)
@@ -158,7 +189,8 @@ def _number(pattern: str) -> str:
 FORMATS = (
     Format(
         "email",
-        r"(?<![\w%+-])([\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})",
+        r"(?<![\w%+-])([\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}"
+        r"(?:[A-Za-z]{2,24}|[^\W\d_]{2,24}))",
         _email,
     ),
     Format(
@@ -173,6 +205,8 @@ FORMATS = (
     Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("ip_address", _number(rf"{_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}}"), _ipv6_address),
+    Format("mac_address", _number(rf"{_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}"), _mac_address),
     Format("date", r"(?a:(?<!\w)(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d)(?!\d))", _date),
     Format("date", _number(r"\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}|\d\d?-\d\d?-\d{4}"), _date),
     Format("date", _number(rf"\d\d? (?:{_MONTH}) \d{{4}}|(?:{_MONTH}) \d\d?,? \d{{4}}"), _date),
@@ -181,4 +215,4 @@ FORMATS = (
 )
 
 # Every value above holds one of these, so a text without any needs no closer look.
-HINT = rf"[0-9@]|{_KEY_PREFIX}|(?i:key|token|secret|passw)"
+HINT = rf"[0-9@]|{_KEY_PREFIX}|(?i:key|token|secret|passw)|[:-]{_HEX}{{2}}[:-]"

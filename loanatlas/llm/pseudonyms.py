@@ -27,10 +27,10 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite `text`, and add `pseudonyms`: the kind and code-point range of each in the new text.
 
-    E-mail addresses, secrets, IBANs, card, social security and phone numbers, IPv4 addresses and
-    dates are replaced. Check digits and calendar rules hold for the pseudonyms as they did for the
-    values, and a number that fails them is left alone. Every row stays and is judged by itself; a
-    null or empty text stays as it is, with no pseudonyms.
+    E-mail addresses and secrets in any script, IBANs, card, social security and phone numbers, IP
+    and MAC addresses and dates are replaced. Check digits and calendar rules hold for the
+    pseudonyms as they did for the values, and a number that fails them is left alone. Every row
+    stays and is judged by itself; a null or empty text stays as it is, with no pseudonyms.
     """
     return _rewrite(documents, Feistel(key))
 

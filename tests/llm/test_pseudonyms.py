@@ -2,6 +2,8 @@
 
 import re
 from datetime import date
+from ipaddress import ip_address
+from unicodedata import category
 
 import pytest
 from hypothesis import given, settings
@@ -24,6 +26,9 @@ VALUES = [
     ("phone", "", "+1 (202) 555-0143"),
     ("phone", "", "+62 812-5550-0199"),
     ("ip_address", "", "192.0.2.17"),
+    ("ip_address", "", "2001:db8:85a3::8a2e:370:7334"),
+    ("mac_address", "", "00:00:5E:00:53:AF"),
+    ("mac_address", "", "aa-bb-cc-dd-ee-ff"),
     ("email", "", "Jo.Doe7@mail.example.com"),
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef01234567"),
     ("secret", "AKIA", "MADEUPFORTHETEST"),
@@ -69,6 +74,30 @@ def test_equal_values_stay_linked_across_notations():
     assert pseudonym("JO@EXAMPLE.COM").lower() == pseudonym("jo@example.com")
     phones = ("+1 (202) 555-0143", "202.555.0143", "+12025550143")
     assert len({re.sub(r"\D", "", pseudonym(phone))[-10:] for phone in phones}) == 1
+    short, full = "2001:db8::7:1a", "2001:0DB8:0000:0000:0000:0000:0007:001A"
+    assert ip_address(pseudonym(short)) == ip_address(pseudonym(full)) != ip_address(short)
+
+
+@pytest.mark.parametrize(
+    "text, private",
+    [
+        ("Иван.Петров@пример.com", "Петров"),
+        ("иванов@пример.испытание", "иванов"),
+        ("山田太郎@example.jp", "山田太郎"),
+        ('password: "κωδικός"', "κωδικός"),
+    ],
+)
+def test_letters_of_other_scripts_are_hidden_too(text, private):
+    hidden = pseudonym(text)
+    assert private not in hidden and list(map(category, hidden)) == list(map(category, text))
+    assert rewrite_text(hidden, Feistel(KEY, inverse=True))[0] == text
+
+
+@settings(deadline=None, database=None)
+@given(st.text(st.characters(categories=["L", "N"]), min_size=1, max_size=30))
+def test_an_address_of_any_letters_makes_the_round_trip(name):
+    address = f"{name}@{name}.org"
+    assert rewrite_text(pseudonym(address), Feistel(KEY, inverse=True))[0] == address
 
 
 @settings(deadline=None, database=None)
@@ -92,6 +121,7 @@ def test_a_day_has_one_valid_pseudonym_in_every_notation(day):
         "pi is 3.4111111111111111",
         "Version 2.0, a token: something small, @home",
         "token = tokenizer.next()",
+        "at 12:30:45, items[1::2] or Face::Add::Bed",
     ],
 )
 def test_look_alikes_are_left_alone(text):
