@@ -2,18 +2,26 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds
 `documents.parquet` and `benchmark.parquet`. All but the last return the columns they were given.
+
+    spark-submit corpus_pipeline.py hdfs:///corpus hdfs:///prepared
 """
 
+import argparse
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanatlas import build_session
 from loanatlas.llm import plans
 from loanatlas.llm.decontamination import drop_contaminated
 from loanatlas.llm.jaccard import drop_near_duplicates
 from loanatlas.llm.packing import pack
 from loanatlas.llm.pseudonyms import pseudonymise
 from loanatlas.llm.quality import keep_clean_text
-from loanatlas.scratch import write_through
+from loanatlas.scratch import keep_only, release
+from loanatlas.sources.files import finished_folders
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +63,52 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result for the next to read."""
-    docs = plans.read_table(spark, sf_dir)
+    """Apply all stages to the folder's documents, storing each result for the next to read.
+
+    A result is deleted once the next is stored, so no copy with personal data is left behind.
+    """
+    docs = documents = plans.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = write_through(stage(spark, docs, sf_dir))
+        given, docs = docs, keep_only(partial(stage, spark, docs, sf_dir))
+        if given is not documents:
+            release(given)
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Keep the result of every stage in `folder`, and return them by the stages' names.
+
+    After a stop, the same call goes on with the first stage that has not finished, so use a folder
+    for one input and one pseudonym key only. Each attempt writes to a new subfolder; an unfinished
+    one is never read. The results before `pii` hold personal data.
+    """
+    docs, results = plans.read_table(spark, sf_dir), {}
+    for name, stage in STAGES:
+        attempts = f"{folder}/{name}"
+        if not finished_folders(spark, attempts):
+            stage(spark, docs, sf_dir).write.parquet(f"{attempts}/{uuid.uuid4().hex}")
+        finished = min(finished_folders(spark, attempts))
+        docs = results[name] = spark.read.parquet(f"{attempts}/{finished}")
+    return results
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; give it again to resume")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, result in run_resumably(spark, arguments.input, arguments.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars`, where there is one, up to date with the text."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
