@@ -1,10 +1,13 @@
 """Each stage acts on what the one before kept."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
 from loanatlas.llm import plans
-from loanatlas.scratch import write_through
+from loanatlas.scratch import application_folder, write_through
 from tests.llm.support import corpus, odd_documents, prose, write_corpus
 from tests.support import settings
 
@@ -43,6 +46,32 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, libr
     assert sum(p.length for p in pieces) == sum(len(library_ids(row.text)) + 1 for row in rows)
 
 
-def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
+def test_a_corpus_of_which_nothing_is_kept_leaves_only_its_result(spark, tmp_path):
+    shared = Path(urlparse(application_folder(spark)).path)
+    before = set(shared.glob("table-*"))
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [(1, None), (2, "Too short.")]))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+    assert len(set(shared.glob("table-*")) - before) == 1
+    assert (tmp_path / "documents.parquet").exists()
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    source, calls = write_corpus(tmp_path, [(n, prose(n, 20)) for n in range(6)]), []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first, arguments = keeping("first", "doc_id > 1"), [source, str(tmp_path / "output")]
+    failing = keeping("second", "assert_true(doc_id < 5, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id < 5")])
+    corpus_pipeline.main(arguments)
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines() == ["first: 4 rows", "second: 3 rows"]
