@@ -8,6 +8,7 @@ import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -24,6 +25,15 @@ _KEY_PREFIX = "AKIA|gh[oprsu]_|sk-|xox[abprs]-|Bearer "
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The octets of an IP address that are written with one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
+# The countries whose IBANs end with a full group of four, by their groups after the check digits.
+# Only this length tells where such a number stops when a word like BIC or an amount follows.
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
 _HEX, _HEX_LETTERS = "[0-9A-Fa-f]", "abcdef"
 _SCRIPT_BLOCK = 128
 
@@ -122,13 +132,13 @@ def _mac_address(value: str, cipher: Feistel) -> str:
     return _ignoring_case(value, [digits, _HEX_LETTERS], cipher, "mac")
 
 
-def _phone(value: str, cipher: Feistel) -> str | None:
+def _phone(value: str, cipher: Feistel, trunk_digits: int = 0) -> str | None:
     """At most the last ten digits change, so a number stays linked without its country code."""
     number = _symbols(value)
     if not 8 <= len(number) <= 15:
         return None
     country = re.match(r"\+(\d{1,3}\b|\d)", value)
-    fixed = max(len(number) - 10, len(country[1]) if country else 0)
+    fixed = max(len(number) - 10, len(country[1]) if country else trunk_digits)
     subscriber = _within(number[fixed:], [digits], cipher, "phone")
     return _laid_out_like(value, number[:fixed] + subscriber)
 
@@ -185,6 +195,12 @@ def _number(pattern: str) -> str:
     return rf"(?a:(?<!\w)(?<!\d\.)({pattern})(?!\w|\.\d))"
 
 
+def _iban_pattern() -> str:
+    group = r"(?: ?[A-Z\d]{4})"
+    full = (rf"(?:{codes})\d\d{group}{{{count}}}" for count, codes in _FULL_IBAN_GROUPS.items())
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(full)}|{group}{{3,8}}(?: ?[A-Z\d]{{1,3}})?)"
+
+
 # Where several fit at one place, the first valid one is taken.
 FORMATS = (
     Format(
@@ -201,7 +217,7 @@ FORMATS = (
         _secret,
     ),
     Format("secret", rf"(?a:\b(?:{_KEY_PREFIX})([\w.-]{{16,4096}}))", _secret),
-    Format("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
+    Format("iban", _number(_iban_pattern()), _iban),
     Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
@@ -212,6 +228,11 @@ FORMATS = (
     Format("date", _number(rf"\d\d? (?:{_MONTH}) \d{{4}}|(?:{_MONTH}) \d\d?,? \d{{4}}"), _date),
     Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _number(r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"), _phone),
+    Format(
+        "phone",
+        _number(r"0(?<!\d{4}[ -]0)\d{1,4}[ -]\d{3,4}[ -]\d{4}(?![ -]\d{4})"),
+        partial(_phone, trunk_digits=1),
+    ),
 )
 
 # Every value above holds one of these, so a text without any needs no closer look.

@@ -22,6 +22,7 @@ VALUES = [
     ("card", "", "4111 1111 1111 1111"),
     ("card", "", "378282246310005"),
     ("iban", "", "GB82 WEST 1234 5698 7654 32"),
+    ("iban", "", "BE68 5390 0754 7034"),
     ("ssn", "", "123-45-6789"),
     ("phone", "", "+1 (202) 555-0143"),
     ("phone", "", "+62 812-5550-0199"),
@@ -78,6 +79,19 @@ def test_equal_values_stay_linked_across_notations():
     assert ip_address(pseudonym(short)) == ip_address(pseudonym(full)) != ip_address(short)
 
 
+@pytest.mark.parametrize("iban", ["BE68539007547034", "AT61 1904 3002 3457 3201"])
+@pytest.mark.parametrize("after", [" BIC MADEUP22", " EUR", " 2500 euros"])
+def test_an_iban_is_found_before_words_that_look_like_its_groups(iban, after):
+    assert pseudonym(iban + after) == pseudonym(iban) + after != iban + after
+
+
+@pytest.mark.parametrize("country, number", [("+44", "20 7946 0958"), ("+62", "812-5550-0199")])
+def test_a_number_dialled_at_home_is_linked_to_its_international_form(country, number):
+    hidden = pseudonym(f"0{number}")
+    assert hidden != f"0{number}" and pseudonym(f"{country} {number}") == f"{country} {hidden[1:]}"
+    assert rewrite_text(hidden, Feistel(KEY, inverse=True))[0] == f"0{number}"
+
+
 @pytest.mark.parametrize(
     "text, private",
     [
@@ -115,6 +129,7 @@ def test_a_day_has_one_valid_pseudonym_in_every_notation(day):
     [
         "order 4111111111111112",
         "GB83 WEST 1234 5698 7654 32",
+        "order 0123 4567 8901 2345 or 1234-0567-8901-2345",
         "666-45-6789",
         "300.1.2.3 or 1.2.3.4.5",
         "2023-02-29",
