@@ -39,6 +39,7 @@ _LAST_ID = np.iinfo(np.int64).max
 def remove_repeated_passages(
     documents: DataFrame,
     min_bytes: int = 50,
+    whole_characters: bool = False,
     block_bytes: int = BLOCK_BYTES,
     crowded_trigger: int = CROWDED_TRIGGER,
     fan_out: int = FAN_OUT,
@@ -50,6 +51,9 @@ def remove_repeated_passages(
     judged on the input and never cross documents. A null text is empty, a null id counts as the
     largest long, and rows with the same id take nothing from each other. Other columns are ignored.
 
+    With `whole_characters`, a character that is only partly covered stays, and `kept` is a string
+    that can be used as the document's new text.
+
     The other arguments size the work of a task and never change the result.
     """
     texts = documents.select(
@@ -58,7 +62,7 @@ def remove_repeated_passages(
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     shares = max(math.ceil(size / block_bytes), shuffle_partitions(texts))
     post = Post(shares, fan_out)
-    work = _Steps(Parsing(min_bytes), post, crowded_trigger)
+    work = _Steps(Parsing(min_bytes), post, crowded_trigger, whole_characters)
 
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int")
     blocks = deal_evenly(texts.withColumn("block", share), "block").groupBy("block")
@@ -74,7 +78,8 @@ def remove_repeated_passages(
     )
     final = post.deliver(seen).withColumn("final", F.lit(True))
     answers = by_address(final.union(recurring.withColumn("final", F.lit(False))))
-    return blocks.cogroup(answers).applyInArrow(lambda rows, mail: work.cut(rows, mail), _RESULT)
+    cut = blocks.cogroup(answers).applyInArrow(lambda rows, mail: work.cut(rows, mail), _RESULT)
+    return cut.withColumn("kept", F.col("kept").cast("string")) if whole_characters else cut
 
 
 class _Block:
@@ -123,6 +128,7 @@ class _Steps:
     parsing: Parsing
     post: Post
     crowded_trigger: int
+    whole_characters: bool
 
     @property
     def _entry(self) -> np.dtype:
@@ -172,7 +178,7 @@ class _Steps:
         later_in_block = shared.doc_ids > shared.first_ids[shared.entry_of]
         repeated = later_in_block[phrase] | seen[shared.entry_of[phrase], lead]
         starts = np.sort((shared.phrases["at"][phrase] - lead)[repeated])
-        return _without_windows(block, starts, self.parsing.window)
+        return _without_windows(block, starts, self.parsing.window, self.whole_characters)
 
 
 def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -182,11 +188,24 @@ def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _without_windows(block: _Block, starts: np.ndarray, window: int) -> pa.Table:
+def _character_bounds(block: _Block, cuts: np.ndarray, step: int) -> np.ndarray:
+    """Move each cut by `step` until it is not inside a UTF-8 character of its text."""
+    inside = np.append(block.data >> 6 == 0b10, False)
+    inside[block.offsets] = False
+    for _ in range(3):
+        cuts = cuts + step * inside[cuts]
+    return cuts
+
+
+def _without_windows(
+    block: _Block, starts: np.ndarray, window: int, whole_characters: bool
+) -> pa.Table:
     """The block's result, given the sorted starts of the windows to remove."""
     row = np.searchsorted(block.offsets, starts, side="right") - 1
     opens = run_starts(row) | (np.diff(starts, prepend=0) > window)
     row, begin, end = row[opens], starts[opens], starts[np.roll(opens, -1)] + window
+    if whole_characters:
+        begin, end = _character_bounds(block, begin, 1), _character_bounds(block, end, -1)
 
     stretches = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(block.data))
     kept = block.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]

@@ -15,7 +15,7 @@ from loanatlas.llm.prefix_free import Parsing
 from loanatlas.llm.ragged import bytes_of
 from loanatlas.llm.repeats import remove_repeated_passages
 from tests.llm.support import corpus, odd_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_key
 
 
 def brute_force(rows, width):
@@ -65,6 +65,21 @@ def test_a_passage_must_be_fifty_bytes_of_an_earlier_document(spark):
     assert not any(result[doc_id].removed for doc_id in (1, 2, 4, 5, 6))
 
 
+def test_partly_covered_characters_can_be_kept_whole(spark):
+    # In UTF-8, "é" and "©" end alike, and the two faces begin alike.
+    passage = prose(2, 30)
+    rows = [(1, f"é{passage}🙂"), (2, f"©{passage}🙃"), (3, f"{passage}🙂"), (4, None)]
+    assert brute_force(rows, 50)[1][2] == b"\xc2\x83"
+    result = remove_repeated_passages(corpus(spark, rows), whole_characters=True)
+    size = len(passage.encode())
+    assert by_key(result, "kept", "removed") == {
+        1: (rows[0][1], []),
+        2: ("©🙃", [(2, 2 + size)]),
+        3: ("", [(0, size + 4)]),
+        4: ("", []),
+    }
+
+
 def test_odd_rows(spark):
     assert_exact(spark, [*odd_documents(), (None, "x" * 60), (None, prose("twice", 20))])
 
