@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named
 from loanatlas.llm.frames import record, text_or_empty
+from loanatlas.operators.sequences import running_totals
+from loanatlas.scratch import write_through
 
 START = "start"
+BLOCK_TURNS = 4096
+
+_BLOCK_CHARS = 1 << 22
+_LAST_BLOCK = 2**63 - 1
 
 
 def _alternating_turns() -> dict[str, dict[str, str]]:
@@ -104,7 +110,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def check_turn_order(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = 4096
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = BLOCK_TURNS
 ) -> DataFrame:
     """Run the machine over the `role`s of each `conv_id`, in the order of `turn`.
 
@@ -156,7 +162,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
     Rows go by `turn`, nulls last, then by role and segments; repeated rows all stay. Rows with a
     null `conv_id` form one conversation. Other columns are ignored. An example is a single value,
-    so it must fit in a task; the two functions above have no such limit.
+    so it must fit in a task; `format_in_parts` and the two functions above have no such limit.
     """
     turn = F.struct(F.isnull("turn"), "turn", text_or_empty("role"), "segments")
     formatted = format_turns(turns, template).select("conv_id", turn.alias("turn"))
@@ -172,6 +178,55 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
+def format_in_parts(
+    turns: DataFrame, part_chars: int, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """The conversations of `format_conversations`, cut into examples of about `part_chars`.
+
+    Returns `conv_id`, `start` (the conversation's code points before the part), `segments` and
+    `text`. Cuts fall after a turn of a learned role, so that an answer stays with its question.
+    Only an exchange longer than `part_chars` is cut between other turns, and no turn is ever cut.
+    A part therefore holds less than twice `part_chars` before its last turn, however long its
+    conversation is. Null, tied and repeated rows are treated as in `format_conversations`.
+    """
+    if part_chars < 1:
+        raise ValueError("A part has at least one character.")
+    placed = write_through(_with_offsets(turns, template))
+    openings = placed.where("learned").selectExpr("conv_id", "end AS start", "end AS exchange")
+    events = (
+        placed.selectExpr("conv_id", "start", "segments", "0L AS exchange")
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumn("block", F.expr(f"start div {_BLOCK_CHARS}"))
+    )
+    part = named(
+        part=f"exchange div {part_chars:d}", overflow=f"(start - exchange) div {part_chars:d}"
+    )
+    segments = F.flatten(F.sort_array(F.collect_list(F.struct("start", "segments"))).segments)
+    openings_first = ["start", F.desc("exchange")]
+    return (
+        running_totals(events, ["conv_id"], "block", openings_first, [], maxima=["exchange"])
+        .where("segments IS NOT NULL")
+        .groupBy("conv_id", *part)
+        .agg(*named(start="min(start)", segments=segments))
+        .select("conv_id", "start", "segments", F.concat_ws("", "segments.text").alias("text"))
+    )
+
+
+def _with_offsets(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn's `segments`, their `start` and `end` in the conversation, and `learned`."""
+    size = F.length(F.concat_ws("", "segments.text")).cast("long")
+    sized = format_turns(turns, template).select(
+        "conv_id",
+        "turn",
+        "segments",
+        *named(role=text_or_empty("role"), size=size, end=size),
+        *named(block=f"coalesce(turn div {BLOCK_TURNS}, {_LAST_BLOCK})"),
+    )
+    summed = running_totals(sized, ["conv_id"], "block", ["turn", "role", "segments"], ["end"])
+    learned = F.col("role").isin(list(template.learned_roles))
+    return summed.select("conv_id", "segments", "end", *named(start="end - size", learned=learned))
+
+
 def read_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The `role` and `text` of each turn, parsed from a formatted conversation."""
 

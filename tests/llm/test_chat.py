@@ -12,6 +12,7 @@ from loanatlas.llm.chat import (
     ChatTemplate,
     check_turn_order,
     format_conversations,
+    format_in_parts,
     learned_text,
     read_turns,
 )
@@ -101,6 +102,23 @@ def test_odd_rows_are_formatted_and_flagged(spark):
     assert format_conversations(turns(spark, [])).collect() == []
 
 
+def test_parts_are_bounded_keep_exchanges_together_and_add_up_to_the_conversation(spark):
+    draw, size = random.Random(2), 500
+    rows = [(1, 7 * n, ("user", "assistant")[n % 2], "é" * draw.randrange(90)) for n in range(2000)]
+    rows += [(2, 0, "user", "never answered")] * 100 + [(None, None, None, None)]
+    rows += [(3, None, "assistant", "</s>"), (3, -9000, "user", "x" * 3000), (3, 5, "user", None)]
+    whole = by_key(format_conversations(turns(spark, rows)), "segments")
+    cut = format_in_parts(turns(spark, rows), size).withColumn("read", read_turns(F.col("text")))
+    joined = {conv_id: [] for conv_id in whole}
+    for part in sorted(cut.collect(), key=lambda part: part.start):
+        assert part.start == sum(len(text) for text, _ in joined[part.conv_id])
+        assert sum(len(text) for text, _ in part.segments[:-3]) < 2 * size
+        assert part.conv_id != 1 or (part.read[0].role, part.read[-1].role) == ("user", "assistant")
+        joined[part.conv_id] += part.segments
+    assert joined == whole
+    assert format_in_parts(turns(spark, []), size).collect() == []
+
+
 @pytest.mark.parametrize(
     "settings", [{"turn_end": "##"}, {"role_end": "|"}, {"reserved": ("",)}, {"escape_mark": "<"}]
 )
