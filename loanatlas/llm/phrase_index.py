@@ -1,7 +1,8 @@
 """A positional inverted index of a corpus, and phrase search on it, in built-in functions only.
 
-The index is partitioned by document: each file holds the posting lists of its own documents, so
-building it shuffles no postings and a frequent word burdens no single task.
+The index is partitioned by document: each file holds the postings of its own documents, so building
+it shuffles no postings and a frequent word burdens no single task. A join on the term gives its
+posting list.
 
 Subtracting a term's offset in a phrase from its positions gives the places where the phrase would
 start. A search intersects these lists from the rarest term on, so the long lists of common words
@@ -50,20 +51,26 @@ class PhraseIndex:
     broadcast_bytes: int = BROADCAST_BYTES
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str | None = None) -> "PhraseIndex":
-        """Index every word of every document in a new `folder`, by default a scratch folder."""
+    def build(
+        cls, documents: DataFrame, folder: str | None = None, sort_terms: bool = False
+    ) -> "PhraseIndex":
+        """Index every word of every document in a new `folder`, by default a scratch folder.
+
+        `sort_terms` orders each file by term, so that a filter for a few terms skips most pages.
+        A whole benchmark needs terms from every page, and would only pay for the sort.
+        """
         spark = documents.sparkSession
         folder = folder or new_folder(spark, "index")
-        (
+        postings = (
             documents.select(document_key().alias("doc"), "text")
             .select("doc.*", F.posexplode(words()).alias("position", "word"))
             .select(term_of(F.col("word")).alias("term"), "doc_id", "text_hash", "position")
-            # Gathers each list as sorting by the term would, but in a radix sort.
-            .sortWithinPartitions(F.hash("term"))
-            .write.parquet(f"{folder}/postings", compression="zstd")
         )
-        postings = spark.read.parquet(f"{folder}/postings")
-        lexicon = postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        if sort_terms:
+            postings = postings.sortWithinPartitions("term")
+        postings.write.parquet(f"{folder}/postings", compression="zstd")
+        stored = spark.read.parquet(f"{folder}/postings")
+        lexicon = stored.groupBy("term").agg(F.count("*").alias("frequency"))
         lexicon.write.parquet(f"{folder}/lexicon")
         return cls.open(spark, folder)
 

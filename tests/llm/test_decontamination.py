@@ -35,7 +35,8 @@ def test_phrase_and_proximity_search_in_a_stored_index(spark, tmp_path, slop, br
     draw = random.Random(slop)
     texts = [draw.choices("abcde", [9, 5, 3, 1, 1], k=draw.randrange(40)) for _ in range(30)]
     phrases = [draw.choices("abcdef", [5, 5, 3, 2, 2, 1], k=n % 6) for n in range(30)]
-    PhraseIndex.build(corpus(spark, list(enumerate(map(" ".join, texts)))), str(tmp_path))
+    documents = corpus(spark, list(enumerate(map(" ".join, texts))))
+    PhraseIndex.build(documents, str(tmp_path), sort_terms=slop == 0)
     stored = PhraseIndex.open(spark, str(tmp_path))
     index = PhraseIndex(stored.postings, stored.lexicon, broadcast_bytes)
     wanted = spark.createDataFrame(enumerate(phrases), "phrase_id long, terms array<string>")
