@@ -10,8 +10,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from loanatlas.plans import devices, hotspots, places, signals
-from tests.support import KM_PER_DEGREE, application, assert_same_rows, east, write_tables
+from loanatlas.plans import devices, grid, hotspots, places, signals
+from tests.support import KM_PER_DEGREE, application, assert_same_rows, by_key, east, write_tables
 
 # Everything lies on the equator, where a distance is a difference of longitudes.
 SEATS_KM = {1: -40.0, 2: 3.3, 3: 3.3, 4: 9.1, 5: 700.0}
@@ -181,3 +181,68 @@ def test_propagate_fraud_risk(spark, folder, used, fraudsters):
         }
     expected = [(name, name in fraudsters, score) for name, score in scores.items()]
     assert_same_rows(devices.propagate_fraud_risk(spark, folder).collect(), expected)
+
+
+@pytest.fixture(scope="module")
+def residents(spark, folder, rows):
+    """The applications in each neighbourhood cell."""
+    cell_of = by_key(grid.index_cells(spark, folder), "hex_res7")
+    cells = set(cell_of.values())
+    return {cell: [row for row in rows if cell_of[row.application_id] == cell] for cell in cells}
+
+
+def ring_around(cell):
+    _, q, r = map(int, cell.split(":"))
+    moves = [(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1)]
+    return [f"7:{q + dq}:{r + dr}" for dq, dr in moves]
+
+
+def test_cell_neighbors(spark, folder, residents):
+    expected = [
+        (cell, other, int(other != cell), len(residents.get(other, [])))
+        for cell in residents
+        for other in ring_around(cell)
+    ]
+    assert_same_rows(grid.cell_neighbors(spark, folder).collect(), expected)
+
+
+def test_heatmap_pyramid(spark, folder, rows, residents):
+    expected = []
+    for cell, own in residents.items():
+        fraud, customers = sum(row.is_fraud for row in own), {row.customer_id for row in own}
+        expected.append((7, cell, len(own), len(customers), fraud, fraud / len(own), 0))
+    levels = grid.heatmap_pyramid(spark, folder).collect()
+    assert_same_rows([cell for cell in levels if cell.resolution == 7], expected)
+    for level in (5, 6, 8):
+        assert sum(cell.applications for cell in levels if cell.resolution == level) == len(rows)
+
+
+def test_hotspot_regions(spark, folder, residents):
+    fraud = +Counter({cell: sum(row.is_fraud for row in own) for cell, own in residents.items()})
+    expected = []
+    for cell in fraud:
+        region = steps_from(cell, fraud, lambda a, b: b in ring_around(a))
+        totals = sum(len(residents[each]) for each in region), sum(map(fraud.get, region))
+        expected.append((cell, fraud[cell], min(region), len(region), *totals))
+    assert_same_rows(hotspots.hotspot_regions(spark, folder).collect(), expected)
+
+
+def test_every_device_of_a_small_table_is_heavy(spark, folder, rows):
+    found = by_key(devices.approx_heavy_devices(spark, folder), "approx_applications")
+    assert found == Counter(row.device_id for row in rows)
+
+
+def test_application_bursts(spark, folder, rows, used):
+    runs = []
+    for customer in used:
+        own = [row for row in rows if row.customer_id == customer]
+        for before, row in zip([None, *own], own):
+            if not before or row.event_ts - before.event_ts > timedelta(minutes=30):
+                runs.append([])
+            runs[-1].append(row)
+    expected = []
+    for run in (run for run in runs if len(run) > 1):
+        span, gadgets = (run[0].event_ts, run[-1].event_ts), {row.device_id for row in run}
+        expected.append((run[0].customer_id, *span, len(run), len(gadgets), 0, 0))
+    assert expected
+    assert_same_rows(signals.application_bursts(spark, folder).collect(), expected)
