@@ -1,6 +1,6 @@
 """Arithmetic on dates and zoneless timestamps that ignores the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = 3600
@@ -11,6 +11,15 @@ def time_slot(timestamp: str, seconds: int) -> Column:
     return F.expr(f"{_whole_seconds(timestamp)} div {seconds}")
 
 
+def with_hour_slot(rows: DataFrame, timestamp: str) -> tuple[DataFrame, str]:
+    """`rows` with a column that numbers the hour of `timestamp`, and that column's name.
+
+    A column from an earlier call is kept, because Spark would forget a partitioning by it.
+    """
+    name = f"hour_slot_of_{timestamp}"
+    return rows if name in rows.columns else rows.withColumn(name, time_slot(timestamp, HOUR)), name
+
+
 def seconds_between(earlier: str, later: str) -> Column:
     """The difference of two timestamps after each has lost its fraction of a second."""
     return F.expr(f"{_whole_seconds(later)} - {_whole_seconds(earlier)}")

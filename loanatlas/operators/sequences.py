@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanatlas.functions.clock import HOUR, time_slot
+from loanatlas.functions.clock import with_hour_slot
 from loanatlas.functions.columns import named
 from loanatlas.scratch import checkpoint
 
@@ -30,16 +30,16 @@ def _with_adjacent(
     Then only the first and last rows of the hours meet, to hand neighbours across, so a busy key is
     spread over as many tasks as hours.
     """
+    slotted, hour = with_hour_slot(rows, order[0])
     adjacent = F.lead(F.struct(*columns), step)
-    within_hour = _partitioned_by(key, "hour").orderBy(*order)
+    within_hour = _partitioned_by(key, hour).orderBy(*order)
     across_hours = _partitioned_by(key, "inside_hour").orderBy(*order)
     opposite = F.lead(order[0], -step).over(within_hour)
     return (
-        rows.withColumn("hour", time_slot(order[0], HOUR))
-        .withColumns({name: adjacent.over(within_hour), "opposite": opposite})
-        .withColumn("inside_hour", F.expr(f"IF({name} IS NULL OR opposite IS NULL, NULL, hour)"))
+        slotted.withColumns({name: adjacent.over(within_hour), "opposite": opposite})
+        .withColumn("inside_hour", F.expr(f"IF({name} IS NULL OR opposite IS NULL, NULL, {hour})"))
         .withColumn(name, F.coalesce(name, adjacent.over(across_hours)))
-        .drop("hour", "opposite", "inside_hour")
+        .drop(hour, "opposite", "inside_hour")
     )
 
 

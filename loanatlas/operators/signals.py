@@ -89,12 +89,11 @@ def with_flags(
     """
     if usage is None:
         usage = device_usage(applications)
-    # Devices go first: their join then moves narrower rows, and the last stage's generated code
-    # stays short enough for the JVM to compile.
+    # Travel goes first, while the rows may still be partitioned by customer and hour.
     return (
-        with_device_ring(applications, usage, rules)
+        with_travel(applications, rules)
         .transform(with_foreign_ip, rules)
-        .transform(with_travel, rules)
+        .transform(with_device_ring, usage, rules)
         .transform(with_home_distance, customers, rules)
     )
 

@@ -49,7 +49,7 @@ def report_impossible_travel(spark: SparkSession, source: Source) -> DataFrame:
     """Screened applications that imply an impossible journey, fastest first."""
     tables = open_tables(spark, source)
     journeys = (
-        signals.with_travel(tables.applications(*signals.RULE_INPUTS, "requested_amount"))
+        signals.with_travel(tables.applications_by_hour(*signals.RULE_INPUTS, "requested_amount"))
         .where("device_id IS NOT NULL")
         .join(tables.customers().select("customer_id", "province"), "customer_id")
     )

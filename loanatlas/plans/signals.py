@@ -13,7 +13,7 @@ def fraud_signals(spark: SparkSession, source: Source) -> DataFrame:
     """Every application with a known customer and a device, with all four fraud flags."""
     tables = open_tables(spark, source)
     copied = ("product_id", "application_date", "requested_amount", "decision", "channel")
-    applications = tables.applications(*RULE_INPUTS, *copied, "is_fraud", "fraud_reason")
+    applications = tables.applications_by_hour(*RULE_INPUTS, *copied, "is_fraud", "fraud_reason")
     return signals.fraud_signals(
         applications, tables.customers(), tables.provinces(), _device_usage(tables)
     )
@@ -36,13 +36,13 @@ def home_distance(spark: SparkSession, source: Source) -> DataFrame:
 
 def travel_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """Distance, time and speed since each customer's previous application."""
-    applications = open_tables(spark, source).applications(*TRAVEL_INPUTS)
+    applications = open_tables(spark, source).applications_by_hour(*TRAVEL_INPUTS)
     return signals.with_travel(applications).drop(*APP_POINT, "prev_application_id")
 
 
 def travel_legs(spark: SparkSession, source: Source) -> DataFrame:
     """Every leg between consecutive applications, flagged if faster than an airliner."""
-    return signals.travel_legs(open_tables(spark, source).applications(*TRAVEL_INPUTS))
+    return signals.travel_legs(open_tables(spark, source).applications_by_hour(*TRAVEL_INPUTS))
 
 
 def foreign_ip_flags(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +102,7 @@ def signal_threshold_curves(spark: SparkSession, source: Source) -> DataFrame:
 
 def flagged_rows(tables: LendingTables, *columns: str) -> DataFrame:
     """The applications of known customers, with all flags and the further `columns`."""
-    applications = tables.applications(*RULE_INPUTS, *columns)
+    applications = tables.applications_by_hour(*RULE_INPUTS, *columns)
     return signals.with_flags(applications, tables.customers(), _device_usage(tables))
 
 

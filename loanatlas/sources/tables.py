@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.functions.clock import with_hour_slot
 from loanatlas.sources import schemas
 from loanatlas.sources.namespace import Namespace
 
@@ -38,6 +39,17 @@ class LendingTables:
         """One row per application, with its id and `columns`, or with all columns."""
         return self._once(schemas.APPLICATIONS, "application_id", columns)
 
+    def applications_by_hour(self, *columns: str) -> DataFrame:
+        """As `applications`, with the hour's number, and partitioned by customer and hour.
+
+        The travel rule needs that partitioning, and copies meet in it too, so one shuffle serves
+        both. `columns` must include `customer_id` and `event_ts`.
+        """
+        delivered = self._delivered(schemas.APPLICATIONS, "application_id", columns)
+        rows, hour = with_hour_slot(delivered, "event_ts")
+        clustered = rows.repartition("customer_id", hour)
+        return clustered.distinct() if self.has_copies else clustered
+
     def repayments(self, *columns: str) -> DataFrame:
         """One row per billed instalment, with its id and `columns`, or with all columns."""
         return self._once(schemas.REPAYMENTS, "repayment_id", columns)
@@ -69,11 +81,13 @@ class LendingTables:
     def _once(self, table: str, key: str, columns: tuple[str, ...]) -> DataFrame:
         # Rows with the same id are exact copies, so DISTINCT removes them. Unlike deduplication
         # by id it lets filters reach the scan, but it stops column pruning; hence `columns`.
-        rows = self.read(table)
-        if columns:
-            rows = rows.select(*dict.fromkeys((key, *columns)))
+        rows = self._delivered(table, key, columns)
         return rows.distinct() if self.has_copies else rows
 
+    def _delivered(self, table: str, key: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = self.read(table)
+        return rows.select(*dict.fromkeys((key, *columns))) if columns else rows
+
 
 Source = str | LendingTables
 

@@ -90,7 +90,9 @@ def test_joins_on_a_hot_device_customer_and_tile_are_split(spark, source, capsys
 @pytest.mark.parametrize(
     "name, shuffles, scans",
     [
-        ("fraud_signals", 10, 3),
+        ("fraud_signals", 9, 3),
+        ("travel_velocity", 2, 1),
+        ("report_impossible_travel", 5, 2),
         ("device_ring_clusters", 6, 2),
         ("report_portfolio_by_province", 5, 3),
     ],
