@@ -20,6 +20,7 @@ from loanatlas.llm.pseudonyms import pseudonymise
 from loanatlas.llm.quality import assess_quality
 from loanatlas.llm.repeats import remove_repeated_passages
 from loanatlas.llm.sharding import shuffle_into_shards
+from loanatlas.llm.substrings import remove_repeated_substrings
 from loanatlas.llm.tokens import count_tokens
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -61,6 +62,14 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses when all runs of 35 words that occur twice are cut out."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    return remove_repeated_substrings(read_table(spark, source)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it resembles."""
     return similarity_classes(read_table(spark, source))

@@ -48,11 +48,16 @@ def texts_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """At least one slice; together they cover `texts`, each with about `size` bytes of them."""
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = [0, *np.flatnonzero(run_starts(starts // size))[1:], len(texts)]
+    return map(slice, cuts, cuts[1:])
+
+
 def map_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply `function` to about `SLICE_BYTES` of whole texts at a time, which bounds its memory."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = [0, *np.flatnonzero(run_starts(starts // SLICE_BYTES))[1:], len(texts)]
-    return pa.concat_arrays([function(texts[start:end]) for start, end in zip(cuts, cuts[1:])])
+    return pa.concat_arrays([function(texts[some]) for some in slices(texts, SLICE_BYTES)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
