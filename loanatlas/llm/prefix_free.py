@@ -27,6 +27,7 @@ from loanatlas.llm.ragged import (
 
 _HASHED_BYTES = 4
 _SCAN_BYTES = 1 << 16
+_PHRASES_PER_STEP = 1 << 17
 
 # A phrase in a block: where its closing trigger starts, and a hash that equal windows share. It
 # stands for the windows that start from `nearest` to `farthest` bytes before that trigger.
@@ -63,15 +64,25 @@ class Parsing:
         phrases = np.zeros(used.sum(), PHRASE)
         phrases["at"] = at[used]
         phrases["nearest"], phrases["farthest"] = nearest[used], farthest[used]
-        phrases["key"] = row_hashes(self._cut(data, phrases["at"], self.trigger))
+        phrases["key"] = self._hashes(data, phrases["at"], self.trigger)
         return phrases
 
+    def distinct(self, data: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`distinct_rows` of the phrases' spellings, of which only a few copies exist at a time."""
+        alike, own = np.zeros(len(phrases), np.int32), np.zeros(len(phrases), bool)
+        for some in steps(len(phrases), _PHRASES_PER_STEP):
+            codes, firsts = distinct_rows(self.spell(data, phrases[some]))
+            alike[some] = np.count_nonzero(own) + codes
+            own[some.start + firsts] = True
+        codes, firsts = distinct_rows(self.spell(data, phrases[own]))
+        return codes[alike], np.flatnonzero(own)[firsts]
+
     def split(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
         """One `PHRASE` for each window of `phrases`, keyed by the whole window."""
         owner, lead = windows_of(phrases)
         singles = phrases[owner]
         singles["nearest"] = singles["farthest"] = lead
-        singles["key"] = row_hashes(self._cut(data, singles["at"] - lead, self.window))
+        singles["key"] = self._hashes(data, singles["at"] - lead, self.window)
         return singles
 
     def spell(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
@@ -137,6 +148,12 @@ class Parsing:
             found.append(some.start + np.flatnonzero(at_an_end))
         return np.concatenate(found)
 
+    def _hashes(self, data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        hashes = np.zeros(len(starts), np.uint64)
+        for some in steps(len(starts), _PHRASES_PER_STEP):
+            hashes[some] = row_hashes(self._cut(data, starts[some], width))
+        return hashes
+
     def _cut(self, data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         return sliding_window_view(np.pad(data, self.window), width)[starts + self.window]
 

@@ -9,13 +9,16 @@ suffix (see `prefix_free`), so equal passages always meet. Four grouped steps fo
    combines the two orders and answers which windows an earlier document holds.
 4. Each block cuts these windows out.
 
+A long text travels as overlapping chunks, so no block is large, and is cut from their findings.
 A passage in a third of all documents costs a bucket one phrase per block. A trigger that is
 frequent all the same is split into single windows, which spread over all buckets. Hashes only route
 and filter; what is removed is decided on the bytes.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from loanatlas.llm.frames import deal_evenly, shuffle_partitions, text_or_empty
 from loanatlas.llm.parcels import FAN_OUT, PARCELS, Mailing, Post, by_address, receive
 from loanatlas.llm.prefix_free import Parsing, windows_of
-from loanatlas.llm.ragged import bytes_of, distinct_rows, offsets_of, run_starts, texts_of
+from loanatlas.llm.ragged import bytes_of, offsets_of, run_starts, texts_of
 
 BLOCK_BYTES = 3 << 20
 CROWDED_TRIGGER = 4096
@@ -33,6 +36,8 @@ CROWDED_TRIGGER = 4096
 _TRIGGER_COUNT = np.dtype([("fingerprint", "u4"), ("count", "u2")])
 _RECURRING = np.dtype([("place", "u4"), ("crowded", "?")])
 _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
+# For a chunk, the digest of its whole text and its place there; null for a text that is not cut up.
+_CHUNK = "whole binary, origin long"
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -49,7 +54,8 @@ def remove_repeated_passages(
     Returns one row per input row: `doc_id`, `n_bytes`, the `kept` bytes and the maximal `removed`
     byte ranges, ends excluded. A cut may fall inside a character, so `kept` is binary. Passages are
     judged on the input and never cross documents. A null text is empty, a null id counts as the
-    largest long, and rows with the same id take nothing from each other. Other columns are ignored.
+    largest long, and rows with the same id take nothing from each other. Texts of any length are
+    searched whole, an empty table gives no rows, and other columns are ignored.
 
     With `whole_characters`, a character that is only partly covered stays, and `kept` is a string
     that can be used as the document's new text.
@@ -59,12 +65,19 @@ def remove_repeated_passages(
     texts = documents.select(
         F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")
     )
-    size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    length, chunk_bytes = F.octet_length("text"), block_bytes // 8 + 1
+    size, longest = texts.agg(F.sum(length + 8), F.max(length)).fillna(0).first()
+    long_texts = texts.where(length > chunk_bytes).withColumn("whole", F.unhex(F.sha2("text", 256)))
+    texts = texts.selectExpr("*", "binary(NULL) AS whole", "bigint(NULL) AS origin")
+    if longest > chunk_bytes:
+        cut_up = partial(_chunks, chunk_bytes, min_bytes - 1)
+        chunks = long_texts.mapInArrow(cut_up, f"doc_id long, text binary, {_CHUNK}")
+        texts = texts.where(length <= chunk_bytes).union(chunks)
     shares = max(math.ceil(size / block_bytes), shuffle_partitions(texts))
     post = Post(shares, fan_out)
     work = _Steps(Parsing(min_bytes), post, crowded_trigger, whole_characters)
 
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int")
+    share = F.pmod(F.xxhash64("doc_id", "text", "origin"), F.lit(shares)).cast("int")
     blocks = deal_evenly(texts.withColumn("block", share), "block").groupBy("block")
     triggers = post.deliver(blocks.applyInArrow(lambda rows: work.report_triggers(rows), PARCELS))
     recurring = post.deliver(
@@ -78,17 +91,51 @@ def remove_repeated_passages(
     )
     final = post.deliver(seen).withColumn("final", F.lit(True))
     answers = by_address(final.union(recurring.withColumn("final", F.lit(False))))
-    cut = blocks.cogroup(answers).applyInArrow(lambda rows, mail: work.cut(rows, mail), _RESULT)
+    found = blocks.cogroup(answers).applyInArrow(
+        lambda rows, mail: work.cut(rows, mail), f"{_RESULT}, {_CHUNK}"
+    )
+    cut = found.where("whole IS NULL").drop("whole", "origin")
+    if longest > chunk_bytes:
+        cut = cut.union(_cut_long_texts(long_texts, found, whole_characters))
     return cut.withColumn("kept", F.col("kept").cast("string")) if whole_characters else cut
 
 
+def _chunks(size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        for row in range(len(rows)):
+            text = rows["text"][row].as_py()
+            origins = np.arange(0, len(text), size)
+            chunks = [text[origin : origin + size + overlap] for origin in origins]
+            doc_id, whole = rows.select(["doc_id", "whole"]).take([row] * len(chunks)).columns
+            yield pa.record_batch({"doc_id": doc_id, "text": chunks, "whole": whole, "origin": origins})
+
+
+def _cut_long_texts(texts: DataFrame, found: DataFrame, whole_characters: bool) -> DataFrame:
+    """Cut from each text what was `found` in any of its chunks."""
+    owner = F.struct("doc_id", "whole").alias("owner")
+    spans = (
+        found.where("whole IS NOT NULL")
+        .select(owner, "origin", F.inline("removed"))
+        .groupBy("owner")
+        .agg(F.expr("sort_array(collect_set(struct(origin + start, origin + end))) AS spans"))
+    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (rows.slice(number, 1) for rows in batches for number in range(len(rows))):
+            begin, end = map(np.asarray, row["spans"].flatten().flatten())
+            yield _without_spans(row, begin, end, np.array([whole_characters]))
+
+    return texts.select("*", owner).join(spans, "owner", "left").mapInArrow(cut, _RESULT)
+
+
 class _Block:
     """A block of documents, parsed. Parsing again in each step is cheaper than storing it."""
 
     def __init__(self, rows: pa.Table, parsing: Parsing, buckets: int):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        (self.rows,) = ordered.combine_chunks().to_batches()
         self.number = rows["block"][0].as_py()
-        self.data, self.offsets = bytes_of(self.rows["text"].combine_chunks())
+        self.data, self.offsets = bytes_of(self.rows["text"])
         self.phrases = parsing.phrases(self.data, self.offsets)
         self.triggers, self.trigger_of, self.counts = np.unique(
             self.phrases["key"], return_inverse=True, return_counts=True
@@ -97,23 +144,43 @@ class _Block:
 
 
 class _Dictionary:
-    """The phrases of a block whose trigger recurs, and their distinct spellings."""
+    """The phrases of a block whose trigger recurs, their distinct `words`, and what is sent of them.
+
+    A word is one *part*, or one per window if its trigger is crowded. Equal parts are one entry.
+    """
 
     def __init__(self, block: _Block, answers: pa.Table, parsing: Parsing, buckets: int):
         recurring, senders, _ = receive(answers, _RECURRING)
-        whole, split = np.zeros((2, len(block.triggers)), bool)
+        recurs, crowded = np.zeros((2, len(block.triggers)), bool)
         named = block.mailing.answered(senders, recurring["place"])
-        whole[named], split[named] = ~recurring["crowded"], recurring["crowded"]
-        singles = parsing.split(block.data, block.phrases[split[block.trigger_of]])
-        self.phrases = np.concatenate([block.phrases[whole[block.trigger_of]], singles])
+        recurs[named], crowded[named] = True, recurring["crowded"]
+        self.phrases = block.phrases[recurs[block.trigger_of]]
         row = np.searchsorted(block.offsets, self.phrases["at"], side="right") - 1
-        self.doc_ids = block.rows["doc_id"].fill_null(_LAST_ID).to_numpy()[row]
-
-        spellings = parsing.spell(block.data, self.phrases)
-        self.entry_of, firsts = distinct_rows(spellings)
-        self.spellings, self.first_ids = spellings[firsts], self.doc_ids[firsts]
-        np.minimum.at(self.first_ids, self.entry_of, self.doc_ids)
-        self.mailing = Mailing(_bucket_of(self.phrases["key"][firsts], buckets))
+        doc_ids = block.rows["doc_id"].fill_null(_LAST_ID).to_numpy()[row]
+
+        # Phrases are in the order of their documents, so the first of a kind has the smallest id.
+        self.word_of, firsts = parsing.distinct(block.data, self.phrases)
+        self.words, word_ids = self.phrases[firsts], doc_ids[firsts]
+        self.is_later_phrase = doc_ids > word_ids[self.word_of]
+
+        is_split = crowded[np.searchsorted(block.triggers, self.words["key"])]
+        whole, split = np.flatnonzero(~is_split), np.flatnonzero(is_split)
+        self.parts = np.concatenate([self.words[whole], parsing.split(block.data, self.words[split])])
+        self.word_of_part = np.concatenate([whole, split[windows_of(self.words[split])[0]]])
+        self.entry_of, firsts = parsing.distinct(block.data, self.parts)
+        self.entries, self.first_ids = self.parts[firsts], word_ids[self.word_of_part[firsts]]
+        self.is_later_part = word_ids[self.word_of_part] > self.first_ids[self.entry_of]
+        self.mailing = Mailing(_bucket_of(self.entries["key"], buckets))
+
+    def repeated_starts(self, seen: np.ndarray) -> np.ndarray:
+        """Where the windows to remove start, given by entry and lead which were `seen` earlier."""
+        part, lead = windows_of(self.parts)
+        by_word = np.zeros((len(self.words), seen.shape[1]), bool)
+        is_repeat = self.is_later_part[part] | seen[self.entry_of[part], lead]
+        by_word[self.word_of_part[part], lead] = is_repeat
+        phrase, lead = windows_of(self.phrases)
+        repeated = self.is_later_phrase[phrase] | by_word[self.word_of[phrase], lead]
+        return np.sort((self.phrases["at"][phrase] - lead)[repeated])
 
 
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -155,7 +222,8 @@ class _Steps:
     def send_phrases(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, self.parsing, self.post.groups)
         shared = _Dictionary(block, answers, self.parsing, self.post.groups)
-        entries = _records(self._entry, shared.first_ids, shared.spellings)
+        spellings = self.parsing.spell(block.data, shared.entries)
+        entries = _records(self._entry, shared.first_ids, spellings)
         return self.post.send(block.number, shared.mailing, entries)
 
     def sort_suffixes(self, parcels: pa.Table) -> pa.Table:
@@ -170,15 +238,17 @@ class _Steps:
         final = answers["final"].to_numpy()
         shared = _Dictionary(block, answers.filter(~final), self.parsing, self.post.groups)
         hits, senders, _ = receive(answers.filter(final), self._seen)
-        seen = np.zeros((len(shared.spellings), self.parsing.reach + 1), bool)
+        seen = np.zeros((len(shared.entries), self.parsing.reach + 1), bool)
         leads = np.unpackbits(hits["leads"], axis=1, count=seen.shape[1])
         seen[shared.mailing.answered(senders, hits["place"])] = leads
 
-        phrase, lead = windows_of(shared.phrases)
-        later_in_block = shared.doc_ids > shared.first_ids[shared.entry_of]
-        repeated = later_in_block[phrase] | seen[shared.entry_of[phrase], lead]
-        starts = np.sort((shared.phrases["at"][phrase] - lead)[repeated])
-        return _without_windows(block, starts, self.parsing.window, self.whole_characters)
+        starts = shared.repeated_starts(seen)
+        is_final = np.asarray(block.rows["whole"].is_null())
+        ends, by_character = starts + self.parsing.window, is_final & self.whole_characters
+        result = pa.table(_without_spans(block.rows, starts, ends, by_character))
+        for name in ("whole", "origin"):
+            result = result.append_column(name, block.rows[name])
+        return result
 
 
 def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -188,36 +258,29 @@ def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _character_bounds(block: _Block, cuts: np.ndarray, step: int) -> np.ndarray:
-    """Move each cut by `step` until it is not inside a UTF-8 character of its text."""
-    inside = np.append(block.data >> 6 == 0b10, False)
-    inside[block.offsets] = False
-    for _ in range(3):
-        cuts = cuts + step * inside[cuts]
-    return cuts
-
-
-def _without_windows(
-    block: _Block, starts: np.ndarray, window: int, whole_characters: bool
-) -> pa.Table:
-    """The block's result, given the sorted starts of the windows to remove."""
-    row = np.searchsorted(block.offsets, starts, side="right") - 1
-    opens = run_starts(row) | (np.diff(starts, prepend=0) > window)
-    row, begin, end = row[opens], starts[opens], starts[np.roll(opens, -1)] + window
-    if whole_characters:
-        begin, end = _character_bounds(block, begin, 1), _character_bounds(block, end, -1)
-
-    stretches = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(block.data))
-    kept = block.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    first_span = np.searchsorted(row, np.arange(len(block.offsets)))
-    origin = block.offsets[row]
-    spans = pa.StructArray.from_arrays([begin - origin, end - origin], ["start", "end"])
-    kept_offsets = block.offsets - offsets_of(end - begin)[first_span]
-    return pa.table(
+def _without_spans(
+    rows: pa.RecordBatch, begin: np.ndarray, end: np.ndarray, whole_characters: np.ndarray
+) -> pa.RecordBatch:
+    """The result for `rows`, given the sorted and perhaps overlapping spans of their bytes to cut."""
+    data, offsets = bytes_of(rows["text"])
+    row, end = np.searchsorted(offsets, begin, side="right") - 1, np.maximum.accumulate(end)
+    opens = run_starts(row) | (begin > np.roll(end, 1))
+    row, begin, end = row[opens], begin[opens], end[np.roll(opens, -1)]
+    if whole_characters.any():
+        inside = np.append((data >> 6 == 0b10) & np.repeat(whole_characters, np.diff(offsets)), False)
+        inside[offsets] = False
+        for _ in range(3):
+            begin, end = begin + inside[begin], end - inside[end]
+
+    stretches = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+    first_span = np.searchsorted(row, np.arange(len(offsets)))
+    spans = pa.StructArray.from_arrays([begin - offsets[row], end - offsets[row]], ["start", "end"])
+    return pa.record_batch(
         {
-            "doc_id": block.rows["doc_id"],
-            "n_bytes": np.diff(block.offsets),
-            "kept": texts_of(kept, kept_offsets).cast(pa.binary()),
+            "doc_id": rows["doc_id"],
+            "n_bytes": np.diff(offsets),
+            "kept": texts_of(kept, offsets - offsets_of(end - begin)[first_span]).cast(pa.binary()),
             "removed": pa.ListArray.from_arrays(first_span, spans),
         }
     )

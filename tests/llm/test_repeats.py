@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanatlas.llm import plans
+from loanatlas.llm.parcels import Post
 from loanatlas.llm.prefix_free import Parsing
 from loanatlas.llm.ragged import bytes_of
-from loanatlas.llm.repeats import remove_repeated_passages
+from loanatlas.llm.repeats import CROWDED_TRIGGER, _Steps, remove_repeated_passages
 from tests.llm.support import corpus, odd_documents, prose
 from tests.support import assert_same_rows, by_key
 
@@ -94,6 +96,31 @@ def test_repetitive_texts_with_crowded_triggers_and_relays(spark, width, crowded
     assert_exact(spark, rows, width, block_bytes=3000, crowded_trigger=crowded, fan_out=fan_out)
 
 
+def test_chunks_of_long_texts_keep_whole_characters_like_the_texts_themselves(spark):
+    rows = [(1, "é" + "🙂é" * 90), (2, "©" + "🙂é" * 200 + "🙃" + "🙂é" * 9 + "🙃"), (2, "short")]
+    whole, chunked = (
+        remove_repeated_passages(corpus(spark, rows), whole_characters=True, block_bytes=size)
+        for size in (1 << 20, 500)
+    )
+    assert_same_rows(chunked.collect(), whole.collect())
+
+
+@pytest.mark.parametrize(
+    "copies, text", [(4200, prose("copy", 100)), (3, "tick tock " * 99_000)], ids=["many", "long"]
+)
+def test_a_repetitive_block_takes_little_memory(copies, text):
+    work = _Steps(Parsing(50), Post(1), CROWDED_TRIGGER, whole_characters=False)
+    chunk = {"whole": pa.nulls(copies, pa.binary()), "origin": pa.nulls(copies, pa.int64())}
+    texts = {"doc_id": range(copies), "text": [text.encode()] * copies, "block": [0] * copies}
+    block = pa.table(texts | chunk)
+    recurring = work.find_recurring(work.report_triggers(block))
+    tracemalloc.start()
+    sent = work.send_phrases(block, recurring)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * block["text"].nbytes and sum(sent["records"].to_pylist()) < 800
+
+
 def test_an_empty_table_and_one_without_text(spark):
     assert_exact(spark, [])
     assert_exact(spark, [(1, None), (2, "")])
