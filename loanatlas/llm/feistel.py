@@ -8,8 +8,10 @@ import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 _PASSES = 10
+_BLOCK_PLACES = 256
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,22 @@ class Feistel:
                 return value
 
     def choices(self, chosen: Sequence, options: Sequence[Sequence], tweak: str) -> list:
-        """Permute the lists that take their i-th item from `options[i]`."""
+        """Permute the lists that take their i-th item from `options[i]`, in linear time.
+
+        A long list is permuted in blocks, each under a tweak from its neighbour: first from the
+        left, then from the right. Every item of the result therefore depends on all that were given.
+        """
+        if len(chosen) <= _BLOCK_PLACES:
+            return self._block(chosen, options, tweak)
+        items, starts = list(chosen), range(0, len(chosen), _BLOCK_PLACES)
+        blocks = [slice(start, start + _BLOCK_PLACES) for start in starts]
+        chain = list(pairwise([slice(0), *blocks, *blocks[-2::-1]]))
+        for neighbour, block in reversed(chain) if self.inverse else chain:
+            linked = f"{tweak} {block.start} {'|'.join(map(str, items[neighbour]))}"
+            items[block] = self._block(items[block], options[block], linked)
+        return items
+
+    def _block(self, chosen: Sequence, options: Sequence[Sequence], tweak: str) -> list:
         value = 0
         for item, allowed in zip(chosen, options, strict=True):
             value = value * len(allowed) + allowed.index(item)

@@ -18,7 +18,10 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
-_MONTH = "|".join(_MONTHS)
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH = rf"(?=[A-Z])(?:{'|'.join([*_MONTHS, *_SHORT_MONTHS])})\.?"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 # What well-known kinds of access key begin with.
 _KEY_PREFIX = "AKIA|gh[oprsu]_|sk-|xox[abprs]-|Bearer "
 # What a social security number may hold in its area, group and serial parts.
@@ -50,7 +53,8 @@ class Format:
 def _within(value: str, alphabets: Iterable[str], cipher: Feistel, tweak: str) -> str:
     """Permute `value` as a whole, each character within its alphabet or else its `_script`."""
     alphabet_of = {character: alphabet for alphabet in alphabets for character in alphabet}
-    options = [alphabet_of.get(character) or _script(character) for character in value]
+    alphabet_of |= {character: _script(character) for character in {*value} - alphabet_of.keys()}
+    options = [alphabet_of[character] for character in value]
     return "".join(cipher.choices(value, options, tweak))
 
 
@@ -102,10 +106,10 @@ def _iban(value: str, cipher: Feistel) -> str | None:
 
 
 def _ssn(value: str, cipher: Feistel) -> str | None:
-    parts = [int(part) for part in value.split("-")]
+    parts = [int(part) for part in re.split("[ -]", value)]
     if any(part not in allowed for part, allowed in zip(parts, _SSN_PARTS)):
         return None
-    return "{:03}-{:02}-{:04}".format(*cipher.choices(parts, _SSN_PARTS, "ssn"))
+    return _laid_out_like(value, "{:03}{:02}{:04}".format(*cipher.choices(parts, _SSN_PARTS, "ssn")))
 
 
 def _ip_address(value: str, cipher: Feistel) -> str | None:
@@ -147,31 +151,41 @@ def _date(value: str, cipher: Feistel) -> str | None:
     """A day has the same pseudonym in every notation. 03/04/2020 is read as the 3rd of April."""
     parts = re.findall(r"\w+", value)
     month_first = len(parts[0]) <= 2 and parts[1].isdigit() and int(parts[1]) > 12
-    order = "mdy" if month_first or parts[0] in _MONTHS else "ymd" if len(parts[0]) == 4 else "dmy"
+    order = "mdy" if month_first or parts[0].isalpha() else "ymd" if _is_year(parts[0]) else "dmy"
     year, month, day = (parts[order.index(field)] for field in "ymd")
-    named = month in _MONTHS
+    named, number = month.isalpha(), day.rstrip(ascii_lowercase)
+    month_number = _SHORT_MONTHS.index(month[:3]) + 1 if named else int(month)
     try:
-        moment = date(int(year), _MONTHS.index(month) + 1 if named else int(month), int(day))
+        moment = date(int(year), month_number, int(number))
     except ValueError:
         return None
     if not _FIRST_DAY <= moment <= _LAST_DAY:
         return None
-    days = (_LAST_DAY - _FIRST_DAY).days + 1
-    while True:
-        moment = _FIRST_DAY + timedelta(cipher.number((moment - _FIRST_DAY).days, days, "date"))
-        # 12/31/2020 must become another date that can only be read month first.
-        if not month_first or moment.day > 12:
-            break
+    moment = _another_day(moment, cipher)
     width = 1 + day.startswith("0") if named else min(len(month), len(day))
+    names = _MONTHS if month in _MONTHS else _SHORT_MONTHS
     written = {
         "y": str(moment.year),
-        "m": _MONTHS[moment.month - 1] if named else f"{moment.month:0{width}}",
-        "d": f"{moment.day:0{width}}",
+        "m": names[moment.month - 1] if named else f"{moment.month:0{width}}",
+        "d": f"{moment.day:0{width}}" + _ORDINAL_ENDINGS.get(moment.day, "th") * (number != day),
     }
     fields = iter(order)
     return re.sub(r"\w+", lambda _: written[next(fields)], value)
 
 
+def _is_year(part: str) -> bool:
+    return len(part) == 4 and part.isdigit()
+
+
+def _another_day(day: date, cipher: Feistel) -> date:
+    """Days after the 12th stay among themselves, so 12/31/2020 can still be read only one way."""
+    days, other = (_LAST_DAY - _FIRST_DAY).days + 1, day
+    while True:
+        other = _FIRST_DAY + timedelta(cipher.number((other - _FIRST_DAY).days, days, "date"))
+        if (other.day > 12) == (day.day > 12):
+            return other
+
+
 def _ignoring_case(value: str, alphabets: Iterable[str], cipher: Feistel, tweak: str) -> str:
     lowered = value.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
     permuted = _within(lowered, alphabets, cipher, tweak)
@@ -201,39 +215,50 @@ def _iban_pattern() -> str:
     return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(full)}|{group}{{3,8}}(?: ?[A-Z\d]{{1,3}})?)"
 
 
+def _email_pattern() -> str:
+    """A local part is matched only from its very start, so its length need not be limited."""
+    letter, joint = r"[\w%+-]", "[.'’]"
+    start = rf"(?<!{letter})(?<!{letter}{joint})(?<!{letter}{joint}{joint})"
+    local = rf"{letter}++(?:{joint}{{1,2}}{letter}++)*+\.?"
+    return rf"{start}({local}@(?:[\w-]{{1,63}}\.){{1,8}}(?:[A-Za-z]{{2,24}}|[^\W\d_]{{2,24}}))"
+
+
+def _assigned_secret_pattern() -> str:
+    """A value runs to its closing quote, or else to the end of its token.
+
+    Without a quote it must hold a digit or be very long, or it is more likely a name in source code.
+    """
+    name = r"(?i:(?:api|access|secret|private)[_ -]?key|token|secret|passw(?:or)?d|passphrase)"
+    assignment = r"""["']? {0,3}[:=] {0,3}(?:["']|(?=\S{0,64}[0-9]|[^\s"']{65}))"""
+    quoted = [rf"(?<={q})(?![^{q}\\]{{0,5}}{q})(?:[^{q}\\\n]++|\\.)++(?={q})" for q in "\"'"]
+    token = r"""(?:[^\s"']|(?<=\w)["'](?=\w)){6,}+"""
+    return f"{name}{assignment}({'|'.join([*quoted, token])})"
+
+
 # Where several fit at one place, the first valid one is taken.
 FORMATS = (
-    Format(
-        "email",
-        r"(?<![\w%+-])([\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}"
-        r"(?:[A-Za-z]{2,24}|[^\W\d_]{2,24}))",
-        _email,
-    ),
-    Format(
-        "secret",
-        r"(?i:(?:api|access|secret|private)[_ -]?key|token|secret|passw(?:or)?d)"
-        r"""["']? {0,3}[:=] {0,3}(?:["']|(?=\S{0,64}[0-9]))"""
-        r"""([^\s"']{6,4096})""",
-        _secret,
-    ),
-    Format("secret", rf"(?a:\b(?:{_KEY_PREFIX})([\w.-]{{16,4096}}))", _secret),
+    Format("email", _email_pattern(), _email),
+    Format("secret", _assigned_secret_pattern(), _secret),
+    Format("secret", rf"(?a:\b(?:{_KEY_PREFIX})(?=[\w.-]{{16}})([\w.~+/=-]++))", _secret),
+    Format("secret", r"://[^\s/:@]*+:([^\s/]+)@", _secret),
+    Format("secret", r"PRIVATE KEY-----([\sA-Za-z0-9+/=\\]++)-----END", _secret),
     Format("iban", _number(_iban_pattern()), _iban),
     Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
-    Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
+    Format("ssn", _number(r"\d{3}-\d\d-\d{4}|\d{3} \d\d \d{4}"), _ssn),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("ip_address", _number(rf"{_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}}"), _ipv6_address),
     Format("mac_address", _number(rf"{_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}"), _mac_address),
     Format("date", r"(?a:(?<!\w)(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d)(?!\d))", _date),
     Format("date", _number(r"\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}|\d\d?-\d\d?-\d{4}"), _date),
-    Format("date", _number(rf"\d\d? (?:{_MONTH}) \d{{4}}|(?:{_MONTH}) \d\d?,? \d{{4}}"), _date),
-    Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
+    Format("date", _number(rf"(?:{_DAY} {_MONTH}|{_MONTH} {_DAY}),? \d{{4}}"), _date),
+    Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _number(r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"), _phone),
     Format(
         "phone",
-        _number(r"0(?<!\d{4}[ -]0)\d{1,4}[ -]\d{3,4}[ -]\d{4}(?![ -]\d{4})"),
+        _number(r"0(?<!\d{4}[ -]0)\d{1,4}[ -]\d{3,4}[ -]\d{4}(?![ -]\d{4})|0[1-9]?\d{10}"),
         partial(_phone, trunk_digits=1),
     ),
 )
 
 # Every value above holds one of these, so a text without any needs no closer look.
-HINT = rf"[0-9@]|{_KEY_PREFIX}|(?i:key|token|secret|passw)|[:-]{_HEX}{{2}}[:-]"
+HINT = rf"[0-9@]|{_KEY_PREFIX}|(?i:key|token|secret|pass[wp])|[:-]{_HEX}{{2}}[:-]"

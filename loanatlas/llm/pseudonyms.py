@@ -30,13 +30,14 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     E-mail addresses and secrets in any script, IBANs, card, social security and phone numbers, IP
     and MAC addresses and dates are replaced. Check digits and calendar rules hold for the
     pseudonyms as they did for the values, and a number that fails them is left alone. Every row
-    stays and is judged by itself; a null or empty text stays as it is, with no pseudonyms.
+    stays and is judged by itself; a null or empty text stays as it is, with no pseudonyms. Texts
+    and values of any length are rewritten whole, and an empty table gives no rows.
     """
     return _rewrite(documents, Feistel(key))
 
 
 def restore(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymise` with the same key. A date may gain or lose a leading zero."""
+    """Undo `pseudonymise` with the same key. A date may come back in another spelling."""
     return _rewrite(documents, Feistel(key, inverse=True))
 
 

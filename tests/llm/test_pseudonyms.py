@@ -13,7 +13,14 @@ from loanatlas.llm import plans
 from loanatlas.llm.feistel import Feistel
 from loanatlas.llm.pseudonyms import pseudonymise, restore, rewrite_text
 from tests import support
-from tests.llm.support import assert_keeps_extras, corpus, odd_documents, plan_of
+from tests.llm.support import (
+    assert_keeps_extras,
+    corpus,
+    odd_documents,
+    plan_of,
+    prose,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 # The key and every number, address and credential here are made up for the test.
@@ -34,6 +41,9 @@ VALUES = [
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef01234567"),
     ("secret", "AKIA", "MADEUPFORTHETEST"),
     ("date", "", "1984-02-29"),
+    ("ssn", "", "123 45 6789"),
+    ("phone", "", "202 555 0143"),
+    ("phone", "", "081255500199"),
 ]
 
 
@@ -63,6 +73,44 @@ def test_a_value_becomes_another_of_its_format_and_comes_back(kind, lead, value)
     assert rewrite_text(text, Feistel(KEY, inverse=True)) == (before + value + after, spans)
 
 
+@pytest.mark.parametrize(
+    "lead, value, rest",
+    [
+        ("token=", "a1b2c3d4e5" * 500, " next"),
+        ("token: ", "onlyletters" * 30_000, "\n"),
+        ("Bearer ", "madeup0123456789/andmore+" * 200, ", next"),
+        ('password = "', "correct horse battery", '" next'),
+        ("passphrase: '", r"stable \'quoted\' horses", "' next"),
+        ("password=", "first1'second", " next"),
+        ("postgres://admin:", "secret@words", "@localhost/db"),
+        ("-----BEGIN PRIVATE KEY-----", "\nMadeUp+Lines\nSecond/Lines==\n", "-----END"),
+        ("Write to ", "dall'angelo@example", ".org"),
+        ("", "local.parts." * 20 + "close@example", ".org"),
+    ],
+    ids=lambda text: text[:12],
+)
+def test_no_part_of_a_long_or_quoted_value_stays_in_clear(lead, value, rest):
+    hidden = pseudonym(lead + value + rest)
+    assert hidden.startswith(lead) and hidden.endswith(rest)
+    assert shape(hidden) == shape(lead + value + rest)
+    for piece in re.finditer(r"\w{5,10}", value):
+        assert not hidden.startswith(piece[0], len(lead) + piece.start())
+    assert rewrite_text(hidden, Feistel(KEY, inverse=True))[0] == lead + value + rest
+
+
+def test_every_block_of_a_long_value_depends_on_both_its_ends():
+    first, *others = (pseudonym(f"token={a}{'x' * 2000}{b}") for a, b in ("11", "21", "12"))
+    for start in range(10, 2000, 100):
+        assert all(first[start : start + 20] != other[start : start + 20] for other in others)
+
+
+def test_ordinals_and_short_months_name_the_same_day():
+    image = date.fromisoformat(pseudonym("1984-03-22"))
+    ending = {21: "st", 22: "nd", 23: "rd", 31: "st"}.get(image.day, "th")
+    assert pseudonym("22nd March 1984") == f"{image.day}{ending} {image:%B %Y}"
+    assert pseudonym("Mar. 22, 1984") == f"{image:%b}. {image.day}, {image.year}"
+
+
 def test_check_digits_hold_for_pseudonyms():
     card = [int(digit) for digit in pseudonym("4111111111111111")]
     assert (sum(card[1::2]) + sum(2 * d - 9 * (d > 4) for d in card[::2])) % 10 == 0
@@ -120,7 +168,9 @@ def test_a_day_has_one_valid_pseudonym_in_every_notation(day):
     image = date.fromisoformat(pseudonym(day.isoformat()))
     assert pseudonym(f"{day:%d.%m.%Y}") == f"{image:%d.%m.%Y}"
     assert pseudonym(f"{day:%B} {day.day}, {day.year}") == f"{image:%B} {image.day}, {image.year}"
+    assert pseudonym(f"{day.day} {day:%b} {day.year}").startswith(f"{image.day} {image:%b}")
     american = f"{day:%m/%d/%Y}"
+    assert day.day <= 12 or pseudonym(american) == f"{image:%m/%d/%Y}"
     assert rewrite_text(pseudonym(american), Feistel(KEY, inverse=True))[0] == american
 
 
@@ -175,6 +225,23 @@ def test_the_sample_loses_its_addresses_and_clean_texts_stay(spark, small_sample
         assert re.search(r"\d", text) or result[doc_id] == text
 
 
+def test_planted_values_are_hidden_and_linked_and_nothing_else_changes(spark, tmp_path):
+    planted = [
+        (kind, f"{prose(n, 20)} {lead}", value, '"' * lead.endswith('"') + f"; {prose(-n, 20)}")
+        for n, (kind, lead, value) in enumerate(VALUES * 2, 1)
+    ]
+    folder = write_corpus(tmp_path, [(n, "".join(parts[1:])) for n, parts in enumerate(planted)])
+    with support.settings(spark, {plans.PSEUDONYM_KEY_SETTING: KEY.decode()}):
+        report = plans.pseudonymised_documents(spark, folder).collect()
+    stand_ins = {}
+    for row in report:
+        kind, before, value, after = planted[row.doc_id]
+        found = row.text.removeprefix(before).removesuffix(after)
+        assert (row.n_replaced, row.kinds, shape(found)) == (1, kind, shape(value))
+        assert stand_ins.setdefault(value, found) == found != value
+    assert len(report) == 2 * len(set(stand_ins.values())) == len(planted)
+
+
 def test_a_missing_key_is_warned_of(spark):
     with pytest.warns(UserWarning, match="anyone can undo"):
         plans.pseudonym_key(spark)
