@@ -3,12 +3,14 @@
 Templates are grouped by length. For each group, a text is cut into windows that overlap by half and
 are so long that any passage which could match lies whole in one of them. That gives a floor for the
 Jaccard similarity of window and template, from which the number of bands follows. Templates that
-share a band with a window are then verified by exact containment of their shingles.
+share a band with a window are then verified by exact containment of their shingles, and by the
+phrases that name the license and its version, since close relatives differ in little else.
 
 The templates travel with the tasks, so nothing is shuffled.
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.llm.frames import valid_text
-from loanatlas.llm.license_notices import NOTICES
+from loanatlas.llm.license_notices import CONTINUES, NOTICES
 from loanatlas.llm.ragged import (
     bytes_of,
     expand,
@@ -34,6 +36,8 @@ MAX_TEMPLATES = 10_000
 MAX_TEMPLATE_CHARS = 16 << 20
 # A matching passage may be this many times as long as its template.
 STRETCH = 1.25
+# A template of up to this many words must be found word for word.
+SHORT_TEMPLATE = 10
 
 _BAND_ROWS = 2
 _SHINGLES_PER_STEP = 1 << 12
@@ -56,7 +60,12 @@ def scan_licenses(
     bands overlook one with `miss_probability` at most. Of overlapping matches, that with the most
     shingles found less those lacking is reported. Positions count words from 0, the end excluded.
 
-    Every row stays and is scanned by itself, whole. A null or empty text has no notices.
+    What a template has in braces must be in the passage word for word, as must all of a short
+    template; "version 2" is not found in "version 2.1". A template that starts with `CONTINUES`
+    counts only directly after another match.
+
+    Every row stays and is scanned by itself, whole, at any length. A null or empty text has no
+    notices, and an empty table gives no rows.
     """
     if len(templates) > MAX_TEMPLATES or sum(len(t) for _, t in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError("Too many templates to send with the tasks; scan for a part at a time.")
@@ -73,9 +82,9 @@ def bands_needed(similarity: float, miss_probability: float) -> int:
 class _BandTable:
     """The band keys of the templates that are looked for in windows `stride` shingles apart."""
 
-    def __init__(self, stride: int, bands: int, templates: np.ndarray, keys: np.ndarray):
-        order = np.argsort(keys, axis=None)
-        self.stride, self.bands, self.members = stride, bands, templates
+    def __init__(self, stride: int, templates: np.ndarray, keys: np.ndarray, holds: np.ndarray):
+        order, bands = np.argsort(keys, axis=None), keys.shape[1]
+        self.stride, self.bands, self.members, self.holds_shingle = stride, bands, templates, holds
         self._keys, self._templates = keys.ravel()[order], templates[order // bands]
 
     def retrieve(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +108,8 @@ class LicenseScanner:
         if not templates or np.diff(words.offsets).min() < 2:
             raise ValueError("Give at least one template, each of two words or more.")
         self._vocabulary = words.vocabulary
+        self._continues = [text.startswith(CONTINUES) for _, text in templates]
+        self._phrases = _required_phrases([text for _, text in templates], np.diff(words.offsets))
         pairs, offsets = self._word_pairs(words)
         self._shingles, codes = np.unique(pairs, return_inverse=True)
         lengths = np.diff(offsets)
@@ -114,20 +125,31 @@ class LicenseScanner:
             own = np.flatnonzero(strides == stride)
             bands = bands_needed(least_similarity[own].min(), miss_probability)
             keys = _keys(hashes, offsets[own], offsets[own + 1], bands)
-            self.tables.append(_BandTable(stride, bands, own, keys))
+            holds = np.zeros(len(self._shingles), bool)
+            holds[codes[expand(offsets[own], lengths[own])[1]]] = True
+            self.tables.append(_BandTable(stride, own, keys, holds))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The notices in each text, in order and without overlaps."""
         found: list[list[tuple]] = [[] for _ in texts]
         words = _plain_words(texts)
         taken = np.zeros(len(words.codes), bool)
+        named = (match for match in self.matches(words) if self._has_phrases(words, *match[:4]))
+        # Continuations come last and from the left, so that each finds the one before it.
         best_first = sorted(
-            self.matches(words), key=lambda m: (self._sizes[m[3]] - 2 * m[4], m[2] - m[1], m)
+            named,
+            key=lambda m: (
+                self._continues[m[3]] * (m[1] + 1),
+                self._sizes[m[3]] - 2 * m[4],
+                m[2] - m[1],
+                m,
+            ),
         )
         for row, start, end, template, shared in best_first:
-            passage = taken[words.offsets[row] :][start:end]
-            if not passage.any():
-                passage[:] = True
+            own = taken[words.offsets[row] :]
+            is_placed = not self._continues[template] or (start > 0 and own[start - 1])
+            if is_placed and not own[start:end].any():
+                own[start:end] = True
                 containment = shared / self._sizes[template]
                 found[row].append((self.names[template], containment, start, end))
         in_order = [sorted(matches, key=lambda match: match[2]) for matches in found]
@@ -137,9 +159,10 @@ class LicenseScanner:
         """Every matching passage: its text, start, end, template and number of shingles shared."""
         pairs, offsets = self._word_pairs(words)
         codes = pc.index_in(pairs, pa.array(self._shingles)).fill_null(-1).to_numpy()
-        hashes, known, matches = words.shingle_hashes(2)[0], offsets_of(codes >= 0), set()
+        hashes, known, matches = words.shingle_hashes(2)[0], np.flatnonzero(codes >= 0), set()
         for table in self.tables:
-            for rows, starts, ends in self._windows(table, offsets, known):
+            held = known[table.holds_shingle[codes[known]]]
+            for rows, starts, ends in self._windows(table, offsets, held):
                 window, template = table.retrieve(_keys(hashes, starts, ends, table.bands))
                 row, start, end = rows[window], starts[window], ends[window]
                 which, first, last, shared = self._verify(codes, start, end, template)
@@ -150,6 +173,11 @@ class LicenseScanner:
                 matches.update(zip(*(field[whole].tolist() for field in fields)))
         return matches
 
+    def _has_phrases(self, words: Words, row: int, start: int, end: int, template: int) -> bool:
+        codes = words.codes[words.offsets[row] : words.offsets[row + 1]][start : end + 1]
+        passage = f" {' '.join(words.vocabulary.take(codes).to_pylist())} "
+        return all(re.search(phrase, passage) for phrase in self._phrases[template])
+
     def _word_pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each shingle as one number, exact for those whose words the templates have."""
         known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
@@ -157,17 +185,18 @@ class LicenseScanner:
         return rows.view(np.int64).ravel(), offsets
 
     def _windows(
-        self, table: _BandTable, offsets: np.ndarray, known: np.ndarray
+        self, table: _BandTable, offsets: np.ndarray, held: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """The text, start and end of windows, a few at a time.
 
-        A window with too few shingles that any template has cannot match, and is not hashed.
+        One with too few shingles `held` by the table's templates cannot match, and is not hashed.
         """
         counts = -(-np.diff(offsets) // table.stride)
         rows, numbers = expand(np.zeros_like(counts), counts)
         starts = offsets[rows] + numbers * table.stride
         ends = np.minimum(starts + 2 * table.stride, offsets[rows + 1])
-        possible = np.flatnonzero(known[ends] - known[starts] >= self._needed[table.members].min())
+        inside = np.searchsorted(held, ends) - np.searchsorted(held, starts)
+        possible = np.flatnonzero(inside >= self._needed[table.members].min())
         for some in steps(len(possible), 1 + _SHINGLES_PER_STEP // table.stride):
             yield rows[possible[some]], starts[possible[some]], ends[possible[some]]
 
@@ -195,6 +224,20 @@ class LicenseScanner:
         return candidate[enough], at[enough], at[last], shared[enough]
 
 
+def _required_phrases(templates: list[str], lengths: np.ndarray) -> list[list[str]]:
+    """For each template, patterns for what a passage of single-spaced plain words must hold."""
+    marked = [
+        [text] if length <= SHORT_TEMPLATE else re.findall("{(.+?)}", text)
+        for text, length in zip(templates, lengths)
+    ]
+    words = _plain_words(pa.array([phrase for some in marked for phrase in some], pa.string()))
+    lists = pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes))
+    spelled = (f" {' '.join(each)} " for each in lists.to_pylist())
+    # A phrase that ends with a major version must not go on with a minor one.
+    patterns = (re.sub(r"([a-z] ?\d )$", r"\1(?![1-9] )", each) for each in spelled)
+    return [[next(patterns) for _ in some] for some in marked]
+
+
 def _plain_words(texts: pa.Array) -> Words:
     data, offsets = bytes_of(pc.replace_substring_regex(texts, r"[^\pL\pM\pN\x00-\x7F]", " "))
     blanked = np.frombuffer(data.tobytes().translate(_BLANK_PUNCTUATION), np.uint8)

@@ -43,9 +43,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
-def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Without one, a public key is used, with a warning."""
+def pseudonym_key(spark: SparkSession, required: bool = False) -> bytes:
+    """The session's key. Unless one is `required`, a public key stands in, with a warning."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key and required:
+        raise ValueError(f"Set {PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms.")
     if not key:
         warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms.")
     return (key or _TRIAL_KEY).encode()
@@ -125,11 +127,13 @@ def training_pieces(documents: DataFrame, tokenizer_file: str | None = None) ->
 
 
 def license_report(spark: SparkSession, source: str) -> DataFrame:
-    """The licenses that each document names or quotes."""
+    """The licenses that each document names or quotes; a family only if no version of it is."""
+    versioned = "exists(licenses.license, other -> other RLIKE concat('^', name, '-[0-9]'))"
+    names = f"filter(array_distinct(licenses.license), name -> NOT {versioned})"
     return scan_licenses(read_table(spark, source)).selectExpr(
         "doc_id",
         "bigint(size(licenses)) AS n_notices",
-        "concat_ws(',', sort_array(array_distinct(licenses.license))) AS licenses",
+        f"concat_ws(',', sort_array({names})) AS licenses",
         "array_max(licenses.containment) AS best_containment",
     )
 

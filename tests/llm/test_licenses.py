@@ -3,17 +3,35 @@
 import math
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from loanatlas.llm import plans
-from loanatlas.llm.license_notices import NOTICES
+from loanatlas.llm.license_notices import CONTINUES, NOTICES
 from loanatlas.llm.licenses import STRETCH, LicenseScanner, bands_needed, scan_licenses
 from loanatlas.llm.shingles import Words
-from tests.llm.support import assert_keeps_extras, corpus, odd_documents, plan_of, prose
+from tests.llm.support import (
+    assert_keeps_extras,
+    corpus,
+    odd_documents,
+    plan_of,
+    prose,
+    write_corpus,
+)
 from tests.support import by_key
 
 SCANNER = LicenseScanner(NOTICES, containment=0.8, miss_probability=1e-6)
+LONG_NOTICES = tuple(notice for notice in NOTICES if len(notice[1].split()) > 12)
+# Where Debian and its relatives keep the full texts of licenses, and what each file holds.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1".split()},
+    **{"MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"},
+    **{"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"},
+}
 
 
 def plain(text):
@@ -21,10 +39,13 @@ def plain(text):
 
 
 def brute_force(texts):
+    held = [set(zip(words, words[1:])) for words in texts]
     for template, (_, notice) in enumerate(NOTICES):
         wanted = list(zip(plain(notice), plain(notice)[1:]))
         span, wanted = math.ceil(STRETCH * len(wanted)), set(wanted)
         for row, words in enumerate(texts):
+            if held[row].isdisjoint(wanted):
+                continue
             hits = [(at, pair) for at, pair in enumerate(zip(words, words[1:])) if pair in wanted]
             for start, _ in hits:
                 inside = [(at, pair) for at, pair in hits if start <= at < start + span]
@@ -41,7 +62,7 @@ def test_damaged_notices_at_every_alignment_match_as_by_brute_force():
     draw, texts = random.Random(1), []
     for n in range(600):
         # Notices are damaged on purpose: words are dropped, doubled and replaced.
-        notice = plain(draw.choice(NOTICES[:13] * 4 + NOTICES)[1])
+        notice = plain(draw.choice(LONG_NOTICES * 12 + NOTICES)[1])
         edits = (draw.choices([[w], [], [w, w], ["x"]], [40, 1, 1, 1])[0] for w in notice)
         damaged = [word for edit in edits for word in edit] * draw.choice([1, 1, 2])
         texts.append(plain(prose(n, n % 300)) + damaged + plain(prose(-n, n % 7 * 40)))
@@ -52,7 +73,9 @@ def test_damaged_notices_at_every_alignment_match_as_by_brute_force():
 
 def test_every_notice_is_told_from_its_close_relatives():
     for name, notice in NOTICES:
-        assert licenses_in(f"{prose(1, 30)}\n{notice.upper()}\n{prose(2, 30)}") == [name], notice
+        written = notice.replace(CONTINUES, "SPDX-License-Identifier: ISC").upper()
+        names = ["ISC", name] if notice.startswith(CONTINUES) else [name]
+        assert licenses_in(f"{prose(1, 30)}\n{written}\n{prose(2, 30)}") == names, notice
 
 
 def test_several_notices_come_in_order_and_mentions_do_not_count():
@@ -61,6 +84,37 @@ def test_several_notices_come_in_order_and_mentions_do_not_count():
     assert licenses_in("At MIT, a license to drive under the bridge reserved all rights.") == []
 
 
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("SPDX-License-Identifier: LGPL-2.0", "LGPL-2.0"),
+        ("SPDX-License-Identifier: MIT OR GPL-3.0", "MIT GPL-3.0"),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND ISC", "GPL-2.0 MIT ISC"),
+        ("SPDX-License-Identifier: LGPL-9.9", "LGPL"),
+        ("licensed under CC BY-NC 3.0", "CC-BY-NC-3.0"),
+        ("licensed under CC BY-NC-SA", "CC-BY-NC-SA"),
+        ("under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("under the GNU General Public License, version 2.5", "GPL"),
+        ("under the terms of the GNU General Public License v3.0", "GPL-3.0"),
+        ("She studied at Harvard and MIT or ISC.", ""),
+    ],
+)
+def test_names_versions_and_expressions_are_read_exactly(text, names):
+    assert licenses_in(f"{prose(1, 9)} {text}\n{prose(2, 9)}") == names.split()
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="This system keeps no license texts.")
+def test_a_full_license_text_is_reported_as_that_license(spark, tmp_path):
+    files = [name for name in FULL_TEXTS if (SYSTEM_TEXTS / name).exists()]
+    folder = write_corpus(tmp_path, list(enumerate((SYSTEM_TEXTS / n).read_text() for n in files)))
+    found = by_key(plans.license_report(spark, folder), "licenses")
+    reserved = {"LicenseRef-All-Rights-Reserved"}
+    for number, name in enumerate(files):
+        # This one text also allows republishing "under CC-BY-SA".
+        expected = {FULL_TEXTS[name], *["CC-BY-SA"] * (name == "GFDL-1.3")}
+        assert set(found[number].split(",")) - reserved == expected
+
+
 def test_the_number_of_bands_is_just_enough():
     bands = bands_needed(0.2, 1e-6)
     assert (1 - 0.2**2) ** bands <= 1e-6 < (1 - 0.2**2) ** (bands - 1)
