@@ -18,6 +18,7 @@ index decides on the words.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,16 +76,13 @@ def remove_repeated_substrings(
     key = record(doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
     texts = documents.select(*named(key=key, text=text))
     search = _Search(Anchoring(min_words, min_words // 3 + 1), shard_bytes, route_stretches)
-    spans = (
-        search.repeats(texts.withColumn("copies", F.lit(1)), write_through)
-        .groupBy("key")
-        .agg(*named(spans="sort_array(collect_set(struct(start, end)))"))
-    )
-    result = f"n_words long, n_removed long, removed {_SPANS}, text binary"
+    spans = search.repeats(texts.withColumn("copies", F.lit(1)), write_through)
+    result = f"""doc_id {dict(documents.dtypes)["doc_id"]}, n_words long, n_removed long,
+        removed {_SPANS}, text binary"""
     return (
         texts.join(spans, "key", "left")
         .select("key.doc_id", "text", "spans")
-        .mapInArrow(_without_spans, f"doc_id {dict(documents.dtypes)['doc_id']}, {result}")
+        .mapInArrow(partial(_without_spans, min_words), result)
         .withColumn("text", F.col("text").cast("string"))
     )
 
@@ -98,7 +96,10 @@ class _Search:
     route_stretches: int
 
     def repeats(self, texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Intervals `start`, `end` by `key`, for rows of a `text` that stand for `copies` each."""
+        """By `key`, the maximal `spans` of words at which a repeated window starts, in order.
+
+        Each row has a `text` and stands for so many `copies` of it.
+        """
         anchors_of = F.arrow_udf(lambda some: map_slices(self._anchors, some), "array<long>")
         listed = store(texts.select("key", "copies", anchors_of("text").alias("anchors")))
         anchors = listed.selectExpr("key", "copies", "posexplode(anchors) AS (place, anchor)")
@@ -127,15 +128,22 @@ class _Search:
             distinct.where("NOT crowded")
             .repartition("route")
             .sortWithinPartitions("route")
-            .mapInArrow(lambda batches: self._search(batches), "key binary, start long, end long")
+            .mapInArrow(lambda batches: self._search(batches), f"key binary, spans {_SPANS}")
         )
         if self._can_crowd and not routes.where("crowded").isEmpty():
             window = self.anchoring.window
             by_windows = replace(self, anchoring=Anchoring(window, window))
             found = found.union(by_windows.repeats(distinct.where("crowded"), lambda rows: rows))
         places = passages.selectExpr("key", "offset", f"{_DIGEST} AS passage")
-        return places.join(found.withColumnRenamed("key", "passage"), "passage").selectExpr(
-            "key", "offset + start AS start", "offset + end AS end"
+        # A window is in one passage only, so spans never overlap; two that touch become one.
+        starts, ends = "array_except(starts, ends)", "array_except(ends, starts)"
+        return (
+            places.join(found.withColumnRenamed("key", "passage"), "passage")
+            .selectExpr("key", "offset", "inline(spans)")
+            .groupBy("key")
+            .agg(*named(starts="collect_set(offset + start)", ends="collect_set(offset + end)"))
+            .select("key", *named(start=f"sort_array({starts})", end=f"sort_array({ends})"))
+            .selectExpr("key", "arrays_zip(start, end) AS spans")
         )
 
     @property
@@ -211,21 +219,25 @@ class _Search:
         repeated = index.matching_statistics(stream, occurrences=2) >= window
         edges = np.flatnonzero(np.diff(repeated, prepend=False))
         row = np.searchsorted(bounds, edges[::2], side="right") - 1
-        start, end = edges[::2] - bounds[row], edges[1::2] - bounds[row] + window - 1
-        return pa.record_batch({"key": shard["key"].take(row), "start": start, "end": end})
+        sides = [edges[::2] - bounds[row], edges[1::2] - bounds[row]]
+        firsts = np.flatnonzero(run_starts(row))
+        spans = pa.ListArray.from_arrays(
+            np.append(firsts, len(row)), pa.StructArray.from_arrays(sides, ["start", "end"])
+        )
+        return pa.record_batch({"key": shard["key"].take(row[firsts]), "spans": spans})
 
 
 def _sliced(batches: Batches, size: int = SLICE_BYTES) -> Batches:
     return (rows[some] for rows in batches if len(rows) for some in slices(rows["text"], size))
 
 
-def _without_spans(batches: Batches) -> Batches:
-    """Merge each text's sorted spans, and cut them out with the white space that follows them."""
+def _without_spans(window: int, batches: Batches) -> Batches:
+    """Cut out the windows that start in each text's spans, with the white space after them."""
     for rows in _sliced(batches):
         words = SplitTexts(rows["text"])
         row, given = pc.list_parent_indices(rows["spans"]).to_numpy(), rows["spans"].flatten()
         start, end = (side.to_numpy() + words.offsets[row] for side in given.flatten())
-        end = np.maximum.accumulate(end)
+        end += window - 1
         opens = run_starts(row) | (start > np.roll(end, 1))
         row, start, end = row[opens], start[opens], end[np.roll(opens, -1)]
 
