@@ -12,6 +12,7 @@ See Gilmore and Gomory, "A linear programming approach to the cutting-stock prob
 """
 
 import bisect
+import logging
 from collections import Counter
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ _LEARNING_RATE = 0.3
 _STARTING_POWER = 1.1
 _NEGLIGIBLE = 1e-6
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Relaxation:
@@ -40,22 +43,29 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
     The capacity is the histogram's last index. The relaxation is rounded down, and the few pieces
     left over, less than one configuration's worth each, are placed by best fit.
     """
-    plan, left = Counter(), histogram.copy()
-    for configuration, amount in relax(histogram).amounts.items():
+    plan, left, relaxation = Counter(), histogram.copy(), relax(histogram)
+    for configuration, amount in relaxation.amounts.items():
         lengths, copies = np.unique(configuration, return_counts=True)
         plan[configuration] = int(min(amount + _NEGLIGIBLE, *left[lengths] // copies))
         left[lengths] -= plan[configuration] * copies
-    return plan + Counter(_best_fit(left))
+    plan += Counter(_best_fit(left))
+    logger.info("Planned %d sequences; %.1f is a lower bound.", plan.total(), relaxation.bound)
+    return plan
+
 
+def relax(histogram: np.ndarray, gap: float = 2e-4, patience: int = 4) -> Relaxation:
+    """The best cover, once it is within `gap` of the dual bound or has stopped improving.
 
-def relax(histogram: np.ndarray, passes: int = 8, gap: float = 2e-4) -> Relaxation:
-    """The best cover of at most `passes`, stopping once it is within `gap` of the dual bound."""
+    It has stopped when `patience` passes in a row have each gained less than `gap`.
+    """
     capacity = len(histogram) - 1
     lengths = np.arange(capacity + 1)
     weights = (lengths / capacity) ** _STARTING_POWER * (histogram > 0)
-    best, bound = None, _volume_bound(histogram)
-    for _ in range(passes):
+    best, bound, idle_passes = None, _volume_bound(histogram), 0
+    while idle_passes < patience:
         amounts = _cover(histogram, weights)
+        has_gained = best is None or amounts.total() < best.total() * (1 - gap)
+        idle_passes = 0 if has_gained else idle_passes + 1
         if best is None or amounts.total() < best.total():
             best = amounts
         if best.total() <= max(bound * (1 + gap), np.ceil(bound - _NEGLIGIBLE)):

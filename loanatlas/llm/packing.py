@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanatlas.llm.configurations import Configuration, plan_sequences
-from loanatlas.llm.frames import record, row_hash, shuffle_partitions, unused_name
-from loanatlas.llm.tokens import ID_BYTES, token_ids
+from loanatlas.llm.frames import row_hash, shuffle_partitions, unused_name
+from loanatlas.llm.tokens import token_pieces
 from loanatlas.scratch import write_through
 
 _PLACE_FIELDS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "offset")
@@ -27,19 +27,10 @@ def cut_into_pieces(
 
     A document is its tokens and `end_id`, so a null or empty text is one piece of one id. Only a
     document longer than `capacity` is cut, and only its first piece may be short. Every row is cut
-    by itself, whether or not its id is null or repeated. Other columns are ignored.
+    by itself, in time linear in its length, whether or not its id is null or repeated. An empty
+    table gives no rows, and other columns are ignored.
     """
-    size = F.expr(f"octet_length(ids) div {ID_BYTES}")
-    tokenised = documents.select("doc_id", token_ids(tokenizer_file, end_id).alias("ids"))
-
-    def piece(end, number):
-        start = F.greatest(end - capacity, F.lit(0))
-        first_byte, byte_count = start * ID_BYTES + 1, (end - start) * ID_BYTES
-        ids = F.substring("ids", first_byte.cast("int"), byte_count.cast("int"))
-        return record(piece=number, start=start, length=end - start, ids=ids)
-
-    ends = F.sequence((size - 1) % capacity + 1, size, F.lit(capacity).cast("long"))
-    return tokenised.select("doc_id", F.inline(F.transform(ends, piece)))
+    return documents.select("doc_id", F.inline(token_pieces(tokenizer_file, end_id, capacity)))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -47,7 +38,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row stays, and repeated rows get places of their own. A length that is null or not from 1
     to `capacity` is refused. Sequences with neighbouring ids have the same make-up, so shuffle them
-    before training.
+    before training. An empty table gives no rows.
     """
     salt, share, rank, place = (unused_name(pieces, n) for n in ("salt", "share", "rank", "place"))
     # Most pieces may have one length, so each length is numbered in many shares.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanatlas.llm.bpe import BytePairEncoder
 from loanatlas.llm.frames import valid_text
-from loanatlas.llm.ragged import map_slices, texts_of
+from loanatlas.llm.ragged import bytes_of, expand, map_slices, offsets_of, texts_of
 
 ID_BYTES = 4
 
@@ -18,8 +18,9 @@ ID_BYTES = 4
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add `n_tokens`, as the `tokenizers` library counts them with no special tokens added.
 
-    A special string inside a text is one token. Every row stays and is counted by itself, whole; a
-    null text has none. Only the process that builds the query needs to see `tokenizer_file`.
+    A special string inside a text is one token. Every row stays and is counted by itself, whole, at
+    any length; a null text has none, and an empty table gives no rows. Only the process that builds
+    the query needs to see `tokenizer_file`.
     """
     encoder = _encoder(tokenizer_file)
     count = F.arrow_udf(
@@ -34,6 +35,30 @@ def token_ids(tokenizer_file: str, end_id: int) -> Column:
     return F.arrow_udf(lambda texts: map_slices(encode, texts), "binary")(valid_text())
 
 
+def token_pieces(tokenizer_file: str, end_id: int, capacity: int) -> Column:
+    """`token_ids` as an array of pieces of `capacity` ids, of which only the first may be short."""
+    encode = partial(_ended_ids, _encoder(tokenizer_file), end_id)
+    cut = F.arrow_udf(
+        lambda texts: map_slices(lambda some: _pieces(encode(some), capacity), texts),
+        "array<struct<piece: int, start: long, length: long, ids: binary>>",
+    )
+    return cut(valid_text())
+
+
+def _pieces(ids: pa.Array, capacity: int) -> pa.Array:
+    """Only new bounds are laid over the ids; none is copied."""
+    data, bounds = bytes_of(ids)
+    sizes = np.diff(bounds) // ID_BYTES
+    counts = -(-sizes // capacity)
+    row, piece = expand(np.zeros_like(counts), counts)
+    end = (sizes[row] - 1) % capacity + 1 + piece * capacity
+    length = end.clip(max=capacity)
+    content = texts_of(data, offsets_of(length) * ID_BYTES).cast(pa.binary())
+    fields = {"piece": piece.astype(np.int32), "start": end - length, "length": length}
+    pieces = pa.StructArray.from_arrays([*fields.values(), content], [*fields, "ids"])
+    return pa.ListArray.from_arrays(offsets_of(counts), pieces)
+
+
 def _encoder(tokenizer_file: str) -> BytePairEncoder:
     return BytePairEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 

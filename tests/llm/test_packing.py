@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence and wastes next to nothing."""
 
 import math
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 from loanatlas.llm import plans
 from loanatlas.llm.configurations import Knapsack, plan_sequences, relax
 from loanatlas.llm.packing import assemble_sequences, cut_into_pieces, pack
+from loanatlas.llm.tokens import count_tokens
 from tests.llm.support import assert_keeps_extras, corpus, odd_documents
 from tests.support import assert_same_rows
 
@@ -94,6 +96,17 @@ def test_sequences_give_back_every_document(spark, tokenizer_file, library_ids):
     assert_same_rows(read_back, cut)
 
 
+def test_cutting_a_very_long_text_costs_about_as_much_as_counting_it(spark, tokenizer_file):
+    def seconds(frame, column):
+        started = time.perf_counter()
+        return frame.groupBy().sum(column).first()[0], time.perf_counter() - started
+
+    document = spark.range(1).selectExpr("id AS doc_id", "repeat('made up ', int(1e6 + id)) AS text")
+    tokens, counting = seconds(count_tokens(document, tokenizer_file), "n_tokens")
+    ids, cutting = seconds(cut_into_pieces(document, tokenizer_file, 32, end_id=2), "length")
+    assert ids == tokens + 1 and cutting < 3 * counting + 5
+
+
 def test_one_length_may_dominate_and_other_columns_stay(spark):
     pieces = corpus(spark, [(n, None) for n in range(900)])
     packed = pack(pieces.selectExpr("*", "int(IF(doc_id < 600, 3, 4)) AS length"), 10)
