@@ -2,7 +2,8 @@
 
 1. Equal texts are counted once. Each distinct text gets MinHash values, cut into bands.
 2. Texts that share a band form a bucket, led by its first text. The buckets of one leader are one
-   group, so near copies meet once instead of once per band.
+   group, so near copies meet once instead of once per band. A crowded bucket, as of pages with one
+   template, first loses the texts that can only be linked through one of their rare shingles.
 3. A large group is cut into parts and compared two parts at a time, so every task is bounded.
 4. Each pair's MinHash values are compared a few at a time. The pair is dropped as soon as its
    posterior probability of reaching the threshold is below the tolerance. The rest are verified on
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named
-from loanatlas.llm.frames import record, text_or_empty, unused_name, valid_text
+from loanatlas.llm.frames import join_side, record, text_or_empty, unused_name, valid_text
 from loanatlas.llm.ragged import bytes_of, map_slices, run_starts, steps, texts_of
 from loanatlas.llm.shingles import Words, band_keys, min_hashes
 from loanatlas.operators.components import with_component
@@ -97,7 +98,8 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
     are lower-cased and parted by white space; a text shorter than a shingle is one shingle.
     `n_links` counts the other rows linked to this one, copies and repeated rows included. A class
     is everything connected by links, and goes by its smallest non-null `doc_id`. A text that is
-    null or has no words is linked to nothing. Other columns are ignored.
+    null or has no words is linked to nothing. Texts of any length are compared whole, an empty
+    table gives no rows, and other columns are ignored.
     """
     classified = keep_only(lambda: _classify(documents, join, _all_links))
     return classified.select("row.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
@@ -157,21 +159,28 @@ def _classify(
 def _group_members(texts: DataFrame, rows: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each text that shares a band, once per `leader`, with the `parts` of that leader's group."""
     bands = texts.select("node", F.explode("bands").alias("band"))
-    buckets = write_through(
-        bands.groupBy("band")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
+    buckets, is_crowded = _buckets(bands), f"size > {join.part_texts}"
     candidates = write_through(
         bands.join(buckets, "band")
         .groupBy("node")
-        .agg(F.collect_set("leader").alias("leaders"))
+        .agg(
+            *named(
+                leaders=f"collect_set(IF({is_crowded}, NULL, leader))",
+                crowds=f"collect_list(IF({is_crowded}, band, NULL))",
+            )
+        )
         .join(texts.drop("bands"), "node")
         .join(rows, "row")
         .dropDuplicates(["node"])
         .drop("row")
     )
-    members = candidates.withColumn("leader", F.explode("leaders"))
+    if not buckets.where(is_crowded).isEmpty():
+        thinned = _thinned_crowds(candidates.where("size(crowds) > 0"), join)
+        regrouped = thinned.join(_buckets(thinned), "band").groupBy("node")
+        more = join_side(regrouped.agg(F.collect_set("leader").alias("more")))
+        all_leaders = F.expr("array_union(leaders, coalesce(more, array()))")
+        candidates = candidates.join(more, "node", "left").withColumn("leaders", all_leaders)
+    members = candidates.drop("crowds", "more").withColumn("leader", F.explode("leaders"))
     parts = _parts_for("max(size)", "max(shingles)", join)
     groups = write_through(
         members.withColumn("elder", F.expr("explode(filter(leaders, other -> other <= leader))"))
@@ -186,6 +195,60 @@ def _group_members(texts: DataFrame, rows: DataFrame, join: JaccardJoin) -> Data
     return members.join(groups, "leader")
 
 
+def _buckets(bands: DataFrame) -> DataFrame:
+    """Each `band` that several texts have, with their number and the first as their `leader`."""
+    counted = bands.groupBy("band").agg(*named(leader="min(node)", size="count(*)"))
+    return write_through(counted.where("size > 1"))
+
+
+def _thinned_crowds(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """New `band`s for the texts of crowded buckets, in which every linked pair of them still meets.
+
+    A shingle is rare if its holders fit one part. Two linked texts that share rare shingles have
+    the rarest of these in both their prefixes, so those prefixes become small buckets. If they share
+    none, all their rare shingles count against the link. A text therefore stays in a crowd only if
+    it has few enough of them to be linked to the crowd's plainest text.
+
+    See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008.
+    """
+    listed = F.arrow_udf(lambda some: map_slices(partial(_shingles, join), some), "array<long>")
+    held = texts.select("node", F.explode(F.array_distinct(listed("text"))).alias("band"))
+    rare = write_through(
+        held.groupBy("band")
+        .agg(*named(holders="count(*)", node="min(node)"))
+        .where(f"holders <= {join.part_texts}")
+    )
+    own = rare.where("holders = 1").groupBy("node").agg(*named(own="count(*)"))
+    shared = (
+        held.join(join_side(rare.where("holders > 1").drop("node")), "band")
+        .groupBy("node")
+        .agg(*named(shared="sort_array(collect_list(struct(holders, band))).band"))
+    )
+    slack, rare_count = f"{1 - join.threshold + 1e-9}D", "(own + coalesce(array_size(shared), 0))"
+    profiles = write_through(
+        texts.select("node", "shingles", "crowds")
+        .join(own, "node", "left")
+        .join(shared, "node", "left")
+        .fillna({"own": 0})
+        .selectExpr(
+            "node",
+            "crowds",
+            f"slice(shared, 1, int(greatest(floor({slack} * shingles) + 1 - own, 0))) AS prefix",
+            f"try_divide({rare_count}, shingles - {rare_count}) AS rarity",
+        )
+    )
+    crowds = profiles.selectExpr("node", "rarity", "explode(crowds) AS band")
+    plainest = join_side(crowds.groupBy("band").agg(*named(least="min(rarity)")))
+    staying = crowds.join(plainest, "band").where(f"(rarity + least) * {join.threshold} <= {slack}")
+    prefixes = profiles.selectExpr("node", "explode(prefix) AS band")
+    return staying.select("node", "band").union(prefixes)
+
+
+def _shingles(join: JaccardJoin, texts: pa.Array) -> pa.Array:
+    hashes, offsets = Words.of(texts).shingle_hashes(join.shingle_words, np.int64)
+    return pa.ListArray.from_arrays(offsets, hashes)
+
+
 def _parts_for(texts: str, shingles: str, join: JaccardJoin) -> str:
     return f"ceil(greatest({texts} / {join.part_texts}, {shingles} / {join.part_shingles}))"
 

@@ -39,13 +39,13 @@ class Words:
         _, starts = expand(self.offsets[:-1] + width * np.arange(1, len(self.offsets)), counts)
         return np.lib.stride_tricks.sliding_window_view(spaced, width)[starts], offsets_of(counts)
 
-    def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """A 32-bit hash of each shingle that is the same in every batch, and the offsets."""
+    def shingle_hashes(self, width: int, kind: type = np.uint32) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each shingle that is the same in every batch, and the offsets."""
         data, offsets = bytes_of(self.vocabulary)
         _, places = expand(np.ones(len(self.vocabulary), np.int64), np.diff(offsets))
         word_hashes = np.add.reduceat(mix((places << 8 | data).view(np.uint64)), offsets[:-1])
         rows, offsets = self.shingles(word_hashes, width)
-        return row_hashes(rows).astype(np.uint32), offsets
+        return row_hashes(rows).astype(kind), offsets
 
     def shingle_codes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A code for each shingle that is equal only for equal words, and the offsets."""

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanatlas.llm import plans
+from loanatlas.llm import jaccard, plans
 from loanatlas.llm.jaccard import JaccardJoin, drop_near_duplicates, prune, similarity_classes
 from loanatlas.llm.shingles import Words, min_hashes
 from tests.llm.support import assert_keeps_extras, corpus, odd_documents, prose
@@ -58,6 +58,25 @@ def test_groups_that_straddle_the_threshold_and_span_many_parts(spark, join):
     assert_same_rows(kept, {(class_id,) for _, class_id, _ in expected})
 
 
+@pytest.mark.parametrize("operator", [similarity_classes, drop_near_duplicates])
+def test_pages_of_one_template_meet_only_their_own_near_copies(spark, monkeypatch, operator):
+    # Unrelated pages have a similarity from 0.55 to 0.76. Every tenth has a near copy.
+    pages = [f"{prose('template', 100)} {prose(n, 15 + n % 25)}" for n in range(800)]
+    rows = list(enumerate([*pages, *(f"{page} Again." for page in pages[::10])]))
+    sent, linker = spark.sparkContext.accumulator(0), jaccard._tile_linker
+
+    def counting(*settings, **options):
+        link = linker(*settings, **options)
+        return lambda tile: sent.add(len(tile)) or link(tile)
+
+    monkeypatch.setattr(jaccard, "_tile_linker", counting)
+    found, expected = operator(corpus(spark, rows), JaccardJoin(part_texts=10)), brute_force(rows)
+    if operator is drop_near_duplicates:
+        found, expected = found.select("doc_id"), {(class_id,) for _, class_id, _ in expected}
+    assert_same_rows(found.collect(), expected)
+    assert 160 <= sent.value < len(rows) / 2
+
+
 def test_the_exact_threshold_a_chain_short_texts_and_odd_rows(spark):
     words, chain = prose(1, 104).split(), prose(2, 300).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[-83:]))]
