@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds
-`documents.parquet` and `benchmark.parquet`. All but the last return the columns they were given.
+`documents.parquet` and `benchmark.parquet`. All but the last return the columns they were given,
+whatever their names. All take texts of any length whole, and give no rows for an empty table.
 
     spark-submit corpus_pipeline.py hdfs:///corpus hdfs:///prepared
 """
@@ -25,22 +26,34 @@ from loanatlas.sources.files import finished_folders
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and documents that are too short, repetitive or mostly such lines."""
+    """Remove failing lines, and documents that are too short, repetitive or mostly such lines.
+
+    Null and empty texts go. Each row is judged by its whole text alone, whatever its id.
+    """
     return _recounted(keep_clean_text(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null ids come last, and of repeated rows one stays. Null and empty texts are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Remove documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Null and empty texts stay. Rows that share an id, or have none, are judged each by its own text.
+    """
     return drop_contaminated(docs, plans.read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms under the session's key. Every document stays."""
+    """Replace personal data by pseudonyms under the session's key.
+
+    Every row stays, and null and empty texts stay as they are.
+    """
     rows = docs.select("text", F.struct("*").alias("row"))
     rewritten = pseudonymise(rows, plans.pseudonym_key(spark))
     row = F.col("row").withField("text", F.col("text"))
@@ -48,7 +61,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, and its place in a sequence of 1,024."""
+    """The token ids of each piece of each document, and its place in a sequence of 1,024.
+
+    A null or empty text is one piece with only the end id. Repeated rows get places of their own.
+    """
     packed = pack(plans.training_pieces(docs), plans.SEQUENCE_TOKENS)
     return packed.selectExpr("* EXCEPT (ids)", "ids")
 
@@ -66,6 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result for the next to read.
 
     A result is deleted once the next is stored, so no copy with personal data is left behind.
+    Without a pseudonym key this is a trial run: it warns, and anyone can undo its pseudonyms.
     """
     docs = documents = plans.read_table(spark, sf_dir)
     for _, stage in STAGES:
@@ -80,8 +97,9 @@ def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, Da
 
     After a stop, the same call goes on with the first stage that has not finished, so use a folder
     for one input and one pseudonym key only. Each attempt writes to a new subfolder; an unfinished
-    one is never read. The results before `pii` hold personal data.
+    one is never read. The results before `pii` hold personal data. A missing key is refused.
     """
+    plans.pseudonym_key(spark, required=True)
     docs, results = plans.read_table(spark, sf_dir), {}
     for name, stage in STAGES:
         attempts = f"{folder}/{name}"
