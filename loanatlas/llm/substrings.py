@@ -30,15 +30,7 @@ from loanatlas.functions.columns import named
 from loanatlas.llm.anchors import Anchoring, SplitTexts
 from loanatlas.llm.fm_index import BREAK, FMIndex
 from loanatlas.llm.frames import record, text_or_empty
-from loanatlas.llm.ragged import (
-    SLICE_BYTES,
-    map_slices,
-    offsets_of,
-    run_starts,
-    slices,
-    steps,
-    texts_of,
-)
+from loanatlas.llm.ragged import SLICE_BYTES, offsets_of, run_starts, slices, steps, texts_of
 from loanatlas.operators.skew import lookup
 from loanatlas.scratch import write_through
 
@@ -76,7 +68,7 @@ def remove_repeated_substrings(
     key = record(doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
     texts = documents.select(*named(key=key, text=text))
     search = _Search(Anchoring(min_words, min_words // 3 + 1), shard_bytes, route_stretches)
-    spans = search.repeats(texts.withColumn("copies", F.lit(1)), write_through)
+    spans = search.repeats(texts, write_through)
     result = f"""doc_id {dict(documents.dtypes)["doc_id"]}, n_words long, n_removed long,
         removed {_SPANS}, text binary"""
     return (
@@ -98,25 +90,29 @@ class _Search:
     def repeats(self, texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """By `key`, the maximal `spans` of words at which a repeated window starts, in order.
 
-        Each row has a `text` and stands for so many `copies` of it.
+        Each row has a `text`, and stands for so many `copies` of it if there is such a column.
         """
-        anchors_of = F.arrow_udf(lambda some: map_slices(self._anchors, some), "array<long>")
-        listed = store(texts.select("key", "copies", anchors_of("text").alias("anchors")))
+        copies = F.col("copies") if "copies" in texts.columns else F.lit(1).alias("copies")
+        owner = f"key {dict(texts.dtypes)['key']}, copies int"
+        listed = store(
+            texts.select("key", copies, "text").mapInArrow(
+                lambda batches: self._anchors(batches), f"{owner}, anchors array<long>"
+            )
+        )
         anchors = listed.selectExpr("key", "copies", "posexplode(anchors) AS (place, anchor)")
         routes = store(self._routes(anchors))
         wanted = store(
             lookup(anchors, routes, ["anchor"])
-            .groupBy("key", "copies")
+            .groupBy("key")
             .agg(*named(routes="collect_set(struct(anchor, route, crowded))"))
         )
         # From here on nothing is stored, so that all joins share one shuffle of the texts.
         passages = (
-            texts.drop("copies")
-            .join(wanted, "key")
+            texts.join(wanted, "key")
+            .select("key", copies, "text", "routes")
             .mapInArrow(
                 lambda batches: self._passages(batches),
-                f"""key {dict(texts.dtypes)["key"]}, copies int, offset long, route long,
-                    crowded boolean, text binary""",
+                f"{owner}, offset long, route long, crowded boolean, text binary",
             )
         )
         distinct = (
@@ -163,11 +159,13 @@ class _Search:
             f"{self._can_crowd} AND uses > {self.route_stretches} AS crowded",
         )
 
-    def _anchors(self, texts: pa.Array) -> pa.Array:
-        stretches = self.anchoring.stretches(SplitTexts.with_short_words(texts))
-        uses = 1 + stretches.holds_anchor_twice
-        bounds = np.searchsorted(np.repeat(stretches.text, uses), np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(bounds, np.repeat(stretches.anchor, uses))
+    def _anchors(self, batches: Batches) -> Batches:
+        for rows in _sliced(batches):
+            stretches = self.anchoring.stretches(SplitTexts.with_short_words(rows["text"]))
+            uses = 1 + stretches.holds_anchor_twice
+            bounds = np.searchsorted(np.repeat(stretches.text, uses), np.arange(len(rows) + 1))
+            anchors = pa.ListArray.from_arrays(bounds, np.repeat(stretches.anchor, uses))
+            yield rows.select(["key", "copies"]).append_column("anchors", anchors)
 
     def _passages(self, batches: Batches) -> Batches:
         """Cut out the stretches that have a route, joining neighbours that go the same way."""
