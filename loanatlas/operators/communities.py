@@ -8,26 +8,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named
-from loanatlas.operators.networks import device_links, fraud_customers
+from loanatlas.operators.networks import fraud_customers
 from loanatlas.operators.skew import lookup
 from loanatlas.scratch import checkpoint, release, write_through
 
+# However loyal a device's customers seem, this share of them count as passers-by, so that a default
+# fingerprint is public even if they all applied only once.
+_LEAST_PASSING = 1 / 6
+
 
 def ring_communities(
-    applications: DataFrame, max_size: int = 30, min_pull: float = 0.2, usual_devices: int = 8
+    applications: DataFrame,
+    max_size: int = 30,
+    min_pull: float = 0.2,
+    usual_devices: int = 8,
+    usual_passers_by: int = 25,
 ) -> DataFrame:
     """Put each customer who uses a device in one community of at most `max_size` customers.
 
-    Every link counts, but less the more a device's customers exceed `max_size` and the more an
-    account's shared devices exceed `usual_devices`. A public device therefore ties nobody by
-    itself, while several that the same people share do. Customers start in the group of their most
-    telling device. Then, until nothing changes, a group joins the larger group with which its
-    members share most, if that is at least `min_pull` of a device per member and there is room.
+    A device is public by its *passers-by*: its customers times the share of their applications that
+    they make elsewhere. Every link counts, but less the more these exceed `usual_passers_by` and
+    the more an account's shared devices exceed `usual_devices`. A public device therefore ties
+    nobody by itself, while several that the same people share do. `max_size` has no part in this;
+    it only deals a larger ring into equal groups.
+
+    Customers start in the group of their most telling device. Then, until nothing changes, a group
+    joins the larger group with which its members share most, if that is at least `min_pull` of a
+    device per member and there is room.
 
     A community goes by its smallest customer id. Labels only describe it; they never shape it.
     """
-    links = checkpoint(device_links(applications).drop("first_customer"))
-    ties = write_through(_weighted_links(links, max_size, usual_devices))
+    links = checkpoint(applications.groupBy("customer_id", "device_id").count().dropna())
+    ties = write_through(_weighted_links(links, usual_devices, usual_passers_by))
     members = write_through(_first_groups(ties, max_size, min_pull))
     while not (mergers := checkpoint(_mergers(ties, members, max_size, min_pull))).isEmpty():
         moved = members.join(mergers, "community", "left")
@@ -37,19 +49,28 @@ def ring_communities(
     return _describe(links, ties, members, fraud_customers(applications))
 
 
-def _weighted_links(links: DataFrame, max_size: int, usual_devices: int) -> DataFrame:
+def _weighted_links(links: DataFrame, usual_devices: int, usual_passers_by: int) -> DataFrame:
     """The links to shared devices, each with a `device_weight` and an `account_weight` up to 1."""
-    shared = links.where("device_customers > 1")
-    weights = named(
-        device_weight=_exact(f"least({max_size} / device_customers, 1)"),
-        account_weight=_exact(f"least({usual_devices} / count, 1)"),
+    users = links.groupBy("device_id").agg(*named(device_customers="count(*)"))
+    sized = lookup(links, users, ["device_id"])
+    weight = f"{usual_devices} / greatest(count_if(device_customers > 1), {usual_devices})"
+    accounts = sized.groupBy("customer_id").agg(
+        *named(all_uses="sum(count)", account_weight=_exact(weight))
+    )
+    shared = checkpoint(lookup(sized.where("device_customers > 1"), accounts, ["customer_id"]))
+    # A pooled account's many applications say nothing about any one device.
+    loyalty = "try_divide(sum(IF(is_person, count, 0)), sum(IF(is_person, all_uses, 0)))"
+    passers_by = f"count(*) * greatest(1 - coalesce({loyalty}, 0), {_LEAST_PASSING}D)"
+    devices = (
+        shared.selectExpr("*", "account_weight = 1 AS is_person")
+        .groupBy("device_id")
+        .agg(*named(device_weight=_exact(f"least({usual_passers_by} / ({passers_by}), 1)")))
     )
-    counted = lookup(shared, shared.groupBy("customer_id").count(), ["customer_id"])
-    return counted.select(*shared.columns, *weights)
+    return lookup(shared.drop("count", "all_uses"), devices, ["device_id"])
 
 
 def _first_groups(ties: DataFrame, max_size: int, min_pull: float) -> DataFrame:
-    """Each customer's starting `community`: around the largest device that fits, else the smallest.
+    """Each customer's starting `community`: around the largest of their weightiest devices.
 
     Customers whose devices weigh less than one, and pooled accounts, start alone. A group that is
     too large is dealt into equal parts.

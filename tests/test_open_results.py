@@ -91,6 +91,28 @@ def test_communities_keep_gangs_whole_and_ignore_public_devices_and_accounts(spa
     assert sum(map(len, members.values())) == len({customer for customer, _ in uses})
 
 
+def test_a_large_ring_is_split_but_a_default_fingerprint_ties_nobody(spark, source):
+    rings = {"A": (31, 1), "B": (40, 1), "C": (61, 2), "D": (100, 1), "E": (44, 1)}
+    uses = [
+        (f"{name}{n}", f"{name} {device}")
+        for name, (size, shared) in rings.items()
+        for n, device in itertools.product(range(size), range(shared))
+    ]
+    uses += [(f"E{n}", f"own phone {n}") for n in range(44)]
+    uses += [(f"K{n}", device) for n in range(70) for device in ("kiosk", f"own {n}")]
+    uses += [(f"S{n}", "default") for n in range(400)]
+    rows = [application(str(use), use[0], device=use[1]) for use in uses]
+    found = devices.ring_communities(spark, source(fact_loan_application=rows)).collect()
+    sizes = defaultdict(list)
+    for community, size in Counter(row.community_id for row in found).items():
+        sizes[community[0]].append(size)
+    assert all(row.community_id[0] == row.customer_id[0] for row in found)
+    assert {name: sorted(groups) for name, groups in sizes.items()} == {
+        **{"A": [15, 16], "B": [20, 20], "C": [20, 20, 21], "D": [25] * 4, "E": [22, 22]},
+        **{"K": [1] * 70, "S": [1] * 400},
+    }
+
+
 def test_the_fraud_dashboard_shows_the_published_figures(spark, awkward_sample):
     panels = {
         "totals": ("'all'", reports_sql.REPORT_PORTFOLIO_OVERVIEW),
