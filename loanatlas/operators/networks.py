@@ -86,8 +86,10 @@ def hops_to_fraud(applications: DataFrame, links_per_task: int = EDGES_PER_TASK)
         if hops > 1 and hops.bit_count() == 1:
             links = keep_only(partial(_sized_networks, stepped, links_per_task))
             release(stepped)
-            small = links.where(f"size <= {links_per_task}").repartition("component")
-            found.append(write_through(small.mapInArrow(partial(local_hops, hops), _HOPS)))
+            small = links.where(f"size <= {links_per_task}")
+            # Half-full tasks leave room for the unevenness of hashing whole pieces.
+            dealt = small.repartition(2 * small.count() // links_per_task + 2, "component")
+            found.append(write_through(dealt.mapInArrow(partial(local_hops, hops), _HOPS)))
             unvisited = links.where(f"size > {links_per_task}")
         frontier = unvisited.where("nearest IS NOT NULL")
         if frontier.isEmpty():
