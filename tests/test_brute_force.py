@@ -1,6 +1,5 @@
 """Results on random, crowded applications equal their definitions, spelled out in plain Python."""
 
-import math
 import random
 from collections import Counter
 from datetime import timedelta
