@@ -1,18 +1,25 @@
-"""The command line: list and run the ready-made queries, ask for metrics, remove a namespace."""
+"""The command line: run the ready-made queries, ask for metrics, and look after a namespace."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.jobs import views
+from loanatlas.jobs.deliveries import append_delivery
 from loanatlas.jobs.install import uninstall
+from loanatlas.jobs.retuning import retune
+from loanatlas.jobs.rules import rules_of
 from loanatlas.operators.metrics import DIMENSIONS, MEASURES, query_metrics
+from loanatlas.operators.signals import FraudRules
 from loanatlas.plans.catalog import all_plans
 from loanatlas.plans.metrics import metric_base
 from loanatlas.session import build_session
 from loanatlas.sources.namespace import Namespace
-from loanatlas.sources.tables import LendingTables, Source
+from loanatlas.sources.tables import LendingTables, Source, open_tables
 
 _TARGET_OPTIONS = ("namespace", "folder")
 
@@ -29,8 +36,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         accepted = inspect.signature(all_plans()[arguments.query]).parameters
         for option in _targets(arguments).keys() - accepted.keys():
             parser.error(f"{arguments.query} takes no --{option}")
-        if arguments.installed and accepted["source"].annotation is str:
-            parser.error(f"{arguments.query} follows a folder, so it takes no --installed")
+        for option in ("installed", "between"):
+            if getattr(arguments, option) and accepted["source"].annotation is str:
+                parser.error(f"{arguments.query} follows a folder, so it takes no --{option}")
     spark = build_session(arguments.master, dict(arguments.conf))
     result = arguments.compute(spark, arguments)
     if arguments.output:
@@ -52,10 +60,45 @@ def _uninstall(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return uninstall(Namespace(spark, arguments.namespace))
 
 
+def _append(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    delivery = LendingTables.in_folder(spark, arguments.delivery)
+    return _work_done(spark, append_delivery(Namespace(spark, arguments.namespace), delivery))
+
+
+def _retune(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    namespace = Namespace(spark, arguments.namespace)
+    given = {each.name: getattr(arguments, each.name) for each in fields(FraudRules)}
+    changed = {name: value for name, value in given.items() if value is not None}
+    return _work_done(spark, retune(namespace, replace(rules_of(namespace), **changed)))
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    namespace = Namespace(spark, arguments.namespace)
+    views.publish_query(namespace, arguments.view, arguments.sql, arguments.description)
+    return namespace.read(arguments.view)
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    namespace = Namespace(spark, arguments.namespace)
+    done = views.refresh_views(namespace)
+    if arguments.drop_superseded:
+        namespace.drop_superseded()
+    return _work_done(spark, done)
+
+
+def _lineage(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return views.view_lineage(Namespace(spark, arguments.namespace))
+
+
+def _work_done(spark: SparkSession, done: dict[str, str]) -> DataFrame:
+    return spark.createDataFrame(sorted(done.items()), "view_name string, work string")
+
+
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    source = arguments.source
     if arguments.installed:
-        return LendingTables.in_namespace(Namespace(spark, arguments.source))
-    return arguments.source
+        source = LendingTables.in_namespace(Namespace(spark, source))
+    return open_tables(spark, source).between(*arguments.between) if arguments.between else source
 
 
 def _targets(arguments: argparse.Namespace) -> dict[str, str]:
@@ -72,6 +115,13 @@ def _setting(text: str) -> tuple[str, str]:
 def _add_source(command: argparse.ArgumentParser) -> None:
     command.add_argument("source", help="folder of the input tables")
     command.add_argument("--installed", action="store_true", help="the source is a namespace")
+    command.add_argument(
+        "--between",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="read only the facts of these days, both included",
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,7 +150,23 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--where", help="SQL condition on the rows of the metric base")
     metrics.set_defaults(compute=_metrics)
 
-    removal = commands.add_parser("uninstall", parents=[shared], help="drop a whole namespace")
-    removal.add_argument("namespace")
-    removal.set_defaults(compute=_uninstall)
+    def upkeep(name: str, compute: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[shared], help=purpose)
+        command.add_argument("namespace")
+        command.set_defaults(compute=compute)
+        return command
+
+    append = upkeep("append", _append, "add new applications, loans and instalments")
+    append.add_argument("delivery", help="folder of the three fact tables")
+    thresholds = upkeep("retune", _retune, "change some fraud thresholds and keep the others")
+    for each in fields(FraudRules):
+        thresholds.add_argument(f"--{each.name.replace('_', '-')}", type=each.type)
+    publish = upkeep("publish", _publish, "store a query of your own as a view that stays current")
+    publish.add_argument("view")
+    publish.add_argument("sql", help="a query that names its tables and views in braces")
+    publish.add_argument("--description", default="")
+    refresh = upkeep("refresh", _refresh, "bring stale views up to date, as after a stop")
+    refresh.add_argument("--drop-superseded", action="store_true", help="free earlier versions")
+    upkeep("lineage", _lineage, "show what each view was built from, and whether it is stale")
+    upkeep("uninstall", _uninstall, "drop a whole namespace")
     return parser

@@ -1,8 +1,8 @@
 """Shorthand for lists of columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,13 @@ def prefixed(prefix: str, columns: Iterable[str]) -> list[Column]:
     return named(**{f"{prefix}{column}": f"`{column}`" for column in columns})
 
 
+def described(rows: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
+    """`rows` with comments on those columns that have one, which a table and its views keep."""
+    for column in descriptions.keys() & rows.columns:
+        rows = rows.withMetadata(column, {"comment": descriptions[column]})
+    return rows
+
+
 def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column under its own name, to merge partial aggregates."""
     return named(**{column: f"sum(`{column}`)" for column in columns})

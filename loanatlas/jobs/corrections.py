@@ -1,67 +1,86 @@
 """Applying the feeds of corrections to a namespace, and to everything published from it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.jobs import signal_store, star_schema, views
-from loanatlas.jobs.steps import step
+from loanatlas.functions.signed import changes_between, signed
+from loanatlas.jobs import star_schema, views
+from loanatlas.jobs.definitions import SIGNALS
+from loanatlas.jobs.steps import run_together
 from loanatlas.operators import updates
-from loanatlas.scratch import checkpoint
+from loanatlas.scratch import working_tables, write_through
 from loanatlas.sources.namespace import Namespace
-from loanatlas.sources.schemas import APPLICATIONS, LOANS
+from loanatlas.sources.schemas import APPLICATIONS, FACTS, LOANS
 
 
 def apply_feeds(
     namespace: Namespace,
     application_updates: DataFrame | None = None,
     loan_updates: DataFrame | None = None,
-) -> None:
-    """Merge either feed or both into the stored tables, and bring the published views up to date.
+) -> dict[str, str]:
+    """Merge either feed or both into the stored tables, and return what `refresh_views` then did.
 
-    Repeating a feed changes nothing, and completes a run that stopped. An update older than one
+    Repeating a feed rewrites nothing, and completes a run that stopped. An update older than one
     that was applied before is ignored.
     """
-    changed = []
-    if application_updates is not None:
-        with step(f"correct {APPLICATIONS}"):
-            _correct_applications(namespace, application_updates)
-        changed.append(APPLICATIONS)
-    if loan_updates is not None:
-        with step(f"correct {LOANS}"):
-            _correct_loans(namespace, loan_updates)
-        changed.append(LOANS)
-    views.refresh_views(namespace, changed, current=[signal_store.SIGNALS])
+    feeds = {
+        APPLICATIONS: (_correct_applications, application_updates),
+        LOANS: (_correct_loans, loan_updates),
+    }
+    steps = {
+        f"correct {table}": partial(correct, namespace, feed)
+        for table, (correct, feed) in feeds.items()
+        if feed is not None
+    }
+    # A view can follow only its sources' last change, so first finish what a stop may have left.
+    finished = views.refresh_views(namespace)
+    run_together(namespace.spark, steps)
+    return finished | views.refresh_views(namespace)
+
+
+def flags_changed_by(namespace: Namespace, application_updates: DataFrame) -> DataFrame:
+    """The `flag_changes` that this feed made, if it was the last to change the stored signals."""
+    version = namespace.version(SIGNALS)
+    if version.cause == _label(application_updates):
+        return updates.flag_changes(namespace.read(version.changes))
+    return updates.flag_changes(signed(namespace.read(SIGNALS).limit(0)))
 
 
 def _correct_applications(namespace: Namespace, feed: DataFrame) -> None:
     table = star_schema.fact_table(namespace, APPLICATIONS)
-    table.recover()
-    winners = _admit(namespace, APPLICATIONS, feed, table.key, "received_ts")
-    if has_signals := signal_store.signal_table(namespace).recover():
-        signal_store.note_updates(namespace, winners)
-    rows = updates.indexed_applications(winners.where("NOT is_deleted"))
-    table.upsert(winners, rows.select(*table.read().columns))
-    if has_signals:
-        fingerprint = winners.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
-        signal_store.catch_up(namespace, fingerprint)
+    with working_tables(namespace.spark):
+        winners = _admit(namespace, APPLICATIONS, feed, "received_ts")
+        old = table.matching(winners.select(*table.key))
+        new = updates.indexed_applications(winners.where("NOT is_deleted")).select(*old.columns)
+        table.apply(changes_between(old, new), cause=_label(feed))
 
 
 def _correct_loans(namespace: Namespace, feed: DataFrame) -> None:
     table = star_schema.fact_table(namespace, LOANS)
-    table.recover()
-    winners, loans = _admit(namespace, LOANS, feed, table.key, "effective_ts"), table.read()
-    table.upsert(winners, updates.updated_loans(loans, winners))
-
-
-def _admit(namespace: Namespace, table: str, feed: DataFrame, key: str, issued: str) -> DataFrame:
-    """The feed's latest update per `key`, unless a later one was admitted before."""
-    log = star_schema.version_log(table)
-    version = F.struct(issued, "update_id")
-    winners = updates.latest_versions(feed, key, issued)
-    if namespace.can_read(log):
-        earlier = namespace.read(log).withColumnRenamed(key, "logged")
-        outdated = (F.col(key) == F.col("logged")) & (version < F.col("version"))
-        winners = winners.join(earlier, outdated, "left_anti")
-    winners = checkpoint(winners)
-    namespace.append(log, winners.select(key, version.alias("version")))
-    return winners
+    with working_tables(namespace.spark):
+        winners = _admit(namespace, LOANS, feed, "effective_ts", *updates.LOAN_STATE)
+        old = table.matching(winners.select(*table.key))
+        table.apply(changes_between(old, updates.updated_loans(old, winners)))
+
+
+def _admit(namespace: Namespace, table: str, feed: DataFrame, issued: str, *kept: str) -> DataFrame:
+    """The feed's latest update per key, unless a later one was admitted before.
+
+    The log holds one row per key: the version admitted last, with its `kept` columns.
+    """
+    log, (key, _) = star_schema.version_log(table), FACTS[table]
+    latest = updates.latest_versions(feed, key, issued)
+    entry, version = (key, issued, "update_id", *kept), F.struct(issued, "update_id")
+    logged = namespace.read(log) if namespace.can_read(log) else latest.select(*entry).limit(0)
+    compared = latest.join(logged.select(key, version.alias("admitted")), key, "left")
+    winners = write_through(compared.where(version >= F.coalesce("admitted", version)))
+    news = winners.where(~version.eqNullSafe(F.col("admitted"))).select(*entry)
+    if not news.isEmpty():
+        namespace.replace_table(log, logged.join(news, key, "left_anti").unionByName(news))
+    return winners.drop("admitted")
+
+
+def _label(feed: DataFrame) -> str:
+    return str(feed.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])

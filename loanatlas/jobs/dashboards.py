@@ -1,6 +1,6 @@
 """Refreshing the datasets behind the portfolio and fraud dashboards."""
 
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named
 from loanatlas.jobs import views
-from loanatlas.jobs.steps import run_together
+from loanatlas.jobs.definitions import DASHBOARD
 from loanatlas.operators import kpis
 from loanatlas.sources.namespace import Namespace
 from loanatlas.sources.tables import LendingTables
@@ -63,21 +63,7 @@ _FRAUD_PANELS = {
 
 def refresh_lending_dashboard(tables: LendingTables, namespace: Namespace) -> DataFrame:
     """Publish the six `kpi_` datasets, and return the points of the five charts drawn from them."""
-    loans, customers = tables.loans(), tables.customers()
-    applications = tables.applications("customer_id", "decision")
-    datasets = {
-        "kpi_snapshot": kpis.snapshot(loans, applications),
-        "kpi_monthly_disbursement": kpis.monthly_disbursement(loans),
-        "kpi_province_exposure": kpis.province_exposure(loans, customers),
-        "kpi_npl_by_product": kpis.npl_by_product(loans, tables.products()),
-        "kpi_approval_by_channel": kpis.approval_by_channel(applications, customers),
-        "kpi_loan_status_mix": kpis.loan_status_mix(loans),
-    }
-    namespace.create()
-    run_together(
-        namespace.spark,
-        {f"publish {name}": partial(namespace.publish, name, datasets[name]) for name in datasets},
-    )
+    views.publish_views(tables, namespace, DASHBOARD)
     points = (
         kpis.series(namespace.read(dataset), *axes).select(F.lit(name).alias("chart"), "*")
         for name, (dataset, *axes) in _LENDING_CHARTS.items()

@@ -6,36 +6,32 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.functions.columns import named
+from loanatlas.functions.columns import described, named
 from loanatlas.jobs.steps import run_together, step
 from loanatlas.operators import updates
 from loanatlas.operators.dimensions import calendar_dim
 from loanatlas.operators.quality import FRAUD_PREVALENCE, with_problems
 from loanatlas.scratch import checkpoint
 from loanatlas.sources import descriptions
-from loanatlas.sources.monthly import MonthlyTable
+from loanatlas.sources.monthly import BucketedTable, MonthlyTable
 from loanatlas.sources.namespace import Namespace
-from loanatlas.sources.schemas import APPLICATIONS, CALENDAR, LOANS, REPAYMENTS
+from loanatlas.sources.schemas import APPLICATIONS, CALENDAR, FACTS, REPAYMENTS
 from loanatlas.sources.tables import LendingTables
 
 STAR_TABLES = tuple(descriptions.TABLES)
 ACCEPTED = "accepted_applications"
 QUARANTINE = "quarantined_applications"
 
-# The key and the partitioning date of the facts that feeds correct.
-_CORRECTED = {
-    APPLICATIONS: ("application_id", "application_date"),
-    LOANS: ("loan_id", "disbursement_date"),
-}
-
 
 def fact_table(namespace: Namespace, name: str) -> MonthlyTable:
-    """The stored applications or loans."""
-    return MonthlyTable(namespace, name, *_CORRECTED[name])
+    """The stored applications, loans or instalments; the last are bucketed by loan."""
+    key, day = FACTS[name]
+    layout = namespace, name, (key,), day, descriptions.TABLES[name], _column_notes(name)
+    return BucketedTable(*layout, owner="loan_id") if name == REPAYMENTS else MonthlyTable(*layout)
 
 
 def version_log(name: str) -> str:
-    """The table that lists the updates applied to a fact table since it was loaded."""
+    """The table that holds each key's latest update since the fact table was loaded."""
     return f"{name}__versions"
 
 
@@ -43,20 +39,16 @@ def load_tables(
     inputs: LendingTables, namespace: Namespace, names: tuple[str, ...] = STAR_TABLES
 ) -> None:
     """Store tables of the star schema as delivered, minus repeated rows, replacing earlier ones."""
-    special = {
-        APPLICATIONS: inputs.applications,
-        REPAYMENTS: inputs.repayments,
-        CALENDAR: partial(calendar_dim, namespace.spark),
-    }
+    special = {APPLICATIONS: inputs.applications, CALENDAR: partial(calendar_dim, namespace.spark)}
 
     def load(name: str) -> None:
         rows = special[name]() if name in special else inputs.read(name)
-        if name in _CORRECTED:
+        if name in FACTS:
             namespace.remove(version_log(name))
             fact_table(namespace, name).replace(rows)
         else:
-            namespace.replace_table(name, rows)
-        describe_table(namespace, name)
+            rows = described(rows, _column_notes(name))
+            namespace.replace_table(name, rows, descriptions.TABLES[name])
 
     with step(f"create {namespace.name}"):
         namespace.create()
@@ -65,13 +57,8 @@ def load_tables(
 
 def load_missing(inputs: LendingTables, namespace: Namespace, names: Collection[str]) -> None:
     """Load and index those of the named tables that are not stored yet, and keep the others."""
-
-    def is_stored(name: str) -> bool:
-        monthly = name in _CORRECTED
-        return fact_table(namespace, name).recover() if monthly else namespace.recover(name)
-
     namespace.create()
-    load_tables(inputs, namespace, tuple(name for name in names if not is_stored(name)))
+    load_tables(inputs, namespace, tuple(name for name in names if not namespace.can_read(name)))
     if APPLICATIONS in names and not updates.is_indexed(namespace.read(APPLICATIONS)):
         index_applications(namespace)
 
@@ -87,18 +74,11 @@ def summarize_tables(namespace: Namespace) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
 
 
-def describe_table(namespace: Namespace, name: str) -> None:
-    """Attach the descriptions of a stored table and of those columns that it has."""
-    namespace.describe(name, descriptions.TABLES[name], descriptions.COLUMNS.get(name, {}))
-
-
 def index_applications(namespace: Namespace) -> None:
     """Rebuild the stored application table so that every row carries its cells."""
     with step(f"index {APPLICATIONS}"):
         table = fact_table(namespace, APPLICATIONS)
-        table.recover()
         table.replace(updates.indexed_applications(table.read()))
-        describe_table(namespace, APPLICATIONS)
 
 
 def quarantine_applications(inputs: LendingTables, namespace: Namespace) -> None:
@@ -117,3 +97,7 @@ def quarantine_applications(inputs: LendingTables, namespace: Namespace) -> None
         for name, rows in outputs.items()
     }
     run_together(namespace.spark, writes)
+
+
+def _column_notes(table: str) -> dict[str, str]:
+    return descriptions.COLUMNS.get(table, {})

@@ -52,14 +52,18 @@ def province_exposure(loans: DataFrame, customers: DataFrame) -> DataFrame:
 
 def npl_by_product(loans: DataFrame, products: DataFrame, prefix: str = "Loan") -> DataFrame:
     """The non-performing percentage by product tenor, labelled like "Loan 12mo"."""
-    label = F.format_string("%s %dmo", F.lit(prefix), "tenor_months")
     return (
-        loans.join(products.select("product_id", label.alias("product")), "product_id")
+        loans.join(products.select("product_id", product_label(prefix)), "product_id")
         .groupBy("product")
         .agg(*named(npl_pct=_NPL_PCT))
     )
 
 
+def product_label(prefix: str = "Loan") -> Column:
+    """The column `product`: what the dashboard calls the products of one tenor."""
+    return F.format_string("%s %dmo", F.lit(prefix), "tenor_months").alias("product")
+
+
 def approval_by_channel(applications: DataFrame, customers: DataFrame) -> DataFrame:
     """The approval percentage by the channel through which the customer was acquired."""
     return (

@@ -95,7 +95,20 @@ def metric_base(
     repayments: DataFrame,
 ) -> DataFrame:
     """The base table of all measures: `with_loans`, plus the cell and province applied from."""
-    widened = with_loans(applications, customers, products, loans, repayments)
+    totals = repayment_rollup(repayments)
+    return base_from_totals(applications, customers, products, provinces, loans, totals)
+
+
+def base_from_totals(
+    applications: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    provinces: DataFrame,
+    loans: DataFrame,
+    totals: DataFrame,
+) -> DataFrame:
+    """`metric_base`, for a ledger that `repayment_rollup` has already reduced to `totals`."""
+    widened = with_loans(applications, customers, products, loans.join(totals, "loan_id", "left"))
     placed = with_origin_province(index_cells(widened, [NEIGHBORHOOD]), provinces)
     return placed.select(*BASE_COLUMNS)
 

@@ -35,6 +35,13 @@ class FraudRules:
     home_country: str = "ID"
     ring_customers: int = 5
 
+    def __post_init__(self) -> None:
+        distances = (self.travel_distance_km, self.home_distance_km)
+        if not (self.travel_speed_kmh > 0 and all(km >= 0 for km in distances)):
+            raise ValueError("The speed must be positive, and no distance may be negative.")
+        if self.ring_customers < 1:
+            raise ValueError("A ring must have at least one customer.")
+
 
 DEFAULT_RULES = FraudRules()
 
@@ -44,6 +51,8 @@ ANY_FLAG = f"({' OR '.join(FLAGS)})"
 # The application columns that the travel rule, and all four rules, read.
 TRAVEL_INPUTS = ("customer_id", "event_ts", *APP_POINT)
 RULE_INPUTS = (*TRAVEL_INPUTS, "device_id", "ip_country")
+# The customer columns that go with the distance from home.
+HOME_COLUMNS = ("province", "city", "credit_score_band", *HOME_POINT)
 
 # The published layout of the signal table.
 SIGNAL_COLUMNS = """
@@ -108,7 +117,7 @@ def with_home_distance(
 
     Applications of unknown customers are dropped, unless `how` is "left".
     """
-    homes = customers.select("customer_id", "province", "city", "credit_score_band", *HOME_POINT)
+    homes = customers.select("customer_id", *HOME_COLUMNS)
     distance = distance_km(APP_POINT, HOME_POINT)
     return applications.join(homes, "customer_id", how).withColumns(
         {

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.jobs.rules import rules_of
 from loanatlas.operators import communities, devices, networks
 from loanatlas.plans.signals import placed_rows
 from loanatlas.sources.tables import Source, open_tables
@@ -20,7 +21,9 @@ def approx_heavy_devices(spark: SparkSession, source: Source) -> DataFrame:
 
 def device_ring_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Size, fraud share, position and spread of each device with five or more known customers."""
-    return devices.device_ring_clusters(placed_rows(open_tables(spark, source), "requested_amount"))
+    tables = open_tables(spark, source)
+    ring_customers = rules_of(tables.namespace).ring_customers
+    return devices.device_ring_clusters(placed_rows(tables, "requested_amount"), ring_customers)
 
 
 def linked_customer_pairs(spark: SparkSession, source: Source) -> DataFrame:

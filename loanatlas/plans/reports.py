@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.jobs.rules import rules_of
 from loanatlas.operators import reports, signals
 from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.plans.devices import device_ring_clusters
@@ -48,8 +49,9 @@ def report_fraud_by_month(spark: SparkSession, source: Source) -> DataFrame:
 def report_impossible_travel(spark: SparkSession, source: Source) -> DataFrame:
     """Screened applications that imply an impossible journey, fastest first."""
     tables = open_tables(spark, source)
+    applications = tables.applications_by_hour(*signals.RULE_INPUTS, "requested_amount")
     journeys = (
-        signals.with_travel(tables.applications_by_hour(*signals.RULE_INPUTS, "requested_amount"))
+        signals.with_travel(applications, rules_of(tables.namespace))
         .where("device_id IS NOT NULL")
         .join(tables.customers().select("customer_id", "province"), "customer_id")
     )

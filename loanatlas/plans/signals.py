@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanatlas.functions.geo import APP_POINT
+from loanatlas.jobs.rules import rules_of
 from loanatlas.operators import bursts, evaluation, history, proximity, signals
 from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.operators.signals import RULE_INPUTS, TRAVEL_INPUTS
@@ -14,16 +15,15 @@ def fraud_signals(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     copied = ("product_id", "application_date", "requested_amount", "decision", "channel")
     applications = tables.applications_by_hour(*RULE_INPUTS, *copied, "is_fraud", "fraud_reason")
-    return signals.fraud_signals(
-        applications, tables.customers(), tables.provinces(), _device_usage(tables)
-    )
+    usage, rules = _device_usage(tables), rules_of(tables.namespace)
+    return signals.fraud_signals(applications, tables.customers(), tables.provinces(), usage, rules)
 
 
 def home_distance(spark: SparkSession, source: Source) -> DataFrame:
     """How far from home each application of a known customer was made."""
     tables = open_tables(spark, source)
-    applications = tables.applications("customer_id", *APP_POINT)
-    return signals.with_home_distance(applications, tables.customers()).select(
+    applications, rules = tables.applications("customer_id", *APP_POINT), rules_of(tables.namespace)
+    return signals.with_home_distance(applications, tables.customers(), rules).select(
         "application_id",
         "customer_id",
         "province",
@@ -36,8 +36,9 @@ def home_distance(spark: SparkSession, source: Source) -> DataFrame:
 
 def travel_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """Distance, time and speed since each customer's previous application."""
-    applications = open_tables(spark, source).applications_by_hour(*TRAVEL_INPUTS)
-    return signals.with_travel(applications).drop(*APP_POINT, "prev_application_id")
+    tables = open_tables(spark, source)
+    applications, rules = tables.applications_by_hour(*TRAVEL_INPUTS), rules_of(tables.namespace)
+    return signals.with_travel(applications, rules).drop(*APP_POINT, "prev_application_id")
 
 
 def travel_legs(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,14 +48,16 @@ def travel_legs(spark: SparkSession, source: Source) -> DataFrame:
 
 def foreign_ip_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each application came from an IP address abroad."""
-    return signals.with_foreign_ip(open_tables(spark, source).applications("ip_country"))
+    tables = open_tables(spark, source)
+    return signals.with_foreign_ip(tables.applications("ip_country"), rules_of(tables.namespace))
 
 
 def device_ring_flags(spark: SparkSession, source: Source) -> DataFrame:
     """How widely the device of each application is shared, and whether that makes a ring."""
     tables = open_tables(spark, source)
     applications = tables.applications("customer_id", "device_id").where("device_id IS NOT NULL")
-    flagged = signals.with_device_ring(applications, _device_usage(tables))
+    usage, rules = _device_usage(tables), rules_of(tables.namespace)
+    flagged = signals.with_device_ring(applications, usage, rules)
     return flagged.selectExpr("application_id", "* EXCEPT (application_id, customer_id)")
 
 
@@ -103,7 +106,8 @@ def signal_threshold_curves(spark: SparkSession, source: Source) -> DataFrame:
 def flagged_rows(tables: LendingTables, *columns: str) -> DataFrame:
     """The applications of known customers, with all flags and the further `columns`."""
     applications = tables.applications_by_hour(*RULE_INPUTS, *columns)
-    return signals.with_flags(applications, tables.customers(), _device_usage(tables))
+    usage, rules = _device_usage(tables), rules_of(tables.namespace)
+    return signals.with_flags(applications, tables.customers(), usage, rules)
 
 
 def signal_rows(tables: LendingTables, *columns: str) -> DataFrame:

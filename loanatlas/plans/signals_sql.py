@@ -14,14 +14,19 @@ from loanatlas.plans.common_sql import (
 ANY_FLAG = """(
     impossible_travel_flag OR location_mismatch_flag OR foreign_ip_flag OR device_ring_flag)"""
 
-HOME_COLUMNS = f"""
+FOREIGN_IP = "coalesce(ip_country <> 'ID', false) AS foreign_ip_flag"
+
+
+def _home_columns(home_km: int = 150) -> str:
+    return f"""
     round({km("home_lat", "home_lon")}, 2) AS home_distance_km,
-    coalesce({km("home_lat", "home_lon")} > 150, false) AS location_mismatch_flag"""
+    coalesce({km("home_lat", "home_lon")} > {home_km}, false) AS location_mismatch_flag"""
 
-FOREIGN_IP = "coalesce(ip_country <> 'ID', false) AS foreign_ip_flag"
+
+HOME_COLUMNS = _home_columns()
 
 
-def with_travel(applications: str) -> str:
+def with_travel(applications: str, kmh: int = 400, leg_km: int = 100) -> str:
     return f"""(
     SELECT *, {km("prev_lat", "prev_lon")} AS leg_km,
         date_diff('second', prev_event_ts, event_ts) AS leg_seconds,
@@ -30,7 +35,7 @@ def with_travel(applications: str) -> str:
         round(leg_km, 2) AS travel_km_from_prev,
         ((leg_seconds * 1000000 + 1800) // 3600 + 5000) // 10000 / 100 AS hours_from_prev,
         round(leg_kmh, 2) AS implied_speed_kmh,
-        coalesce(leg_kmh > 400 AND leg_km > 100, false) AS impossible_travel_flag
+        coalesce(leg_kmh > {kmh} AND leg_km > {leg_km}, false) AS impossible_travel_flag
     FROM (
         SELECT *, lag(application_id) OVER w AS prev_application_id,
             lag(event_ts) OVER w AS prev_event_ts,
@@ -39,15 +44,17 @@ def with_travel(applications: str) -> str:
         WINDOW w AS (PARTITION BY customer_id ORDER BY event_ts, application_id)))"""
 
 
-def _device_counts(applications: str) -> str:
+def _device_counts(applications: str, ring: int = 5) -> str:
     return f"""(
     SELECT device_id, count(*) AS device_app_count,
         count(DISTINCT customer_id) AS device_customer_count,
-        device_customer_count >= 5 AS device_ring_flag
+        device_customer_count >= {ring} AS device_ring_flag
     FROM {applications} GROUP BY device_id)"""
 
 
-def signals_of(applications: str) -> str:
+def signals_of(
+    applications: str, kmh: int = 400, leg_km: int = 100, home_km: int = 150, ring: int = 5
+) -> str:
     placed = with_origin(with_cell(with_cell(applications, 7, "hex_res7"), 9, "hex_res9"))
     return f"""
 SELECT application_id, customer_id, product_id, application_date, event_ts, requested_amount,
@@ -56,8 +63,10 @@ SELECT application_id, customer_id, product_id, application_date, event_ts, requ
     home_distance_km, prev_event_ts, travel_km_from_prev, hours_from_prev, implied_speed_kmh,
     impossible_travel_flag, location_mismatch_flag, {FOREIGN_IP},
     device_app_count, device_customer_count, device_ring_flag
-FROM (SELECT *, {HOME_COLUMNS} FROM {with_travel(placed)} JOIN dim_customer USING (customer_id))
-JOIN {_device_counts(applications)} USING (device_id)"""
+FROM (
+    SELECT *, {_home_columns(home_km)}
+    FROM {with_travel(placed, kmh, leg_km)} JOIN dim_customer USING (customer_id))
+JOIN {_device_counts(applications, ring)} USING (device_id)"""
 
 
 FRAUD_SIGNALS = signals_of(APPLICATIONS)

@@ -5,7 +5,8 @@ namespace below `spark.checkpoint.dir`, and touches nothing that exists.
 """
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,28 @@ from pyspark.sql import functions as F
 from loanatlas.jobs import (
     corrections,
     dashboards,
+    deliveries,
     install,
     metric_layer,
-    signal_store,
+    retuning,
     star_schema,
     views,
 )
+from loanatlas.jobs.definitions import DASHBOARD, REPORT_PACK, SIGNALS
 from loanatlas.operators import loan_history, quality
 from loanatlas.operators.loans import REPORTING_DATE
 from loanatlas.operators.metrics import DIMENSIONS
+from loanatlas.operators.signals import FraudRules
 from loanatlas.scratch import application_folder, checkpoint
 from loanatlas.sources.namespace import Namespace
 from loanatlas.sources.schemas import APPLICATIONS, REPAYMENTS
-from loanatlas.sources.tables import LendingTables, Source, open_tables
+from loanatlas.sources.tables import Source, open_tables
 
 LOAN_HISTORY = "loan_state_history"
+# Only an airliner's speed is suspect, home is a smaller area, and a ring needs a sixth customer.
+ALTERNATIVE_RULES = FraudRules(
+    travel_speed_kmh=900, travel_distance_km=0, home_distance_km=50, ring_customers=6
+)
 
 
 def install_analytics(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
@@ -50,7 +58,7 @@ def load_star_schema(spark: SparkSession, source: Source, namespace: str = "") -
     """Store the star schema with its calendar, and describe each table as read back."""
     target = _target(spark, namespace)
     star_schema.load_tables(open_tables(spark, source), target)
-    views.refresh_views(target, star_schema.STAR_TABLES)
+    views.refresh_views(target)
     return star_schema.summarize_tables(target)
 
 
@@ -62,7 +70,7 @@ def rebuild_application_table(
     star_schema.load_tables(tables, target, (APPLICATIONS,))
     star_schema.index_applications(target)
     star_schema.load_missing(tables, target, views.tables_behind(target))
-    views.refresh_views(target, [APPLICATIONS])
+    views.refresh_views(target)
     return target.read(APPLICATIONS)
 
 
@@ -82,11 +90,10 @@ def refresh_signals(spark: SparkSession, source: Source, namespace: str = "") ->
     Running it again with the same updates changes nothing and lists the same changes.
     """
     tables, target = open_tables(spark, source), _target(spark, namespace)
-    star_schema.load_missing(tables, target, views.tables_behind(target, views.SIGNALS))
-    if not signal_store.signal_table(target).recover():
-        views.publish_views(LendingTables.in_namespace(target), target, [views.SIGNALS])
+    star_schema.load_missing(tables, target, views.tables_behind(target, SIGNALS))
+    views.refresh_views(target, adding=[SIGNALS])
     corrections.apply_feeds(target, tables.application_updates())
-    return checkpoint(signal_store.last_flag_changes(target))
+    return checkpoint(corrections.flags_changed_by(target, tables.application_updates()))
 
 
 def refresh_analytics(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
@@ -102,6 +109,47 @@ def refresh_analytics(spark: SparkSession, source: Source, namespace: str = "")
     return before.union(after).select("obj", "stage", "n", "fraud", "outstanding_idr")
 
 
+def append_new_business(
+    spark: SparkSession,
+    source: Source,
+    namespace: str = "",
+    first_day: date = date(2025, 11, 1),
+    last_day: date = date(2025, 11, 30),
+) -> DataFrame:
+    """Deliver one period's facts and then all others; give monthly totals at each of three stages.
+
+    Whatever the namespace lacks is installed first, with the portfolio dashboard, from the facts
+    before that period. To add a delivery in one step, call `jobs.deliveries.append_delivery`.
+    """
+    tables, target = open_tables(spark, source), _target(spark, namespace)
+    others = f"{{day}} IS NULL OR {{day}} > '{last_day}'"
+    if target.names():
+        others += f" OR {{day}} < '{first_day}'"
+    install.install_missing(tables.between(last=first_day - timedelta(1)), target, DASHBOARD)
+    stages = [deliveries.monthly_totals(target)]
+    for delivery in (tables.between(first_day, last_day), tables.dated(others)):
+        deliveries.append_delivery(target, delivery)
+        stages.append(deliveries.monthly_totals(target))
+    return _by_stage(dict(enumerate(stages)))
+
+
+def retune_fraud_rules(
+    spark: SparkSession, source: Source, namespace: str = "", rules: FraudRules = ALTERNATIVE_RULES
+) -> DataFrame:
+    """Change an install's fraud rules, then apply the source's feeds; count the flags each time.
+
+    Whatever the namespace lacks is installed from the source first. To change only the rules, call
+    `jobs.retuning.retune`.
+    """
+    tables, target = open_tables(spark, source), _target(spark, namespace)
+    install.install_missing(tables, target)
+    stages = {"installed": retuning.rule_effects(target)}
+    retuning.retune(target, rules)
+    stages["retuned"] = retuning.rule_effects(target)
+    corrections.apply_feeds(target, tables.application_updates(), tables.loan_updates())
+    return _by_stage(stages | {"refreshed": retuning.rule_effects(target)})
+
+
 def publish_metric_layer(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
     """Publish the measures by every set of dimensions, and read back all two-way tables.
 
@@ -132,8 +180,8 @@ def portfolio_risk_history(
 def publish_report_pack(spark: SparkSession, source: Source, namespace: str = "") -> DataFrame:
     """Publish the ten report views, and describe each as read back by name."""
     target = _target(spark, namespace)
-    views.publish_views(open_tables(spark, source), target, views.REPORT_PACK)
-    return views.summarize_views(target, views.REPORT_PACK)
+    views.publish_views(open_tables(spark, source), target, REPORT_PACK)
+    return views.summarize_views(target, REPORT_PACK)
 
 
 def refresh_lending_dashboard(
@@ -177,6 +225,11 @@ def fraud_prevalence(spark: SparkSession, source: Source) -> DataFrame:
     return quality.fraud_prevalence(open_tables(spark, source).applications("is_fraud"))
 
 
+def _by_stage(results: dict) -> DataFrame:
+    labelled = (rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in results.items())
+    return reduce(DataFrame.union, labelled)
+
+
 def _target(spark: SparkSession, namespace: str) -> Namespace:
     if namespace:
         target = Namespace(spark, namespace)

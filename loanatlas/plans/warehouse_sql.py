@@ -9,6 +9,7 @@ from loanatlas.plans.common_sql import (
     FRAUD,
     REPAYMENTS,
     at_risk,
+    month,
     rounded,
     valid,
     with_cell,
@@ -57,6 +58,15 @@ VIEW_ROWS = {
     "vw_ls_fraud_by_month": reports_sql.REPORT_FRAUD_BY_MONTH,
 }
 
+DASHBOARD_ROWS = {
+    "kpi_snapshot": metrics_sql.KPI_SNAPSHOT,
+    "kpi_monthly_disbursement": metrics_sql.KPI_MONTHLY_DISBURSEMENT,
+    "kpi_province_exposure": metrics_sql.KPI_PROVINCE_EXPOSURE,
+    "kpi_npl_by_product": metrics_sql.KPI_NPL_BY_PRODUCT,
+    "kpi_approval_by_channel": metrics_sql.KPI_APPROVAL_BY_CHANNEL,
+    "kpi_loan_status_mix": metrics_sql.KPI_LOAN_STATUS_MIX,
+}
+
 _MERGED = f"""(
     SELECT * FROM {APPLICATIONS} ANTI JOIN application_updates USING (application_id)
     UNION ALL
@@ -150,13 +160,67 @@ FROM {rows}"""
 _CONTROL_TOTALS = " UNION ALL ".join(map(_control_totals, _CONTROLS))
 _CORRECTED_TOTALS = re.sub(r"(?<!')\bfact_loan", "corrected_loan", _CONTROL_TOTALS)
 
+CORRECTED_LOANS = f"SELECT * EXCLUDE (updated_ts) FROM ({streams_sql.STREAM_LOAN_BOOK})"
+
 REFRESH_ANALYTICS = f"""
 WITH corrected_loan_application AS MATERIALIZED {_MERGED},
-corrected_loan AS MATERIALIZED (SELECT * EXCLUDE (updated_ts) FROM ({streams_sql.STREAM_LOAN_BOOK}))
+corrected_loan AS MATERIALIZED ({CORRECTED_LOANS})
 SELECT obj, 'before' AS stage, * EXCLUDE (obj) FROM ({_CONTROL_TOTALS})
 UNION ALL
 SELECT obj, 'after', * EXCLUDE (obj) FROM ({_CORRECTED_TOTALS})"""
 
+_MONTHLY_TOTALS = f"""
+SELECT "month", coalesce(sum(applications), 0)::BIGINT AS applications,
+    coalesce(sum(fraud), 0)::BIGINT AS fraud_applications, coalesce(sum(loans), 0)::BIGINT AS loans,
+    coalesce(sum(principal_amount) / 1e9, 0) AS disbursed_bn,
+    count(*) FILTER (device_ring_flag) AS ring_applications,
+    coalesce(sum(repay_paid), 0)::BIGINT AS repay_paid
+FROM (
+    SELECT {month("application_date")} AS "month", 1 AS applications, is_fraud::INT AS fraud
+    FROM {APPLICATIONS}
+    UNION ALL BY NAME
+    SELECT {month("disbursement_date")} AS "month", 1 AS loans, principal_amount FROM fact_loan
+    UNION ALL BY NAME
+    SELECT {month("application_date")} AS "month", device_ring_flag FROM ({FRAUD_SIGNALS})
+    UNION ALL BY NAME
+    SELECT disbursement_month AS "month", repay_paid FROM ({metrics_sql.METRIC_BASE})) figures
+GROUP BY 1 HAVING count(figures.applications) + count(figures.loans) > 0"""
+
+
+def _delivered(stage: int, dated: str) -> str:
+    return f"""
+SELECT {stage} AS stage, * FROM (
+    WITH known_loan_application AS (FROM fact_loan_application WHERE application_date {dated}),
+    known_loan AS (FROM fact_loan WHERE disbursement_date {dated}),
+    known_repayment AS (FROM fact_repayment WHERE due_date {dated})
+    {_MONTHLY_TOTALS.replace("fact_", "known_")})"""
+
+
+APPEND_NEW_BUSINESS = f"""
+{_delivered(0, "< DATE '2025-11-01'")} UNION ALL {_delivered(1, "< DATE '2025-12-01'")}
+UNION ALL SELECT 2, * FROM ({_MONTHLY_TOTALS})"""
+
+
+def _rule_effects(stage: str, applications: str, ring: int, **thresholds: int) -> str:
+    return f"""(
+WITH screened AS MATERIALIZED ({signals_of(applications, ring=ring, **thresholds)}),
+rings AS (SELECT device_id FROM screened GROUP BY 1 HAVING count(DISTINCT customer_id) >= {ring})
+SELECT '{stage}' AS stage, 'impossible_travel' AS signal, count(*) AS flagged,
+    {FRAUD} AS fraud_flagged, count(*) AS listed
+FROM screened WHERE impossible_travel_flag
+UNION ALL
+SELECT '{stage}', 'device_ring', count(*), {FRAUD}, (SELECT count(*) FROM rings)
+FROM screened WHERE device_ring_flag
+UNION ALL
+SELECT '{stage}', 'location_mismatch', count(*), {FRAUD}, NULL
+FROM screened WHERE location_mismatch_flag)"""
+
+
+RETUNE_FRAUD_RULES = f"""
+{_rule_effects("installed", APPLICATIONS, ring=5)} UNION ALL
+{_rule_effects("retuned", APPLICATIONS, ring=6, kmh=900, leg_km=0, home_km=50)} UNION ALL
+{_rule_effects("refreshed", _MERGED, ring=6, kmh=900, leg_km=0, home_km=50)}"""
+
 _LAYER_DIMENSIONS = """
     province app_province product_name acquisition_channel credit_score_band disbursement_month
     loan_status hex_res7""".split()

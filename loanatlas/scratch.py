@@ -6,7 +6,8 @@ Everything is written below the shared folder that the session names in `spark.c
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -60,6 +61,19 @@ def release(stored: DataFrame) -> None:
     files.remove_own(stored.sparkSession, _folder_of.pop(stored))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that a block wrote when it ends; it must have stored its result."""
+    working: list[str] = []
+    token = _working_folders.set(working)
+    try:
+        yield
+    finally:
+        _working_folders.reset(token)
+        for folder in working:
+            files.remove_own(spark, folder)
+
+
 def keep_only(build: Callable[[], DataFrame]) -> DataFrame:
     """Store what `build` returns, and delete the folders that it wrote on the way there."""
     working: list[str] = []

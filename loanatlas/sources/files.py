@@ -13,6 +13,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added at `path`, removed or written again."""
+    file_system, location = _resolve(spark, path)
+    content = file_system.getContentSummary(location)
+    changed = file_system.getFileStatus(location).getModificationTime()
+    return f"{content.getFileCount()}_{content.getLength()}_{changed}"
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in `parent` that a Spark write has completed."""
     file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
@@ -27,11 +35,6 @@ def own_folder(prefix: str) -> str:
     return folder
 
 
-def own_folders(prefix: str) -> list[str]:
-    """The paths that `own_folder` has given this process for `prefix`, and that are not removed."""
-    return [folder for folder in _own_folders.copy() if folder.rpartition("-")[0] == prefix]
-
-
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Delete `folder` if this process got it from `own_folder`; any other path is left alone."""
     if folder in _own_folders:

@@ -1,92 +1,159 @@
-"""A large table stored by month, so that a correction rewrites only the months it touches."""
+"""Large tables stored by month, so that a change rewrites, and a period reads, only its months."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from loanatlas.sources.namespace import Namespace, backing_table
+from loanatlas.functions.columns import described
+from loanatlas.functions.signed import SIGN, with_changes
+from loanatlas.operators.skew import hot_keys, lookup
+from loanatlas.sources.namespace import Namespace, Version
 
-_MONTH = "stored_month"
+MONTH = "stored_month"
+BY_MONTH = "_by_month"
+ROWS_PER_BUCKET = 4_000_000
+
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 100_000
+# Each table is a scan in every reader's plan, so the months of the smallest others are rewritten.
+_EARLIER_TABLES = 3
+
+
+def read_period(namespace: Namespace, name: str, day: str, first: date, last: date) -> DataFrame:
+    """The rows of a monthly table whose `day` is from `first` to `last`. Other months stay shut."""
+    months = (end.year * 100 + end.month for end in (first, last))
+    within = F.col(MONTH).between(*months) & F.expr(f"{day} BETWEEN '{first}' AND '{last}'")
+    return namespace.read(name + BY_MONTH).where(within).drop(MONTH)
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """The table `name`, with a unique `key`, partitioned by the month of the column `day`.
+    """The table `name`, with a unique `key`, partitioned by the month of the column `day`, if any.
 
-    The name is a view of the partitioned rows, so readers see no extra column.
+    The name is a view without the month. `<name>_by_month` also shows it, as `stored_month` like
+    202511, or 0 for no date; a SQL filter on that prunes partitions. `notes` are fields of
+    `Version`.
     """
 
     namespace: Namespace
     name: str
-    key: str
-    day: str
+    key: tuple[str, ...]
+    day: str | None
+    description: str = ""
+    column_descriptions: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """The table's rows."""
         return self.namespace.read(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of `keys`. Only those columns are read in all months."""
+        stored = self._stored()
+        months = _months_of(stored.join(keys, keys.columns, "left_semi"))
+        found = stored.where(_among(months)).join(keys, keys.columns, "left_semi")
+        return found.select(*stored.drop(MONTH).columns)
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not stored in their month."""
+        stored = self._stored().where(_among(_months_of(self._with_month(rows))))
+        return rows.join(stored, list(self.key), "left_anti").select(*rows.columns)
+
+    def replace(self, rows: DataFrame, **notes) -> None:
         """Store `rows`, which may read this table, in place of whatever had its name."""
-        self.recover()
-        self.namespace.replace_table(self._rows, self._dealt(self._with_month(rows)), [_MONTH])
-        self._define_view()
+        self._switch(self._with_month(rows), {}, notes)
 
-    def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows with the given `keys` and add `rows`, whose keys are among them.
+    def apply(self, changes: DataFrame, **notes) -> bool:
+        """Remove and add the signed rows of `changes` in one step; false if there are none.
 
-        The new content of the touched months is stored in full before any of them is overwritten,
-        so `recover` can finish what a stop interrupts.
+        They are kept with the new version, for the views that follow this table.
         """
-        self.recover()
-        stored, added = self.namespace.read(self._rows), self._with_month(rows)
-        keys = keys.select(self.key)
-        touched = stored.join(keys, self.key, "left_semi").unionByName(added)
-        months = [row[_MONTH] for row in touched.select(_MONTH).distinct().collect()]
-        if not months:
-            return
-        kept = stored.where(F.col(_MONTH).isin(months)).join(keys, self.key, "left_anti")
-        # A row without a key stands for each month, which may have lost all its rows.
-        marks = stored.sparkSession.range(1).select(F.explode(F.lit(months)).alias(_MONTH))
-        patch = kept.unionByName(added).unionByName(marks, allowMissingColumns=True)
-        self.namespace.replace_table(self._patch, patch.select(*stored.columns))
-        self._apply_patch()
-
-    def recover(self) -> bool:
-        """Settle an interrupted change, and tell whether the table then exists."""
-        if not self.namespace.recover(self._rows):
+        version = self._version()
+        log = self.namespace.write(self.name, changes.select(*self.read().columns, SIGN).write)
+        logged = self._with_month(self.namespace.read(log))
+        if not (months := _months_of(logged)):
+            self.namespace.remove(log)
             return False
-        if self.namespace.recover(self._patch):
-            self._apply_patch()
-        columns = self.namespace.read(self._rows).drop(_MONTH).dtypes
-        if not self.namespace.can_read(self.name) or self.read().dtypes != columns:
-            self._define_view()
+        rest = ((table, sorted({*held} - months)) for table, held in version.months.items())
+        untouched = sorted(rest, key=lambda part: -len(part[1]))
+        months.update(*(held for _, held in untouched[_EARLIER_TABLES:]))
+        rows = with_changes(self._stored().where(_among(months)), logged, self.key)
+        kept = dict(untouched[:_EARLIER_TABLES])
+        self._switch(rows, kept, notes | {"previous": version.table, "changes": log})
         return True
 
-    @property
-    def _rows(self) -> str:
-        return backing_table(self.name)
-
-    @property
-    def _patch(self) -> str:
-        return f"{self.name}__patch"
+    def _writer(self, rows: DataFrame, earlier_table: str | None) -> DataFrameWriter:
+        """Few files per month; adaptive execution splits a large month over many tasks."""
+        return rows.hint("rebalance", MONTH).write if self.day else rows.write
+
+    def _switch(self, rows: DataFrame, untouched: Mapping[str, list[int]], notes: dict) -> None:
+        writer = self._writer(described(rows, self.column_descriptions), notes.get("previous"))
+        table = self.namespace.write(self.name, writer.partitionBy(MONTH))
+        written = rows.sparkSession.sql(f"SHOW PARTITIONS {self.namespace.qualified(table)}")
+        months = {table: [int(row[0].partition("=")[2]) for row in written.collect()]}
+        months |= {earlier: held for earlier, held in untouched.items() if held}
+        columns = rows.drop(MONTH).columns
+        queries = {self.name + BY_MONTH: self._query(months, [*columns, MONTH])} if self.day else {}
+        queries[self.name] = self._query(months, columns)
+        self.namespace.switch(self.name, Version(table, months, **notes), queries, self.description)
+
+    def _version(self) -> Version:
+        """A table that was stored some other way is first stored by month."""
+        version = self.namespace.version(self.name)
+        if version and version.months:
+            return version
+        self.replace(self.read())
+        return self.namespace.version(self.name)
+
+    def _stored(self) -> DataFrame:
+        query = self._query(self._version().months, [*self.read().columns, MONTH])
+        return self.namespace.spark.sql(query)
+
+    def _query(self, months: Mapping[str, list[int]], columns: list[str]) -> str:
+        layout = ", ".join(f"`{column}`" for column in columns)
+        return " UNION ALL ".join(
+            f"SELECT {layout} FROM {self.namespace.qualified(table)} WHERE {_among(held)}"
+            for table, held in months.items()
+        )
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
-        month = F.year(self.day) * 100 + F.month(self.day)
-        return rows.withColumn(_MONTH, F.coalesce(month, F.lit(0)))
+        month = f"coalesce(year({self.day}) * 100 + month({self.day}), 0)" if self.day else "0"
+        return rows.withColumn(MONTH, F.expr(month))
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Few files per month; adaptive execution splits a large month over many tasks."""
-        return rows.hint("rebalance", _MONTH)
-
-    def _apply_patch(self) -> None:
-        patch = self.namespace.read(self._patch)
-        sizes = patch.groupBy(_MONTH).agg(F.count(self.key)).collect()
-        emptied = [month for month, size in sizes if not size]
-        rows = self._dealt(patch.dropna(subset=self.key))
-        self.namespace.overwrite_partitions(self._rows, rows, _MONTH, emptied)
-        self.namespace.remove(self._patch)
-
-    def _define_view(self) -> None:
-        query = f"SELECT * EXCEPT ({_MONTH}) FROM {self.namespace.qualified(self._rows)}"
-        self.namespace.define_view(self.name, query)
+
+@dataclass(frozen=True, kw_only=True)
+class BucketedTable(MonthlyTable):
+    """A monthly table that is also bucketed by `owner`, so that grouping by it needs no shuffle.
+
+    The one shuffle that fills the buckets drops exact copies too. An owner with more rows than a
+    bucket should hold is dealt over several; Spark then shuffles just the partial aggregates.
+    """
+
+    owner: str
+    rows_per_bucket: int = ROWS_PER_BUCKET
+
+    def _writer(self, rows: DataFrame, earlier_table: str | None) -> DataFrameWriter:
+        sizes = rows.groupBy(self.owner).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        # The tables of one name group without a shuffle only while they have as many buckets.
+        so_far = self.namespace.details(earlier_table)["num_buckets"] if earlier_table else 0
+        wanted = math.ceil(total / self.rows_per_bucket)
+        buckets = min(max(wanted, so_far, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        keys = [self.owner]
+        if largest > self.rows_per_bucket:
+            hot = hot_keys(sizes, "count", self.rows_per_bucket).select(self.owner, "shards")
+            spread = f"IF(shards IS NULL, 0, hash({', '.join(self.key)})) AS spread"
+            rows = lookup(rows, hot, keys, "left").selectExpr(*rows.columns, spread)
+            keys = [self.owner, "spread"]
+        return rows.repartition(buckets, *keys).distinct().write.bucketBy(buckets, *keys)
+
+
+def _months_of(rows: DataFrame) -> set[int]:
+    return {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
+
+
+def _among(months: Iterable[int]) -> str:
+    listed = ", ".join(map(str, sorted(months)))
+    return f"{MONTH} IN ({listed})" if listed else "false"

@@ -1,19 +1,45 @@
-"""A catalog namespace whose tables and views can be replaced without ever losing their rows."""
+"""A catalog namespace whose names stay readable while their rows are replaced.
+
+Every stored name is a view over tables that never change. A job writes a new table and then points
+the view at it with one ALTER VIEW, so a reader sees the old rows or the new ones, and a job that
+stops earlier has changed nothing. The version before is kept for queries that are still running.
+"""
 
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-
-from loanatlas.sources import files
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _PLAIN_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
-_STAGED = "__staged_"
-_PARTITION_HEADING = "# col_name"
+_BACKING_TABLE = re.compile(r"(\w+)__v[0-9a-f]{12}\b", re.ASCII)
+_VERSION_PROPERTY = "loanatlas.version"
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a stored name holds. It goes by its newest `table`, and is one of its properties.
+
+    `months` says which table holds which months. `changes` is the table of signed rows that lead
+    here from the `previous` version, and `cause` labels the feed that brought them. A published
+    view lists the versions of its `sources`, and the `query` that defines it if that is SQL.
+    """
+
+    table: str
+    months: Mapping[str, list[int]] = field(default_factory=dict)
+    previous: str | None = None
+    changes: str | None = None
+    cause: str | None = None
+    sources: Mapping[str, str | None] = field(default_factory=dict)
+    query: str | None = None
+
+    @property
+    def tables(self) -> set[str | None]:
+        """All the tables that this version needs."""
+        return {self.table, self.changes, *self.months}
 
 
 @dataclass(frozen=True)
@@ -26,7 +52,7 @@ class Namespace:
 
     spark: SparkSession
     name: str
-    parent_folder: str | None = None
+    parent_folder: str | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         _require_plain(self.name)
@@ -52,9 +78,8 @@ class Namespace:
         return self.spark.table(self.qualified(name))
 
     def names(self) -> set[str]:
-        """The names of all tables and views."""
-        listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
-        return {row.tableName for row in listed if not row.isTemporary}
+        """The names of all tables and views, without the tables behind stored names."""
+        return {name for name in self._listed("*") if not _BACKING_TABLE.fullmatch(name)}
 
     def can_read(self, name: str) -> bool:
         """Whether `name`, and everything it is defined over, resolves."""
@@ -64,135 +89,97 @@ class Namespace:
             return False
         return True
 
-    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store `rows` as table `name`, in place of whatever had that name.
+    def details(self, name: str) -> dict:
+        """What the catalog knows about a table or view; nothing if there is none."""
+        target = self.qualified(name)
+        if not self.spark.catalog.tableExists(target):
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {target} AS JSON").collect()[0][0])
+
+    def version(self, name: str) -> Version | None:
+        """The version that readers of `name` get now, if it is a stored name."""
+        newest = _BACKING_TABLE.search(self.details(name).get("view_text", ""))
+        if not newest or newest[1] != name.lower():
+            return None
+        properties = self.details(newest[0]).get("table_properties")
+        return properties and Version(**json.loads(properties[_VERSION_PROPERTY]))
+
+    def replace_table(
+        self, name: str, rows: DataFrame, description: str = "", order_by: str = "", **notes
+    ) -> None:
+        """Store `rows`, which may read `name`, in its place. `notes` are fields of `Version`."""
+        table = self.write(name, rows.write)
+        query = f"SELECT * FROM {self.qualified(table)}" + (order_by and f" ORDER BY {order_by}")
+        self.switch(name, Version(table, **notes), {name: query}, description)
+
+    def write(self, name: str, writer: DataFrameWriter) -> str:
+        """Write a new table for `name`, which no reader sees before a `switch` to it."""
+        table = f"{name.lower()}__v{uuid.uuid4().hex[:12]}"
+        writer.format("parquet").saveAsTable(self.qualified(table))
+        return table
+
+    def switch(
+        self, name: str, version: Version, queries: Mapping[str, str], description: str = ""
+    ) -> None:
+        """Make `version` current by defining the views of `queries`, with `name` as the last."""
+        before = self.version(name)
+        self.record(version)
+        for view, query in queries.items():
+            self.define_view(view, query, description)
+        self._drop_backing(name, keep=version.tables | (before.tables if before else set()))
+
+    def record(self, version: Version) -> None:
+        """Keep `version` with its table."""
+        entry = f"{_text(_VERSION_PROPERTY)} = {_text(json.dumps(asdict(version)))}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(version.table)} SET TBLPROPERTIES ({entry})")
+
+    def define_view(
+        self, view: str, query: str, description: str = "", columns: Mapping[str, str] | None = None
+    ) -> None:
+        """Store the SQL `query` as `view`. Without a description, an earlier one stays.
 
-        `rows` may read the table they replace. They are written in full to a staged table before
-        the old one is dropped, so one complete version exists at every moment; see `recover`.
+        `columns` describes all its columns, in order. Spark can only create a view with these, so
+        a reader can briefly miss such a view when its definition really changes.
         """
-        self.recover(name)
-        staged = f"{name}{_STAGED}{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        home = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{name.lower()}"
-        superseded = files.own_folders(home)
-        if files.exists(self.spark, home) and self._type(name) != "MANAGED":
-            # A catalog that lives only as long as its session forgets tables but leaves their
-            # folders. Such a folder is not this run's to delete, so the table gets one beside it.
-            writer = writer.option("path", files.own_folder(home))
-        writer.saveAsTable(self.qualified(staged))
-        self._promote(staged, name)
-        self._relocate_partitions(name)
-        for folder in superseded:
-            files.remove_own(self.spark, folder)
-
-    def overwrite_partitions(
-        self, name: str, rows: DataFrame, column: str, emptied: Iterable[int]
-    ) -> None:
-        """Replace the partitions for which there are `rows`, and drop the `emptied` ones."""
-        _require_plain(column)
-        table = self.qualified(name)
-        rows.write.insertInto(table, overwrite=True)
-        for value in emptied:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {value:d})")
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to a table, which is created if need be."""
-        if self.recover(name):
-            rows.write.insertInto(self.qualified(name))
-        else:
-            self.replace_table(name, rows)
+        target, known = self.qualified(view), self.details(view)
+        comment = _text(description or known.get("comment", ""))
+        if columns and "view_text" in known:
+            described = {column["name"]: column.get("comment") for column in known["columns"]}
+            if (known["view_text"], described) != (query, columns):
+                known = {}
+        if "view_text" not in known:
+            if known:
+                self.spark.sql(f"DROP TABLE {target}")
+            notes = ", ".join(f"`{c}` COMMENT {_text(note)}" for c, note in (columns or {}).items())
+            layout = notes and f"({notes})"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {target} {layout} COMMENT {comment} AS {query}")
+            return
+        if description and description != known.get("comment"):
+            self.spark.sql(f"ALTER VIEW {target} SET TBLPROPERTIES ('comment' = {comment})")
+        if query != known["view_text"]:
+            self.spark.sql(f"ALTER VIEW {target} AS {query}")
 
     def remove(self, name: str) -> None:
-        """Drop a table or view, if there is one."""
-        if kind := self._kind(name):
+        """Drop a table or view, if there is one, and the tables behind it."""
+        if known := self.details(name):
+            kind = "VIEW" if "view_text" in known else "TABLE"
             self.spark.sql(f"DROP {kind} {self.qualified(name)}")
+        self._drop_backing(name, keep=set())
 
-    def recover(self, name: str) -> bool:
-        """Settle an interrupted replacement of `name`, and tell whether the table then exists.
-
-        One that stopped after dropping the old table is finished; an earlier one is undone.
-        """
-        pattern = _text(f"{name}{_STAGED}*")
-        for staged in self.spark.sql(f"SHOW TABLES IN {self.name} LIKE {pattern}").collect():
-            if self._kind(name):
-                self.remove(staged.tableName)
-            else:
-                self._promote(staged.tableName, name)
-        if self._kind(name) != "TABLE":
-            return False
-        self._relocate_partitions(name)
-        return True
+    def drop_superseded(self) -> None:
+        """Free the space of all earlier versions. Queries that still read one will fail."""
+        for name in self.names():
+            if version := self.version(name):
+                self._drop_backing(name, keep=version.tables)
 
-    def publish(
-        self, view: str, rows: DataFrame, description: str = "", order_by: str = ""
-    ) -> None:
-        """Compute `rows` once and offer them to SQL clients as `view`, replacing earlier versions.
+    def _drop_backing(self, name: str, keep: set[str | None]) -> None:
+        for table in self._listed(f"{name}__v*") - keep:
+            if (found := _BACKING_TABLE.fullmatch(table)) and found[1] == name.lower():
+                self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
-        The view reads a backing table, so opening a dashboard never rescans the facts.
-        """
-        backing = backing_table(view)
-        self.replace_table(backing, rows)
-        query = f"SELECT * FROM {self.qualified(backing)}"
-        self.define_view(view, f"{query} ORDER BY {order_by}" if order_by else query, description)
-
-    def define_view(self, view: str, query: str, description: str = "") -> None:
-        """Store the SQL `query` as `view`, in place of whatever had that name."""
-        if self._kind(view) == "TABLE":
-            self.remove(view)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {_text(description)} AS {query}"
-        )
-
-    def describe(self, name: str, description: str, columns: Mapping[str, str]) -> None:
-        """Attach descriptions to a table or view, and to those of the `columns` that it has."""
-        target = self.qualified(name)
-        notes = {
-            column: f"`{column}` COMMENT {_text(columns[column])}" if column in columns else ""
-            for column in self.read(name).columns
-        }
-        if self._kind(name) == "VIEW":
-            # The columns of a view can be described only by defining it again.
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").first()[0]
-            layout = ", ".join(note or f"`{column}`" for column, note in notes.items())
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {target} ({layout}) COMMENT {_text(description)}"
-                f" AS {json.loads(details)['view_text']}"
-            )
-            return
-        self.spark.sql(f"COMMENT ON TABLE {target} IS {_text(description)}")
-        for note in filter(None, notes.values()):
-            self.spark.sql(f"ALTER TABLE {target} ALTER COLUMN {note}")
-
-    def _promote(self, staged: str, name: str) -> None:
-        self.remove(name)
-        schema = self.name.rpartition(".")[2]
-        self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {schema}.{name}")
-
-    def _relocate_partitions(self, table: str) -> None:
-        """A rename moves a table's folder, but can leave its partitions pointing at the old one."""
-        if self._partition_columns(table):
-            self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
-
-    def _type(self, name: str) -> str | None:
-        catalog, target = self.spark.catalog, self.qualified(name)
-        return catalog.getTable(target).tableType if catalog.tableExists(target) else None
-
-    def _kind(self, name: str) -> str | None:
-        kind = self._type(name)
-        return kind if kind in (None, "VIEW") else "TABLE"
-
-    def _partition_columns(self, table: str) -> list[str]:
-        # DESCRIBE repeats them under a heading and, unlike `listColumns`, starts no Spark job.
-        lines = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
-        names = [line.col_name for line in lines]
-        return names[names.index(_PARTITION_HEADING) + 1 :] if _PARTITION_HEADING in names else []
-
-
-def backing_table(view: str) -> str:
-    """The table that holds the rows of a stored view."""
-    return f"{view}__rows"
+    def _listed(self, pattern: str) -> set[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name} LIKE {_text(pattern)}").collect()
+        return {row.tableName for row in listed if not row.isTemporary}
 
 
 def _require_plain(name: str) -> None:

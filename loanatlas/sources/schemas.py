@@ -15,6 +15,13 @@ WATCH_ZONES = "watch_zone"
 APPLICATION_UPDATES = "application_updates"
 LOAN_UPDATES = "loan_updates"
 
+# The key of each fact table, and the day by which its rows are dated.
+FACTS = {
+    APPLICATIONS: ("application_id", "application_date"),
+    LOANS: ("loan_id", "disbursement_date"),
+    REPAYMENTS: ("repayment_id", "due_date"),
+}
+
 _RING = "array<struct<lon: double, lat: double>>"
 
 _APPLICATION = """

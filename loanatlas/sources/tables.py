@@ -1,12 +1,14 @@
 """Access to the lending tables, whether they are files, catalog tables or DataFrames."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanatlas.functions.clock import with_hour_slot
 from loanatlas.sources import schemas
+from loanatlas.sources.monthly import read_period
 from loanatlas.sources.namespace import Namespace
 
 
@@ -15,11 +17,12 @@ class LendingTables:
     """The tables that `read` returns by name.
 
     Feeds deliver some applications and repayments more than once. `has_copies` says that these
-    copies have yet to be removed.
+    copies have yet to be removed. `namespace` is where the tables are stored, if they are.
     """
 
     read: Callable[[str], DataFrame]
     has_copies: bool = True
+    namespace: Namespace | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "LendingTables":
@@ -33,21 +36,50 @@ class LendingTables:
     @classmethod
     def in_namespace(cls, namespace: Namespace) -> "LendingTables":
         """A loaded star schema, whose copies were removed when it was stored."""
-        return cls(namespace.read, has_copies=False)
+        return cls(namespace.read, has_copies=False, namespace=namespace)
+
+    def is_whole(self, namespace: Namespace) -> bool:
+        """Whether these are the tables of `namespace`, with all their rows."""
+        return self.namespace == namespace and self.read == self.namespace.read
+
+    def between(self, first: date = date.min, last: date = date.max) -> "LendingTables":
+        """Only the facts dated from `first` to `last`. A namespace opens only those months.
+
+        Rules that look back, such as travel and device rings, then see nothing before `first`.
+        """
+        if self.namespace is None or not self.is_whole(self.namespace):
+            return self.dated(f"{{day}} BETWEEN '{first}' AND '{last}'")
+
+        def read(table: str) -> DataFrame:
+            if table not in schemas.FACTS:
+                return self.read(table)
+            return read_period(self.namespace, table, schemas.FACTS[table][1], first, last)
+
+        return replace(self, read=read)
+
+    def dated(self, condition: str) -> "LendingTables":
+        """Only the facts that meet the SQL `condition`, in which `{day}` stands for their date."""
+
+        def read(table: str) -> DataFrame:
+            if table not in schemas.FACTS:
+                return self.read(table)
+            return self.read(table).where(condition.format(day=schemas.FACTS[table][1]))
+
+        return replace(self, read=read)
 
     def applications(self, *columns: str) -> DataFrame:
         """One row per application, with its id and `columns`, or with all columns."""
         return self._once(schemas.APPLICATIONS, "application_id", columns)
 
     def applications_by_hour(self, *columns: str) -> DataFrame:
-        """As `applications`, with the hour's number, and partitioned by customer and hour.
+        """As `applications`, partitioned by customer and hour, or part of an hour; see `with_run`.
 
         The travel rule needs that partitioning, and copies meet in it too, so one shuffle serves
         both. `columns` must include `customer_id` and `event_ts`.
         """
         delivered = self._delivered(schemas.APPLICATIONS, "application_id", columns)
-        rows, hour = with_hour_slot(delivered, "event_ts")
-        clustered = rows.repartition("customer_id", hour)
+        rows, run = with_hour_slot(delivered, "event_ts")
+        clustered = rows.repartition("customer_id", run)
         return clustered.distinct() if self.has_copies else clustered
 
     def repayments(self, *columns: str) -> DataFrame:

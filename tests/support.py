@@ -9,7 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from loanatlas import Namespace
 from loanatlas.sources.schemas import SCHEMAS
 
 KM_PER_DEGREE = math.radians(6371.0088)
@@ -126,6 +128,32 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def plan_text(frame, capsys):
+    frame.explain("formatted")
+    return capsys.readouterr().out
+
+
+def stop(*arguments):
+    raise RuntimeError("stopped on purpose")
+
+
+@contextmanager
+def stopped_at_change_of(name, after=False):
+    """The block's job stops just before, or just after, a change of `name` becomes visible."""
+    switch = Namespace.switch
+
+    def stopping(namespace, switched, version, *rest):
+        is_due = switched == name and version.changes
+        if after or not is_due:
+            switch(namespace, switched, version, *rest)
+        if is_due:
+            stop()
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(Namespace, "switch", stopping)
+        yield
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]

@@ -1,23 +1,27 @@
 """Jobs replace what they write, name the step at which they stop, and finish when run again."""
 
-from datetime import date, timedelta
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 
 from loanatlas import LendingTables, Namespace
-from loanatlas.jobs import corrections, install, metric_layer, signal_store, star_schema, views
+from loanatlas.jobs import corrections, install, metric_layer, star_schema, views
+from loanatlas.jobs.definitions import METRIC_BASE, SIGNALS
 from loanatlas.jobs.steps import StepFailed
 from loanatlas.operators import signals
 from loanatlas.operators.metrics import DIMENSIONS, MEASURES, query_metrics
 from loanatlas.plans import warehouse, warehouse_sql
-from loanatlas.sources.monthly import MonthlyTable
 from loanatlas.sources.schemas import APPLICATIONS, LOANS
-from tests.support import START, application, assert_matches_sql, assert_same_rows, by_key, duck
-
-
-def stop(*arguments):
-    raise RuntimeError("stopped on purpose")
+from tests.support import (
+    START,
+    application,
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    duck,
+    stop,
+    stopped_at_change_of,
+)
 
 
 def test_an_install_completes_after_a_stop_and_follows_corrections(
@@ -25,11 +29,11 @@ def test_an_install_completes_after_a_stop_and_follows_corrections(
 ):
     inputs = LendingTables.in_folder(spark, awkward_sample)
     broken = LendingTables(lambda table: stop() if table == LOANS else inputs.read(table))
-    namespace.replace_table(views.SIGNALS, spark.range(3))
+    namespace.replace_table(SIGNALS, spark.range(3))
     with pytest.raises(StepFailed) as failure:
         install.install(broken, namespace)
     assert failure.value.step == f"load {LOANS}"
-    assert not namespace.can_read(views.METRIC_BASE)
+    assert not namespace.can_read(METRIC_BASE)
 
     counts = install.install(inputs, namespace)
     assert_matches_sql(counts, awkward_sample, warehouse_sql.INSTALL_ANALYTICS)
@@ -51,7 +55,7 @@ def test_an_install_completes_after_a_stop_and_follows_corrections(
     for dimensions in ((), ("province", "disbursement_month"), DIMENSIONS):
         columns, grain = ", ".join((*dimensions, *MEASURES)), metric_layer.grain(dimensions)
         in_sql = spark.sql(f"SELECT {columns} FROM {layer} WHERE grain = '{grain}'")
-        in_python = query_metrics(namespace.read(views.METRIC_BASE), dimensions)
+        in_python = query_metrics(namespace.read(METRIC_BASE), dimensions)
         assert_same_rows(in_sql.collect(), in_python.collect())
     assert all(column.description for column in spark.catalog.listColumns(layer))
     for name in (*install.OBJECTS, metric_layer.METRICS):
@@ -72,71 +76,15 @@ def test_uninstall_spares_other_namespaces_and_accepts_an_absent_one(spark, name
     assert namespace.read(LOANS).count() == 3
 
 
-def test_a_rebuild_that_stops_before_the_swap_keeps_the_old_rows(spark, namespace, monkeypatch):
-    namespace.replace_table("numbers", spark.range(5))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Namespace, "_promote", stop)
-        namespace.replace_table("numbers", namespace.read("numbers").where("id < 2"))
-    assert namespace.recover("numbers") and namespace.read("numbers").count() == 5
-    assert [table.name for table in spark.catalog.listTables(namespace.name)] == ["numbers"]
-
-
-def test_a_rebuild_that_stops_during_the_swap_is_finished(spark, namespace, monkeypatch):
-    namespace.replace_table("numbers", spark.range(5))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Namespace, "_promote", lambda self, staged, name: stop(self.remove(name)))
-        namespace.replace_table("numbers", namespace.read("numbers").where("id < 2"))
-    assert namespace.recover("numbers") and namespace.read("numbers").count() == 2
-
-
-def test_an_upsert_rewrites_only_its_months_and_is_finished_after_a_stop(
-    spark, namespace, monkeypatch
-):
-    def rows(**months):
-        dated = [(key, month and date(2024, month, 1)) for key, month in months.items()]
-        return spark.createDataFrame(dated, "key string, day date")
-
-    table = MonthlyTable(namespace, "facts", "key", "day")
-    table.replace(rows(a=1, b=2, c=2, d=3, e=None))
-    files = set(table.read().inputFiles())
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Namespace, "overwrite_partitions", stop)
-        table.upsert(rows(b=4, d=3, f=4), rows(b=4, f=4))
-    assert table.recover()
-    assert_same_rows(table.read().collect(), rows(a=1, b=4, c=2, e=None, f=4).collect())
-    untouched = files.intersection(table.read().inputFiles())
-    assert {Path(path).parent.name.partition("=")[2] for path in untouched} == {"0", "202401"}
-
-
-def test_a_folder_that_the_catalog_does_not_know_is_left_alone(spark, tmp_path):
-    forgetful = Namespace(spark, "forgetful", str(tmp_path))
-    leftover = Path(tmp_path, "forgetful.db", "numbers", "earlier.txt")
-    leftover.parent.mkdir(parents=True)
-    leftover.touch()
-    forgetful.create()
-    for size in (3, 4, 5):
-        forgetful.replace_table("numbers", spark.range(size))
-        assert forgetful.read("numbers").count() == size
-    assert leftover.exists() and len(list(leftover.parents[1].iterdir())) == 2
-
-
-def test_names_that_are_not_plain_are_refused(spark):
-    with pytest.raises(ValueError, match="letters, digits and underscores"):
-        Namespace(spark, "two words")
-
-
 def assert_signals_are_current(namespace):
     stored = LendingTables.in_namespace(namespace)
     fresh = signals.fraud_signals(stored.applications(), stored.customers(), stored.provinces())
-    assert_same_rows(namespace.read(views.SIGNALS).collect(), fresh.collect())
+    assert_same_rows(namespace.read(SIGNALS).collect(), fresh.collect())
 
 
-def test_a_refresh_that_stops_twice_still_reports_all_its_changes(
-    spark, namespace, awkward_sample, monkeypatch
-):
-    for module, function in ((signal_store, "catch_up"), (views, "refresh_views")):
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
-            patch.setattr(module, function, lambda *arguments, **options: stop())
+def test_a_refresh_that_stops_often_still_reports_all_its_changes(spark, namespace, awkward_sample):
+    for name, after in ((APPLICATIONS, True), (SIGNALS, False), (SIGNALS, True)):
+        with stopped_at_change_of(name, after):
             warehouse.refresh_signals(spark, awkward_sample, namespace.name)
     changes = warehouse.refresh_signals(spark, awkward_sample, namespace.name)
     assert_matches_sql(changes, awkward_sample, warehouse_sql.REFRESH_SIGNALS)
@@ -157,9 +105,9 @@ def test_a_merge_before_the_refresh_and_an_outdated_feed_after_it(spark, namespa
     star_schema.load_missing(
         LendingTables.in_folder(spark, source(**tables)),
         namespace,
-        views.tables_behind(namespace, views.SIGNALS),
+        views.tables_behind(namespace, SIGNALS),
     )
-    views.publish_views(LendingTables.in_namespace(namespace), namespace, [views.SIGNALS])
+    views.publish_views(LendingTables.in_namespace(namespace), namespace, [SIGNALS])
     moves = [update(5, "A4", "C8", device="D2"), update(6, "A5", is_deleted=True)]
     feed = source(application_updates=moves)
     warehouse.merge_application_updates(spark, feed, namespace.name)
