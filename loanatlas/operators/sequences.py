@@ -5,11 +5,45 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanatlas.functions.clock import with_hour_slot
+from loanatlas.functions.clock import HOUR, time_slot
 from loanatlas.functions.columns import named
-from loanatlas.scratch import checkpoint
+from loanatlas.operators.skew import estimated_bytes, hot_keys, lookup
+from loanatlas.scratch import checkpoint, write_through
 
 SUBMISSION_ORDER = ("event_ts", "application_id")
+ROWS_PER_RUN = 500_000
+
+_RUNS_PER_HOUR = 1 << 24
+_SAMPLED_PER_RUN = 100
+# Stored rows take about this much. A smaller input is too little work to be worth a sample.
+_BYTES_PER_ROW = 32
+
+
+def with_run(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, str]:
+    """`rows` with a number that rises along `order` and cuts each key's rows into bounded runs.
+
+    Also returns that column's name. One from an earlier call is kept, because Spark would forget a
+    partitioning by it. `order` starts with a timestamp, and a run is normally its hour. An hour in
+    which a sample shows more than `ROWS_PER_RUN` rows of a key is cut further, into ranges of
+    `order`, so even a bulk upload within one second spreads. Equal rows share a run.
+    """
+    run = f"run_of_{order[0]}"
+    if run in rows.columns:
+        return rows, run
+    hours = rows.withColumn(run, time_slot(order[0], HOUR) * _RUNS_PER_HOUR)
+    if estimated_bytes(rows) < ROWS_PER_RUN * _BYTES_PER_ROW:
+        return hours, run
+    one_in = max(ROWS_PER_RUN // _SAMPLED_PER_RUN, 1)
+    sample = hours.where(F.col(key).isNotNull() & (F.xxhash64(*order) % one_in == 0))
+    sizes = sample.groupBy(key, run).agg(*named(size=f"count(*) * {one_in}"))
+    crowded = hot_keys(sizes, "size", ROWS_PER_RUN)
+    if not (ranges := crowded.agg(F.sum("shards")).first()[0]):
+        return hours, run
+    # Stored, because Spark draws the ranges' bounds afresh whenever it plans them.
+    ranged = lookup(hours, crowded, [key, run], "left_semi").repartitionByRange(ranges, key, *order)
+    split = write_through(ranged.withColumn(run, F.col(run) + F.spark_partition_id()))
+    others = lookup(hours, crowded, [key, run], "left_anti")
+    return others.unionByName(split).select(*hours.columns), run
 
 
 def with_previous(applications: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -25,21 +59,21 @@ def with_next(rows: DataFrame, key: str, columns: Sequence[str], order: Sequence
 def _with_adjacent(
     rows: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], name: str, step: int
 ) -> DataFrame:
-    """Each hour of a key's history is ordered on its own.
+    """Each run of a key's history is ordered on its own.
 
-    Then only the first and last rows of the hours meet, to hand neighbours across, so a busy key is
-    spread over as many tasks as hours.
+    Then only the first and last rows of the runs meet, to hand neighbours across, so a busy key is
+    spread over as many tasks as it has runs.
     """
-    slotted, hour = with_hour_slot(rows, order[0])
+    cut, run = with_run(rows, key, order)
     adjacent = F.lead(F.struct(*columns), step)
-    within_hour = _partitioned_by(key, hour).orderBy(*order)
-    across_hours = _partitioned_by(key, "inside_hour").orderBy(*order)
-    opposite = F.lead(order[0], -step).over(within_hour)
+    within_run = _partitioned_by(key, run).orderBy(*order)
+    across_runs = _partitioned_by(key, "inside_run").orderBy(*order)
+    opposite = F.lead(order[0], -step).over(within_run)
     return (
-        slotted.withColumns({name: adjacent.over(within_hour), "opposite": opposite})
-        .withColumn("inside_hour", F.expr(f"IF({name} IS NULL OR opposite IS NULL, NULL, {hour})"))
-        .withColumn(name, F.coalesce(name, adjacent.over(across_hours)))
-        .drop(hour, "opposite", "inside_hour")
+        cut.withColumns({name: adjacent.over(within_run), "opposite": opposite})
+        .withColumn("inside_run", F.expr(f"IF({name} IS NULL OR opposite IS NULL, NULL, {run})"))
+        .withColumn(name, F.coalesce(name, adjacent.over(across_runs)))
+        .drop(run, "opposite", "inside_run")
     )
 
 

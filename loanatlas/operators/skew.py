@@ -29,6 +29,11 @@ def lookup(
     return joined.drop("key_hash")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects `rows` to have, from their files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def hot_keys(sizes: DataFrame, size: str, rows_per_shard: int) -> DataFrame:
     """All rows of `sizes` that exceed one shard, with the number of `shards` each needs.
 

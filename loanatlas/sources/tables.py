@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanatlas.functions.clock import with_hour_slot
+from loanatlas.operators.sequences import SUBMISSION_ORDER, with_run
 from loanatlas.sources import schemas
 from loanatlas.sources.monthly import read_period
 from loanatlas.sources.namespace import Namespace
@@ -78,7 +78,7 @@ class LendingTables:
         both. `columns` must include `customer_id` and `event_ts`.
         """
         delivered = self._delivered(schemas.APPLICATIONS, "application_id", columns)
-        rows, run = with_hour_slot(delivered, "event_ts")
+        rows, run = with_run(delivered, "customer_id", SUBMISSION_ORDER)
         clustered = rows.repartition("customer_id", run)
         return clustered.distinct() if self.has_copies else clustered
 

@@ -6,9 +6,10 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanatlas import LendingTables, scratch
-from loanatlas.operators import geocoding, history, networks, proximity
+from loanatlas.operators import geocoding, history, networks, proximity, sequences
 from loanatlas.operators.skew import hot_keys
 from loanatlas.plans import devices_sql, hotspots, hotspots_sql, places, places_sql, signals_sql
 from loanatlas.plans.catalog import all_plans
@@ -20,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     by_key,
     east,
+    plan_text,
     settings,
     square,
 )
@@ -27,12 +29,6 @@ from tests.support import (
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LONGEST_COMPILED_METHOD = 8000
 
-
-def plan_text(frame, capsys):
-    frame.explain("formatted")
-    return capsys.readouterr().out
-
-
 SPLIT_OPERATORS = {
     "history": (
         partial(history.signals_at_submission, rows_per_task=5),
@@ -57,6 +53,21 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward_sample, name):
         assert_matches_sql(operator(applications), awkward_sample, statement)
 
 
+def test_a_crowded_hour_spreads_over_tasks_and_equals_a_plain_lag(spark, source, monkeypatch):
+    def row(n):
+        minutes = 30 if n % 3 == 0 else n % 60 if n % 3 == 1 else n % 500 - 200
+        return application(f"A{n * 7919 % 3001}", f"C{n % 5 // 4 * n}", minutes, east(n % 97 * 9))
+
+    folder = source(fact_loan_application=[*map(row, range(3000)), *map(row, range(0, 3000, 7))])
+    monkeypatch.setattr(sequences, "ROWS_PER_RUN", 60)
+    dealt = LendingTables.in_folder(spark, folder).applications_by_hour("customer_id", "event_ts")
+    assert dealt.groupBy("customer_id", "run_of_event_ts").count().where("count > 150").isEmpty()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert max(by_key(dealt.groupBy(F.spark_partition_id()).count(), "count").values()) < 900
+    velocity = all_plans()["travel_velocity"](spark, folder)
+    assert_matches_sql(velocity, folder, signals_sql.TRAVEL_VELOCITY)
+
+
 def test_every_crowded_key_gets_all_its_shards(spark):
     sizes = spark.range(1, 3001).selectExpr("id", "id * 20 AS size")
     assert by_key(hot_keys(sizes, "size", 10), "shards") == {n: 2 * n for n in range(1, 3001)}
