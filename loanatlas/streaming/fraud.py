@@ -18,7 +18,7 @@ from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.operators.hotspots import hotspot_alerts
 from loanatlas.operators.signals import DEFAULT_RULES, TRAVEL_INPUTS, FraudRules
 from loanatlas.scratch import checkpoint
-from loanatlas.sources.schemas import APPLICATIONS
+from loanatlas.sources.schemas import APPLICATIONS, CUSTOMERS
 from loanatlas.streaming.live_table import LiveTable, Scope, unseen, with_slot
 
 
@@ -38,9 +38,10 @@ class EnrichedApplications(LiveTable):
         return _applications(self, *TRAVEL_INPUTS, "ip_country")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        homes = self.referenced(rows, batch, CUSTOMERS, "customer_id", *signals.HOME_COLUMNS)
         enriched = (
             unseen(rows, batch, "application_id", self.table)
-            .transform(signals.with_home_distance, self.inputs.customers(), self.rules, "left")
+            .transform(signals.with_home_distance, homes, self.rules, "left")
             .transform(signals.with_foreign_ip, self.rules)
             .transform(index_cells)
             .transform(with_origin_province, self.inputs.provinces())

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanatlas.operators.skew import lookup
+from loanatlas.scratch import checkpoint
+from loanatlas.sources import files
 from loanatlas.sources.tables import LendingTables, stream_table
 from loanatlas.streaming.batch_table import BatchTable
 
@@ -123,6 +125,23 @@ class LiveTable(ABC):
         """An append-only working table with the columns of `like`, sorted by `order`."""
         return BatchTable(self.spark, f"{self.folder}/{name}", like.schema, order=[order])
 
+    def referenced(
+        self, rows: DataFrame, batch: int, table: str, key: str, *more: str
+    ) -> DataFrame:
+        """The `key` and `more` columns of those rows of a static table that the batch refers to.
+
+        After the first batch, these columns are copied once, sorted by slot, and again only when
+        the table's files change. A batch then reads just the slots of its keys.
+        """
+        static = self.inputs.read(table).select(key, *more)
+        if batch == 0:
+            return static
+        stamp = files.content_stamp(self.spark, f"{self.source}/{table}.parquet")
+        slotted = with_slot(static, key).repartitionByRange("slot")
+        copy = self.log(f"{table}_{stamp}", slotted, "slot").write(0, slotted)
+        scope = Scope(checkpoint(with_slot(rows.select(key).distinct(), key)), batch)
+        return scope.keys(scope.slots(copy), key).drop("slot")
+
     def admit(self, rows: DataFrame, batch: int, row_id: str) -> tuple[DataFrame, DataFrame]:
         """Record the batch's rows that are new; return them, and the history including them."""
         history = self.log("history", rows, "day")

@@ -99,7 +99,8 @@ class Collections(LiveTable):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fresh, _ = self.admit(rows, batch, "repayment_id")
+        loans = self.referenced(fresh, batch, schemas.LOANS, "loan_id", "product_id")
         added = ledger.collections(
-            fresh.withColumnRenamed("day", "due_date"), self.inputs.loans(), self.inputs.products()
+            fresh.withColumnRenamed("day", "due_date"), loans, self.inputs.products()
         )
         self.table.write(batch, ledger.add_collections(self.table.read(before=batch), added))

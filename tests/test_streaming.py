@@ -5,12 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from loanatlas.plans import streams_sql
 from loanatlas.sources import files
-from loanatlas.sources.schemas import APPLICATIONS, LOAN_UPDATES, LOANS, REPAYMENTS
+from loanatlas.sources.schemas import APPLICATIONS, CUSTOMERS, LOAN_UPDATES, LOANS, REPAYMENTS
 from loanatlas.streaming import fraud, portfolio
 from loanatlas.streaming.batch_table import BATCHES_PER_FOLD, BatchTable
 from loanatlas.streaming.live_table import Scope, with_slot
 from tests import awkward
-from tests.support import application, assert_matches_sql, by_key, deliver, east
+from tests.support import application, assert_matches_sql, by_key, deliver, east, settings
 
 JOBS = {
     fraud.EnrichedApplications: (streams_sql.STREAM_ENRICH_APPLICATIONS, [APPLICATIONS]),
@@ -110,3 +110,28 @@ def test_a_small_batch_skips_unrelated_history(spark, tmp_path, order):
     assert {1, 998} <= {row.id for row in narrowed.collect()}
     scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+@pytest.mark.parametrize(
+    "job, table, key",
+    [
+        (portfolio.Collections, LOANS, "loan_id"),
+        (fraud.EnrichedApplications, CUSTOMERS, "customer_id"),
+    ],
+)
+def test_a_small_batch_skips_most_of_a_static_table_yet_sees_it_grow(
+    spark, source, tmp_path, job, table, key
+):
+    folder = source()
+    many = spark.range(400_000).selectExpr(f"string(id) AS {key}")
+    many.write.mode("append").parquet(f"{folder}/{table}.parquet")
+    live = job(spark, folder, str(tmp_path))
+    batch = spark.createDataFrame([("7",), ("7",), ("new",), (None,)], f"{key} string")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = live.referenced(batch, 1, table, key)
+        assert found.collect() == [("7",)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 80_000
+    assert live.referenced(batch, 2, table, key).count() == len(list(tmp_path.iterdir())) == 1
+    deliver(folder, table, [{key: "new"}])
+    assert sorted(live.referenced(batch, 3, table, key).collect()) == [("7",), ("new",)]
