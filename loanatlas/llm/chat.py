@@ -163,6 +163,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     Rows go by `turn`, nulls last, then by role and segments; repeated rows all stay. Rows with a
     null `conv_id` form one conversation. Other columns are ignored. An example is a single value,
     so it must fit in a task; `format_in_parts` and the two functions above have no such limit.
+    An empty table gives no rows.
     """
     turn = F.struct(F.isnull("turn"), "turn", text_or_empty("role"), "segments")
     formatted = format_turns(turns, template).select("conv_id", turn.alias("turn"))

@@ -24,6 +24,7 @@ def flag_contamination(
 
     Every row stays, and rows that share an id are judged each by its own text. A null text has no
     words. Items that share an id count as one; an item with a null id makes hits but is not listed.
+    Texts of any length are indexed whole. An empty table gives no rows, or no hits.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

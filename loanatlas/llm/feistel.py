@@ -41,7 +41,7 @@ class Feistel:
         """Permute the lists that take their i-th item from `options[i]`, in linear time.
 
         A long list is permuted in blocks, each under a tweak from its neighbour: first from the
-        left, then from the right. Every item of the result therefore depends on all that were given.
+        left, then from the right. So every item of the result depends on all that were given.
         """
         if len(chosen) <= _BLOCK_PLACES:
             return self._block(chosen, options, tweak)

@@ -150,7 +150,8 @@ class _RangeMinima:
         block, column = np.divmod(starts, _FAN_OUT)
         below = (blocks[block] < limits[:, None]) & (_COLUMNS * step >= column[:, None] * step)
         if (missed := ~below.any(axis=1)).any():
-            block[missed] = self.nearest_below(block[missed] + step, limits[missed], step, level + 1)
+            further = block[missed] + step
+            block[missed] = self.nearest_below(further, limits[missed], step, level + 1)
             below[missed] = blocks[block[missed]] < limits[missed, None]
         return block * _FAN_OUT + _COLUMNS[::step][below[:, ::step].argmax(axis=1)]
 

@@ -205,7 +205,7 @@ def _thinned_crowds(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """New `band`s for the texts of crowded buckets, in which every linked pair of them still meets.
 
     A shingle is rare if its holders fit one part. Two linked texts that share rare shingles have
-    the rarest of these in both their prefixes, so those prefixes become small buckets. If they share
+    the rarest of these in both their prefixes, so prefixes become small buckets. If they share
     none, all their rare shingles count against the link. A text therefore stays in a crowd only if
     it has few enough of them to be linked to the crowd's plainest text.
 

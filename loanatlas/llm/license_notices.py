@@ -1,6 +1,6 @@
 """The notices that the license scan looks for by default, under SPDX identifiers.
 
-Words in braces tell a license from its relatives, and must be found exactly. A license that is named
+Words in braces tell a license from its relatives, and must be found exactly. A license named
 without a known version goes by its family, such as GPL or CC-BY-NC.
 """
 
@@ -71,7 +71,7 @@ _GRANTS = {
         'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this '
         "file except in compliance with the License."
     ),
-    "BSD-2-Clause": _BSD_GRANT % "{distribution. This software} is provided by the copyright holders",
+    "BSD-2-Clause": _BSD_GRANT % "{distribution. This software} is provided by the copyright",
     "BSD-3-Clause": _BSD_GRANT
     % (
         "distribution. Neither the name of the copyright holder nor the names of its contributors "

@@ -109,7 +109,8 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
     parts = [int(part) for part in re.split("[ -]", value)]
     if any(part not in allowed for part, allowed in zip(parts, _SSN_PARTS)):
         return None
-    return _laid_out_like(value, "{:03}{:02}{:04}".format(*cipher.choices(parts, _SSN_PARTS, "ssn")))
+    area, group, serial = cipher.choices(parts, _SSN_PARTS, "ssn")
+    return _laid_out_like(value, f"{area:03}{group:02}{serial:04}")
 
 
 def _ip_address(value: str, cipher: Feistel) -> str | None:
@@ -226,7 +227,7 @@ def _email_pattern() -> str:
 def _assigned_secret_pattern() -> str:
     """A value runs to its closing quote, or else to the end of its token.
 
-    Without a quote it must hold a digit or be very long, or it is more likely a name in source code.
+    Without a quote it must hold a digit or be very long, or it is more likely source code.
     """
     name = r"(?i:(?:api|access|secret|private)[_ -]?key|token|secret|passw(?:or)?d|passphrase)"
     assignment = r"""["']? {0,3}[:=] {0,3}(?:["']|(?=\S{0,64}[0-9]|[^\s"']{65}))"""

@@ -69,7 +69,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     `base_failed` or `lost_chars`, the characters of its failing lines, are too large a share of the
     text.
 
-    Every row stays and is judged by itself. A null text is empty, so it is not kept.
+    Every row stays and is judged by itself, whole, at any length. A null text is empty, so it is
+    not kept. An empty table gives no rows.
     """
     text = text_or_empty()
     parts = record(words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=F.split(text, "\n"))

@@ -46,7 +46,7 @@ _REPORT = """conv_id long, gaps long, blank long, duplicate long, truncated long
 def repair_conversations(
     turns: DataFrame, costs: EditCosts = EditCosts(), queue_bytes: int = QUEUE_BYTES
 ) -> DataFrame:
-    """One row per edit that gives an optional system turn and then user-assistant pairs, or nothing.
+    """One row per edit that leaves user-assistant pairs, perhaps after a system turn.
 
     A row's `fault` is the first of "blank" (white space only), "duplicate" (its role and text came
     before) and "truncated" (no closing `.`, `!` or `?`). The first two must be deleted. `edit` is K
@@ -147,13 +147,15 @@ def _summarize(edits: Rows) -> Rows:
                 counts["gaps"] += 0 if last_turn is None else max(given_turn - last_turn - 1, 0)
                 last_turn = given_turn
             if edit != INSERT:
-                counts["illegal"] += last_role is not None and not _may_follow(last_role, given_role)
+                counts["illegal"] += not _may_follow(last_role, given_role)
                 last_role = given_role
             if edit != DELETE:
                 digest.update(b"\n" * bool(turn) + f"{role}:{text}".encode())
-        figures = (counts[name] for name in ("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost"))
+        figures = itemgetter("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost")(counts)
         yield conv_id, *figures, audit.getvalue(), digest.hexdigest()
 
 
-def _may_follow(earlier: str, later: str) -> bool:
+def _may_follow(earlier: str | None, later: str) -> bool:
+    if earlier is None:
+        return True
     return bool(earlier) and later[:1] in FOLLOWERS.get(earlier[0], ())

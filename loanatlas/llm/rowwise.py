@@ -1,6 +1,6 @@
 """Running a sequential algorithm over the sorted rows of each partition, a batch at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ _BATCH_CHARACTERS = 4 << 20
 Rows = Iterator[tuple]
 
 
-def map_rows(frame: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(frame: DataFrame, function: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """The rows that `function` yields from each partition's rows, which it gets in their order."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     texts = [place for place, kind in enumerate(layout.types) if pa.types.is_string(kind)]

@@ -27,7 +27,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     Every row stays, whatever it holds, and repeated rows get slots of their own. With fewer rows
     than shards, the last shards are empty. The order depends on the rows, the seed and the
     session's number of shuffle partitions, but not on how the input is split, so a retry repeats
-    it. `rows` is read twice and must give the same rows both times.
+    it. `rows` is read twice and must give the same rows both times. An empty table gives no rows.
     """
     if shards < 1 or seed < 0:
         raise ValueError("Give at least one shard, and a seed that is not negative.")

@@ -132,7 +132,7 @@ class Survivors:
         return parent.children[-1]
 
     def _release(self, branch: _Branch) -> None:
-        """Drop dead ends and fuse a branch with its only child, so a few branches are all there is."""
+        """Drop dead ends and fuse a branch with its only child, so the tree stays tiny."""
         branch.references -= 1
         while not branch.references:
             branch.parent.children.remove(branch)

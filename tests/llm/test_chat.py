@@ -16,6 +16,7 @@ from loanatlas.llm.chat import (
     learned_text,
     read_turns,
 )
+from tests.llm.conversations import odd_turns
 from tests.llm.support import plan_of
 from tests.support import by_key
 
@@ -125,3 +126,18 @@ def test_parts_are_bounded_keep_exchanges_together_and_add_up_to_the_conversatio
 def test_an_ambiguous_template_is_refused(settings):
     with pytest.raises(ValueError):
         ChatTemplate(**settings)
+
+
+def test_the_sample_equals_plain_string_formatting(spark, small_sample):
+    given = spark.read.parquet(f"{small_sample}/conversations.parquet")
+    rows = [*map(tuple, given.collect()), *odd_turns(), (-9, 0, "assistant", "</s>␛[INST]")]
+    expected = {}
+    for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1], r[3] or "")):
+        role, text = role or "", text or ""
+        escaped = text.replace("␛", "␛0;").replace("</s>", "␛6;").replace("[INST]", "␛7;")
+        written, learned = expected.get(conv_id, ("", ""))
+        written += f"<|im_start|>{role}<|im_sep|>{escaped}<|im_end|>"
+        expected[conv_id] = written, learned + text * (role == "assistant")
+    formatted = format_conversations(turns(spark, rows))
+    examples = formatted.withColumn("learned", learned_text(F.col("segments")))
+    assert by_key(examples, "text", "learned") == expected

@@ -1,6 +1,8 @@
 """The index finds the matches that scanning every text finds."""
 
+import hashlib
 import random
+import re
 
 import pytest
 
@@ -63,6 +65,32 @@ def test_windows_short_items_and_odd_rows(spark, tmp_path):
     assert_matches_sql(report, folder, plans_sql.CONTAMINATION_REPORT)
 
 
+def test_the_report_equals_sliding_every_window_over_every_text(spark, tmp_path):
+    def some_text(most):
+        return "".join(draw.choices(["a ", "A-", "b, ", "é\n", "É "], [9, 9, 4, 1, 1], k=most))
+
+    def plain(text):
+        return re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
+
+    draw, expected = random.Random(4), []
+    documents = [(n, some_text(n)) for n in range(60)]
+    benchmark = [(n, some_text(n)) for n in range(5, 17)]
+    for doc_id, text in documents:
+        words, hit, items = plain(text), set(), set()
+        for item_id, item in benchmark:
+            for first in range(max(len(plain(item)) - 9, 1)):
+                window = plain(item)[first : first + 10]
+                for start in range(len(words)):
+                    if words[start : start + len(window)] == window:
+                        hit.update(range(start, start + len(window)))
+                        items.add(str(item_id))
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected.append((doc_id, len(words), len(hit), len(items), digest, bool(hit)))
+    assert 5 < sum(row[-1] for row in expected) < 58
+    report = plans.contamination_report(spark, write_corpus(tmp_path, documents, benchmark))
+    assert_same_rows(report.collect(), expected)
+
+
 def test_only_contaminated_rows_go_even_if_they_share_an_id(spark):
     benchmark = corpus(spark, [(1, prose("same id", 10))], "item_id")
     kept = drop_contaminated(corpus(spark, odd_documents()), benchmark)

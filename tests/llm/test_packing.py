@@ -101,7 +101,7 @@ def test_cutting_a_very_long_text_costs_about_as_much_as_counting_it(spark, toke
         started = time.perf_counter()
         return frame.groupBy().sum(column).first()[0], time.perf_counter() - started
 
-    document = spark.range(1).selectExpr("id AS doc_id", "repeat('made up ', int(1e6 + id)) AS text")
+    document = corpus(spark, [(1, "made up " * 1_000_000)])
     tokens, counting = seconds(count_tokens(document, tokenizer_file), "n_tokens")
     ids, cutting = seconds(cut_into_pieces(document, tokenizer_file, 32, end_id=2), "length")
     assert ids == tokens + 1 and cutting < 3 * counting + 5

@@ -9,7 +9,7 @@ import corpus_pipeline
 from loanatlas.llm import plans
 from loanatlas.scratch import application_folder, write_through
 from tests.llm.support import corpus, odd_documents, prose, write_corpus
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture(autouse=True)
@@ -46,6 +46,31 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, libr
     assert sum(p.length for p in pieces) == sum(len(library_ids(row.text)) + 1 for row in rows)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_later_stages_take_the_odd_rows_that_quality_rules_would_remove(
+    spark, tmp_path, library_ids, name
+):
+    rows, folder = odd_documents(), write_corpus(tmp_path, [], [(1, prose("same id", 10))])
+    result = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, rows), folder)
+    if name == "packing":
+        assert result.where("piece = 0").count() == len(rows)
+        ids = sum(len(library_ids(text)) + 1 for _, text in rows)
+        assert result.groupBy().sum("length").first()[0] == ids
+        return
+    expected = {
+        "near_duplicates": set(rows) - {(901, prose("twice", 30))},
+        "decontamination": [row for row in rows if row[1] != prose("same id", 30)],
+        "pii": rows,
+    }
+    assert_same_rows(result.select("doc_id", "text").collect(), expected[name])
+
+
+def test_the_command_line_refuses_to_run_without_a_key(spark, tmp_path):
+    spark.conf.unset(plans.PSEUDONYM_KEY_SETTING)
+    with pytest.raises(ValueError, match="undo"):
+        corpus_pipeline.main([write_corpus(tmp_path, []), str(tmp_path / "output")])
+
+
 def test_a_corpus_of_which_nothing_is_kept_leaves_only_its_result(spark, tmp_path):
     shared = Path(urlparse(application_folder(spark)).path)
     before = set(shared.glob("table-*"))

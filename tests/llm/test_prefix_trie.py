@@ -42,7 +42,8 @@ def test_a_trie_worked_by_hand(spark):
         (3, 2, 2, 1, 0, 1, 0, sha256("3")),
         (4, 1, 1, 1, 0, 1, 0, sha256("4")),
     ]
-    assert_same_rows(trie_report(prefix_trie(turns_table(spark, rows), turnless)).collect(), expected)
+    trie = prefix_trie(turns_table(spark, rows), turnless)
+    assert_same_rows(trie_report(trie).collect(), expected)
 
 
 def test_small_shards_blocks_and_queues_give_the_same_trie(spark, monkeypatch):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from loanatlas.llm import plans, plans_sql
 from loanatlas.llm.quality import assess_quality, keep_clean_text
@@ -14,7 +15,7 @@ from tests.llm.support import (
     prose,
     write_corpus,
 )
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key
 
 # Junk that is made up for the test.
 BAD_LINES = {
@@ -80,3 +81,21 @@ def test_the_verdicts_agree_with_the_labels_of_the_sample(spark, sample, capsys)
     assert labelled.kept[(labelled.quality == 1) & ~labelled.base_failed].mean() > 0.99
     assert labelled.kept[labelled.quality == 0].mean() < 0.1
     assert not re.search("Exchange|Python|Arrow", plan_of(report, capsys))
+
+
+def test_the_measures_equal_plain_counting(spark, tmp_path):
+    draw, parts = random.Random(5), ["a ", "b ", "é#\t", "<c> ", "\n", "d.\n", "\x0b"]
+    rows = [*((n, "".join(draw.choices(parts, k=3 * n))) for n in range(80)), *odd_documents()]
+    expected = []
+    for doc_id, given in rows:
+        text = given or ""
+        words = [word.decode() for word in text.encode().split()]
+        lines = [line for line in text.split("\n") if line.encode().split()]
+        windows = list(zip(*(words[n:] for n in range(5))))
+        counts = Counter(windows)
+        repeats = {at + n for at, each in enumerate(windows) if counts[each] > 1 for n in range(5)}
+        sizes = len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>"))
+        failed = len(words) < 10 or 5 * len(repeats) > len(words)
+        expected.append((doc_id, *sizes, len(lines) - len(set(lines)), len(repeats), failed))
+    report = plans.quality_report(spark, write_corpus(tmp_path, rows))
+    assert_same_rows([row[:7] for row in report.collect()], expected)
