@@ -63,6 +63,14 @@ def _summed(description: str, sums: subtotals.Subtotals, facts: str) -> View:
     return View(description, sums.of, (facts, CUSTOMERS), upkeep=follow)
 
 
+def _by_group(key: str, build: Callable[[DataFrame, signals.FraudRules], DataFrame]) -> Upkeep:
+    return Upkeep(partial(upkeep.of_groups, build), (key,))
+
+
+def _rings(rows: DataFrame, rules: signals.FraudRules) -> DataFrame:
+    return devices.device_ring_clusters(rows, rules.ring_customers)
+
+
 # Working layers, which spare the views a pass over the facts.
 LAYERS = {
     REPAYMENT_TOTALS: View(
@@ -117,7 +125,11 @@ VIEWS = {
         "application_month",
     ),
     "vw_fraud_hotspots": View(
-        "The cells that hold fraud.", hotspots.fraud_hotspots, (SIGNALS,), "num_fraud DESC"
+        "The cells that hold fraud.",
+        hotspots.fraud_hotspots,
+        (SIGNALS,),
+        "num_fraud DESC",
+        _by_group("hex_res7", lambda rows, _: hotspots.fraud_hotspots(rows)),
     ),
     "vw_geo_province_choropleth": View(
         "Fraud, volume and risk by home province.",
@@ -130,9 +142,10 @@ VIEWS = {
     ),
     "vw_geo_device_ring_clusters": View(
         "Size, position and spread of each device ring.",
-        lambda rows, rules: devices.device_ring_clusters(rows, rules.ring_customers),
+        _rings,
         (SIGNALS, RULES),
         "num_customers DESC, bbox_span_km DESC",
+        _by_group("device_id", _rings),
     ),
     "vw_ls_portfolio_overview": View(
         "One row of figures for scorecards.", reports.portfolio_overview, (METRIC_BASE,)
@@ -148,6 +161,7 @@ VIEWS = {
         reports.impossible_travel,
         (SIGNALS,),
         "implied_speed_kmh DESC",
+        _by_group("application_id", lambda rows, _: reports.impossible_travel(rows)),
     ),
     "vw_ls_fraud_hotspots": View(
         "Bubble map of the cells that hold fraud.",

@@ -4,7 +4,7 @@ Each function takes the layer as it is stored and the `changes` by source, and r
 own signed changes. The sources already hold their new rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from loanatlas.jobs.rules import rules_of
 from loanatlas.jobs.star_schema import fact_table
 from loanatlas.operators import metrics
 from loanatlas.operators.ledger import repayment_rollup
-from loanatlas.operators.signals import device_usage, fraud_signals, with_device_ring
+from loanatlas.operators.signals import FraudRules, device_usage, fraud_signals, with_device_ring
 from loanatlas.operators.subtotals import Subtotals
 from loanatlas.scratch import write_through
 from loanatlas.sources.monthly import MonthlyTable
@@ -81,6 +81,19 @@ def of_repayment_totals(totals: MonthlyTable, changes: Changes) -> DataFrame:
     return changes_between(old, new)
 
 
+def of_groups(
+    build: Callable[[DataFrame, FraudRules], DataFrame], view: MonthlyTable, changes: Changes
+) -> DataFrame:
+    """Where each row sums up the source's rows with its key, only changed keys are built again.
+
+    This serves maxima and distinct counts, from which a removed row cannot be taken back.
+    """
+    ((source, changed),) = changes.items()
+    keys = _distinct(*view.key, changed)
+    rows = view.namespace.read(source).join(keys, keys.columns, "left_semi")
+    return changes_between(view.matching(keys), build(rows, rules_of(view.namespace)))
+
+
 def of_subtotals(subtotals: Subtotals, stored: MonthlyTable, changes: Changes) -> DataFrame:
     """The fact table is not read at all."""
     (of_facts,) = changes.values()

@@ -44,6 +44,7 @@ class MonthlyTable:
     day: str | None
     description: str = ""
     column_descriptions: Mapping[str, str] = field(default_factory=dict)
+    order_by: str = ""
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -96,7 +97,8 @@ class MonthlyTable:
         months |= {earlier: held for earlier, held in untouched.items() if held}
         columns = rows.drop(MONTH).columns
         queries = {self.name + BY_MONTH: self._query(months, [*columns, MONTH])} if self.day else {}
-        queries[self.name] = self._query(months, columns)
+        order = self.order_by and f" ORDER BY {self.order_by}"
+        queries[self.name] = self._query(months, columns) + order
         self.namespace.switch(self.name, Version(table, months, **notes), queries, self.description)
 
     def _version(self) -> Version:

@@ -69,6 +69,8 @@ def stored_facts(installed, source):
 def assert_views_equal_their_queries(namespace, folder):
     for view, statement in (warehouse_sql.VIEW_ROWS | warehouse_sql.DASHBOARD_ROWS).items():
         assert_matches_sql(namespace.read(view), folder, statement)
+    speeds = [row.implied_speed_kmh for row in namespace.read("vw_ls_impossible_travel").collect()]
+    assert speeds == sorted(speeds, reverse=True)
 
 
 def assert_layers_followed(done):
