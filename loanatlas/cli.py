@@ -79,11 +79,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    namespace = Namespace(spark, arguments.namespace)
-    done = views.refresh_views(namespace)
-    if arguments.drop_superseded:
-        namespace.drop_superseded()
-    return _work_done(spark, done)
+    return _work_done(spark, views.refresh_views(Namespace(spark, arguments.namespace)))
 
 
 def _lineage(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -165,8 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("view")
     publish.add_argument("sql", help="a query that names its tables and views in braces")
     publish.add_argument("--description", default="")
-    refresh = upkeep("refresh", _refresh, "bring stale views up to date, as after a stop")
-    refresh.add_argument("--drop-superseded", action="store_true", help="free earlier versions")
+    upkeep("refresh", _refresh, "bring stale views up to date, as after a stop")
     upkeep("lineage", _lineage, "show what each view was built from, and whether it is stale")
     upkeep("uninstall", _uninstall, "drop a whole namespace")
     return parser

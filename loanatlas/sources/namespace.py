@@ -166,12 +166,6 @@ class Namespace:
             self.spark.sql(f"DROP {kind} {self.qualified(name)}")
         self._drop_backing(name, keep=set())
 
-    def drop_superseded(self) -> None:
-        """Free the space of all earlier versions. Queries that still read one will fail."""
-        for name in self.names():
-            if version := self.version(name):
-                self._drop_backing(name, keep=version.tables)
-
     def _drop_backing(self, name: str, keep: set[str | None]) -> None:
         for table in self._listed(f"{name}__v*") - keep:
             if (found := _BACKING_TABLE.fullmatch(table)) and found[1] == name.lower():

@@ -46,9 +46,10 @@ def test_a_rebuild_that_stops_before_the_swap_keeps_the_old_rows(spark, namespac
         patch.setattr(Namespace, "define_view", stop)
         namespace.replace_table("numbers", namespace.read("numbers").where("id < 2"))
     assert namespace.read("numbers").count() == 5 and namespace.names() == {"numbers"}
-    namespace.drop_superseded()
-    assert namespace.read("numbers").count() == 5
-    assert len(spark.catalog.listTables(namespace.name)) == 2
+    namespace.replace_table("numbers", namespace.read("numbers").where("id < 2"))
+    assert namespace.read("numbers").count() == 2
+    # The view, its table and the one before; the table of the stopped attempt is gone.
+    assert len(spark.catalog.listTables(namespace.name)) == 3
 
 
 def test_a_reader_finds_old_or_new_rows_after_every_statement(spark, facts, rows, monkeypatch):
@@ -156,9 +157,8 @@ def test_a_folder_that_the_catalog_does_not_know_is_left_alone(spark, tmp_path):
     for size in (3, 4, 5):
         forgetful.replace_table("numbers", spark.range(size))
         assert forgetful.read("numbers").count() == size
-    assert len(list(leftover.parents[1].iterdir())) == 3
-    forgetful.drop_superseded()
-    assert leftover.exists() and len(list(leftover.parents[1].iterdir())) == 2
+    # Beside it are the current version and the one before.
+    assert leftover.exists() and len(list(leftover.parents[1].iterdir())) == 3
 
 
 def test_names_that_are_not_plain_are_refused(spark):
