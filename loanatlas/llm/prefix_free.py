@@ -27,7 +27,7 @@ from loanatlas.llm.ragged import (
 
 _HASHED_BYTES = 4
 _SCAN_BYTES = 1 << 16
-_PHRASES_PER_STEP = 1 << 17
+_PHRASES_PER_STEP = 1 << 18
 
 # A phrase in a block: where its closing trigger starts, and a hash that equal windows share. It
 # stands for the windows that start from `nearest` to `farthest` bytes before that trigger.
@@ -69,6 +69,8 @@ class Parsing:
 
     def distinct(self, data: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`distinct_rows` of the phrases' spellings, of which only a few copies exist at a time."""
+        if len(phrases) <= _PHRASES_PER_STEP:
+            return distinct_rows(self.spell(data, phrases))
         alike, own = np.zeros(len(phrases), np.int32), np.zeros(len(phrases), bool)
         for some in steps(len(phrases), _PHRASES_PER_STEP):
             codes, firsts = distinct_rows(self.spell(data, phrases[some]))

@@ -107,7 +107,7 @@ def _chunks(size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Itera
             origins = np.arange(0, len(text), size)
             chunks = [text[origin : origin + size + overlap] for origin in origins]
             doc_id, whole = rows.select(["doc_id", "whole"]).take([row] * len(chunks)).columns
-            yield pa.record_batch({"doc_id": doc_id, "text": chunks, "whole": whole, "origin": origins})
+            yield pa.record_batch([doc_id, chunks, whole, origins], [*rows.schema.names, "origin"])
 
 
 def _cut_long_texts(texts: DataFrame, found: DataFrame, whole_characters: bool) -> DataFrame:
@@ -144,7 +144,7 @@ class _Block:
 
 
 class _Dictionary:
-    """The phrases of a block whose trigger recurs, their distinct `words`, and what is sent of them.
+    """The phrases of a block whose trigger recurs, their distinct `words`, and what is sent.
 
     A word is one *part*, or one per window if its trigger is crowded. Equal parts are one entry.
     """
@@ -154,7 +154,8 @@ class _Dictionary:
         recurs, crowded = np.zeros((2, len(block.triggers)), bool)
         named = block.mailing.answered(senders, recurring["place"])
         recurs[named], crowded[named] = True, recurring["crowded"]
-        self.phrases = block.phrases[recurs[block.trigger_of]]
+        wanted = recurs[block.trigger_of]
+        self.phrases, is_crowded = block.phrases[wanted], crowded[block.trigger_of][wanted]
         row = np.searchsorted(block.offsets, self.phrases["at"], side="right") - 1
         doc_ids = block.rows["doc_id"].fill_null(_LAST_ID).to_numpy()[row]
 
@@ -163,11 +164,14 @@ class _Dictionary:
         self.words, word_ids = self.phrases[firsts], doc_ids[firsts]
         self.is_later_phrase = doc_ids > word_ids[self.word_of]
 
-        is_split = crowded[np.searchsorted(block.triggers, self.words["key"])]
-        whole, split = np.flatnonzero(~is_split), np.flatnonzero(is_split)
-        self.parts = np.concatenate([self.words[whole], parsing.split(block.data, self.words[split])])
+        whole, split = np.flatnonzero(~is_crowded[firsts]), np.flatnonzero(is_crowded[firsts])
+        singles = parsing.split(block.data, self.words[split])
+        self.parts = np.concatenate([self.words[whole], singles])
         self.word_of_part = np.concatenate([whole, split[windows_of(self.words[split])[0]]])
-        self.entry_of, firsts = parsing.distinct(block.data, self.parts)
+        self.entry_of, firsts = (
+            np.concatenate([np.arange(len(whole)), len(whole) + among_singles])
+            for among_singles in parsing.distinct(block.data, singles)
+        )
         self.entries, self.first_ids = self.parts[firsts], word_ids[self.word_of_part[firsts]]
         self.is_later_part = word_ids[self.word_of_part] > self.first_ids[self.entry_of]
         self.mailing = Mailing(_bucket_of(self.entries["key"], buckets))
@@ -261,13 +265,14 @@ def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
 def _without_spans(
     rows: pa.RecordBatch, begin: np.ndarray, end: np.ndarray, whole_characters: np.ndarray
 ) -> pa.RecordBatch:
-    """The result for `rows`, given the sorted and perhaps overlapping spans of their bytes to cut."""
+    """The result for `rows`, given the sorted, perhaps overlapping spans of bytes to cut."""
     data, offsets = bytes_of(rows["text"])
     row, end = np.searchsorted(offsets, begin, side="right") - 1, np.maximum.accumulate(end)
     opens = run_starts(row) | (begin > np.roll(end, 1))
     row, begin, end = row[opens], begin[opens], end[np.roll(opens, -1)]
     if whole_characters.any():
-        inside = np.append((data >> 6 == 0b10) & np.repeat(whole_characters, np.diff(offsets)), False)
+        matters = np.repeat(whole_characters, np.diff(offsets))
+        inside = np.append((data >> 6 == 0b10) & matters, False)
         inside[offsets] = False
         for _ in range(3):
             begin, end = begin + inside[begin], end - inside[end]
