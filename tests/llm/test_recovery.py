@@ -5,11 +5,13 @@ import pytest
 from loanatlas.llm.packing import pack
 from loanatlas.llm.repeats import remove_repeated_passages
 from loanatlas.llm.sharding import shuffle_into_shards
+from loanatlas.llm.substrings import remove_repeated_substrings
 from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, settings
 
 OPERATORS = {
     "repeats": lambda docs: remove_repeated_passages(docs, block_bytes=4000),
+    "substrings": lambda docs: remove_repeated_substrings(docs, 12, route_stretches=20),
     "sharding": lambda docs: shuffle_into_shards(docs, 3),
     "packing": lambda docs: pack(docs.selectExpr("doc_id", "length(text) % 7 + 1 AS length"), 16),
 }
