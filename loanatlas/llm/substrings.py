@@ -68,7 +68,7 @@ def remove_repeated_substrings(
     key = record(doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
     texts = documents.select(*named(key=key, text=text))
     search = _Search(Anchoring(min_words, min_words // 3 + 1), shard_bytes, route_stretches)
-    spans = search.repeats(texts, write_through)
+    spans = _repeats(search, texts, write_through)
     result = f"""doc_id {dict(documents.dtypes)["doc_id"]}, n_words long, n_removed long,
         removed {_SPANS}, text binary"""
     return (
@@ -79,87 +79,91 @@ def remove_repeated_substrings(
     )
 
 
+def _repeats(
+    search: "_Search", texts: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """By `key`, the maximal `spans` of words at which a repeated window starts, in order.
+
+    Each row has a `text`, and stands for so many `copies` of it if there is such a column.
+    """
+    copies = F.col("copies") if "copies" in texts.columns else F.lit(1).alias("copies")
+    owner = f"key {dict(texts.dtypes)['key']}, copies int"
+    listed = store(
+        texts.select("key", copies, "text").mapInArrow(
+            lambda batches: search.anchors(batches), f"{owner}, anchors array<long>"
+        )
+    )
+    anchors = listed.selectExpr("key", "copies", "posexplode(anchors) AS (place, anchor)")
+    routes = store(_routes(search, anchors))
+    wanted = store(
+        lookup(anchors, routes, ["anchor"])
+        .groupBy("key")
+        .agg(*named(routes="collect_set(struct(anchor, route, crowded))"))
+    )
+    # From here on nothing is stored, so that all joins share one shuffle of the texts.
+    passages = (
+        texts.join(wanted, "key")
+        .select("key", copies, "text", "routes")
+        .mapInArrow(
+            lambda batches: search.passages(batches),
+            f"{owner}, offset long, route long, crowded boolean, text binary",
+        )
+    )
+    distinct = (
+        passages.groupBy("route", "crowded", "text")
+        .agg(*named(copies="int(least(sum(copies), 2))"))
+        .withColumn("key", F.expr(_DIGEST))
+    )
+    found = (
+        distinct.where("NOT crowded")
+        .repartition("route")
+        .sortWithinPartitions("route")
+        .mapInArrow(lambda batches: search.by_shard(batches), f"key binary, spans {_SPANS}")
+    )
+    if search.can_crowd and not routes.where("crowded").isEmpty():
+        window = search.anchoring.window
+        by_windows = replace(search, anchoring=Anchoring(window, window))
+        found = found.union(_repeats(by_windows, distinct.where("crowded"), lambda rows: rows))
+    places = passages.selectExpr("key", "offset", f"{_DIGEST} AS passage")
+    # A window is in one passage only, so spans never overlap; two that touch become one.
+    starts, ends = "array_except(starts, ends)", "array_except(ends, starts)"
+    return (
+        places.join(found.withColumnRenamed("key", "passage"), "passage")
+        .selectExpr("key", "offset", "inline(spans)")
+        .groupBy("key")
+        .agg(*named(starts="collect_set(offset + start)", ends="collect_set(offset + end)"))
+        .select("key", *named(start=f"sort_array({starts})", end=f"sort_array({ends})"))
+        .selectExpr("key", "arrays_zip(start, end) AS spans")
+    )
+
+
+def _routes(search: "_Search", anchors: DataFrame) -> DataFrame:
+    counted = anchors.groupBy("anchor").agg(
+        *named(uses="sum(copies)", home="min(shiftright(xxhash64(key), 1) + place)")
+    )
+    # Steps of eight keep neighbouring anchors together although their counts differ a little.
+    bits = f"3 * int(greatest(log(8, {search.route_stretches} / uses), 0))"
+    return counted.where("uses > 1").selectExpr(
+        "anchor",
+        f"xxhash64(shiftright(home, {bits}), {bits}) AS route",
+        f"{search.can_crowd} AND uses > {search.route_stretches} AS crowded",
+    )
+
+
 @dataclass(frozen=True)
 class _Search:
-    """Finds the repeated windows of texts under one kind of anchor."""
+    """What the tasks do under one kind of anchor. It travels with them, so it plans nothing."""
 
     anchoring: Anchoring
     shard_bytes: int
     route_stretches: int
 
-    def repeats(self, texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """By `key`, the maximal `spans` of words at which a repeated window starts, in order.
-
-        Each row has a `text`, and stands for so many `copies` of it if there is such a column.
-        """
-        copies = F.col("copies") if "copies" in texts.columns else F.lit(1).alias("copies")
-        owner = f"key {dict(texts.dtypes)['key']}, copies int"
-        listed = store(
-            texts.select("key", copies, "text").mapInArrow(
-                lambda batches: self._anchors(batches), f"{owner}, anchors array<long>"
-            )
-        )
-        anchors = listed.selectExpr("key", "copies", "posexplode(anchors) AS (place, anchor)")
-        routes = store(self._routes(anchors))
-        wanted = store(
-            lookup(anchors, routes, ["anchor"])
-            .groupBy("key")
-            .agg(*named(routes="collect_set(struct(anchor, route, crowded))"))
-        )
-        # From here on nothing is stored, so that all joins share one shuffle of the texts.
-        passages = (
-            texts.join(wanted, "key")
-            .select("key", copies, "text", "routes")
-            .mapInArrow(
-                lambda batches: self._passages(batches),
-                f"{owner}, offset long, route long, crowded boolean, text binary",
-            )
-        )
-        distinct = (
-            passages.groupBy("route", "crowded", "text")
-            .agg(*named(copies="int(least(sum(copies), 2))"))
-            .withColumn("key", F.expr(_DIGEST))
-        )
-        found = (
-            distinct.where("NOT crowded")
-            .repartition("route")
-            .sortWithinPartitions("route")
-            .mapInArrow(lambda batches: self._search(batches), f"key binary, spans {_SPANS}")
-        )
-        if self._can_crowd and not routes.where("crowded").isEmpty():
-            window = self.anchoring.window
-            by_windows = replace(self, anchoring=Anchoring(window, window))
-            found = found.union(by_windows.repeats(distinct.where("crowded"), lambda rows: rows))
-        places = passages.selectExpr("key", "offset", f"{_DIGEST} AS passage")
-        # A window is in one passage only, so spans never overlap; two that touch become one.
-        starts, ends = "array_except(starts, ends)", "array_except(ends, starts)"
-        return (
-            places.join(found.withColumnRenamed("key", "passage"), "passage")
-            .selectExpr("key", "offset", "inline(spans)")
-            .groupBy("key")
-            .agg(*named(starts="collect_set(offset + start)", ends="collect_set(offset + end)"))
-            .select("key", *named(start=f"sort_array({starts})", end=f"sort_array({ends})"))
-            .selectExpr("key", "arrays_zip(start, end) AS spans")
-        )
-
     @property
-    def _can_crowd(self) -> bool:
+    def can_crowd(self) -> bool:
         """A whole window has only one distinct passage, however common it is."""
         return self.anchoring.width < self.anchoring.window
 
-    def _routes(self, anchors: DataFrame) -> DataFrame:
-        counted = anchors.groupBy("anchor").agg(
-            *named(uses="sum(copies)", home="min(shiftright(xxhash64(key), 1) + place)")
-        )
-        # Steps of eight keep neighbouring anchors together although their counts differ a little.
-        bits = f"3 * int(greatest(log(8, {self.route_stretches} / uses), 0))"
-        return counted.where("uses > 1").selectExpr(
-            "anchor",
-            f"xxhash64(shiftright(home, {bits}), {bits}) AS route",
-            f"{self._can_crowd} AND uses > {self.route_stretches} AS crowded",
-        )
-
-    def _anchors(self, batches: Batches) -> Batches:
+    def anchors(self, batches: Batches) -> Batches:
         for rows in _sliced(batches):
             stretches = self.anchoring.stretches(SplitTexts.with_short_words(rows["text"]))
             uses = 1 + stretches.holds_anchor_twice
@@ -167,7 +171,7 @@ class _Search:
             anchors = pa.ListArray.from_arrays(bounds, np.repeat(stretches.anchor, uses))
             yield rows.select(["key", "copies"]).append_column("anchors", anchors)
 
-    def _passages(self, batches: Batches) -> Batches:
+    def passages(self, batches: Batches) -> Batches:
         """Cut out the stretches that have a route, joining neighbours that go the same way."""
         for rows in _sliced(batches):
             words = SplitTexts.with_short_words(rows["text"])
@@ -191,7 +195,7 @@ class _Search:
                     | {"text": pa.array(cut, pa.binary())}
                 )
 
-    def _search(self, batches: Batches) -> Batches:
+    def by_shard(self, batches: Batches) -> Batches:
         """Gather whole routes until they fill a shard, and search one shard at a time."""
         shard, size, last_route = [], 0, None
         for rows in _sliced(batches, self.shard_bytes // 4 + 1):

@@ -2,16 +2,20 @@
 
 import hashlib
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from loanatlas.llm import plans
+from loanatlas.llm.anchors import Anchoring
 from loanatlas.llm.fm_index import BREAK, FMIndex, WaveletTree
-from loanatlas.llm.substrings import remove_repeated_substrings
+from loanatlas.llm.substrings import _Search, remove_repeated_substrings
 from tests import support
 from tests.llm.support import corpus, odd_documents, plan_of, prose, write_corpus
 from tests.support import assert_same_rows
@@ -90,6 +94,12 @@ def test_matching_statistics_equal_the_longest_counted_prefixes(depth, alphabet,
     assert index.matching_statistics(np.array(stream), occurrences).tolist() == expected
 
 
+def test_the_tasks_need_no_installed_library():
+    load = "import pickle, sys; sys.modules['loanatlas'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps(_Search(Anchoring(35, 12), shard_bytes=1, route_stretches=1))
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
+
+
 def test_both_occurrences_go_and_the_rest_keeps_its_spacing(spark):
     rows = [(1, "a\tb c  d\nkept, too"), (2, " first\n\nb c d"), (3, "B c d"), (4, "x y x y x")]
     result = support.by_key(remove_repeated_substrings(corpus(spark, rows), 3), "text")
