@@ -9,17 +9,7 @@ from pyspark.sql import DataFrame
 from loanatlas.jobs import upkeep
 from loanatlas.jobs.rules import RULES
 from loanatlas.jobs.upkeep import REPAYMENT_TOTALS
-from loanatlas.operators import (
-    devices,
-    distances,
-    hotspots,
-    kpis,
-    ledger,
-    metrics,
-    reports,
-    signals,
-    subtotals,
-)
+from loanatlas.operators import devices, distances, hotspots, metrics, reports, signals, subtotals
 from loanatlas.sources.monthly import MonthlyTable
 from loanatlas.sources.schemas import (
     APPLICATIONS,
@@ -33,7 +23,12 @@ from loanatlas.sources.schemas import (
 SIGNALS = "vw_fraud_signals"
 METRIC_BASE = "vw_metric_base"
 LOAN_SUBTOTALS = "loan_subtotals"
+BORROWER_SUBTOTALS = "borrower_subtotals"
 APPLICATION_SUBTOTALS = "application_subtotals"
+CELL_SUBTOTALS = "cell_subtotals"
+ORIGIN_SUBTOTALS = "origin_subtotals"
+DISTANCE_SUBTOTALS = "distance_subtotals"
+METRIC_SUBTOTALS = "metric_subtotals"
 
 
 class Upkeep(NamedTuple):
@@ -47,7 +42,8 @@ class Upkeep(NamedTuple):
 class View(NamedTuple):
     """`build` is called with the `inputs`: tables, other views or the rules.
 
-    A view without an `upkeep` is built again when an input changes.
+    A view without an `upkeep` is built again when an input changes. So no built-in one
+    reads the facts, the signals or the metric base, only their subtotals.
     """
 
     description: str
@@ -58,9 +54,10 @@ class View(NamedTuple):
     query: str | None = None
 
 
-def _summed(description: str, sums: subtotals.Subtotals, facts: str) -> View:
+def _summed(description: str, sums: subtotals.Subtotals, source: str) -> View:
     follow = Upkeep(partial(upkeep.of_subtotals, sums), sums.key)
-    return View(description, sums.of, (facts, CUSTOMERS), upkeep=follow)
+    inputs = (source, CUSTOMERS) if sums.trait else (source,)
+    return View(description, sums.of, inputs, upkeep=follow)
 
 
 def _by_group(key: str, build: Callable[[DataFrame, signals.FraudRules], DataFrame]) -> Upkeep:
@@ -75,9 +72,9 @@ def _rings(rows: DataFrame, rules: signals.FraudRules) -> DataFrame:
 LAYERS = {
     REPAYMENT_TOTALS: View(
         "Money paid and billed on each loan.",
-        ledger.repayment_rollup,
+        upkeep.repayment_totals,
         (REPAYMENTS,),
-        upkeep=Upkeep(upkeep.of_repayment_totals, ("loan_id",)),
+        upkeep=Upkeep(upkeep.of_repayment_totals, ("loan_id",), upkeep.LAST_DUE),
     ),
     LOAN_SUBTOTALS: _summed(
         "Sums of loans by month, product, status and province.", subtotals.OF_LOANS, LOANS
@@ -85,6 +82,19 @@ LAYERS = {
     APPLICATION_SUBTOTALS: _summed(
         "Sums of applications by month and channel.", subtotals.OF_APPLICATIONS, APPLICATIONS
     ),
+    BORROWER_SUBTOTALS: _summed(
+        "Borrowers and the sums of their loans by province.", subtotals.OF_BORROWERS, LOANS
+    ),
+    CELL_SUBTOTALS: _summed("Applications and fraud by cell.", subtotals.OF_CELLS, APPLICATIONS),
+    ORIGIN_SUBTOTALS: _summed(
+        "Screened applications and fraud by origin province.", subtotals.OF_ORIGINS, SIGNALS
+    ),
+    DISTANCE_SUBTOTALS: _summed(
+        "Screened applications and fraud by distance from home.", subtotals.OF_DISTANCES, SIGNALS
+    ),
+    METRIC_SUBTOTALS: _summed(
+        "The parts of every measure by home province.", subtotals.OF_METRIC_BASE, METRIC_BASE
+    ),
 }
 
 VIEWS = {
@@ -102,8 +112,8 @@ VIEWS = {
     ),
     "vw_geo_hotspots_kring": View(
         "Fraud in each cell together with its six neighbours.",
-        hotspots.kring_hotspots,
-        (APPLICATIONS,),
+        subtotals.kring_hotspots,
+        (CELL_SUBTOTALS,),
         "kring_fraud DESC",
     ),
     "vw_ls_disbursement_by_month": View(
@@ -114,8 +124,8 @@ VIEWS = {
     ),
     "vw_ls_portfolio_by_province": View(
         "Map of the loan book by home province.",
-        reports.portfolio_by_province,
-        (LOANS, CUSTOMERS, PROVINCES),
+        subtotals.portfolio_by_province,
+        (BORROWER_SUBTOTALS, PROVINCES),
         "total_disbursed_idr DESC",
     ),
     "vw_ls_fraud_by_month": View(
@@ -133,12 +143,15 @@ VIEWS = {
     ),
     "vw_geo_province_choropleth": View(
         "Fraud, volume and risk by home province.",
-        reports.province_choropleth,
-        (METRIC_BASE, PROVINCES),
+        subtotals.province_choropleth,
+        (METRIC_SUBTOTALS, PROVINCES),
         "fraud_rate DESC",
     ),
     "vw_geo_distance_bands": View(
-        "Fraud by distance from home.", distances.distance_bands, (SIGNALS,), "band_order"
+        "Fraud by distance from home.",
+        distances.bands_of_counts,
+        (DISTANCE_SUBTOTALS,),
+        "band_order",
     ),
     "vw_geo_device_ring_clusters": View(
         "Size, position and spread of each device ring.",
@@ -148,12 +161,12 @@ VIEWS = {
         _by_group("device_id", _rings),
     ),
     "vw_ls_portfolio_overview": View(
-        "One row of figures for scorecards.", reports.portfolio_overview, (METRIC_BASE,)
+        "One row of figures for scorecards.", subtotals.portfolio_overview, (METRIC_SUBTOTALS,)
     ),
     "vw_ls_fraud_by_province": View(
         "Map of fraud by the province applied from.",
-        reports.fraud_by_province,
-        (SIGNALS, PROVINCES),
+        subtotals.fraud_by_province,
+        (ORIGIN_SUBTOTALS, PROVINCES),
         "fraud_applications DESC",
     ),
     "vw_ls_impossible_travel": View(
@@ -190,7 +203,11 @@ VIEWS = {
 }
 
 DASHBOARD = {
-    "kpi_snapshot": View("The six headline counters.", kpis.snapshot, (LOANS, APPLICATIONS)),
+    "kpi_snapshot": View(
+        "The six headline counters.",
+        subtotals.snapshot,
+        (BORROWER_SUBTOTALS, APPLICATION_SUBTOTALS),
+    ),
     "kpi_monthly_disbursement": View(
         "Billions paid out by month.", subtotals.monthly_disbursement, (LOAN_SUBTOTALS,), "mth"
     ),

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import sums
 from loanatlas.functions.signed import SIGN, changes_between
@@ -23,6 +24,7 @@ from loanatlas.sources.schemas import APPLICATIONS, CUSTOMERS, LOANS, REPAYMENTS
 from loanatlas.sources.tables import LendingTables
 
 REPAYMENT_TOTALS = "repayment_totals"
+LAST_DUE = "last_due_date"
 
 Changes = Mapping[str, DataFrame]
 
@@ -68,16 +70,22 @@ def of_metric_base(base: MonthlyTable, changes: Changes) -> DataFrame:
     return changes_between(base.matching(touched), rows)
 
 
+def repayment_totals(repayments: DataFrame) -> DataFrame:
+    """Each loan's totals, dated by its last instalment, so no delivery rewrites closed loans."""
+    return repayment_rollup(repayments, **{LAST_DUE: "max(due_date)"})
+
+
 def of_repayment_totals(totals: MonthlyTable, changes: Changes) -> DataFrame:
     """New instalments are added to their loans' totals. Only a removal needs the ledger itself."""
     posted = changes[REPAYMENTS]
     touched = _distinct("loan_id", posted)
     old = totals.matching(touched)
     if posted.where(f"{SIGN} < 0").isEmpty():
-        parts = old.unionByName(repayment_rollup(posted))
-        new = parts.groupBy("loan_id").agg(*sums(old.columns[1:]))
+        parts = old.unionByName(repayment_totals(posted))
+        added_up = sums(old.drop("loan_id", LAST_DUE).columns)
+        new = parts.groupBy("loan_id").agg(*added_up, F.max(LAST_DUE).alias(LAST_DUE))
     else:
-        new = repayment_rollup(fact_table(totals.namespace, REPAYMENTS).matching(touched))
+        new = repayment_totals(fact_table(totals.namespace, REPAYMENTS).matching(touched))
     return changes_between(old, new)
 
 
@@ -95,11 +103,13 @@ def of_groups(
 
 
 def of_subtotals(subtotals: Subtotals, stored: MonthlyTable, changes: Changes) -> DataFrame:
-    """The fact table is not read at all."""
-    (of_facts,) = changes.values()
-    customers = stored.namespace.read(CUSTOMERS)
-    concerned = customers.join(_distinct("customer_id", of_facts), "customer_id", "left_semi")
-    return subtotals.changes(stored.read(), of_facts, concerned)
+    """The source is only searched for customers who may have entered or left a distinct count."""
+    ((source, changed),) = changes.items()
+    read, concerned = stored.namespace.read, None
+    if subtotals.trait:
+        people = _distinct("customer_id", changed)
+        concerned = read(CUSTOMERS).join(people, "customer_id", "left_semi")
+    return subtotals.changes(stored.read(), changed, read(source), concerned)
 
 
 def _distinct(column: str, *frames: DataFrame) -> DataFrame:

@@ -10,25 +10,34 @@ from loanatlas.functions.columns import named
 from loanatlas.functions.geo import APP_POINT, HOME_POINT, distance_km
 from loanatlas.functions.rates import FRAUD_COUNT, published_rate, ratio
 
+BAND_EDGES_KM = (10, 50, 150, 500)
 
-def distance_bands(signals: DataFrame, edges: Sequence[float] = (10, 50, 150, 500)) -> DataFrame:
+
+def distance_bands(signals: DataFrame, edges: Sequence[float] = BAND_EDGES_KM) -> DataFrame:
     """Volume and fraud per band of `home_distance_km`, nearest first; upper edges are excluded.
 
     An unknown distance falls in the last band.
     """
+    counts = named(n="1L", frauds="int(is_fraud IS TRUE)")
+    return bands_of_counts(signals.select("home_distance_km", *counts), edges)
+
+
+def bands_of_counts(counts: DataFrame, edges: Sequence[float] = BAND_EDGES_KM) -> DataFrame:
+    """`distance_bands`, from rows that each stand for `n` applications with so many `frauds`."""
     labels = [f"{low}-{high} km" for low, high in pairwise((0, *edges))] + [f"{edges[-1]}+ km"]
     # Whole hundredths add up exactly, so the mean does not depend on the order of rows.
-    hundredths = "sum(bigint(rint(home_distance_km * 100)))"
+    hundredths = "sum(n * bigint(rint(home_distance_km * 100)))"
+    measured = "sum(IF(home_distance_km IS NULL, 0, n))"
     band = _band_number("home_distance_km", "<", edges)
     return (
-        signals.withColumn("band_order", band)
+        counts.withColumn("band_order", band)
         .groupBy("band_order", _label(labels, "band_order"))
         .agg(
             *named(
-                applications="count(*)",
-                fraud_applications=FRAUD_COUNT,
-                fraud_rate=published_rate(FRAUD_COUNT, "count(*)"),
-                avg_distance_km=ratio(hundredths, "count(home_distance_km)", 0) / 100,
+                applications="sum(n)",
+                fraud_applications="sum(frauds)",
+                fraud_rate=published_rate("sum(frauds)", "sum(n)"),
+                avg_distance_km=ratio(hundredths, measured, 0) / 100,
                 max_distance_km="max(home_distance_km)",
             )
         )

@@ -49,7 +49,12 @@ def kring_hotspots(
 
     A cell without fraud of its own appears if a neighbour has some.
     """
-    totals = _neighborhood_totals(cell_counts(applications, resolution), steps)
+    return smoothed_counts(cell_counts(applications, resolution), steps, resolution)
+
+
+def smoothed_counts(counts: DataFrame, steps: int = 1, resolution: int = NEIGHBORHOOD) -> DataFrame:
+    """`kring_hotspots`, for applications that `cell_counts` has already reduced to `counts`."""
+    totals = _neighborhood_totals(counts, steps)
     return (
         totals.where("kring_fraud > 0")
         .orderBy(F.desc("kring_fraud"), "q", "r")

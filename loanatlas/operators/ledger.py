@@ -29,14 +29,15 @@ _ARREARS_BUCKETS = {"90+": 90, "31-89": 31, "0-30": 0}
 _MONTHS_PER_PASS = 60
 
 
-def repayment_rollup(repayments: DataFrame) -> DataFrame:
-    """Money paid and billed, and instalments on time and in all, per loan."""
+def repayment_rollup(repayments: DataFrame, **further: str) -> DataFrame:
+    """Per loan: money paid and billed, instalments on time and in all, and `further` aggregates."""
     return repayments.groupBy("loan_id").agg(
         *named(
             repay_paid="sum(amount_paid)",
             repay_due="sum(installment_amount)",
             repay_ontime="count_if(status = 'on_time')",
             repay_total="count(*)",
+            **further,
         )
     )
 

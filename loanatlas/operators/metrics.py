@@ -13,6 +13,8 @@ from loanatlas.operators.cells import index_cells
 from loanatlas.operators.geocoding import with_origin_province
 from loanatlas.operators.ledger import repayment_rollup
 
+ACTIVE = "loan_status IN ('current', 'delinquent')"
+LATE = "dpd > 30"
 NON_PERFORMING = "dpd >= 90"
 
 DIMENSIONS = (
@@ -38,17 +40,17 @@ _PARTS = {
     "rate_sum": "sum(interest_rate_pa)",
     "known_rates": "count(interest_rate_pa)",
     "owed": "sum(outstanding_principal)",
-    "owed_late": "sum(IF(dpd > 30, outstanding_principal, NULL))",
+    "owed_late": f"sum(IF({LATE}, outstanding_principal, NULL))",
     "owed_non_performing": f"sum(IF({NON_PERFORMING}, outstanding_principal, NULL))",
     "paid": "sum(repay_paid)",
     "billed": "sum(repay_due)",
 }
-_ACTIVE_BORROWER = "IF(loan_status IN ('current', 'delinquent'), customer_id, NULL)"
+_ACTIVE_BORROWER = f"IF({ACTIVE}, customer_id, NULL)"
 
 _FORMULAS = {
     "total_disbursed": "{principal}",
     "num_loans_funded": "coalesce({loans}, 0)",
-    "active_borrowers": "count(DISTINCT {borrower})",
+    "active_borrowers": "{borrowers}",
     "avg_loan_size": "try_divide({principal}, {known_principals})",
     "total_outstanding_principal": "{owed}",
     "npl_ratio": "try_divide(coalesce({owed_non_performing}, 0), {owed})",
@@ -62,14 +64,17 @@ _FORMULAS = {
     "num_flagged_applications": "coalesce({frauds}, 0)",
 }
 
+
+def measures_of(**parts: str) -> dict[str, str]:
+    """The SQL of every measure, given an aggregate for each additive part and for `borrowers`."""
+    return {name: formula.format(**parts) for name, formula in _FORMULAS.items()}
+
+
 # Each measure as an aggregate of base rows, and as one of the rows of `_subtotals`.
-MEASURES = {
-    name: formula.format(borrower=_ACTIVE_BORROWER, **_PARTS) for name, formula in _FORMULAS.items()
-}
-_FROM_SUBTOTALS = {
-    name: formula.format(borrower="borrower", **{part: f"sum({part})" for part in _PARTS})
-    for name, formula in _FORMULAS.items()
-}
+MEASURES = measures_of(borrowers=f"count(DISTINCT {_ACTIVE_BORROWER})", **_PARTS)
+_FROM_SUBTOTALS = measures_of(
+    borrowers="count(DISTINCT borrower)", **{part: f"sum({part})" for part in _PARTS}
+)
 
 CUBE_DIMENSIONS = ("province", "product_name", "credit_score_band", "disbursement_month")
 

@@ -1,11 +1,12 @@
 """Report tables for BI tools. Their column names and order are a promise to those tools."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named, sums
 from loanatlas.functions.geo import PROVINCE_CENTER, Point, map_columns
-from loanatlas.functions.rates import FRAUD_AMOUNT, FRAUD_COUNT
 from loanatlas.operators.geocoding import map_coordinates
 from loanatlas.operators.metrics import MEASURES, NON_PERFORMING
 
@@ -15,38 +16,37 @@ def _printed(value: str, places: int = 4) -> str:
     return f"round(round({value}, 12), {places})"
 
 
-def _rounded(measure: str, places: int = 4) -> str:
-    return _printed(MEASURES[measure], places)
-
-
-# The governed measures under the names and precision with which reports print them.
-_FIGURES = {
-    "total_disbursed_idr": MEASURES["total_disbursed"],
-    "loans_funded": MEASURES["num_loans_funded"],
-    "active_borrowers": MEASURES["active_borrowers"],
-    "avg_loan_size_idr": _rounded("avg_loan_size", 0),
-    "outstanding_principal_idr": MEASURES["total_outstanding_principal"],
-    "npl_ratio": _rounded("npl_ratio"),
-    "par30": _rounded("par30"),
-    "par90": _rounded("par90"),
-    "approval_rate": _rounded("approval_rate"),
-    "collection_rate": _rounded("collection_rate"),
-    "avg_interest_rate_pa": _rounded("avg_interest_rate"),
-    "fraud_rate": _rounded("fraud_rate"),
-    "fraud_amount_idr": FRAUD_AMOUNT,
-    "flagged_applications": FRAUD_COUNT,
-}
-_FRAUD_VOLUME = {
-    "applications": "count(*)",
-    "fraud_applications": FRAUD_COUNT,
-    "fraud_rate": _FIGURES["fraud_rate"],
-}
+def figures_of(measures: Mapping[str, str], applications: str) -> dict[str, str]:
+    """The governed `measures` under the names and precision with which reports print them."""
+    return {
+        "total_disbursed_idr": measures["total_disbursed"],
+        "loans_funded": measures["num_loans_funded"],
+        "active_borrowers": measures["active_borrowers"],
+        "avg_loan_size_idr": _printed(measures["avg_loan_size"], 0),
+        "outstanding_principal_idr": measures["total_outstanding_principal"],
+        "npl_ratio": _printed(measures["npl_ratio"]),
+        "par30": _printed(measures["par30"]),
+        "par90": _printed(measures["par90"]),
+        "approval_rate": _printed(measures["approval_rate"]),
+        "collection_rate": _printed(measures["collection_rate"]),
+        "avg_interest_rate_pa": _printed(measures["avg_interest_rate"]),
+        "fraud_rate": _printed(measures["fraud_rate"]),
+        "fraud_amount_idr": measures["fraud_amount"],
+        "flagged_applications": measures["num_flagged_applications"],
+        "applications": applications,
+        "fraud_applications": measures["num_flagged_applications"],
+    }
+
+
+# As aggregates of single rows. A report that is given other `figures` can read subtotals instead.
+_FIGURES = figures_of(MEASURES, applications="count(*)")
+_FRAUD_VOLUME = ("applications", "fraud_applications", "fraud_rate")
 _MAP_COLUMNS = ("latitude", "longitude", "latlong")
 
 
-def portfolio_overview(base: DataFrame) -> DataFrame:
+def portfolio_overview(base: DataFrame, figures: Mapping[str, str] = _FIGURES) -> DataFrame:
     """One row of portfolio, credit risk, collection, approval and fraud figures."""
-    return base.agg(*named(**_FIGURES))
+    return base.agg(*named(**figures)).drop("applications", "fraud_applications")
 
 
 def disbursement_by_month(loans: DataFrame) -> DataFrame:
@@ -68,35 +68,40 @@ def portfolio_by_province(
 
     Loans are summed per borrower before the join, so a walk-in account meets it as one row.
     """
-    additive = ("loans_funded", "total_disbursed_idr", "outstanding_principal_idr")
+    additive = _figures("loans_funded", "total_disbursed_idr", "outstanding_principal_idr")
     at_risk = f"coalesce(sum(outstanding_principal) FILTER (WHERE {NON_PERFORMING}), 0)"
-    share = "try_divide(sum(at_risk), sum(outstanding_principal_idr))"
-    totals = (
+    borrowers = (
         loans.groupBy("customer_id")
-        .agg(*_figures(*additive), *named(at_risk=at_risk))
+        .agg(*additive, *named(at_risk=at_risk, borrowers="1L"))
         .join(customers.select("customer_id", "province"), "customer_id")
-        .groupBy("province")
-        .agg(*sums(additive), *named(borrowers="count(*)", npl_ratio=_printed(share)))
-        .select("province", additive[0], "borrowers", *additive[1:], "npl_ratio")
     )
+    return portfolio_of_borrowers(borrowers, provinces)
+
+
+def portfolio_of_borrowers(groups: DataFrame, provinces: DataFrame) -> DataFrame:
+    """`portfolio_by_province`, from the sums of `groups` of borrowers that do not overlap."""
+    additive = ("loans_funded", "borrowers", "total_disbursed_idr", "outstanding_principal_idr")
+    share = _printed("try_divide(sum(at_risk), sum(outstanding_principal_idr))")
+    totals = groups.groupBy("province").agg(*sums(additive), *named(npl_ratio=share))
     return _on_map(totals, provinces, ranked_by="total_disbursed_idr")
 
 
-def province_choropleth(base: DataFrame, provinces: DataFrame) -> DataFrame:
+def province_choropleth(
+    base: DataFrame, provinces: DataFrame, figures: Mapping[str, str] = _FIGURES
+) -> DataFrame:
     """Fraud, lending volume and portfolio at risk by home province, highest fraud rate first."""
-    totals = base.groupBy("province").agg(
-        *named(**_FRAUD_VOLUME),
-        *_figures("loans_funded", "total_disbursed_idr", "outstanding_principal_idr", "par90"),
-    )
+    lending = ("loans_funded", "total_disbursed_idr", "outstanding_principal_idr", "par90")
+    totals = base.groupBy("province").agg(*_figures(*_FRAUD_VOLUME, *lending, of=figures))
     return _on_map(totals, provinces, ranked_by="fraud_rate")
 
 
-def fraud_by_province(signals: DataFrame, provinces: DataFrame) -> DataFrame:
+def fraud_by_province(
+    signals: DataFrame, provinces: DataFrame, figures: Mapping[str, str] = _FIGURES
+) -> DataFrame:
     """Fraud by the province in which applications were made, most first."""
+    volume = _figures(*_FRAUD_VOLUME, "fraud_amount_idr", of=figures)
     # As an aggregate, `province` keeps the join's null check from repeating the geocoding.
-    totals = signals.groupBy("app_province").agg(
-        *named(province="max(app_province)", **_FRAUD_VOLUME), *_figures("fraud_amount_idr")
-    )
+    totals = signals.groupBy("app_province").agg(*named(province="max(app_province)"), *volume)
     return _on_map(totals.drop("app_province"), provinces, ranked_by="fraud_applications")
 
 
@@ -104,7 +109,7 @@ def fraud_by_month(applications: DataFrame) -> DataFrame:
     """Volume, fraud count, fraud rate and money requested by fraud, by month of application."""
     return (
         applications.groupBy(F.trunc("application_date", "month").alias("application_month"))
-        .agg(*named(**_FRAUD_VOLUME), *_figures("fraud_amount_idr"))
+        .agg(*_figures(*_FRAUD_VOLUME, "fraud_amount_idr"))
         .orderBy("application_month")
     )
 
@@ -168,8 +173,8 @@ def fraud_rings(clusters: DataFrame) -> DataFrame:
     return ranked.select(*first, *last)
 
 
-def _figures(*names: str) -> list[Column]:
-    return named(**{name: _FIGURES[name] for name in names})
+def _figures(*names: str, of: Mapping[str, str] = _FIGURES) -> list[Column]:
+    return named(**{name: of[name] for name in names})
 
 
 def _on_map(totals: DataFrame, provinces: DataFrame, ranked_by: str) -> DataFrame:

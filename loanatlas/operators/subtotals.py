@@ -2,76 +2,202 @@
 
 Sums and counts can be added and taken back, so a correction costs only its own rows. Means, rates
 and the null of a sum without values are worked out last, from the sums and their counts of values.
+A count of distinct customers moves only when one of them gains a first row or loses the last. A
+maximum cannot be taken back, so it is read from subtotals that have the value as their key.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named, sums
+from loanatlas.functions.hexgrid import NEIGHBORHOOD
 from loanatlas.functions.rates import published_rate, ratio
 from loanatlas.functions.signed import SIGN, changes_between, signed
+from loanatlas.operators import hotspots, reports
+from loanatlas.operators.cells import locate
 from loanatlas.operators.kpis import product_label
+from loanatlas.operators.metrics import ACTIVE, LATE, NON_PERFORMING, measures_of
+from loanatlas.scratch import write_through
 
 
 @dataclass(frozen=True)
 class Subtotals:
-    """By `keys` and one `trait` of the customer: `n` rows, and each amount's sum and count."""
+    """By `keys`: `n` rows, and of each amount its sum and, as `n_<amount>`, its count of values.
+
+    A `trait` is a column of the customers that is one more key. With a condition `counted`,
+    `n_customers` says how many distinct customers have a row that meets it; all rows of a customer
+    must then have the same key. `prepare` may first add columns or drop rows, one row at a time.
+    """
 
     keys: Mapping[str, str]
-    trait: str
     amounts: Mapping[str, str]
+    trait: str | None = None
+    counted: str | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def key(self) -> tuple[str, ...]:
         """The columns that tell the subtotals apart."""
-        return (*self.keys, self.trait, "is_customer")
+        return (*self.keys, self.trait, "is_customer") if self.trait else tuple(self.keys)
+
+    def of(self, rows: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """The subtotals of a whole table. Only a `trait` needs the `customers`."""
+        parts = self._parts(signed(rows))
+        if self.counted:
+            parts = parts.withColumn("held", F.col("gained"))
+        return self._added_up(self._keyed(parts, customers))
 
-    def of(self, rows: DataFrame, customers: DataFrame) -> DataFrame:
-        """The subtotals of a whole table."""
-        return self._added_up(self._per_customer(signed(rows), customers))
+    def changes(
+        self,
+        current: DataFrame,
+        changes: DataFrame,
+        rows: DataFrame,
+        customers: DataFrame | None = None,
+    ) -> DataFrame:
+        """How the `current` subtotals change with the signed `changes` that have led to `rows`.
 
-    def changes(self, current: DataFrame, changes: DataFrame, customers: DataFrame) -> DataFrame:
-        """How the `current` subtotals change with the signed `changes` of their table."""
-        after = self._added_up(current.unionByName(self._per_customer(changes, customers)))
+        `rows` are only searched for those customers whose number of `counted` rows has changed.
+        """
+        parts = self._parts(changes)
+        if self.counted:
+            # Stored, so that Spark knows its true size, and skips the search if it is empty.
+            moved = write_through(parts.where("gained != 0").select("customer_id"))
+            theirs = rows.where(self.counted).join(moved, "customer_id", "left_semi")
+            held = theirs.groupBy("customer_id").agg(*named(held="count(*)"))
+            parts = parts.join(held, "customer_id", "left").fillna({"held": 0})
+        after = self._added_up(current.unionByName(self._keyed(parts, customers)))
         return changes_between(current, after.where("n > 0"))
 
-    def _per_customer(self, changes: DataFrame, customers: DataFrame) -> DataFrame:
-        """Summed before the join, so that a walk-in account meets it as a few rows."""
+    def _parts(self, changes: DataFrame) -> DataFrame:
+        """Summed before any join, so that a walk-in account meets it as a few rows."""
         parts = {"n": f"sum({SIGN})"}
         for name, value in self.amounts.items():
             parts[name] = f"sum({SIGN} * coalesce({value}, 0))"
             parts[f"n_{name}"] = f"sum(IF({value} IS NULL, 0, {SIGN}))"
-        traits = customers.selectExpr("customer_id", self.trait, "true AS is_customer")
-        summed = changes.groupBy("customer_id", *named(**self.keys)).agg(*named(**parts))
-        return summed.join(traits, "customer_id", "left").drop("customer_id")
+        if self.counted:
+            parts["gained"] = f"sum(IF(({self.counted}) AND customer_id IS NOT NULL, {SIGN}, 0))"
+        owner = ["customer_id"] if self.trait or self.counted else []
+        rows = self.prepare(changes) if self.prepare else changes
+        return rows.groupBy(*owner, *named(**self.keys)).agg(*named(**parts))
+
+    def _keyed(self, parts: DataFrame, customers: DataFrame | None) -> DataFrame:
+        """`parts` in the stored layout. Of the rows `held` for a customer, `gained` are new."""
+        if self.counted:
+            step = F.expr("bigint(held > 0) - bigint(held > gained)")
+            parts = parts.withColumn("n_customers", step).drop("held", "gained")
+        if self.trait:
+            traits = customers.selectExpr("customer_id", self.trait, "true AS is_customer")
+            parts = parts.join(traits, "customer_id", "left")
+        return parts.drop("customer_id")
 
     def _added_up(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(*self.key).agg(*sums(parts.drop(*self.key).columns))
 
 
+def _owed_if(arrears: str) -> str:
+    return f"IF({arrears}, outstanding_principal, NULL)"
+
+
+def _total(amount: str) -> str:
+    """The sum of an amount over the rows behind some subtotals; null if none has a value."""
+    return f"IF(sum(n_{amount}) > 0, sum({amount}), NULL)"
+
+
+_BALANCES = {"principal": "principal_amount", "owed": "outstanding_principal"}
+_BEYOND_90 = {"owed_beyond_90": _owed_if("dpd > 90")}
+_NON_PERFORMING = {"owed_non_performing": _owed_if(NON_PERFORMING)}
+_APPROVALS = {"approvals": "int(decision = 'approved')"}
+_FRAUD = {"frauds": "int(is_fraud)", "requested_by_fraud": "IF(is_fraud, requested_amount, NULL)"}
+# NaN and infinity could never be taken out of a sum again, so they are only counted.
+_FINITE_RATE = "abs(interest_rate_pa) < double('Infinity')"
+
 OF_LOANS = Subtotals(
     {"month": "trunc(disbursement_date, 'month')", "product_id": "product_id", "status": "status"},
-    "province",
-    {
-        "principal": "principal_amount",
-        "owed": "outstanding_principal",
-        "owed_beyond_90": "IF(dpd > 90, outstanding_principal, NULL)",
-    },
+    _BALANCES | _BEYOND_90,
+    trait="province",
+)
+OF_BORROWERS = Subtotals(
+    {}, _BALANCES | _BEYOND_90 | _NON_PERFORMING, trait="province", counted="true"
 )
 OF_APPLICATIONS = Subtotals(
-    {"month": "trunc(application_date, 'month')"},
-    "acquisition_channel",
+    {"month": "trunc(application_date, 'month')"}, _APPROVALS | _FRAUD, trait="acquisition_channel"
+)
+OF_CELLS = Subtotals(
+    {"q": "q", "r": "r"},
+    {"frauds": _FRAUD["frauds"]},
+    prepare=partial(locate, resolution=NEIGHBORHOOD),
+)
+OF_ORIGINS = Subtotals({"app_province": "app_province"}, _FRAUD)
+# Distances are rounded to ten metres, so the globe allows two million keys.
+OF_DISTANCES = Subtotals({"home_distance_km": "home_distance_km"}, {"frauds": _FRAUD["frauds"]})
+OF_METRIC_BASE = Subtotals(
+    {"province": "province"},
     {
-        "approvals": "int(decision = 'approved')",
-        "frauds": "int(is_fraud)",
-        "requested_by_fraud": "IF(is_fraud, requested_amount, NULL)",
+        **(_APPROVALS | _FRAUD | _BALANCES | _NON_PERFORMING),
+        "owed_late": _owed_if(LATE),
+        "loans": "int(loan_id IS NOT NULL)",
+        "rate": f"IF({_FINITE_RATE}, interest_rate_pa, NULL)",
+        "broken_rates": f"int(NOT {_FINITE_RATE})",
+        "paid": "repay_paid",
+        "billed": "repay_due",
     },
+    counted=ACTIVE,
+)
+
+_PRINCIPAL, _OWED = map(_total, _BALANCES)
+_FIGURES = reports.figures_of(
+    measures_of(
+        applications="sum(n)",
+        borrowers="coalesce(sum(n_customers), 0)",
+        known_principals="sum(n_principal)",
+        rate_sum="IF(sum(broken_rates) > 0, double('NaN'), sum(rate))",
+        known_rates="sum(n_rate + broken_rates)",
+        **{part: f"sum({part})" for part in (*_APPROVALS, *_FRAUD, "loans")},
+        **{part: _total(part) for part in (*_BALANCES, *_NON_PERFORMING, "owed_late")},
+        **{part: _total(part) for part in ("paid", "billed")},
+    ),
+    applications="sum(n)",
 )
 
-_PRINCIPAL, _OWED = (f"IF(sum(n_{name}) > 0, sum({name}), NULL)" for name in ("principal", "owed"))
+
+def portfolio_overview(base: DataFrame) -> DataFrame:
+    """`reports.portfolio_overview`, from the subtotals of the metric base.
+
+    While any interest rate is NaN or infinite, their mean is NaN.
+    """
+    return reports.portfolio_overview(base, _FIGURES)
+
+
+def province_choropleth(base: DataFrame, provinces: DataFrame) -> DataFrame:
+    """`reports.province_choropleth`, from the subtotals of the metric base."""
+    return reports.province_choropleth(base, provinces, _FIGURES)
+
+
+def fraud_by_province(origins: DataFrame, provinces: DataFrame) -> DataFrame:
+    """`reports.fraud_by_province`, from the subtotals of origins."""
+    return reports.fraud_by_province(origins, provinces, _FIGURES)
+
+
+def portfolio_by_province(borrowers: DataFrame, provinces: DataFrame) -> DataFrame:
+    """`reports.portfolio_by_province`, from the subtotals of borrowers."""
+    figures = named(
+        loans_funded="sum(n)",
+        borrowers="sum(n_customers)",
+        total_disbursed_idr=_PRINCIPAL,
+        outstanding_principal_idr=_OWED,
+        at_risk="sum(owed_non_performing)",
+    )
+    return reports.portfolio_of_borrowers(borrowers.groupBy("province").agg(*figures), provinces)
+
+
+def kring_hotspots(cells: DataFrame) -> DataFrame:
+    """`hotspots.kring_hotspots`, from the subtotals of cells."""
+    counts = named(cell_applications="n", cell_fraud="frauds")
+    return hotspots.smoothed_counts(cells.select("q", "r", *counts))
 
 
 def disbursement_by_month(loans: DataFrame) -> DataFrame:
@@ -98,6 +224,21 @@ def fraud_by_month(applications: DataFrame) -> DataFrame:
     )
 
 
+def snapshot(borrowers: DataFrame, applications: DataFrame) -> DataFrame:
+    """`kpis.snapshot`, from the subtotals of borrowers and of applications."""
+    approval = applications.agg(ratio("100 * sum(approvals)", "sum(n)", 3)).scalar()
+    book = borrowers.agg(
+        *named(
+            total_disbursed_bn=f"{_PRINCIPAL} / 1e9",
+            active_borrowers="coalesce(sum(n_customers), 0)",
+            npl_pct=F.lit(100) * ratio("sum(owed_beyond_90)", "sum(owed)"),
+            outstanding_bn=f"{_OWED} / 1e9",
+            avg_loan_mn=ratio("sum(principal)", "sum(n_principal)") / 1e6,
+        )
+    )
+    return book.select(*book.columns[:3], approval.alias("approval_pct"), *book.columns[3:])
+
+
 def monthly_disbursement(loans: DataFrame) -> DataFrame:
     """`kpis.monthly_disbursement`, from the subtotals of loans."""
     figures = named(disbursed_bn=f"{_PRINCIPAL} / 1e9", loans="sum(n)")

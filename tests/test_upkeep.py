@@ -127,7 +127,9 @@ def test_an_empty_feed_does_nothing_and_one_row_costs_one_row(
     paid = {"repayment_id": "R!", "loan_id": "L!", "due_date": date(2030, 1, 1), "amount_paid": 7}
     recent = "SELECT loan_id FROM {vw_metric_base_by_month} WHERE stored_month >= 202901"
     views.publish_query(current, "recent", recent)
+    totals = set(current.read(REPAYMENT_TOTALS).inputFiles())
     append_delivery(current, tables(**{APPLICATIONS: [asked], LOANS: [loan], REPAYMENTS: [paid]}))
+    assert totals and totals < set(current.read(REPAYMENT_TOTALS).inputFiles())
     assert current.read("recent").collect() == [("L!",)]
     current.remove("recent")
 
@@ -153,6 +155,12 @@ def test_an_empty_feed_does_nothing_and_one_row_costs_one_row(
     assert_views_equal_their_queries(current, stored_facts())
 
 
+def test_no_view_is_built_again_from_a_table_that_grows_with_the_business():
+    large = {*FACTS, SIGNALS, METRIC_BASE, REPAYMENT_TOTALS}
+    rebuilt = {name: view for name, view in BUILT_IN.items() if not view.upkeep}
+    assert [name for name, view in rebuilt.items() if large.intersection(view.inputs)] == []
+
+
 def test_rules_outlast_a_stop_a_session_and_a_feed_and_can_be_undone(
     spark, current, tables, stored_facts, monkeypatch
 ):
