@@ -31,7 +31,7 @@ _PHRASES_PER_STEP = 1 << 18
 
 # A phrase in a block: where its closing trigger starts, and a hash that equal windows share. It
 # stands for the windows that start from `nearest` to `farthest` bytes before that trigger.
-PHRASE = np.dtype([("at", "i8"), ("key", "u8"), ("nearest", "u1"), ("farthest", "u1")], align=True)
+PHRASE = np.dtype([("key", "u8"), ("at", "i4"), ("nearest", "u1"), ("farthest", "u1")], align=True)
 
 
 @dataclass(frozen=True)
@@ -56,16 +56,20 @@ class Parsing:
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Parse the texts, so that each window inside a text belongs to exactly one `PHRASE`."""
-        at = self._triggers(data)
-        text = np.searchsorted(offsets, at, side="right") - 1
-        nearest = np.maximum(at + self.window - offsets[text + 1], 0)
-        farthest = np.minimum(np.diff(at, prepend=-1) - 1, at - offsets[text]).clip(max=self.reach)
-        used = nearest <= farthest
-        phrases = np.zeros(used.sum(), PHRASE)
-        phrases["at"] = at[used]
-        phrases["nearest"], phrases["farthest"] = nearest[used], farthest[used]
-        phrases["key"] = self._hashes(data, phrases["at"], self.trigger)
-        return phrases
+        triggers = self._triggers(data)
+        gaps, found = np.diff(triggers, prepend=np.int32(-1)), [np.zeros(0, PHRASE)]
+        for some in steps(len(triggers), _PHRASES_PER_STEP):
+            at = triggers[some]
+            text = np.searchsorted(offsets, at, side="right") - 1
+            nearest = np.maximum(at + self.window - offsets[text + 1], 0)
+            farthest = np.minimum(gaps[some] - 1, at - offsets[text]).clip(max=self.reach)
+            used = nearest <= farthest
+            phrases = np.zeros(used.sum(), PHRASE)
+            phrases["at"] = at[used]
+            phrases["nearest"], phrases["farthest"] = nearest[used], farthest[used]
+            phrases["key"] = self._hashes(data, phrases["at"], self.trigger)
+            found.append(phrases)
+        return np.concatenate(found)
 
     def distinct(self, data: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`distinct_rows` of the phrases' spellings, of which only a few copies exist at a time."""
@@ -138,7 +142,7 @@ class Parsing:
 
     def _triggers(self, data: np.ndarray) -> np.ndarray:
         span = self.trigger - _HASHED_BYTES
-        found = [np.zeros(0, np.int64)]
+        found = [np.zeros(0, np.int32)]
         for some in steps(len(data) - self.trigger + 1, _SCAN_BYTES):
             count = some.stop - some.start
             rolling = np.ndarray(count + span, "<u4", data, some.start, strides=(1,))
@@ -147,7 +151,7 @@ class Parsing:
                 step = min(len(hashes) - len(least) + 1, len(least) - count)
                 least = np.minimum(least[:-step], least[step:])
             at_an_end = (least == hashes[:count]) | (least == hashes[span:])
-            found.append(some.start + np.flatnonzero(at_an_end))
+            found.append(some.start + np.flatnonzero(at_an_end).astype(np.int32))
         return np.concatenate(found)
 
     def _hashes(self, data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

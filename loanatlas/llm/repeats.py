@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from loanatlas.llm.frames import deal_evenly, shuffle_partitions, text_or_empty
 from loanatlas.llm.parcels import FAN_OUT, PARCELS, Mailing, Post, by_address, receive
 from loanatlas.llm.prefix_free import Parsing, windows_of
-from loanatlas.llm.ragged import bytes_of, offsets_of, run_starts, texts_of
+from loanatlas.llm.ragged import bytes_of, offsets_of, run_starts, steps, texts_of
 
 BLOCK_BYTES = 3 << 20
 CROWDED_TRIGGER = 4096
@@ -39,6 +39,7 @@ _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: l
 # For a chunk, the digest of its whole text and its place there; null for a text that is not cut up.
 _CHUNK = "whole binary, origin long"
 _LAST_ID = np.iinfo(np.int64).max
+_EXPANDED_PHRASES = 1 << 14
 
 
 def remove_repeated_passages(
@@ -77,7 +78,9 @@ def remove_repeated_passages(
     post = Post(shares, fan_out)
     work = _Steps(Parsing(min_bytes), post, crowded_trigger, whole_characters)
 
-    share = F.pmod(F.xxhash64("doc_id", "text", "origin"), F.lit(shares)).cast("int")
+    # A text's chunks go to the blocks in turn; hashing each would give some block twice its share.
+    first = f"xxhash64(doc_id, coalesce(whole, text)) % {shares}"
+    share = F.expr(f"int(pmod({first} + coalesce(origin, 0) div {chunk_bytes}, {shares}))")
     blocks = deal_evenly(texts.withColumn("block", share), "block").groupBy("block")
     triggers = post.deliver(blocks.applyInArrow(lambda rows: work.report_triggers(rows), PARCELS))
     recurring = post.deliver(
@@ -137,9 +140,8 @@ class _Block:
         self.number = rows["block"][0].as_py()
         self.data, self.offsets = bytes_of(self.rows["text"])
         self.phrases = parsing.phrases(self.data, self.offsets)
-        self.triggers, self.trigger_of, self.counts = np.unique(
-            self.phrases["key"], return_inverse=True, return_counts=True
-        )
+        keys = pa.array(self.phrases["key"]).dictionary_encode()
+        self.triggers, self.trigger_of = keys.dictionary.to_numpy(), keys.indices.to_numpy()
         self.mailing = Mailing(_bucket_of(self.triggers, buckets))
 
 
@@ -156,8 +158,8 @@ class _Dictionary:
         recurs[named], crowded[named] = True, recurring["crowded"]
         wanted = recurs[block.trigger_of]
         self.phrases, is_crowded = block.phrases[wanted], crowded[block.trigger_of][wanted]
-        row = np.searchsorted(block.offsets, self.phrases["at"], side="right") - 1
-        doc_ids = block.rows["doc_id"].fill_null(_LAST_ID).to_numpy()[row]
+        per_row = np.diff(np.searchsorted(self.phrases["at"], block.offsets))
+        doc_ids = np.repeat(block.rows["doc_id"].fill_null(_LAST_ID).to_numpy(), per_row)
 
         # Phrases are in the order of their documents, so the first of a kind has the smallest id.
         self.word_of, firsts = parsing.distinct(block.data, self.phrases)
@@ -176,15 +178,19 @@ class _Dictionary:
         self.is_later_part = word_ids[self.word_of_part] > self.first_ids[self.entry_of]
         self.mailing = Mailing(_bucket_of(self.entries["key"], buckets))
 
-    def repeated_starts(self, seen: np.ndarray) -> np.ndarray:
-        """Where the windows to remove start, given by entry and lead which were `seen` earlier."""
+    def repeated_starts(self, seen: np.ndarray, size: int) -> np.ndarray:
+        """Which of `size` bytes start a repeated window, given by entry and lead those `seen`."""
         part, lead = windows_of(self.parts)
         by_word = np.zeros((len(self.words), seen.shape[1]), bool)
         is_repeat = self.is_later_part[part] | seen[self.entry_of[part], lead]
         by_word[self.word_of_part[part], lead] = is_repeat
-        phrase, lead = windows_of(self.phrases)
-        repeated = self.is_later_phrase[phrase] | by_word[self.word_of[phrase], lead]
-        return np.sort((self.phrases["at"][phrase] - lead)[repeated])
+        is_start = np.zeros(size, bool)
+        for some in steps(len(self.phrases), _EXPANDED_PHRASES):
+            phrase, lead = windows_of(self.phrases[some])
+            phrase += some.start
+            repeated = self.is_later_phrase[phrase] | by_word[self.word_of[phrase], lead]
+            is_start[self.phrases["at"][phrase] - lead] = repeated
+        return is_start
 
 
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -211,7 +217,7 @@ class _Steps:
 
     def report_triggers(self, rows: pa.Table) -> pa.Table:
         block = _Block(rows, self.parsing, self.post.groups)
-        counts = np.minimum(block.counts, np.iinfo(np.uint16).max)
+        counts = np.minimum(np.bincount(block.trigger_of), np.iinfo(np.uint16).max)
         triggers = _records(_TRIGGER_COUNT, block.triggers, counts)
         return self.post.send(block.number, block.mailing, triggers)
 
@@ -246,10 +252,11 @@ class _Steps:
         leads = np.unpackbits(hits["leads"], axis=1, count=seen.shape[1])
         seen[shared.mailing.answered(senders, hits["place"])] = leads
 
-        starts = shared.repeated_starts(seen)
-        is_final = np.asarray(block.rows["whole"].is_null())
-        ends, by_character = starts + self.parsing.window, is_final & self.whole_characters
-        result = pa.table(_without_spans(block.rows, starts, ends, by_character))
+        is_start = shared.repeated_starts(seen, len(block.data))
+        edges = np.flatnonzero(np.diff(is_start, prepend=False, append=False))
+        begin, end = edges[::2], edges[1::2] - 1 + self.parsing.window
+        by_character = np.asarray(block.rows["whole"].is_null()) & self.whole_characters
+        result = pa.table(_without_spans(block.rows, begin, end, by_character))
         for name in ("whole", "origin"):
             result = result.append_column(name, block.rows[name])
         return result

@@ -121,6 +121,21 @@ def test_a_repetitive_block_takes_little_memory(copies, text):
     assert peak < 40 * block["text"].nbytes and sum(sent["records"].to_pylist()) < 800
 
 
+def test_a_block_with_a_trigger_at_every_byte_is_cut_in_bounded_memory():
+    size, work = 1 << 20, _Steps(Parsing(50), Post(1), CROWDED_TRIGGER, whole_characters=False)
+    chunk = {"whole": pa.nulls(3, pa.binary()), "origin": pa.nulls(3, pa.int64())}
+    block = pa.table({"doc_id": range(3), "text": [b"a" * size] * 3, "block": [0] * 3} | chunk)
+    tracemalloc.start()
+    recurring = work.find_recurring(work.report_triggers(block))
+    seen = work.sort_suffixes(work.send_phrases(block, recurring))
+    is_final = pa.array([False] * len(recurring) + [True] * len(seen))
+    cut = work.cut(block, pa.concat_tables([recurring, seen]).append_column("final", is_final))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cut["kept"].to_pylist() == [b"a" * size, b"", b""]
+    assert peak < 70 * block["text"].nbytes
+
+
 def test_an_empty_table_and_one_without_text(spark):
     assert_exact(spark, [])
     assert_exact(spark, [(1, None), (2, "")])
