@@ -109,13 +109,18 @@ class Parsing:
         return self.window + self.reach + 2
 
     def seen_earlier(self, spellings: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        """By phrase and lead: does that window also belong to a phrase with a smaller id?"""
-        phrase, lead, opens_run = self.corpus_order(spellings)
-        ids = doc_ids[phrase]
-        earliest = np.minimum.reduceat(ids, np.flatnonzero(opens_run))
-        seen = np.zeros((len(spellings), self.reach + 1), bool)
-        seen[phrase, lead] = ids > earliest[np.cumsum(opens_run) - 1]
-        return seen
+        """By phrase and lead: does that window also belong to a phrase with a smaller id?
+
+        A phrase that many blocks have sent is sorted once, under the smallest of their ids.
+        """
+        kind_of, firsts = distinct_rows(spellings)
+        least_ids = doc_ids[firsts]
+        np.minimum.at(least_ids, kind_of, doc_ids)
+        kind, lead, opens_run = self.corpus_order(spellings[firsts])
+        of_run = np.minimum.reduceat(least_ids[kind], np.flatnonzero(opens_run))
+        earliest = np.full((len(firsts), self.reach + 1), doc_ids.max())
+        earliest[kind, lead] = of_run[np.cumsum(opens_run) - 1]
+        return doc_ids[:, None] > earliest[kind_of]
 
     def corpus_order(self, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The suffix array of the phrases' windows, as a phrase and a lead for each.
