@@ -7,7 +7,8 @@ members falls below a power of a limit, and after every so many levels.
 1. Spark sorts each shard. A task walks it from the deepest level up, and each node sends its totals
    to its parent through a priority queue, where they wait until the parent's turn comes.
 2. The roots of the few shards that have shards below them form a far smaller tree, which is walked
-   in the same way. All other roots reach it as one sum per parent.
+   in the same way. All other roots reach it as one sum per parent. If that tree is larger than a
+   shard, it is cut into shards in turn, so no task's work grows with the number of conversations.
 3. Those few shards are walked again, now with the totals that come from below.
 
 So neither an opening that a third of all conversations share nor one endless conversation makes a
@@ -15,13 +16,14 @@ large task. See Chiang and others, "External-memory graph algorithms", SODA 1995
 """
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import add, itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanatlas.functions.columns import named, sums
@@ -36,6 +38,7 @@ _FACTS = ("conv_id", "depth", "parent_conv_id", "n_convs")
 _TOTALS = ("n_children", "n_leaves", "saved_tokens")
 # A prefix's hash is four running sums of 32 bits each, which blocks of turns can add up apart.
 _HASH_PARTS = ("hash_0", "hash_1", "hash_2", "hash_3")
+_WIDEST_BAND = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ def prefix_trie(
     nodes = write_through(_nodes(paths, limits))
     members = F.sort_array(F.collect_list("conv_id")).alias("conv_ids")
     ends = paths.where("is_end AND conv_id IS NOT NULL").groupBy("node", "block").agg(members)
-    return PrefixTrie(_with_subtree_totals(nodes, limits.queue_bytes), ends)
+    return PrefixTrie(_with_subtree_totals(nodes, paths, limits, limits.shard_levels), ends)
 
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
@@ -145,17 +148,30 @@ def _nodes(paths: DataFrame, limits: TrieLimits) -> DataFrame:
         .where("n_convs > 1")
     )
     hot = hot_keys(shared, "n_convs", limits.block_rows)
-    levels = limits.shard_levels
+    own_figures = named(
+        n_children="0L",
+        n_leaves="bigint(coalesce(is_leaf, is_end))",
+        saved_tokens="(n_convs - 1) * tokens",
+    )
+    steps = (
+        salted_join(paths, shared, ["node"], hot, "conv_id", "left")
+        .fillna({"n_convs": 1})
+        .withColumn("smallest", F.coalesce("smallest", "conv_id"))
+    )
+    return _in_shards(steps, own_figures, limits, limits.shard_levels)
+
+
+def _in_shards(
+    steps: DataFrame, figures: Sequence[Column | str], limits: TrieLimits, levels: int
+) -> DataFrame:
+    """The tree that the `steps` of paths span, cut by tier and into bands of `levels` levels."""
     # A path is ordered in bands. The node between two is in both, and is a shard of its own.
     own_band = f"greatest(depth - 1, 0) div {levels}"
     along = Window.partitionBy("conv_id", "band").orderBy("depth")
     tier = F.floor(F.log(float(limits.shard_conversations), "n_convs"))
     is_root = (F.col("depth") % levels <= 1) | (tier != F.lag(tier).over(along))
     return (
-        salted_join(paths, shared, ["node"], hot, "conv_id", "left")
-        .fillna({"n_convs": 1})
-        .withColumn("smallest", F.coalesce("smallest", "conv_id"))
-        .selectExpr("*", f"explode(sequence({own_band}, depth div {levels})) AS band")
+        steps.selectExpr("*", f"explode(sequence({own_band}, depth div {levels})) AS band")
         .withColumn("shard", F.last(F.when(is_root, F.col("node")), True).over(along))
         .withColumns(
             {
@@ -165,29 +181,33 @@ def _nodes(paths: DataFrame, limits: TrieLimits) -> DataFrame:
             }
         )
         .where(f"band = {own_band} AND conv_id <=> smallest")
-        .select(
-            *("shard", "node", "parent", "parent_shard", *_FACTS),
-            *named(
-                n_children="0L",
-                n_leaves="bigint(coalesce(is_leaf, is_end))",
-                saved_tokens="(n_convs - 1) * tokens",
-            ),
-        )
+        .select("shard", "node", "parent", "parent_shard", *_FACTS, *figures)
     )
 
 
-def _with_subtree_totals(nodes: DataFrame, queue_bytes: int) -> DataFrame:
-    walk = partial(_time_forward, queue_bytes=queue_bytes)
+def _with_subtree_totals(
+    nodes: DataFrame, paths: DataFrame, limits: TrieLimits, levels: int
+) -> DataFrame:
+    """Sum the `_TOTALS` of every subtree of `nodes`, whose bands have `levels` levels."""
+    walk = partial(_time_forward, queue_bytes=limits.queue_bytes)
     within = write_through(walk(nodes))
     roots = within.where("node = shard").withColumn("n_children", F.lit(1).cast("long"))
     upper = write_through(roots.selectExpr("parent_shard AS shard").dropna().distinct())
     lowest, others = (roots.join(upper, "shard", how) for how in ("left_anti", "left_semi"))
 
     tree_of_roots = others.selectExpr(
-        "binary(NULL) AS shard", "node", "parent_shard AS parent", "parent AS above", *_TOTALS
+        "node", "parent_shard AS parent", "parent AS above", "conv_id", "n_convs", *_TOTALS
     )
     from_lowest = lowest.groupBy(*named(node="parent_shard")).agg(*sums(_TOTALS)).dropna()
-    across = walk(tree_of_roots, from_lowest).selectExpr(
+    if upper.count() <= limits.shard_conversations * limits.shard_levels:
+        summed = walk(tree_of_roots.withColumn("shard", F.lit(None).cast("binary")), from_lowest)
+    else:
+        wider = min(levels * max(limits.shard_levels, 2), _WIDEST_BAND)
+        steps = _steps_between(tree_of_roots, from_lowest, paths)
+        coarser = write_through(_in_shards(steps, _TOTALS, limits, wider))
+        summed = _with_subtree_totals(coarser, paths, limits, wider)
+        summed = summed.join(tree_of_roots.select("node", "above"), "node")
+    across = summed.selectExpr(
         "parent AS parent_shard", "above AS parent", "1L AS n_children", *_TOTALS[1:]
     )
     from_below = (
@@ -201,6 +221,20 @@ def _with_subtree_totals(nodes: DataFrame, queue_bytes: int) -> DataFrame:
     return whole.select("node", "parent", *_FACTS, *_TOTALS)
 
 
+def _steps_between(roots: DataFrame, arrivals: DataFrame, paths: DataFrame) -> DataFrame:
+    """The paths of the `roots`' smallest members from root to root, with `arrivals` added in."""
+    figures = write_through(
+        roots.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*named(smallest="min(conv_id)", n_convs="max(n_convs)"), *sums(_TOTALS))
+    )
+    # In a struct, a null id equals itself.
+    member = F.struct("conv_id").alias("member")
+    passed = paths.select("node", "conv_id", "depth", member)
+    theirs = lookup(passed, roots.select(member).distinct(), ["member"], "left_semi")
+    return theirs.join(figures, "node")
+
+
 def _time_forward(
     nodes: DataFrame, arrivals: DataFrame | None = None, *, queue_bytes: int
 ) -> DataFrame:

@@ -66,6 +66,24 @@ def test_small_shards_blocks_and_queues_give_the_same_trie(spark, monkeypatch):
     assert sharded[0].groupBy("shard").count().where("count > 4 * 6").isEmpty()
 
 
+def test_no_task_walks_the_roots_of_all_shards(spark, monkeypatch):
+    rows = [(n, 0, "user", f"opening {n // 4}") for n in range(400)]
+    rows += [(n, 1, "assistant", f"answer {n % 3}") for n in range(400)]
+    rows += [(None, turn, "user", "endless") for turn in range(500)]
+    walked, walk = [], trie_module._time_forward
+
+    def recording(nodes, *arrivals, **options):
+        walked.append(nodes)
+        return walk(nodes, *arrivals, **options)
+
+    monkeypatch.setattr(trie_module, "_time_forward", recording)
+    limits = TrieLimits(shard_conversations=4, shard_levels=8)
+    report = trie_report(prefix_trie(turns_table(spark, rows), limits=limits))
+    assert_same_rows(report.collect(), plain_trie(in_order(rows)))
+    for nodes in walked:
+        assert nodes.groupBy("shard").count().where("count > 4 * 8").isEmpty()
+
+
 def test_turnless_conversations_give_a_root_and_none_give_nothing(spark):
     nothing = turns_table(spark, [])
     assert trie_report(prefix_trie(nothing)).collect() == []
