@@ -166,16 +166,19 @@ def metrics_by_dimension(
 ) -> DataFrame:
     """The measures for each `member` of each `dimension`, and the total, in one pass."""
     _require_known(dimensions, DIMENSIONS, "dimension")
-    members = "".join(f"'{name}', string({name}), " for name in dimensions)
-    slices = f"stack({len(dimensions) + 1}, {members}'total', string(NULL)) AS (dimension, member)"
+    measures = list(measures)
+    names = "".join(f"IF(grouping({name}) = 0, '{name}', NULL), " for name in dimensions)
+    members = "".join(f"string({name}), " for name in dimensions)
+    labels = named(dimension=f"coalesce({names}'total')", occurs="count(applications) > 0")
     # A row of nulls changes no measure, but gives a total even to an empty base.
-    blank = base.sparkSession.range(1, numPartitions=1).selectExpr("'total' AS dimension")
+    blank = base.sparkSession.range(1, numPartitions=1).drop("id")
     return (
         _subtotals(base, dimensions)
-        .selectExpr("*", slices)
         .unionByName(blank, allowMissingColumns=True)
-        .groupBy("dimension", "member")
-        .agg(*_aggregates(measures, _FROM_SUBTOTALS))
+        .groupingSets([*([name] for name in dimensions), []], *dimensions)
+        .agg(*labels, *_aggregates(measures, _FROM_SUBTOTALS))
+        .where("occurs OR dimension = 'total'")
+        .selectExpr("dimension", f"coalesce({members}string(NULL)) AS member", *measures)
     )
 
 

@@ -118,7 +118,7 @@ def test_headline_plans_shuffle_and_scan_no_more_than_they_must(
 
 
 @pytest.mark.parametrize(
-    "name, copying", [("lending_metrics", "Generate"), ("metrics_cube", "Expand")]
+    "name, copying", [("lending_metrics", "Expand"), ("metrics_cube", "Expand")]
 )
 def test_measures_are_summed_before_rows_are_copied_for_each_grain(
     spark, small_sample, capsys, name, copying
