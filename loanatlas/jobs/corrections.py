@@ -12,7 +12,7 @@ from loanatlas.jobs.steps import run_together
 from loanatlas.operators import updates
 from loanatlas.scratch import working_tables, write_through
 from loanatlas.sources.namespace import Namespace
-from loanatlas.sources.schemas import APPLICATIONS, FACTS, LOANS
+from loanatlas.sources.schemas import APPLICATIONS, LOANS
 
 
 def apply_feeds(
@@ -51,7 +51,7 @@ def flags_changed_by(namespace: Namespace, application_updates: DataFrame) -> Da
 def _correct_applications(namespace: Namespace, feed: DataFrame) -> None:
     table = star_schema.fact_table(namespace, APPLICATIONS)
     with working_tables(namespace.spark):
-        winners = _admit(namespace, APPLICATIONS, feed, "received_ts")
+        winners = _admit(namespace, APPLICATIONS, feed)
         old = table.matching(winners.select(*table.key))
         new = updates.indexed_applications(winners.where("NOT is_deleted")).select(*old.columns)
         table.apply(changes_between(old, new), cause=_label(feed))
@@ -60,25 +60,32 @@ def _correct_applications(namespace: Namespace, feed: DataFrame) -> None:
 def _correct_loans(namespace: Namespace, feed: DataFrame) -> None:
     table = star_schema.fact_table(namespace, LOANS)
     with working_tables(namespace.spark):
-        winners = _admit(namespace, LOANS, feed, "effective_ts", *updates.LOAN_STATE)
+        winners = _admit(namespace, LOANS, feed, *updates.LOAN_STATE)
         old = table.matching(winners.select(*table.key))
         table.apply(changes_between(old, updates.updated_loans(old, winners)))
 
 
-def _admit(namespace: Namespace, table: str, feed: DataFrame, issued: str, *kept: str) -> DataFrame:
+def _admit(namespace: Namespace, table: str, feed: DataFrame, *kept: str) -> DataFrame:
     """The feed's latest update per key, unless a later one was admitted before.
 
     The log holds one row per key: the version admitted last, with its `kept` columns.
     """
-    log, (key, _) = star_schema.version_log(table), FACTS[table]
+    log = star_schema.version_table(namespace, table)
+    (key,), issued, is_first = log.key, log.day, not namespace.can_read(log.name)
     latest = updates.latest_versions(feed, key, issued)
     entry, version = (key, issued, "update_id", *kept), F.struct(issued, "update_id")
-    logged = namespace.read(log) if namespace.can_read(log) else latest.select(*entry).limit(0)
+    if is_first:
+        logged = latest.select(*entry).limit(0)
+    else:
+        logged = write_through(log.matching(feed.select(key).distinct()))
     compared = latest.join(logged.select(key, version.alias("admitted")), key, "left")
     winners = write_through(compared.where(version >= F.coalesce("admitted", version)))
     news = winners.where(~version.eqNullSafe(F.col("admitted"))).select(*entry)
     if not news.isEmpty():
-        namespace.replace_table(log, logged.join(news, key, "left_anti").unionByName(news))
+        if is_first:
+            log.replace(news)
+        else:
+            log.apply(changes_between(logged.join(news, key, "left_semi"), news))
     return winners.drop("admitted")
 
 

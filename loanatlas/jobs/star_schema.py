@@ -15,13 +15,16 @@ from loanatlas.scratch import checkpoint
 from loanatlas.sources import descriptions
 from loanatlas.sources.monthly import BucketedTable, MonthlyTable
 from loanatlas.sources.namespace import Namespace
-from loanatlas.sources.schemas import APPLICATIONS, CALENDAR, FACTS, REPAYMENTS
+from loanatlas.sources.schemas import APPLICATIONS, CALENDAR, FACTS, LOANS, REPAYMENTS
 from loanatlas.sources.tables import LendingTables
 
 STAR_TABLES = tuple(descriptions.TABLES)
 ACCEPTED = "accepted_applications"
 QUARANTINE = "quarantined_applications"
 
+# The column of each feed that says when an update was issued.
+_ISSUED = {APPLICATIONS: "received_ts", LOANS: "effective_ts"}
+
 
 def fact_table(namespace: Namespace, name: str) -> MonthlyTable:
     """The stored applications, loans or instalments; the last are bucketed by loan."""
@@ -35,6 +38,11 @@ def version_log(name: str) -> str:
     return f"{name}__versions"
 
 
+def version_table(namespace: Namespace, name: str) -> MonthlyTable:
+    """A fact table's `version_log`, by month of issue, so that a feed leaves older months alone."""
+    return MonthlyTable(namespace, version_log(name), (FACTS[name][0],), _ISSUED.get(name))
+
+
 def load_tables(
     inputs: LendingTables, namespace: Namespace, names: tuple[str, ...] = STAR_TABLES
 ) -> None:
@@ -44,7 +52,7 @@ def load_tables(
     def load(name: str) -> None:
         rows = special[name]() if name in special else inputs.read(name)
         if name in FACTS:
-            namespace.remove(version_log(name))
+            version_table(namespace, name).remove()
             fact_table(namespace, name).replace(rows)
         else:
             rows = described(rows, _column_notes(name))

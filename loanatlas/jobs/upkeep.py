@@ -19,6 +19,7 @@ from loanatlas.operators.ledger import repayment_rollup
 from loanatlas.operators.signals import FraudRules, device_usage, fraud_signals, with_device_ring
 from loanatlas.operators.subtotals import Subtotals
 from loanatlas.scratch import write_through
+from loanatlas.sources.lookups import with_keys
 from loanatlas.sources.monthly import MonthlyTable
 from loanatlas.sources.schemas import APPLICATIONS, CUSTOMERS, LOANS, REPAYMENTS
 from loanatlas.sources.tables import LendingTables
@@ -41,10 +42,10 @@ def of_signals(signals: MonthlyTable, changes: Changes) -> DataFrame:
     devices = _distinct("device_id", uses.where(f"{SIGN} != 0"))
     resequenced = write_through(fact_table(signals.namespace, APPLICATIONS).matching(people))
     counted = _distinct("device_id", devices, resequenced)
-    history = stored.applications().join(counted, "device_id", "left_semi")
-    usage = write_through(device_usage(history))
+    usage = write_through(device_usage(stored.applications().transform(with_keys(counted))))
     sharing = signals.matching(devices).join(people, "customer_id", "left_anti")
-    new = fraud_signals(resequenced, stored.customers(), stored.provinces(), usage, rules)
+    homes = write_through(stored.customers().transform(with_keys(people)))
+    new = fraud_signals(resequenced, homes, stored.provinces(), usage, rules)
     recounted = with_device_ring(sharing.drop(*usage.columns[1:]), usage, rules)
     old = signals.matching(people).unionByName(sharing)
     return changes_between(old, new.unionByName(recounted))
@@ -59,13 +60,14 @@ def of_metric_base(base: MonthlyTable, changes: Changes) -> DataFrame:
         touching.append(loans.matching(_distinct("loan_id", changes[REPAYMENT_TOTALS])))
     touched = _distinct("application_id", *touching)
     their_loans = write_through(loans.matching(touched))
+    applications = write_through(fact_table(namespace, APPLICATIONS).matching(touched))
     rows = metrics.base_from_totals(
-        write_through(fact_table(namespace, APPLICATIONS).matching(touched)),
-        stored.customers(),
+        applications,
+        stored.customers().transform(with_keys(_distinct("customer_id", applications))),
         stored.products(),
         stored.provinces(),
         their_loans,
-        namespace.read(REPAYMENT_TOTALS).join(their_loans, "loan_id", "left_semi"),
+        namespace.read(REPAYMENT_TOTALS).transform(with_keys(their_loans.select("loan_id"))),
     )
     return changes_between(base.matching(touched), rows)
 
@@ -98,7 +100,7 @@ def of_groups(
     """
     ((source, changed),) = changes.items()
     keys = _distinct(*view.key, changed)
-    rows = view.namespace.read(source).join(keys, keys.columns, "left_semi")
+    rows = view.namespace.read(source).transform(with_keys(keys))
     return changes_between(view.matching(keys), build(rows, rules_of(view.namespace)))
 
 
@@ -108,7 +110,7 @@ def of_subtotals(subtotals: Subtotals, stored: MonthlyTable, changes: Changes) -
     read, concerned = stored.namespace.read, None
     if subtotals.trait:
         people = _distinct("customer_id", changed)
-        concerned = read(CUSTOMERS).join(people, "customer_id", "left_semi")
+        concerned = read(CUSTOMERS).transform(with_keys(people))
     return subtotals.changes(stored.read(), changed, read(source), concerned)
 
 

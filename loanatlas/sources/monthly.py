@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanatlas.functions.columns import described
 from loanatlas.functions.signed import SIGN, with_changes
 from loanatlas.operators.skew import hot_keys, lookup
+from loanatlas.sources.lookups import with_keys
 from loanatlas.sources.namespace import Namespace, Version
 
 MONTH = "stored_month"
@@ -51,11 +52,12 @@ class MonthlyTable:
         return self.namespace.read(self.name)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with one of `keys`. Only those columns are read in all months."""
-        stored = self._stored()
-        months = _months_of(stored.join(keys, keys.columns, "left_semi"))
-        found = stored.where(_among(months)).join(keys, keys.columns, "left_semi")
-        return found.select(*stored.drop(MONTH).columns)
+        """The rows that agree with one of `keys`. Only those columns are searched in all months.
+
+        Files are ordered by the table's own key, so each of a few such keys costs a page per file.
+        """
+        found = self._stored().transform(with_keys(keys))
+        return found.where(_among(_months_of(found))).drop(MONTH)
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored in their month."""
@@ -85,9 +87,16 @@ class MonthlyTable:
         self._switch(rows, kept, notes | {"previous": version.table, "changes": log})
         return True
 
+    def remove(self) -> None:
+        """Drop the table and its twin, if they exist."""
+        self.namespace.remove(self.name + BY_MONTH)
+        self.namespace.remove(self.name)
+
     def _writer(self, rows: DataFrame, earlier_table: str | None) -> DataFrameWriter:
         """Few files per month; adaptive execution splits a large month over many tasks."""
-        return rows.hint("rebalance", MONTH).write if self.day else rows.write
+        if not self.day:
+            return rows.write
+        return rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *self.key).write
 
     def _switch(self, rows: DataFrame, untouched: Mapping[str, list[int]], notes: dict) -> None:
         writer = self._writer(described(rows, self.column_descriptions), notes.get("previous"))
