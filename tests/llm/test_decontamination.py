@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from loanatlas.llm import plans, plans_sql
+from loanatlas.llm import phrase_index, plans, plans_sql
 from loanatlas.llm.decontamination import drop_contaminated, flag_contamination
 from loanatlas.llm.phrase_index import PhraseIndex
 from tests.llm.support import (
@@ -14,6 +14,7 @@ from tests.llm.support import (
     assert_matches_sql,
     corpus,
     odd_documents,
+    plan_of,
     prose,
     write_corpus,
 )
@@ -47,6 +48,35 @@ def test_phrase_and_proximity_search_in_a_stored_index(spark, tmp_path, slop, br
         assert_same_rows(found.collect(), scan(texts, phrases, slop))
 
 
+def test_a_common_words_list_is_split_when_nothing_is_broadcast(spark, monkeypatch, capsys):
+    texts = [" the ".join(prose(n, 200).split()) for n in range(200)]
+    built = PhraseIndex.build(corpus(spark, list(enumerate(texts))).repartition(8))
+    index = PhraseIndex(built.postings, built.lexicon, broadcast_bytes=-1)
+    phrases = [["the", "the"], texts[0].split()[:3]]
+    wanted = spark.createDataFrame(enumerate(phrases), "phrase_id long, terms array<string>")
+    splits, store = [], phrase_index.write_through
+
+    def run(frame):
+        frame.collect()
+        splits.append(plan_of(frame, capsys).partition("== Initial Plan ==")[0].count("skew=true"))
+        return store(frame)
+
+    monkeypatch.setattr(phrase_index, "write_through", run)
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, tiny_partitions):
+        found = run(index.find(wanted)).select("phrase_id", "doc.doc_id", "start", "end", "exact")
+    words = [text.replace(".", "").split() for text in texts]
+    assert_same_rows(found.collect(), scan(words, phrases, 0))
+    # Two joins on the term propose candidates, and one confirms them.
+    assert splits[-2] >= 2 and splits[-1] >= 1, splits
+
+
 def test_windows_short_items_and_odd_rows(spark, tmp_path):
     item = [f"w{n}" for n in range(15)]
     benchmark = [(10, " ".join(item)), (9, " ".join(item[:10])), (9, "École rouge"), (3, None)]
