@@ -47,13 +47,14 @@ def load_tables(
     inputs: LendingTables, namespace: Namespace, names: tuple[str, ...] = STAR_TABLES
 ) -> None:
     """Store tables of the star schema as delivered, minus repeated rows, replacing earlier ones."""
-    special = {APPLICATIONS: inputs.applications, CALENDAR: partial(calendar_dim, namespace.spark)}
 
     def load(name: str) -> None:
-        rows = special[name]() if name in special else inputs.read(name)
+        rows = calendar_dim(namespace.spark) if name == CALENDAR else inputs.read(name)
         if name in FACTS:
             version_table(namespace, name).remove()
-            fact_table(namespace, name).replace(rows)
+            table = fact_table(namespace, name)
+            store = table.load if name == APPLICATIONS and inputs.has_copies else table.replace
+            store(rows)
         else:
             rows = described(rows, _column_notes(name))
             namespace.replace_table(name, rows, descriptions.TABLES[name])
@@ -85,8 +86,7 @@ def summarize_tables(namespace: Namespace) -> DataFrame:
 def index_applications(namespace: Namespace) -> None:
     """Rebuild the stored application table so that every row carries its cells."""
     with step(f"index {APPLICATIONS}"):
-        table = fact_table(namespace, APPLICATIONS)
-        table.replace(updates.indexed_applications(table.read()))
+        fact_table(namespace, APPLICATIONS).rewrite(updates.indexed_applications)
 
 
 def quarantine_applications(inputs: LendingTables, namespace: Namespace) -> None:

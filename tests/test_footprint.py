@@ -1,11 +1,59 @@
 """What a task holds and what a job shuffles stay small. All rows here are made up for the tests."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
-from loanatlas.operators import skew
+from loanatlas import LendingTables
+from loanatlas.jobs import star_schema
+from loanatlas.operators import skew, updates
+from loanatlas.sources import monthly
 from loanatlas.sources.monthly import BucketedTable
-from tests.support import assert_same_rows, by_key
+from loanatlas.sources.schemas import APPLICATIONS
+from tests.support import application, assert_same_rows, by_key, east, settings
+
+ROWS = 6000
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Runs a job with no automatic broadcast, as on large tables; counts the rows it shuffles."""
+    context = spark.sparkContext
+
+    def count(job):
+        tag, core = uuid.uuid4().hex, context._jsc.sc()
+        context.addJobTag(tag)
+        try:
+            with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                job()
+        finally:
+            context.removeJobTag(tag)
+        core.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        # In a long session Spark forgets skipped stages first, and those shuffled nothing.
+        known = filter(context.statusTracker().getStageInfo, stages)
+        return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+
+    return count
+
+
+def numbered(n):
+    return application(f"A{n}", f"C{n % 300}", n * 20, east(n % 97 * 9), f"D{n % 20}")
+
+
+def test_loading_and_indexing_shuffle_each_application_once(
+    spark, namespace, source, shuffled, monkeypatch
+):
+    monkeypatch.setattr(monthly, "_FILE_BYTES", 1000, raising=False)
+    rows = map(numbered, [*range(ROWS), *range(50)])
+    inputs = LendingTables.in_folder(spark, source(fact_loan_application=rows))
+    moved = shuffled(lambda: star_schema.load_missing(inputs, namespace, [APPLICATIONS]))
+    assert ROWS <= moved < 1.1 * ROWS
+    expected = updates.indexed_applications(inputs.applications())
+    assert_same_rows(namespace.read(APPLICATIONS).collect(), expected.collect())
+    assert namespace.read(APPLICATIONS).schema["app_lat"].metadata["comment"]
 
 
 @pytest.mark.parametrize("months", [1, 12])
