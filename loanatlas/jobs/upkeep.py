@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.functions.columns import sums
+from loanatlas.functions.columns import named, sums
 from loanatlas.functions.signed import SIGN, changes_between
 from loanatlas.jobs.rules import rules_of
 from loanatlas.jobs.star_schema import fact_table
@@ -19,7 +19,7 @@ from loanatlas.operators.ledger import repayment_rollup
 from loanatlas.operators.signals import FraudRules, device_usage, fraud_signals, with_device_ring
 from loanatlas.operators.subtotals import Subtotals
 from loanatlas.scratch import write_through
-from loanatlas.sources.lookups import with_keys
+from loanatlas.sources.lookups import Sieve, with_keys
 from loanatlas.sources.monthly import MonthlyTable
 from loanatlas.sources.schemas import APPLICATIONS, CUSTOMERS, LOANS, REPAYMENTS
 from loanatlas.sources.tables import LendingTables
@@ -34,21 +34,21 @@ def of_signals(signals: MonthlyTable, changes: Changes) -> DataFrame:
     """A change also reaches the next journey of its customer, and the counts of its device.
 
     Only those customers are sequenced again. A device's other rows are compared only if it gained
-    or lost a use, so a new label on a default fingerprint leaves them alone.
+    or lost a use, so a new label on a default fingerprint leaves them alone. The few further
+    customers and devices that pass a `Sieve` come out unchanged, so no join has to remove them.
     """
     stored, rules = LendingTables.in_namespace(signals.namespace), rules_of(signals.namespace)
     uses = changes[APPLICATIONS].groupBy("device_id", "customer_id").agg(*sums([SIGN]))
-    people = _distinct("customer_id", changes[APPLICATIONS])
+    people = Sieve(_distinct("customer_id", changes[APPLICATIONS]))
     devices = _distinct("device_id", uses.where(f"{SIGN} != 0"))
-    resequenced = write_through(fact_table(signals.namespace, APPLICATIONS).matching(people))
-    counted = _distinct("device_id", devices, resequenced)
-    usage = write_through(device_usage(stored.applications().transform(with_keys(counted))))
-    sharing = signals.matching(devices).join(people, "customer_id", "left_anti")
-    homes = write_through(stored.customers().transform(with_keys(people)))
+    resequenced = write_through(people.passing(stored.applications()))
+    counted = Sieve(_distinct("device_id", devices, resequenced))
+    usage = write_through(device_usage(counted.passing(stored.applications())))
+    sharing = people.stopped(Sieve(devices).passing(signals.read()))
+    homes = write_through(people.passing(stored.customers()))
     new = fraud_signals(resequenced, homes, stored.provinces(), usage, rules)
-    recounted = with_device_ring(sharing.drop(*usage.columns[1:]), usage, rules)
-    old = signals.matching(people).unionByName(sharing)
-    return changes_between(old, new.unionByName(recounted))
+    old = people.passing(signals.read())
+    return changes_between(old, new).unionByName(_recounted(sharing, usage, rules))
 
 
 def of_metric_base(base: MonthlyTable, changes: Changes) -> DataFrame:
@@ -114,6 +114,17 @@ def of_subtotals(subtotals: Subtotals, stored: MonthlyTable, changes: Changes) -
     return subtotals.changes(stored.read(), changed, read(source), concerned)
 
 
+def _recounted(signals: DataFrame, usage: DataFrame, rules: FraudRules) -> DataFrame:
+    """The changes that a new `usage` makes. Each row is compared with itself, not grouped."""
+    counts = [*usage.columns[1:], "device_ring_flag"]
+    old, new = (F.struct(*counts, *named(**{SIGN: f"{sign}L"})) for sign in (-1, 1))
+    return (
+        with_device_ring(signals.withColumn("old", old).drop(*counts), usage, rules)
+        .where(" OR ".join(f"old.{name} IS DISTINCT FROM {name}" for name in counts))
+        .select(*signals.drop(*counts).columns, F.inline(F.array("old", new)))
+    )
+
+
 def _distinct(column: str, *frames: DataFrame) -> DataFrame:
     """Stored, so that Spark knows its true size and broadcasts it only if it is small."""
     values = reduce(DataFrame.union, (rows.select(column) for rows in frames))

@@ -5,18 +5,66 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanatlas.functions.columns import named
+
 MAX_LISTED_KEYS = 256
 
+_SIEVE_WORDS = 1 << 19
+
+
+class Sieve:
+    """Tells, without a shuffle, the rows that may have one of `keys` from those that cannot.
+
+    Every row with such a key passes, and null counts as a value. A few other keys pass too, always
+    with all their rows, and a sieve of more keys passes all that this one does. It is a Bloom
+    filter of a fixed size, so it can be broadcast however many keys there are.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._listed = None
+        if (ids := _few_ids(keys)) is not None:
+            key = F.col(keys.columns[0])
+            listed = key.isin([each for each in ids if each is not None])
+            self._listed = listed | key.isNull() if None in ids else listed
+        typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in keys.dtypes)
+        self._word = F.expr(f"pmod(xxhash64({typed}), {_SIEVE_WORDS})")
+        places = (f"int(shiftright(xxhash64({typed}), {shift}) & 63)" for shift in (40, 46, 52))
+        self._bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+        words = keys.groupBy(self._word.alias("sieve_word"))
+        self._words = words.agg(*named(sieve_bits=f"bit_or({self._bits})"))
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return self._sifted(rows, True)
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """All the other rows."""
+        return self._sifted(rows, False)
+
+    def _sifted(self, rows: DataFrame, passes: bool) -> DataFrame:
+        if self._listed is not None:
+            return rows.where(self._listed if passes else ~self._listed.eqNullSafe(True))
+        probed = rows.join(F.broadcast(self._words), self._word == F.col("sieve_word"), "left")
+        unset = F.expr(f"({self._bits}) & ~coalesce(sieve_bits, 0)")
+        return probed.where(unset == 0 if passes else unset != 0).select(*rows.columns)
+
 
 def with_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step for `DataFrame.transform` that keeps the rows which agree with a row of `keys`.
 
     A few ids become a filter that reaches the scan, where Parquet skips the files and pages that
-    cannot hold them. More ids, and keys of other kinds, are joined. A null agrees with nothing.
+    cannot hold them. More ids, and keys of other kinds, are joined, but only to the rows that pass
+    their `Sieve`. A null agrees with nothing.
     """
-    if [kind for _, kind in keys.dtypes] == ["string"]:
-        ids = [row[0] for row in keys.dropna().take(MAX_LISTED_KEYS + 1)]
-        if len(ids) <= MAX_LISTED_KEYS:
-            listed = F.col(keys.columns[0]).isin(ids)
-            return lambda rows: rows.where(listed)
-    return lambda rows: rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+    if (ids := _few_ids(keys.dropna())) is not None:
+        listed = F.col(keys.columns[0]).isin(ids)
+        return lambda rows: rows.where(listed)
+    passing = Sieve(keys).passing
+    return lambda rows: passing(rows).join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
+def _few_ids(keys: DataFrame) -> list[str | None] | None:
+    if [kind for _, kind in keys.dtypes] != ["string"]:
+        return None
+    ids = [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
+    return ids if len(ids) <= MAX_LISTED_KEYS else None

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanatlas import LendingTables
+from loanatlas.functions.signed import changes_between
 from loanatlas.jobs import star_schema
-from loanatlas.operators import skew, updates
-from loanatlas.sources import monthly
-from loanatlas.sources.monthly import BucketedTable
+from loanatlas.jobs.definitions import SIGNALS
+from loanatlas.operators import signals, skew, updates
+from loanatlas.plans import warehouse, warehouse_sql
+from loanatlas.sources import lookups, monthly
+from loanatlas.sources.monthly import BucketedTable, MonthlyTable
 from loanatlas.sources.schemas import APPLICATIONS
-from tests.support import application, assert_same_rows, by_key, east, settings
+from tests.support import application, assert_matches_sql, assert_same_rows, by_key, east, settings
 
 ROWS = 6000
 
@@ -68,3 +71,44 @@ def test_no_task_writes_a_whole_bucket_of_the_ledger(spark, namespace, monkeypat
     written = by_key(table.read().select(task).groupBy("task").count(), "count")
     assert max(written.values()) <= 500
     assert_same_rows(table.read().collect(), postings.collect())
+
+
+def test_a_change_to_every_month_shuffles_only_its_own_rows(
+    spark, namespace, shuffled, monkeypatch
+):
+    monkeypatch.setattr(monthly, "_FILE_BYTES", 1000, raising=False)
+    rows = spark.range(30_000).selectExpr(
+        "string(id) AS key", "make_date(2024, id % 3 + 1, 1) AS day", "id AS amount"
+    )
+    table = MonthlyTable(namespace, "facts", ("key",), "day")
+    table.replace(rows)
+
+    def correct():
+        old = table.matching(rows.where("amount % 100 = 1").select("key"))
+        table.apply(changes_between(old, old.withColumn("amount", -F.col("amount"))))
+
+    assert 300 <= shuffled(correct) < 10_000
+    expected = rows.withColumn("amount", F.expr("IF(amount % 100 = 1, -amount, amount)"))
+    assert_same_rows(table.read().collect(), expected.collect())
+
+
+@pytest.mark.parametrize("every", [2, 100])
+def test_a_sieve_loses_no_row_and_passes_every_key_even_null(spark, every):
+    rows = spark.range(1000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    sieve = lookups.Sieve(rows.where(f"id % {every} = 0").select("key"))
+    passing, stopped = sieve.passing(rows).collect(), sieve.stopped(rows).collect()
+    assert sorted(row.id for row in passing) == list(range(0, 1000, every))
+    assert_same_rows(passing + stopped, rows.collect())
+
+
+def test_signals_stay_exact_when_the_sieve_passes_other_keys(
+    spark, namespace, awkward_sample, monkeypatch
+):
+    monkeypatch.setattr(monthly, "_FILE_BYTES", 1000)
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(lookups, "_SIEVE_WORDS", 2)
+    changes = warehouse.refresh_signals(spark, awkward_sample, namespace.name)
+    assert_matches_sql(changes, awkward_sample, warehouse_sql.REFRESH_SIGNALS)
+    stored = LendingTables.in_namespace(namespace)
+    fresh = signals.fraud_signals(stored.applications(), stored.customers(), stored.provinces())
+    assert_same_rows(namespace.read(SIGNALS).collect(), fresh.collect())
