@@ -9,8 +9,8 @@ from loanatlas import LendingTables
 from loanatlas.functions.signed import changes_between
 from loanatlas.jobs import star_schema
 from loanatlas.jobs.definitions import SIGNALS
-from loanatlas.operators import signals, skew, updates
-from loanatlas.plans import warehouse, warehouse_sql
+from loanatlas.operators import sequences, signals, skew, updates
+from loanatlas.plans import signals_sql, warehouse, warehouse_sql
 from loanatlas.sources import lookups, monthly
 from loanatlas.sources.monthly import BucketedTable, MonthlyTable
 from loanatlas.sources.schemas import APPLICATIONS
@@ -112,3 +112,25 @@ def test_signals_stay_exact_when_the_sieve_passes_other_keys(
     stored = LendingTables.in_namespace(namespace)
     fresh = signals.fraud_signals(stored.applications(), stored.customers(), stored.provinces())
     assert_same_rows(namespace.read(SIGNALS).collect(), fresh.collect())
+
+
+def test_the_signals_of_ordinary_customers_take_two_shuffles(spark, source, shuffled, monkeypatch):
+    monkeypatch.setattr(sequences, "_BYTES_PER_ROW", 0)
+    customers = [{"customer_id": f"C{n}"} for n in range(300)]
+    folder = source(fact_loan_application=map(numbered, range(ROWS)), dim_customer=customers)
+    tables = LendingTables.in_folder(spark, folder)
+    flagged = signals.fraud_signals(
+        tables.read(APPLICATIONS), tables.customers(), tables.provinces()
+    )
+    assert 2 * ROWS <= shuffled(flagged.collect) < 2.5 * ROWS
+    assert_matches_sql(flagged, folder, signals_sql.FRAUD_SIGNALS)
+
+
+def test_setting_busy_customers_apart_changes_no_signal(spark, awkward_sample, monkeypatch):
+    tables = LendingTables.in_folder(spark, awkward_sample)
+    rows = tables.applications()
+    sizes = by_key(rows.dropna(subset="customer_id").groupBy("customer_id").count(), "count")
+    monkeypatch.setattr(sequences, "ROWS_PER_RUN", max(sizes.values()) // 2)
+    assert not any(part.isEmpty() for part in sequences.split_histories(rows, "customer_id"))
+    flagged = signals.fraud_signals(rows, tables.customers(), tables.provinces())
+    assert_matches_sql(flagged, awkward_sample, signals_sql.FRAUD_SIGNALS)
