@@ -65,7 +65,9 @@ def _by_group(key: str, build: Callable[[DataFrame, signals.FraudRules], DataFra
 
 
 def _rings(rows: DataFrame, rules: signals.FraudRules) -> DataFrame:
-    return devices.device_ring_clusters(rows, rules.ring_customers)
+    # A device has no more customers among the signals than among all applications.
+    shared = rows.where(f"device_customer_count >= {rules.ring_customers}")
+    return devices.device_ring_clusters(shared, rules.ring_customers)
 
 
 # Working layers, which spare the views a pass over the facts.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from loanatlas import LendingTables
 from loanatlas.functions.signed import changes_between
 from loanatlas.jobs import star_schema
-from loanatlas.jobs.definitions import SIGNALS
+from loanatlas.jobs.definitions import SIGNALS, VIEWS
 from loanatlas.operators import sequences, signals, skew, updates
-from loanatlas.plans import signals_sql, warehouse, warehouse_sql
+from loanatlas.plans import devices_sql, signals_sql, warehouse, warehouse_sql
+from loanatlas.scratch import write_through
 from loanatlas.sources import lookups, monthly
 from loanatlas.sources.monthly import BucketedTable, MonthlyTable
 from loanatlas.sources.schemas import APPLICATIONS
@@ -134,3 +135,14 @@ def test_setting_busy_customers_apart_changes_no_signal(spark, awkward_sample, m
     assert not any(part.isEmpty() for part in sequences.split_histories(rows, "customer_id"))
     flagged = signals.fraud_signals(rows, tables.customers(), tables.provinces())
     assert_matches_sql(flagged, awkward_sample, signals_sql.FRAUD_SIGNALS)
+
+
+def test_devices_with_too_few_customers_for_a_ring_are_not_shuffled(spark, source, shuffled):
+    rows = [application(f"A{n}", f"C{n}", device=f"D{max(n, 4)}") for n in range(1000)]
+    folder = source(fact_loan_application=rows, dim_customer=rows)
+    tables = LendingTables.in_folder(spark, folder)
+    flagged = signals.fraud_signals(tables.applications(), tables.customers(), tables.provinces())
+    view = VIEWS["vw_geo_device_ring_clusters"]
+    rings = view.build(write_through(flagged), signals.DEFAULT_RULES)
+    assert 5 <= shuffled(rings.collect) < 50
+    assert_matches_sql(rings, folder, devices_sql.DEVICE_RING_CLUSTERS)
