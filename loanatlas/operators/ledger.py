@@ -10,6 +10,7 @@ from loanatlas.functions.clock import month_number
 from loanatlas.functions.columns import named, sums
 from loanatlas.functions.rates import ratio
 from loanatlas.operators.loans import REPORTING_DATE, installment_schedule
+from loanatlas.operators.skew import tasks_for
 
 # The repayment columns that the roll-up reads.
 ROLLUP_INPUTS = ("loan_id", "installment_amount", "amount_paid", "status")
@@ -43,11 +44,16 @@ def repayment_rollup(repayments: DataFrame, **further: str) -> DataFrame:
 
 
 def reconcile_schedule(
-    loans: DataFrame, repayments: DataFrame, as_of: date = REPORTING_DATE, tolerance: int = 1000
+    loans: DataFrame,
+    repayments: DataFrame,
+    as_of: date = REPORTING_DATE,
+    tolerance: int = 1000,
+    postings: int | None = None,
 ) -> DataFrame:
     """Instalments due by `as_of` that are missing, unexpected, doubled or wrongly billed.
 
-    Bills are rounded up to thousands, which the default `tolerance` allows for.
+    Bills are rounded up to thousands, which the default `tolerance` allows for. `postings` is
+    about how many `repayments` there are; it only sizes the tasks, and saves counting them.
     """
     key = ["loan_id", "due_date"]
     scheduled = installment_schedule(loans, as_of).selectExpr(*key, "installment_amount AS owed")
@@ -65,8 +71,11 @@ def reconcile_schedule(
         WHEN ledger_rows > 1 THEN 'multiple_postings'
         WHEN (abs(ledger_amount - scheduled_amount) <= {tolerance}) IS NOT TRUE THEN 'wrong_amount'
     END"""
+    rows = scheduled.count() + (posted.count() if postings is None else postings)
+    # Nearly every pair occurs once a side, so sums before the shuffle would only fill memory.
     return (
         scheduled.unionByName(posted, allowMissingColumns=True)
+        .repartition(tasks_for(loans.sparkSession, rows), *key)
         .groupBy(*key)
         .agg(*named(**figures))
         .select(*key, *named(issue=issue), *figures)

@@ -38,8 +38,8 @@ def repayment_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_schedule(spark: SparkSession, source: Source) -> DataFrame:
     """Where the ledger departs from the contractual schedule."""
     tables = open_tables(spark, source)
-    repayments = tables.repayments("loan_id", "due_date", "installment_amount")
-    return ledger.reconcile_schedule(tables.loans(), repayments)
+    repayments, postings = tables.counted_repayments("loan_id", "due_date", "installment_amount")
+    return ledger.reconcile_schedule(tables.loans(), repayments, postings=postings)
 
 
 def vintage_curves(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 """What a task holds and what a job shuffles stay small. All rows here are made up for the tests."""
 
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from loanatlas.functions.signed import changes_between
 from loanatlas.jobs import star_schema
 from loanatlas.jobs.definitions import SIGNALS, VIEWS
 from loanatlas.operators import sequences, signals, skew, updates
-from loanatlas.plans import devices_sql, signals_sql, warehouse, warehouse_sql
+from loanatlas.plans import devices_sql, loans, loans_sql, signals_sql, warehouse, warehouse_sql
 from loanatlas.scratch import write_through
 from loanatlas.sources import lookups, monthly
 from loanatlas.sources.monthly import BucketedTable, MonthlyTable
@@ -146,3 +147,15 @@ def test_devices_with_too_few_customers_for_a_ring_are_not_shuffled(spark, sourc
     rings = view.build(write_through(flagged), signals.DEFAULT_RULES)
     assert 5 <= shuffled(rings.collect) < 50
     assert_matches_sql(rings, folder, devices_sql.DEVICE_RING_CLUSTERS)
+
+
+def test_reconciling_a_longer_ledger_takes_more_tasks_not_larger_ones(spark, source, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    postings = [
+        {"repayment_id": f"R{n}", "loan_id": f"L{n}", "due_date": date(2024, 1, 1)}
+        for n in range(3000)
+    ]
+    folder = source(fact_repayment=postings + postings[:50])
+    issues = loans.reconcile_schedule(spark, folder)
+    assert max(by_key(issues.groupBy(F.spark_partition_id()).count(), "count").values()) < 200
+    assert_matches_sql(issues, folder, loans_sql.RECONCILE_SCHEDULE)
