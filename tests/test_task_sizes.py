@@ -8,9 +8,11 @@ import pytest
 from loanatlas import LendingTables
 from loanatlas.jobs import sizing, star_schema, views
 from loanatlas.jobs.definitions import SIGNALS
+from loanatlas.operators import updates
 from loanatlas.plans import signals_sql
 from loanatlas.sources import monthly
-from tests.support import application, assert_matches_sql, east, settings
+from loanatlas.sources.schemas import APPLICATIONS
+from tests.support import application, assert_matches_sql, assert_same_rows, east, settings
 
 ROWS = 3000
 SCANNED_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -89,3 +91,11 @@ def test_rows_of_small_or_unknown_size_change_no_setting(spark, namespace):
     before, unknown = spark.conf.getAll, spark.createDataFrame([(1, 2)], "a int, b int")
     with sizing.sized_for(namespace, [], spark.range(1000), unknown.select("a")):
         assert spark.conf.getAll == before
+
+
+def test_no_task_indexes_most_of_the_applications(spark, namespace, source, outgrown):
+    inputs = LendingTables.in_folder(spark, source(fact_loan_application=a_year_of_applications()))
+    star_schema.load_missing(inputs, namespace, [APPLICATIONS])
+    stored, expected = namespace.read(APPLICATIONS), inputs.applications()
+    assert most_written_by_a_task(stored) < ROWS / 4
+    assert_same_rows(stored.collect(), updates.indexed_applications(expected).collect())
