@@ -8,7 +8,7 @@ import pytest
 from loanatlas import LendingTables
 from loanatlas.jobs import sizing, star_schema, views
 from loanatlas.jobs.definitions import SIGNALS
-from loanatlas.operators import updates
+from loanatlas.operators import skew, updates
 from loanatlas.plans import signals_sql
 from loanatlas.sources import monthly
 from loanatlas.sources.schemas import APPLICATIONS
@@ -99,3 +99,13 @@ def test_no_task_indexes_most_of_the_applications(spark, namespace, source, outg
     stored, expected = namespace.read(APPLICATIONS), inputs.applications()
     assert most_written_by_a_task(stored) < ROWS / 4
     assert_same_rows(stored.collect(), updates.indexed_applications(expected).collect())
+
+
+def test_months_of_nearly_a_task_each_are_loaded_in_even_tasks(spark, namespace, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000)
+    rows = spark.range(36_000).selectExpr("id", "add_months(DATE '2024-01-01', id % 20) AS day")
+    table = monthly.MonthlyTable(namespace, "facts", ("id",), "day")
+    with settings(spark, {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "2000"}):
+        table.load(rows.union(rows.where("id < 50")))
+    assert most_written_by_a_task(table.read()) < 2400
+    assert_same_rows(table.read().collect(), rows.collect())
