@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanatlas.functions.signed import changes_between, signed
 from loanatlas.jobs import star_schema, views
 from loanatlas.jobs.definitions import SIGNALS
+from loanatlas.jobs.sizing import sized_for
 from loanatlas.jobs.steps import run_together
 from loanatlas.operators import updates
 from loanatlas.scratch import working_tables, write_through
@@ -36,7 +37,8 @@ def apply_feeds(
     }
     # A view can follow only its sources' last change, so first finish what a stop may have left.
     finished = views.refresh_views(namespace)
-    run_together(namespace.spark, steps)
+    with sized_for(namespace, feeds, *(feed for _, feed in feeds.values() if feed is not None)):
+        run_together(namespace.spark, steps)
     return finished | views.refresh_views(namespace)
 
 

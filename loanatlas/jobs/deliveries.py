@@ -8,6 +8,7 @@ from loanatlas.functions.columns import sums
 from loanatlas.functions.signed import signed
 from loanatlas.jobs import star_schema, views
 from loanatlas.jobs.definitions import METRIC_BASE, SIGNALS
+from loanatlas.jobs.sizing import sized_for
 from loanatlas.jobs.steps import run_together
 from loanatlas.operators import updates
 from loanatlas.scratch import checkpoint
@@ -26,7 +27,8 @@ def append_delivery(namespace: Namespace, delivery: LendingTables) -> dict[str,
     steps = {f"append {name}": partial(_append, namespace, delivery, name) for name in FACTS}
     # A view can follow only its sources' last change, so first finish what a stop may have left.
     finished = views.refresh_views(namespace)
-    run_together(namespace.spark, steps)
+    with sized_for(namespace, FACTS):
+        run_together(namespace.spark, steps)
     return finished | views.refresh_views(namespace)
 
 

@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 
 from loanatlas import LendingTables
-from loanatlas.jobs import sizing, star_schema, views
+from loanatlas.jobs import corrections, sizing, star_schema, views
 from loanatlas.jobs.definitions import SIGNALS
 from loanatlas.operators import skew, updates
 from loanatlas.plans import signals_sql
@@ -93,6 +93,22 @@ def test_rows_of_small_or_unknown_size_change_no_setting(spark, namespace):
         assert spark.conf.getAll == before
 
 
+def test_no_task_rewrites_most_of_a_corrected_table(spark, namespace, source, outgrown):
+    rows = a_year_of_applications()
+    reviews = [
+        row | dict(update_id=n, received_ts=row["event_ts"], is_deleted=False, is_fraud=True)
+        for n, row in enumerate(rows[::100])
+    ]
+    folder = source(fact_loan_application=rows, application_updates=reviews)
+    inputs = LendingTables.in_folder(spark, folder)
+    star_schema.load_missing(inputs, namespace, [APPLICATIONS])
+    corrections.apply_feeds(namespace, inputs.application_updates())
+    stored = namespace.read(APPLICATIONS)
+    assert most_written_by_a_task(stored) < ROWS / 4
+    expected = [(f"A{n}", n % 100 == 0) for n in range(ROWS)]
+    assert_same_rows(stored.select("application_id", "is_fraud").collect(), expected)
+
+
 def test_no_task_indexes_most_of_the_applications(spark, namespace, source, outgrown):
     inputs = LendingTables.in_folder(spark, source(fact_loan_application=a_year_of_applications()))
     star_schema.load_missing(inputs, namespace, [APPLICATIONS])
