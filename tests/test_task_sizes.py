@@ -6,13 +6,13 @@ from contextlib import ExitStack
 import pytest
 
 from loanatlas import LendingTables
-from loanatlas.jobs import corrections, sizing, star_schema, views
-from loanatlas.jobs.definitions import SIGNALS
+from loanatlas.jobs import corrections, install, sizing, star_schema, views
+from loanatlas.jobs.definitions import METRIC_BASE, SIGNALS
 from loanatlas.operators import skew, updates
-from loanatlas.plans import signals_sql
+from loanatlas.plans import signals_sql, warehouse, warehouse_sql
 from loanatlas.sources import monthly
 from loanatlas.sources.schemas import APPLICATIONS
-from tests.support import application, assert_matches_sql, assert_same_rows, east, settings
+from tests.support import application, assert_matches_sql, assert_same_rows, duck, east, settings
 
 ROWS = 3000
 SCANNED_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -117,6 +117,28 @@ def test_no_task_indexes_most_of_the_applications(spark, namespace, source, outg
     assert_same_rows(stored.collect(), updates.indexed_applications(expected).collect())
 
 
+def test_no_task_sums_up_most_of_the_two_way_tables(
+    spark, namespace, source, outgrown, monkeypatch
+):
+    folder = source(
+        fact_loan_application=a_year_of_applications(),
+        dim_customer=borrowers(),
+        dim_product=[{"product_id": "P1", "product_name": "Quick"}],
+    )
+    inputs, rows = LendingTables.in_folder(spark, folder), []
+    star_schema.load_missing(inputs, namespace, star_schema.STAR_TABLES)
+    views.refresh_views(namespace, [METRIC_BASE])
+    monkeypatch.setattr(install, "install_missing", lambda *_: None)
+    monkeypatch.setattr(sizing, "BYTES_PER_PARTITION", 200_000)
+
+    def publish():
+        rows.extend(warehouse.publish_metric_layer(spark, folder, namespace.name).collect())
+
+    most = most_shuffled_to_a_task(spark, publish)
+    assert 0 < most < len(rows) / 4
+    assert_same_rows(rows, duck(folder, warehouse_sql.PUBLISH_METRIC_LAYER).fetchall())
+
+
 def test_months_of_nearly_a_task_each_are_loaded_in_even_tasks(spark, namespace, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000)
     rows = spark.range(36_000).selectExpr("id", "add_months(DATE '2024-01-01', id % 20) AS day")
